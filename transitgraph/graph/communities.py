@@ -1 +1,96 @@
-def communities(arcs): ...
+"""Communities of high modularity, by merging groups in parallel and then moving single nodes."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from transitgraph.graph.components import name_groups, regroup
+from transitgraph.graph.iteration import both_ways
+from transitgraph.operators.ordered import Ordering, with_running_sum
+from transitgraph.sources.scratch import materialize, materialize_and_measure
+
+# Moving nodes stops once two sweeps in a row gain less modularity than this.
+_WORTHWHILE_GAIN = 1e-3
+
+
+def communities(arcs: DataFrame) -> DataFrame:
+    """Give each end of an arc a ``community``, named by its smallest node. Arcs count both ways, by whole ``weight``.
+
+    The result is deterministic, and no community spans two components.
+    """
+    graph, total = materialize_and_measure(_sum_weights(both_ways(arcs.where("src != dst"))), "sum(double(weight))")
+    volumes = materialize(_volumes(graph))
+    groups = volumes.selectExpr("node", "node AS group")
+    if total:
+        groups = _move_nodes(graph, volumes, materialize(regroup(groups, _merge_groups(graph, total))), total)
+    return name_groups(groups).selectExpr("node", "component AS community")
+
+
+def _sum_weights(arcs: DataFrame) -> DataFrame:
+    return arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def _volumes(graph: DataFrame) -> DataFrame:
+    return graph.groupBy(F.col("src").alias("node")).agg(F.expr("double(sum(weight)) AS volume"))
+
+
+def _merge_groups(graph: DataFrame, total: float) -> list[DataFrame]:
+    """Merge while any merger gains modularity. Returns the mergers of each level, as ``node`` and ``group``.
+
+    Each group picks the neighbour whose tie exceeds chance by the most standard deviations; unlike the raw gain, that
+    does not let a hub swallow its surroundings first. It joins that neighbour if the neighbour stays put, and if it
+    still gains after everyone with a stronger claim has joined.
+    """
+    levels = []
+    for level in count():
+        volumes = _volumes(graph)
+        ties = graph.where("src != dst").join(volumes.toDF("src", "volume"), "src").join(volumes.toDF("dst", "host"), "dst")
+        gaining = ties.where(f"weight * {total}D > volume * host")
+        claim = f"-(weight - volume * host / {total}D) / sqrt(volume * host)"
+        pick = F.expr(f"min(({claim} AS claim, xxhash64(src ^ dst) AS lot, dst, weight, volume, host)) AS pick")
+        picks, picking = materialize_and_measure(gaining.groupBy("src").agg(pick).select("src", "pick.*"), "count(*)")
+        if not picking:
+            return levels
+
+        # Of two groups that pick each other, the larger stays. Any other group tosses a coin.
+        stays = f"if(answer = src, volume > host OR volume = host AND src < dst, xxhash64(src, {level}) < 0) AS stays"
+        decided = picks.join(picks.selectExpr("src AS dst", "dst AS answer"), "dst").selectExpr("*", stays)
+        joining = decided.where("NOT stays").join(decided.where("stays").selectExpr("src AS dst"), "dst", "left_semi")
+        queue = with_running_sum(joining, Ordering(("dst",), ("claim", "src"), picking), F.col("volume"), "joined")
+        accepted = queue.where(f"weight * {total}D > volume * (host + joined - volume)")
+        mergers = materialize(accepted.selectExpr("src AS node", "dst AS group"))
+        levels.append(mergers)
+        for end in ("src", "dst"):
+            graph = graph.join(mergers.toDF(end, "group"), end, "left")
+            graph = graph.withColumn(end, F.coalesce("group", end)).drop("group")
+        graph = materialize(_sum_weights(graph))
+
+
+def _move_nodes(graph: DataFrame, volumes: DataFrame, groups: DataFrame, total: float) -> DataFrame:
+    """Let nodes move to the neighbouring group that suits them best, and return the best division seen.
+
+    A sweep allows moves only up or only down a hashed order of the groups, so no two nodes trade places.
+    """
+    best, scores = groups, []
+    for sweep in count():
+        members = groups.join(volumes, "node")
+        sizes = materialize(members.groupBy("group").agg(F.sum("volume").alias("size"))).toDF("option", "size")
+        ties = graph.join(groups.toDF("dst", "option"), "dst").selectExpr("src AS node", "option", "weight")
+        ties = ties.union(groups.selectExpr("*", "0")).groupBy("node", "option").agg(F.sum("weight").alias("weight"))
+        gain = f"weight - volume * (size - if(option = group, volume, 0)) / {total}D"
+        allowed = f"option = group OR (xxhash64(option) < xxhash64(group)) = {sweep % 2 == 0}"
+        options = ties.join(members, "node").join(sizes, "option").where(allowed)
+        choices = options.groupBy("node").agg(
+            F.expr(f"max_by(option, ({gain}, option = group, option)) AS group"),
+            F.expr(f"sum(if(option = group, weight - volume * size / {total}D, 0)) / {total}D AS modularity"),
+        )
+        choices, modularity = materialize_and_measure(choices, "sum(cast(modularity AS decimal(28, 24)))")
+        if not scores or modularity > max(scores):
+            best = groups
+        scores.append(modularity)
+        if len(scores) > 2 and max(scores[-2:]) - max(scores[:-2]) < _WORTHWHILE_GAIN:
+            return best
+        groups = choices.select("node", "group")

@@ -14,16 +14,7 @@ from transitgraph.sources.scratch import materialize, materialize_and_measure
 
 def connected_components(nodes: DataFrame, links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Give each node its ``component``, named by its smallest node, and the ``component_size``."""
-    on = [*keys, "node"]
-    groups = nodes.selectExpr(*on, "node AS group")
-    merged = None
-    for level in [*reversed(_contract(links, keys)), groups]:
-        level = level.select(*on, "group")
-        if merged is not None:
-            level = level.join(merged.selectExpr(*keys, "node AS group", "group AS outer"), [*keys, "group"], "left")
-            level = level.selectExpr(*on, "coalesce(`outer`, `group`) AS group")
-        merged = level
-    return _name_groups(merged, keys)
+    return name_groups(regroup(nodes.selectExpr(*keys, "node", "node AS group"), _contract(links, keys), keys), keys)
 
 
 def spanning_forest(links: DataFrame) -> DataFrame:
@@ -87,10 +78,25 @@ def strong_components(arcs: DataFrame) -> DataFrame:
         kept = arcs.join(open_answers.withColumnRenamed("node", "src"), "src")
         kept = kept.join(open_answers.withColumnRenamed("node", "dst"), ["dst", "above", "below"], "left_semi")
         arcs, remaining = materialize_and_measure(kept.select("src", "dst"), "count(*)")
-    return _name_groups(groups.groupBy("node").agg(F.expr("max_by(`group`, found) AS group")), ())
+    return name_groups(groups.groupBy("node").agg(F.max_by("group", "found").alias("group")))
+
+
+def regroup(groups: DataFrame, levels: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    """Follow each node's ``group`` through successive levels of mergers, each mapping ``node`` to ``group``.
+
+    Levels shrink quickly, so they are joined from the last to the first.
+    """
+    merged = None
+    for level in [*reversed(levels), groups]:
+        if merged is not None:
+            level = level.join(merged.toDF(*keys, "group", "final"), [*keys, "group"], "left")
+            level = level.withColumn("group", F.coalesce("final", "group"))
+        merged = level.select(*keys, "node", "group")
+    return merged
 
 
-def _name_groups(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+def name_groups(groups: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Replace each node's ``group`` by that group's smallest node, as ``component``, and its ``component_size``."""
     groups = materialize(groups)
     names = groups.groupBy(*keys, "group").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return groups.join(materialize(names), [*keys, "group"]).select(*keys, "node", "component", "component_size")
