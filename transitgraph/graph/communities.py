@@ -61,12 +61,11 @@ def _merge_groups(graph: DataFrame, total: float) -> list[DataFrame]:
         joining = decided.where("NOT stays").join(decided.where("stays").selectExpr("src AS dst"), "dst", "left_semi")
         queue = with_running_sum(joining, Ordering(("dst",), ("claim", "src"), picking), F.col("volume"), "joined")
         accepted = queue.where(f"weight * {total}D > volume * (host + joined - volume)")
-        mergers = materialize(accepted.selectExpr("src AS node", "dst AS group"))
+        mergers = volumes.join(accepted.selectExpr("src AS node", "dst"), "node", "left")
+        mergers = materialize(mergers.selectExpr("node", "coalesce(dst, node) AS group"))
         levels.append(mergers)
-        for end in ("src", "dst"):
-            graph = graph.join(mergers.toDF(end, "group"), end, "left")
-            graph = graph.withColumn(end, F.coalesce("group", end)).drop("group")
-        graph = materialize(_sum_weights(graph))
+        graph = graph.join(mergers.toDF("src", "group1"), "src").join(mergers.toDF("dst", "group2"), "dst")
+        graph = materialize(_sum_weights(graph.selectExpr("group1 AS src", "group2 AS dst", "weight")))
 
 
 def _move_nodes(graph: DataFrame, volumes: DataFrame, groups: DataFrame, total: float) -> DataFrame:

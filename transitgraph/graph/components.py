@@ -84,7 +84,7 @@ def strong_components(arcs: DataFrame) -> DataFrame:
 def regroup(groups: DataFrame, levels: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """Follow each node's ``group`` through successive levels of mergers, each mapping ``node`` to ``group``.
 
-    Levels shrink quickly, so they are joined from the last to the first.
+    A group that a level does not list is final. Levels shrink quickly, so they are joined from the last to the first.
     """
     merged = None
     for level in [*reversed(levels), groups]:

@@ -29,9 +29,9 @@ def station_service_clusters(spark: SparkSession, source: Source, output: str |
     shares = [F.expr(f"count_if(hour >= {start} AND hour < {start + BAND_HOURS}) / count(*)") for start in bands]
     profiles = calls.withColumn("hour", F.hour("departure")).groupBy("bpuic")
     profiles = profiles.agg(F.count("*").alias("departures"), F.array(*shares).alias("profile"))
-    profiles, count = materialize_and_measure(profiles, "count(*)")
+    profiles, count, varied = materialize_and_measure(profiles, "count(*)", "min(profile) < max(profile)")
 
-    if count:
+    if varied:
         # The seeded start depends on how rows are partitioned and ordered, so both are fixed by the data alone.
         settled = profiles.repartition(math.ceil(count / _STATIONS_PER_TASK), "bpuic").sortWithinPartitions("bpuic")
         settled = materialize(settled.withColumn("features", array_to_vector("profile")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from transitgraph.sources.scratch import materialize, materialize_and_measure
 
 GROUP_ROWS = 50_000
-_MAX_RANGES = 50_000
+MAX_RANGES = 50_000
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,7 @@ def _split(rows: DataFrame, ordering: Ordering) -> tuple[DataFrame, DataFrame |
 
     regular = rows.join(oversized, keys, "left_anti") if keys else rows.limit(0)
     large = rows.join(oversized, keys, "left_semi") if keys else rows
-    range_count = min(math.ceil(total / GROUP_ROWS), _MAX_RANGES)
+    range_count = min(math.ceil(total / GROUP_ROWS), MAX_RANGES)
     ranges = large.repartitionByRange(range_count, *keys, *ordering.sort_columns())
     # The cuts differ from one evaluation to the next, so they must be fixed before anything relies on them.
     return regular.select(*rows.columns), materialize(ranges.withColumn("range_no", F.spark_partition_id()))

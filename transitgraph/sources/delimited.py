@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from transitgraph.operators.ordered import Ordering, with_position
 from transitgraph.sources.folders import Location
 from transitgraph.sources.schemas import TABLES, require_columns
-from transitgraph.sources.scratch import materialize, stage
+from transitgraph.sources.scratch import materialize_and_measure, stage
 
 SEPARATOR = ";"
 BYTE_ORDER_MARK = "\ufeff"
@@ -66,14 +66,21 @@ def read_delimited(spark: SparkSession, path: str, table: str, null_tokens: Sequ
     ]
     if not parts:
         raise FileNotFoundError(f"no file with a header line in {path}")
-    rows = _with_source_order(reduce(DataFrame.unionByName, parts))
+    rows = reduce(DataFrame.unionByName, parts)
+    rows = _with_source_order(rows) if "ord" in declared else stage(rows)
     file_date = F.regexp_extract("source_file", r"(\d{4}-\d\d-\d\d)[^/]*$", 1).try_cast("date")
     return rows.withColumn("file_date", file_date).select(*declared)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``ord``, ``source_file`` and ``raw_line``, the input of the ingest job."""
-    lines = spark.read.text(path).select(F.col("value").alias("raw_line"), *_source_position())
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The URI of each file in a folder, as ``source_file``. No file is opened."""
+    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("source_file"))
+
+
+def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Read text files, given by URI, as ``ord``, ``source_file`` and ``raw_line``."""
+    text = spark.read.text([_literal_path(uri) for uri in files])
+    lines = text.select(F.col("value").alias("raw_line"), *_source_position())
     return _with_source_order(lines).select("ord", "source_file", "raw_line")
 
 
@@ -133,7 +140,7 @@ def _with_source_order(rows: DataFrame) -> DataFrame:
     The rows are staged first, because another scan might split the files differently.
     """
     staged = stage(rows)
-    splits = materialize(staged.select("source_file", "split_start").distinct())
-    splits = materialize(with_position(splits, Ordering((), ("source_file", "split_start")), "split_no"))
-    numbered = staged.join(splits, ["source_file", "split_start"])
+    split = ["source_file", "split_start"]
+    splits, count = materialize_and_measure(staged.select(*split).distinct(), "count(*)")
+    numbered = staged.join(with_position(splits, Ordering((), split, count), "split_no"), split)
     return numbered.withColumn("ord", F.shiftleft("split_no", _ROW_BITS) + F.col("split_row"))

@@ -17,6 +17,10 @@ def _texts() -> dict[str, str]:
     return {file.stem: file.read_text("utf-8") for file in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def statement_names() -> set[str]:
+    return set(_texts())
+
+
 def statement(name: str) -> str:
     """The named statement, made self-contained."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _with_prerequisites(name))
