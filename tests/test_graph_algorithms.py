@@ -137,7 +137,7 @@ def test_neighbourhood_sizes_beyond_what_a_sketch_counts_exactly(spark):
 
 def test_paths_through_are_estimated_well_from_a_sample(spark):
     random, size = Random(1), 5000
-    parents = {node: random.randrange(node // 2, node) for node in range(1, size)}
+    parents = {node: node - 1 if node % 50 else random.randrange(node // 2, node) for node in range(1, size)}
     below, squares = [1] * size, [0] * size
     for node in reversed(parents):
         below[parents[node]] += below[node]

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,51 +15,29 @@ _RANK_STEPS = 10
 _SKETCH_BITS = 11
 
 
-def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each node's ``score`` under a walk that follows arcs by ``weight``, to a relative error of about ``tolerance``.
 
-    Scores are proportional to the solution of x = 1 + damping * P'x, also where nodes have no way out. Each pass
-    pushes the residual of that equation on for several steps, then adds the combination of those steps that leaves the
-    least residual (restarted GMRES), or their plain sum if that does better. Only the inner products of the steps
-    leave the cluster.
+    Scores are proportional to the solution of x = 1 + damping * P'x, also where nodes have no way out. Iterating on
+    that needs no total over all nodes, so several steps can run between two checkpoints.
     """
-    strengths = arcs.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) AS (node, sent, received)").groupBy("node")
-    nodes = materialize(strengths.agg(F.sum("sent").alias("sent"), F.expr("sum(sent + received) AS strength")))
-    shares = arcs.join(nodes.withColumnRenamed("node", "src"), "src")
-    shares = materialize(shares.selectExpr("src", "dst", f"{damping}D * weight / sent AS share"))
-
-    pairs = list(combinations_with_replacement(range(_RANK_STEPS + 1), 2))
-    products = f"array({', '.join(f'sum(r{i} * r{j} / strength)' for i, j in pairs)})"
-    state = nodes.selectExpr("node", "strength", "0D AS score", "1D AS r0")
-    while True:
-        for step in range(1, _RANK_STEPS + 1):
-            kept = [F.expr(f"sum(if(moved, 0, {name})) AS {name}") for name in state.columns[1:]]
-            pushed = F.expr(f"sum(if(moved, r{step - 1} * share, 0)) AS r{step}")
-            state = stay_or_move(state, shares, "true").groupBy("node").agg(*kept, pushed)
-        steps, inner, plain_residual = materialize_and_measure(state, products, f"sum(abs(r{_RANK_STEPS}))")
-        if plain_residual is None:
-            return steps.select("node", "score")
-        gram = np.zeros((_RANK_STEPS + 1, _RANK_STEPS + 1))
-        for (i, j), value in zip(pairs, inner):
-            gram[i, j] = gram[j, i] = value
-        state, residual, worst, total = _add_steps(steps, _least_residual_weights(gram))
-        if residual > plain_residual:
-            state, residual, worst, total = _add_steps(steps, np.ones(_RANK_STEPS))
-        if worst <= tolerance:
-            return state.select("node", (F.col("score") / total).alias("score"))
-
-
-def _least_residual_weights(gram: np.ndarray) -> np.ndarray:
-    """Adding step k to the scores with weight 1 takes step k off the residual and puts step k + 1 on."""
-    effect = np.eye(_RANK_STEPS + 1, _RANK_STEPS) - np.eye(_RANK_STEPS + 1, _RANK_STEPS, k=-1)
-    return np.linalg.lstsq(effect.T @ gram @ effect, effect.T @ gram[:, 0], rcond=1e-14)[0]
-
-
-def _add_steps(steps: DataFrame, weights: np.ndarray) -> tuple[DataFrame, float, float, float]:
-    gain = " + ".join(f"{weight:.17e}D * r{k}" for k, weight in enumerate(weights))
-    relief = " + ".join(f"{weight:.17e}D * (r{k} - r{k + 1})" for k, weight in enumerate(weights))
-    state = steps.selectExpr("node", "strength", f"score + {gain} AS score", f"r0 - ({relief}) AS r0")
-    return materialize_and_measure(state, "sum(abs(r0))", "max(abs(r0))", "sum(score)")
+    sent = arcs.selectExpr("stack(2, src, weight, dst, 0L) AS (src, weight)").groupBy("src")
+    sent = materialize(sent.agg(F.sum("weight").alias("sent")))
+    shares = arcs.join(sent, "src").selectExpr("src", "dst", f"{damping}D * weight / sent AS share")
+    # An empty arc to itself keeps a node that nothing leads to among the scores.
+    shares = materialize(shares.union(sent.selectExpr("src", "src", "0D")).hint("rebalance", "dst"))
+    receiver, received = F.col("dst").alias("src"), F.expr("1 + sum(score * share) AS score")
+    still_to_come = damping**_RANK_STEPS / (1 - damping**_RANK_STEPS)
+
+    def advance(state: DataFrame) -> DataFrame:
+        scores = state
+        for _ in range(_RANK_STEPS):
+            scores = scores.join(shares, "src").groupBy(receiver).agg(received)
+        return scores.join(state.selectExpr("src", "score AS before"), "src")
+
+    unsettled = f"abs(score - before) * {still_to_come}D > {tolerance}D * score"
+    scores = iterate(sent.selectExpr("src", f"{1 / (1 - damping)}D AS score"), advance, unsettled)
+    return scores.select(F.col("src").alias("node"), (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
 
 
 def neighbourhood_sizes(arcs: DataFrame, max_radius: int | None = None) -> DataFrame:

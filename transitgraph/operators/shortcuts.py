@@ -16,7 +16,6 @@ from transitgraph.operators.edges import PAIR
 from transitgraph.operators.ordered import Ordering, with_following
 from transitgraph.operators.stations import attach_ends
 from transitgraph.operators.trips import Trips
-from transitgraph.sources.scratch import materialize
 
 
 def serving_trips(links: DataFrame, trips: Trips, by: Sequence[str] = ()) -> DataFrame:
@@ -24,12 +23,12 @@ def serving_trips(links: DataFrame, trips: Trips, by: Sequence[str] = ()) -> Dat
 
     Each link starts from its quieter end, so the trips of a hub are not paired with each of the hub's links.
     """
-    visits = materialize(trips.calls.where("bpuic IS NOT NULL").select(*trips.key, "bpuic").distinct())
+    visits = trips.calls.where("bpuic IS NOT NULL").select(*trips.key, "bpuic")
     traffic = visits.groupBy("bpuic").agg(F.count("*").alias("visits"))
     probes = attach_ends(links.select(*by, *PAIR), traffic, "visits").selectExpr(
         *by, *PAIR, "if(visits1 <= visits2, bpuic1, bpuic2) AS bpuic", "if(visits1 <= visits2, bpuic2, bpuic1) AS far"
     )
-    candidates = materialize(probes).join(visits, [*by, "bpuic"])
+    candidates = probes.join(visits.distinct(), [*by, "bpuic"])
     serving = candidates.join(visits.withColumnRenamed("bpuic", "far"), [*trips.key, "far"], "left_semi")
     return serving.select(*PAIR, *trips.key)
 

@@ -6,6 +6,8 @@ difference between those trips with and without the new calls. So a late call fi
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +38,9 @@ def add_calls(step: Step, calls: DataFrame) -> DataFrame:
     return new.withColumn("is_new", F.lit(True)).unionByName(materialize(earlier).withColumn("is_new", F.lit(False)))
 
 
-def trip_changes(calls: DataFrame) -> Trips:
+def trip_changes(calls: DataFrame, longest: int | None = None) -> Trips:
     """The trips of ``add_calls`` as they are now, with weight 1, and as they were before, with weight -1."""
-    return Trips.of(calls.withColumn("weight", F.expr("explode(if(is_new, array(1), array(1, -1)))")))
+    return Trips.of(calls.withColumn("weight", F.expr("explode(if(is_new, array(1), array(1, -1)))")), longest=longest)
 
 
 def as_stored_edges(totals: DataFrame, lookups: Railway, removal: Removal) -> DataFrame:
@@ -54,18 +56,17 @@ def merge_daily_deliveries(spark: SparkSession, source: Source, output: str | No
     railway = Railway.open(spark, source)
     store = TableStore(output_folder(spark, output, "deliveries"))
     for (file_date,) in sorted(railway.table("stop_events").select("file_date").distinct().collect()):
-        merge_delivery(store, railway.calls.where(F.col("file_date") == file_date), str(file_date), railway)
+        if str(file_date) not in store.applied:
+            _merge_delivery(store, railway, file_date)
     edges = store.read(RIDE_EDGES).where("NOT patched")
     return edges.select(*PAIR, "num_connections", "avg_duration", "first_day", "last_day")
 
 
-def merge_delivery(store: TableStore, calls: DataFrame, label: str, lookups: Railway) -> None:
-    """Merge one delivery's calls into the stored direct-ride graph, unless its label shows it is there already."""
-    if label in store.applied:
-        return
-    with store.step(label) as step:
-        changes = ride_subtotals(trip_changes(add_calls(step, calls)))
+def _merge_delivery(store: TableStore, railway: Railway, file_date: date) -> None:
+    with store.step(str(file_date)) as step:
+        calls = add_calls(step, railway.calls.where(F.col("file_date") == file_date))
+        changes = ride_subtotals(trip_changes(calls, railway.trips.longest))
         changes = changes.selectExpr(*PAIR, *TOTALS, "service_day AS first_day", "service_day AS last_day")
         merged = store.read(RIDE_EDGES).select(*changes.columns).unionByName(changes)
         totals = sum_totals(merged, (), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
-        step.replace(RIDE_EDGES, as_stored_edges(totals, lookups, LOOP))
+        step.replace(RIDE_EDGES, as_stored_edges(totals, railway, LOOP))

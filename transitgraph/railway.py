@@ -146,8 +146,9 @@ class Railway:
 
     @cached_property
     def leg_totals(self) -> DataFrame:
-        """Named edge totals of all legs, before patches."""
-        return materialize(stations.attach_names(edges.leg_totals(self.runs), self.registry))
+        """Named edge totals of all legs, and whether a patch has ``excluded`` the edge."""
+        named = stations.attach_names(edges.leg_totals(self.runs), self.registry)
+        return materialize(patches.EXCLUDE.mark(named, self.patches, "excluded"))
 
     @cached_property
     def ride_totals(self) -> DataFrame:
@@ -156,7 +157,7 @@ class Railway:
 
     @cached_property
     def _kept_leg_totals(self) -> DataFrame:
-        return materialize(patches.EXCLUDE.apply(self.leg_totals, self.patches))
+        return self.leg_totals.where("NOT excluded")
 
     @cached_property
     def stops_edges(self) -> DataFrame:

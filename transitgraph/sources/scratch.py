@@ -8,6 +8,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +16,12 @@ from pyspark.sql import functions as F
 
 from transitgraph.sources.folders import Location
 
-_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# In force while a plan is cached. Otherwise Spark would give up adaptive partition sizes and skew handling in its last
+# stage, and would run it in a copy of the session, which compiles all generated code anew.
+_CACHING_SETTINGS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+}
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -53,7 +59,7 @@ def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFram
     the rows for the moment gives it their true size instead, so Spark broadcasts it only if it really is small.
     """
     checkpoint_folder(rows.sparkSession)
-    cached = _cache_adaptively(rows.select("*"))
+    cached = _cache(rows.select("*"))
     try:
         if not aggregates:
             return (cached.checkpoint(),)
@@ -65,16 +71,13 @@ def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFram
         cached.unpersist()
 
 
-def _cache_adaptively(rows: DataFrame) -> DataFrame:
-    """Cache without giving up adaptive partition sizes and skew handling in the last stage."""
+def _cache(rows: DataFrame) -> DataFrame:
     conf = rows.sparkSession.conf
-    with _SETTINGS_LOCK:
-        before = conf.get(_ADAPTIVE_CACHE)
-        conf.set(_ADAPTIVE_CACHE, "true")
-        try:
-            return rows.persist()
-        finally:
-            conf.set(_ADAPTIVE_CACHE, before)
+    with _SETTINGS_LOCK, ExitStack() as restore:
+        for name, value in _CACHING_SETTINGS.items():
+            restore.callback(conf.set, name, conf.get(name))
+            conf.set(name, value)
+        return rows.persist()
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
