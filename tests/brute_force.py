@@ -111,7 +111,8 @@ def paths_through(graph: Graph) -> Counter:
 def pagerank(graph: Graph) -> list[tuple[int, float]]:
     nodes = list(graph)
     weights = np.array([[graph[src].get(dst, 0) if graph[src] else 1 for src in nodes] for dst in nodes])
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), np.full(len(nodes), 0.15 / len(nodes)))
+    jumps = np.full(len(nodes), 0.15 / len(nodes))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), jumps)
     return list(zip(nodes, scores.tolist()))
 
 

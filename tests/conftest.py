@@ -11,7 +11,7 @@ from tests.invented import invented_tables
 from tests.support import World
 from transitgraph import build_session
 from transitgraph.analysis import temporal_reach
-from transitgraph.graph import routing
+from transitgraph.graph import junctions
 from transitgraph.operators import ordered, tiling, trips
 
 
@@ -62,6 +62,6 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(ordered, "GROUP_ROWS", 7)
     monkeypatch.setattr(trips, "ARRAY_CALLS", 5)
     monkeypatch.setattr(tiling, "TILE_ROWS", 8)
-    monkeypatch.setattr(routing, "HUB_CORRIDORS", 2)
+    monkeypatch.setattr(junctions, "HUB_CORRIDORS", 2)
     monkeypatch.setattr(temporal_reach, "TASK_MOVES", 150)
     monkeypatch.setattr(ordered, "MAX_RANGES", 12)

@@ -28,7 +28,18 @@ TWO_WAY_ROUTES = (
 )
 ONE_WAY_ROUTES = ((16, 30, 31), (31, 32, 33, 31), (34, 2))
 
-_ODD_NAMES = {2: 'Au; "Ost"', 3: "Zell ", 8: "Über", 9: "Twin", 20: "Twin", 15: "NA", 21: "Two\nlines", 30: "𝔄u", 31: "ﬁeld"}
+_ODD_NAMES = {
+    2: 'Au; "Ost"',
+    3: "Zell ",
+    8: "Über",
+    9: "Twin",
+    20: "Twin",
+    15: "NA",
+    21: "Two\nlines",
+    # These two sort one way by code point and the other way in UTF-16.
+    30: "\U0001d504u",
+    31: "\ufb01eld",
+}
 
 
 def station_id(station: int) -> int:
@@ -116,12 +127,14 @@ def _trip(random: Random, day: date, trip_id: str | None, route: tuple, start: i
 
 def _sent_name(random: Random, station: int) -> str | None:
     name = station_name(station)
-    variants = [name, None, "", name.upper(), f" {name}", name.replace("Ü", "Ü"), "Replacement bus"]
+    variants = [name, None, "", name.upper(), f" {name}", name.replace("Ü", "U\u0308"), "Replacement bus"]
     return name if station == SATELLITE else random.choices(variants, [40, 1, 1, 1, 1, 4, 1])[0]
 
 
 def _scheduled(random: Random, time: datetime | None) -> str | None:
-    return time and random.choice([f"{time:%d.%m.%Y %H:%M}", f"{time.day}.{time.month}.{time.year} {time.hour}:{time:%M}"])
+    if time is None:
+        return None
+    return random.choice([f"{time:%d.%m.%Y %H:%M}", f"{time.day}.{time.month}.{time.year} {time.hour}:{time:%M}"])
 
 
 def _forecast(random: Random, time: datetime | None) -> str | None:
@@ -176,7 +189,8 @@ def _line_points(random: Random) -> list[dict]:
         for station in [route[0], 77, *route[1:], route[-1]]:
             km += random.choice([0, 1.25, 2.00005, 3.5, 3.5])
             mark = random.choices([km, None, math.nan, math.inf], [30, 1, 1, 1])[0]
-            points.append({"linie": random.choices([str(number), None], [30, 1])[0], "km": mark, "bpuic": station_id(station)})
+            line = random.choices([str(number), None], [30, 1])[0]
+            points.append({"linie": line, "km": mark, "bpuic": station_id(station)})
     random.shuffle(points)
     return [{**point, "ord": place} for place, point in enumerate(points)]
 
@@ -199,7 +213,7 @@ def _edge_patches() -> list[dict]:
 def _feed_lines() -> list[dict]:
     files = {
         "plain.csv": [
-            "﻿BETRIEBSTAG;BPUIC;FAELLT_AUS_TF;HALTESTELLEN_NAME;ABFAHRTSZEIT;AB_PROGNOSE",
+            "\ufeffBETRIEBSTAG;BPUIC;FAELLT_AUS_TF;HALTESTELLEN_NAME;ABFAHRTSZEIT;AB_PROGNOSE",
             "27.03.2026;41;false;Au;27.03.2026 08:00;27.03.2026 08:00:30",
             "27.03.2026;41;false;Au;27.03.2026 08:00;27.03.2026 08:00:30",
             '"29.3.2026";"42";TRUE;"Au; ""Ost""";29.3.2026 2:30;soon',
@@ -215,7 +229,11 @@ def _feed_lines() -> list[dict]:
             "27.03.2026;41;false;Au;",
             '27.03.2026;41;false;"' + 'long ""remark"";' * 3000 + '";;',
         ],
-        "shuffled.csv": ['NOTE;"BPUIC";betriebstag;BETRIEBSTAG;BPUIC', "x;7;ignored;30.03.2026;8", "x;7;;30.03.2026;8;"],
+        "shuffled.csv": [
+            'NOTE;"BPUIC";betriebstag;BETRIEBSTAG;BPUIC',
+            "x;7;ignored;30.03.2026;8",
+            "x;7;;30.03.2026;8;",
+        ],
         "broken.csv": ['BETRIEBSTAG;"BPUIC', "27.03.2026;41"],
         "headless.csv": ["", "27.03.2026", "27.03.2026;41"],
         "bare.csv": ["BETRIEBSTAG"],

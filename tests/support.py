@@ -16,7 +16,13 @@ from transitgraph import Railway
 from transitgraph.sources.schemas import TABLES
 from transitgraph.sql import statement
 
-_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(), "date": pa.date32()}
+_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+}
 
 
 def write_table(path: Path, table: str, records: Sequence[dict]) -> None:
@@ -58,7 +64,8 @@ class World:
         """Check column names, types and rows against a SQL statement."""
         actual, expected = result.toArrow(), self._database.sql(statement(name)).to_arrow_table()
         assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
-        if actual.num_rows != expected.num_rows or self._database.sql("FROM actual EXCEPT ALL FROM expected").fetchall():
+        unmatched = self._database.sql("FROM actual EXCEPT ALL FROM expected").fetchall()
+        if unmatched or actual.num_rows != expected.num_rows:
             assert_same_rows(_tuples(actual), _tuples(expected))
 
 

@@ -27,7 +27,7 @@ def apply(spark, function, values, kind="string"):
         (
             parsing.parse_day,
             {"05.03.2025": date(2025, 3, 5), "5.3.2025": date(2025, 3, 5), "29.02.2024": date(2024, 2, 29)},
-            ["29.02.2025", "05.03.25", "2025-03-05", " 05.03.2025", "05.03.2025\n", "005.3.2025", "٥.٣.٢٠٢٥", "0.1.2025"],
+            ["29.02.2025", "05.03.25", "2025-03-05", " 5.3.2025", "05.03.2025\n", "005.3.2025", "٥.٣.٢٠٢٥", "0.1.2025"],
         ),
         (
             parsing.parse_minute,
@@ -36,10 +36,17 @@ def apply(spark, function, values, kind="string"):
         ),
         (
             parsing.parse_second,
-            {"5.3.2025 7:05:09": datetime(2025, 3, 5, 7, 5, 9), "31.12.9999 23:59:59": datetime(9999, 12, 31, 23, 59, 59)},
+            {
+                "5.3.2025 7:05:09": datetime(2025, 3, 5, 7, 5, 9),
+                "31.12.9999 23:59:59": datetime(9999, 12, 31, 23, 59, 59),
+            },
             ["05.03.2025 23:59:60", "05.03.2025 07:05", "05.03.2025 07:05:09.5", "05.03.2025  7:05:09"],
         ),
-        (parsing.parse_grouped_integer, {"12’300": 12300, " ’ 7 ": 7, "0": 0}, ["<50", "1'200", "-5", "1 2", "9" * 19, "\t7"]),
+        (
+            parsing.parse_grouped_integer,
+            {"12’300": 12300, " ’ 7 ": 7, "0": 0},
+            ["<50", "1'200", "-5", "1 2", "9" * 19, "\t7"],
+        ),
         (parsing.parse_flag, {"true": True, "FALSE": False, "True": True}, ["yes", "1", " true", "t"]),
     ],
 )
@@ -63,7 +70,8 @@ def test_rounding_agrees_with_python(spark, places):
     fractions = [total / count for total in range(-20, 200) for count in (8, 40, 200, 160, 3)]
     magnitudes = [random.uniform(-1, 1) * 10 ** random.randrange(-8, 20) for _ in range(3000)]
     values = [*near_ties, *fractions, *magnitudes, 1e308, math.inf]
-    assert apply(spark, lambda value: round_exact(value, places), values, "double") == [round(v, places) for v in values]
+    rounded = apply(spark, lambda value: round_exact(value, places), values, "double")
+    assert rounded == [round(value, places) for value in values]
 
 
 def test_finite(spark):

@@ -10,13 +10,15 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, rows
-from transitgraph.graph import routing
+from transitgraph.graph import junctions
 from transitgraph.graph.centrality import neighbourhood_sizes, pagerank, paths_through
 from transitgraph.graph.chains import bridges
 from transitgraph.graph.cohesion import core_numbers, simple_links
 from transitgraph.graph.communities import communities
 from transitgraph.graph.components import connected_components, spanning_forest, strong_components
-from transitgraph.graph.routing import Router
+from transitgraph.graph.detours import detours
+from transitgraph.graph.junctions import JunctionGraph
+from transitgraph.graph.routing import Routes
 from transitgraph.sources.scratch import materialize
 
 
@@ -42,10 +44,10 @@ def links():
 
 
 @pytest.fixture(scope="module", params=[1000, 2], ids=["no hubs", "hubs"])
-def router(request, spark, links):
+def track(request, spark, links):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(routing, "HUB_CORRIDORS", request.param)
-        yield Router(frame(spark, links, "src", "dst", "length"))
+        patch.setattr(junctions, "HUB_CORRIDORS", request.param)
+        yield JunctionGraph(frame(spark, links, "src", "dst", "length"))
 
 
 @pytest.fixture(scope="module")
@@ -55,29 +57,29 @@ def demand(links):
     return [(*random.sample(pair, 2), random.randrange(1, 9)) for pair in pairs if random.random() < 0.3]
 
 
-def test_shortest_paths(spark, router, links, demand):
+def test_shortest_paths(spark, track, links, demand):
     graph = brute_force.undirected(links)
     reached = {node: brute_force.dijkstra(graph, node) for node in graph}
     near = [(a, b) for a, b, _ in demand if b not in reached[a] or reached[a][b][1] < 6 or a % 7 == 0]
     expected = [(a, b, *reached[a][b]) for a, b in near if b in reached[a]]
-    assert_same_rows(rows(router.shortest_paths(frame(spark, near, "origin", "target"))), expected)
+    assert_same_rows(rows(Routes(track, frame(spark, near, "origin", "target")).shortest()), expected)
 
 
-def test_loads_split_equally_among_shortest_paths(spark, router, links, demand):
+def test_loads_split_equally_among_shortest_paths(spark, track, links, demand):
     loads = brute_force.link_loads(brute_force.undirected(links), demand)
-    result = router.loads(frame(spark, demand, "origin", "target", "amount"))
+    result = Routes(track, frame(spark, demand, "origin", "target", "amount")).loads()
     assert_same_rows(rows(result), [(a, b, loads[frozenset((a, b))]) for a, b, _ in links])
 
 
-def test_detours(router, links):
-    assert_same_rows(rows(router.detours(Fraction(3))), brute_force.detours(links, 3))
+def test_detours(track, links):
+    assert_same_rows(rows(detours(track, Fraction(3))), brute_force.detours(links, 3))
 
 
 def test_a_detour_through_two_hubs(spark, tiny_limits):
     spokes = [(hub, hub + spoke, 1) for hub in (100, 200) for spoke in range(1, 10)]
     twigs = [(spoke, spoke * 10 + twig, 1) for _, spoke, _ in spokes for twig in (0, 1)]
     links = [*spokes, *twigs, (100, 200, 8), (101, 201, 8)]
-    result = Router(frame(spark, links, "src", "dst", "length")).detours(Fraction(5, 4))
+    result = detours(JunctionGraph(frame(spark, links, "src", "dst", "length")), Fraction(5, 4))
     assert rows(result) == [(100, 200, 8, 10), (101, 201, 8, 10)]
 
 

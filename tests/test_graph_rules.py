@@ -15,7 +15,10 @@ from transitgraph.sources.swiss import swiss_corrections
 def regular(trip_id, *stations, **columns):
     """A train that leaves every ten minutes from 08:00 and arrives one minute before."""
     last = len(stations) - 1
-    stops = [(s, f"08:{10 * n - 1:02d}" if n else None, f"08:{10 * n:02d}" if n < last else None) for n, s in enumerate(stations)]
+    stops = [
+        (station, f"08:{10 * n - 1:02d}" if n else None, f"08:{10 * n:02d}" if n < last else None)
+        for n, station in enumerate(stations)
+    ]
     return trip(trip_id, *stops, **columns)
 
 
@@ -57,7 +60,7 @@ def world(spark, tmp_path_factory):
         tmp_path_factory.mktemp("rules"),
         stop_events=events,
         # Names sort the other way round than ids.
-        service_points=[{"number": number, "designationofficial": str(999 - number)} for number in range(120) if number != 59],
+        service_points=[{"number": n, "designationofficial": str(999 - n)} for n in range(120) if n != 59],
         edge_patches=[{"patch_kind": kind, "name1": str(999 - a), "name2": str(999 - b)} for kind, a, b in patches],
         distance_overrides=[
             {"bpuic1": 104, "bpuic2": 103, "distance_exact": 1.23456},

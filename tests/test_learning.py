@@ -62,9 +62,10 @@ def test_arrival_delay_beats_carrying_the_delay_on_and_ignores_the_days_own_arri
     assert [row[:3] for row in result] == sorted(leg[1:] for leg in legs if leg[0] == latest)
     assert mean(abs(row[3] - row[2]) for row in result) < 0.97 * mean(abs(row[1] - row[2]) for row in result)
 
-    punctual = F.when(F.col("service_day") == latest, F.concat("ankunftszeit", F.lit(":00"))).otherwise(F.col("an_prognose"))
+    punctual = F.expr(f"if(service_day = DATE'{latest}', concat(ankunftszeit, ':00'), an_prognose)")
     altered = sample.railway.with_tables(stop_events=sample.railway.events.withColumn("an_prognose", punctual))
-    assert {(row[0], row[3]) for row in result} <= {(row[0], row[3]) for row in rows(predict_arrival_delay(spark, altered))}
+    again = rows(predict_arrival_delay(spark, altered))
+    assert {(row[0], row[3]) for row in result} <= {(row[0], row[3]) for row in again}
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +91,8 @@ def test_clusters_are_tight_and_settled(spark, sample, tmp_path):
             counts[station][departure.hour // 3] += 1
     assert [row[1] for row in result] == [bands.sum() for bands in counts.values()]
 
-    profiles, clusters = np.array([bands / bands.sum() for bands in counts.values()]), np.array([row[2] for row in result])
+    profiles = np.array([bands / bands.sum() for bands in counts.values()])
+    clusters = np.array([row[2] for row in result])
     centres = np.array([profiles[clusters == cluster].mean(0) for cluster in range(4)])
     distances = ((profiles[:, None] - centres) ** 2).sum(2)
     assert (distances.argmin(1) == clusters).mean() >= 0.98
@@ -115,6 +117,7 @@ def test_embeddings_find_held_out_links(spark, sample):
 
     absent = {tuple(sorted(random.sample(list(vectors), 2))) for _ in range(1000)} - set(links)
     true, false = (
-        np.array([np.dot(vectors[a], vectors[b]) for a, b in pairs if {a, b} <= vectors.keys()]) for pairs in (hidden, absent)
+        np.array([np.dot(vectors[a], vectors[b]) for a, b in pairs if {a, b} <= vectors.keys()])
+        for pairs in (hidden, absent)
     )
     assert (true[:, None] > false).mean() > 0.95

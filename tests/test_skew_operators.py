@@ -19,8 +19,8 @@ from transitgraph.operators.tiling import tiled_join
 def records():
     random = Random(0)
     return [
-        (0 if place % 3 == 0 else random.randrange(1, 60), random.choice([None, 1.5, 2.5, -4.0]), place, random.choice([None, place]))
-        for place in range(240)
+        (n % 3 and random.randrange(1, 60), random.choice([None, 1.5, 2.5, -4.0]), n, random.choice([None, n]))
+        for n in range(240)
     ]
 
 
@@ -67,7 +67,8 @@ def test_tiled_join_makes_every_match_once_and_spreads_the_hot_key(frame, record
 
 def test_a_trip_of_billions_of_rides_is_totalled_without_listing_them(spark, tmp_path):
     copies = 60_000
-    world = World.of(spark, tmp_path, stop_events=feed(trip("T", (1, "07:59", "08:00"), (2, "08:05", "08:06")) * copies))
+    events = feed(trip("T", (1, "07:59", "08:00"), (2, "08:05", "08:06")) * copies)
+    world = World.of(spark, tmp_path, stop_events=events)
     among = copies * (copies - 1) // 2
     assert rows(ride_totals(world.railway.runs)) == [
         (1, 1, among, among, -among),

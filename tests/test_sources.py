@@ -28,7 +28,7 @@ def test_every_value_survives_a_semicolon_file(spark, odd, tmp_path):
 
 def test_row_order_follows_file_names_and_lines_however_files_are_split(spark, tmp_path):
     for name, numbers in {"a [1].csv": range(50), "b.csv": range(50, 3000), "c%20ü.csv": range(3000, 3500)}.items():
-        text = "\r\n".join([f"﻿{LINE_HEADER}", *(f"x;1;0.5;y;{number}" for number in numbers)])
+        text = "\r\n".join([f"\ufeff{LINE_HEADER}", *(f"x;1;0.5;y;{number}" for number in numbers)])
         (tmp_path / name).write_bytes(text.encode())
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     try:

@@ -42,9 +42,9 @@ def cleaning_funnel(spark: SparkSession, source: Source) -> DataFrame:
 def stop_order_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Find the trips that are not listed in running order, on which next-stop and direct-ride graphs disagree."""
     railway = Railway.open(spark, source)
-    trips = railway.trips_of(train_calls(railway.events))
-    listed = with_position(trips.calls.select(*trips.key, "ord", "departure_minute"), trips.feed_order, "listed_no")
-    numbered = with_position(listed, trips.time_order, "running_no")
+    trips = railway.trips_of(train_calls(railway.events)).select("departure_minute")
+    listed = trips.in_feed_order(lambda calls, order: with_position(calls, order, "listed_no"))
+    numbered = listed.in_time_order(lambda calls, order: with_position(calls, order, "running_no")).calls
     misplaced = F.expr("nullif(listed_no, running_no)")
     conflicts = numbered.groupBy(*TRIP).agg(
         F.count("*").alias("calls"),

@@ -31,7 +31,8 @@ def travel_times_from_hub(spark: SparkSession, source: Source) -> DataFrame:
     arcs = railway.stops_edges.where("avg_duration >= 0").selectExpr(
         "bpuic1 AS src", "bpuic2 AS dst", f"bigint(rint(avg_duration * {per_minute})) AS units"
     )
-    labels = _from_hub(railway, arcs, "(0L AS units, 0L AS legs)", "(label.units + units AS units, label.legs + 1 AS legs)")
+    extend = "(label.units + units AS units, label.legs + 1 AS legs)"
+    labels = _from_hub(railway, arcs, "(0L AS units, 0L AS legs)", extend)
     return labels.selectExpr("node AS bpuic", f"label.units / {per_minute} AS minutes", "label.legs")
 
 

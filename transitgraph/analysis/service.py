@@ -82,7 +82,9 @@ def direct_ride_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give the first, last, fastest and median direct ride between two stations on each day."""
     pair = ["service_day", *PAIR]
     by_duration = usable_rides(Railway.open(spark, source).trips).groupBy(*pair, "duration")
-    histogram = by_duration.agg(F.sum("rides").alias("rides"), F.min("start").alias("low"), F.max("start").alias("high"))
+    histogram = by_duration.agg(
+        F.sum("rides").alias("rides"), F.min("start").alias("low"), F.max("start").alias("high")
+    )
     profiles = with_cumulative_counts(histogram, pair, "duration", "rides").groupBy(*pair)
     return profiles.agg(
         F.sum("rides").alias("rides"),
@@ -135,8 +137,8 @@ def connection_coverage(spark: SparkSession, source: Source) -> DataFrame:
     Each canton and day gets one HyperLogLog sketch; merging them in date order gives the running figure.
     """
     railway = Railway.open(spark, source)
-    runs = railway.daily_runs
-    located = runs.with_calls(runs.calls.join(railway.registry.select("bpuic", "canton"), "bpuic", "left"))
+    cantons = railway.registry.select("bpuic", "canton")
+    located = railway.daily_runs.transform(lambda calls: calls.join(cantons, "bpuic", "left"))
     rides = counted_rides(located, boarding=["canton"]).where("bpuic1 != bpuic2")
     days = rides.groupBy(F.col("canton1").alias("canton"), "service_day").agg(
         F.sum("rides").alias("rides"), F.hll_sketch_agg(F.xxhash64(*PAIR), _SKETCH_BITS).alias("sketch")

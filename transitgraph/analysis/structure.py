@@ -55,8 +55,9 @@ def network_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the three static graphs by size, density, reciprocity and degree assortativity."""
     graphs = static_graphs(Railway.open(spark, source))
     nodes = materialize(degrees(graphs))
+    opposites = graphs.selectExpr("graph", "dst AS src", "src AS dst", "1 AS returned")
     arcs = (
-        graphs.join(graphs.selectExpr("graph", "dst AS src", "src AS dst", "1 AS returned"), ["graph", "src", "dst"], "left")
+        graphs.join(opposites, ["graph", "src", "dst"], "left")
         .join(nodes.selectExpr("graph", "node AS src", "out_degree"), ["graph", "src"])
         .join(nodes.selectExpr("graph", "node AS dst", "in_degree"), ["graph", "dst"])
     )

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 # Passenger figures group their digits with a right single quotation mark (U+2019), as in 12’300.
 THOUSANDS_MARK = "’"
 
+# Padded days that exist in every year.
+_PLAIN_DAY = (
+    r"(?:(?:0[1-9]|1\d|2[0-8])\.(?:0[1-9]|1[0-2])|(?:29|30)\.(?:0[13-9]|1[0-2])|31\.(?:0[13578]|1[02]))\.[1-9]\d\d\d"
+)
+
 
 def blank_to_null(text: Column) -> Column:
     """Turn empty text into null and leave all other text as it is."""
@@ -29,16 +34,26 @@ def parse_second(text: Column) -> Column:
     return _iso_text(text, r" \d\d:\d\d:\d\d", r" \d\d?:\d\d:\d\d").try_cast("timestamp_ntz")
 
 
+def is_plain_day(text: Column) -> Column:
+    """A cheap test that most text passes if ``parse_day`` can read it, and none if it cannot."""
+    return text.rlike(rf"\A{_PLAIN_DAY}\z")
+
+
+def is_plain_minute(text: Column) -> Column:
+    """A cheap test that most text passes if ``parse_minute`` can read it, and none if it cannot."""
+    return text.rlike(rf"\A{_PLAIN_DAY} (?:[01]\d|2[0-3]):[0-5]\d\z")
+
+
 def _iso_text(text: Column, padded_clock: str, loose_clock: str) -> Column:
     """Rewrite ``day.month.year`` and a clock time in ISO order, leaving the calendar check to the cast.
 
-    Nearly all values are zero-padded, and cutting those at fixed places is much cheaper than a replacement.
+    Nearly all values are zero-padded, and cutting those at fixed bytes is much cheaper than a replacement.
     """
     padded = rf"\A\d\d\.\d\d\.(?!0000)\d\d\d\d{padded_clock}\z"
     loose = rf"\A(\d\d?)\.(\d\d?)\.(?!0000)(\d\d\d\d)({loose_clock})\z"
-    dash = F.lit("-")
-    reordered = F.concat(text.substr(7, 4), dash, text.substr(4, 2), dash, text.substr(1, 2), text.substr(11, 9))
-    return F.when(text.rlike(padded), reordered).when(text.rlike(loose), F.regexp_replace(text, loose, "$3-$2-$1$4"))
+    raw, dash = text.cast("binary"), F.lit(b"-")
+    cut = F.concat(raw.substr(7, 4), dash, raw.substr(4, 2), dash, raw.substr(1, 2), raw.substr(11, 9)).cast("string")
+    return F.when(text.rlike(padded), cut).when(text.rlike(loose), F.regexp_replace(text, loose, "$3-$2-$1$4"))
 
 
 def parse_digits(text: Column) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitgraph.graph.iteration import ends, iterate, reverse, stay_or_move
-from transitgraph.graph.routing import Router
+from transitgraph.graph.junctions import JunctionGraph
+from transitgraph.graph.routing import Routes
 from transitgraph.operators.ordered import Ordering, with_position
 from transitgraph.sources.scratch import materialize, materialize_and_measure
 
@@ -37,7 +38,8 @@ def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) ->
 
     unsettled = f"abs(score - before) * {still_to_come}D > {tolerance}D * score"
     scores = iterate(sent.selectExpr("src", f"{1 / (1 - damping)}D AS score"), advance, unsettled)
-    return scores.select(F.col("src").alias("node"), (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+    total = scores.agg(F.sum("score")).scalar()
+    return scores.select(F.col("src").alias("node"), (F.col("score") / total).alias("score"))
 
 
 def neighbourhood_sizes(arcs: DataFrame, max_radius: int | None = None) -> DataFrame:
@@ -69,8 +71,8 @@ def paths_through(links: DataFrame, origins: int = 2048, pairs: int = 32_768) ->
     estimate is unbiased. As a share of all pairs its standard error is below 0.007 at any size of graph, and graphs
     with no more pairs than that are solved exactly.
     """
-    router = Router(links.selectExpr("src", "dst", "1L AS length"))
-    placed = materialize(router.places.join(router.components, "node").select("component", "corridor", "position", "node"))
+    graph = JunctionGraph(links.selectExpr("src", "dst", "1L AS length"))
+    placed = materialize(graph.places.select("node", "corridor", "position").join(graph.components, "node"))
     ranked = with_position(placed, Ordering(("component",), ("corridor", "position", "node")), "rank", size="size")
     ranked, all_pairs = materialize_and_measure(ranked.where("size > 2"), "sum(double(size))")
     share = f"(double(size) * size / {all_pairs or 1}D)"
@@ -94,7 +96,7 @@ def paths_through(links: DataFrame, origins: int = 2048, pairs: int = 32_768) ->
     demand = materialize(draws.selectExpr("origin", "target", "size / origins * (size - 1) / targets AS amount"))
 
     # What passes through a node loads two of its links; what starts or ends there loads one.
-    touching = router.loads(demand).selectExpr("explode(array(src, dst)) AS node", "load", "0D AS own")
+    touching = Routes(graph, demand).loads().selectExpr("explode(array(src, dst)) AS node", "load", "0D AS own")
     ending = demand.selectExpr("explode(array(origin, target))", "0D", "amount")
     through = F.expr("if(sum(load) > sum(own) * (1 + 1e-9), (sum(load) - sum(own)) / 2, 0) AS through")
     return touching.union(ending).groupBy("node").agg(through)

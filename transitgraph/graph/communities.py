@@ -47,8 +47,8 @@ def _merge_groups(graph: DataFrame, total: float) -> list[DataFrame]:
     levels = []
     for level in count():
         volumes = _volumes(graph)
-        ties = graph.where("src != dst").join(volumes.toDF("src", "volume"), "src").join(volumes.toDF("dst", "host"), "dst")
-        gaining = ties.where(f"weight * {total}D > volume * host")
+        ties = graph.join(volumes.toDF("src", "volume"), "src").join(volumes.toDF("dst", "host"), "dst")
+        gaining = ties.where(f"src != dst AND weight * {total}D > volume * host")
         claim = f"-(weight - volume * host / {total}D) / sqrt(volume * host)"
         pick = F.expr(f"min(({claim} AS claim, xxhash64(src ^ dst) AS lot, dst, weight, volume, host)) AS pick")
         picks, picking = materialize_and_measure(gaining.groupBy("src").agg(pick).select("src", "pick.*"), "count(*)")

@@ -67,7 +67,8 @@ def strong_components(arcs: DataFrame) -> DataFrame:
     groups = ends(arcs).selectExpr("node", "node AS group", "false AS found")
     arcs, remaining = materialize_and_measure(arcs.where("src != dst").select("src", "dst"), "count(*)")
     while remaining:
-        seeds = ends(arcs).selectExpr("explode(array(true, false)) AS onward", "node", "(xxhash64(node), node) AS label")
+        seeds = ends(arcs).selectExpr("node", "(xxhash64(node), node) AS label")
+        seeds = seeds.withColumn("onward", F.expr("explode(array(true, false))"))
         ways = arcs.selectExpr("*", "true AS onward").union(reverse(arcs).selectExpr("*", "false"))
         labels = least_labels(seeds, ways, "label", ["onward"]).groupBy("node")
         answers = materialize(

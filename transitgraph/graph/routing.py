@@ -1,200 +1,129 @@
-"""Exact shortest paths between many pairs of nodes in a sparse undirected graph.
+"""Exact shortest paths between many pairs of nodes, and the load they put on each link.
 
-Three things keep the searches small. They step from junction to junction, taking a whole corridor at once. Each
-stops as soon as it cannot improve on what it has found. And none goes on through a *hub*, a junction with very many
-corridors: each hub is searched from once, and a path that meets a hub is completed from that search.
+Each origin searches only until it cannot improve on any of its targets, and never beyond a hub. Each hub is searched
+from once, and a path that meets a hub is completed from that search. So the work for a pair depends on its
+surroundings and not on the size of the graph.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from fractions import Fraction
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitgraph.graph.chains import corridor_links
-from transitgraph.graph.components import connected_components
-from transitgraph.graph.iteration import STEPS_PER_PASS, both_ways, iterate, spread, stay_or_move
+from transitgraph.graph.iteration import spread
+from transitgraph.graph.junctions import UNBOUNDED, JunctionGraph, search
 from transitgraph.operators.ordered import Ordering, with_running_sum
-from transitgraph.sources.scratch import materialize, materialize_and_measure
+from transitgraph.sources.scratch import materialize
 
-# A hub has more corridors than this, and more than the square root of all corridor ends, which keeps hubs few.
-HUB_CORRIDORS = 32
-
-_UNBOUNDED = f"{2**63 - 1}L"
+_SEARCH = ["from_hub", "search"]
+_STRETCH = ("corridor", "low", "high")
 _FLOW = "decimal(38, 16)"
 
 
-class Router:
-    """Routes over ``links`` with a positive whole ``length``; none may repeat or be a self-loop.
-
-    A *stretch* is the part of a ``corridor`` between the positions ``low`` and ``high``.
-    """
-
-    def __init__(self, links: DataFrame):
-        self.links, self._longest = materialize_and_measure(corridor_links(links), "max(corridor_links)")
-
-    @cached_property
-    def places(self) -> DataFrame:
-        """Each node, whether it ``is_junction``, and its ``position`` and ``offset`` in a corridor it lies on."""
-        corridor = "corridor, end1, end2, corridor_links, corridor_length, ring"
-        at_ends = self.links.selectExpr(
-            f"struct({corridor}) AS whole",
-            "stack(2, far, position, offset, near, position - 1, offset - length) AS (node, position, offset)",
-        )
-        nodes = at_ends.groupBy("node").agg(F.count("*").alias("degree"), F.expr("min((whole, position, offset)) AS at"))
-        nodes = nodes.select("node", "degree", "at.whole.*", "at.position", "at.offset")
-        return materialize(nodes.withColumn("is_junction", F.expr("degree > 2 OR ring AND node = end1")))
+class Routes:
+    """The shortest paths between distinct ``pairs`` of ``origin`` and ``target``."""
 
-    @cached_property
-    def components(self) -> DataFrame:
-        """Each node with a ``component`` id that it shares with exactly the nodes it can reach."""
-        junctions = connected_components(self._junctions, self._arcs.where("src < dst"))
-        reached = self._exits.join(junctions.selectExpr("node AS junction", "component"), "junction")
-        nodes = self.places.join(reached.select("node", "component").distinct(), "node", "left")
-        return materialize(nodes.selectExpr("node", "coalesce(component, end1) AS component"))
+    def __init__(self, graph: JunctionGraph, pairs: DataFrame):
+        self.graph = graph
+        self.pairs = pairs
 
-    def shortest_paths(self, pairs: DataFrame) -> DataFrame:
-        """For each connected ``origin`` and ``target``, the least ``length`` and the fewest ``hops`` at that length."""
+    def shortest(self) -> DataFrame:
+        """For each pair that is connected, the least ``length`` and the fewest ``hops`` at that length."""
         best = F.expr("min((length, hops)) AS best")
-        return self._ways(pairs)[0].groupBy("origin", "target").agg(best).select("origin", "target", "best.*")
-
-    def loads(self, demand: DataFrame) -> DataFrame:
-        """Send each ``amount`` from ``origin`` to ``target``, split equally among their shortest paths.
+        return self._bundles.groupBy("origin", "target").agg(best).select("origin", "target", "best.*")
 
-        Returns every link with its ``load``.
-        """
-        ways, labels = self._ways(demand)
+    def loads(self) -> DataFrame:
+        """Every link with its ``load`` when each pair splits its ``amount`` equally among its shortest paths."""
         pair = Window.partitionBy("origin", "target")
-        shortest = ways.withColumn("least", F.min("length").over(pair)).where("length = least")
-        flows = shortest.withColumn("amount", F.col("amount") * F.col("paths") / F.sum("paths").over(pair))
-        flows = materialize(flows)
+        shortest = self._bundles.withColumn("least", F.min("length").over(pair)).where("length = least")
+        flows = materialize(shortest.withColumn("amount", F.col("amount") * F.col("paths") / F.sum("paths").over(pair)))
 
-        search = ["from_hub", "search"]
         arrivals = flows.selectExpr(
             "stack(2, false, origin, met, true, hub, junction) AS (from_hub, search, node)", "amount"
         ).dropna(subset=["search", "node"])
-        steps_back = materialize(self._steps_back(labels))
-        through = spread(arrivals, steps_back.dropna(subset=["dst"]).select(*search, "src", "dst", "share"), search)
-        inner = through.withColumnRenamed("node", "src").join(steps_back, [*search, "src"])
-        stretches = flows.select("corridor", "low", "high", "amount")
-        return self._link_loads(stretches.union(inner.selectExpr("corridor", "low", "high", "amount * share")))
-
-    def detours(self, ratio: Fraction) -> DataFrame:
-        """The links whose shortest ``detour``, avoiding only the link itself, is at most ``ratio`` times as long."""
-        links = self.links.selectExpr(
-            "*",
-            "corridor_length - length AS rest",
-            f"length * {ratio.numerator} DIV {ratio.denominator} - (corridor_length - length) AS budget",
-        ).where("budget >= 0")
-        corridors = links.groupBy("corridor", "end1", "end2").agg(F.max("budget").alias("bound"))
-        bypasses = self._bypasses(materialize(corridors.join(self._arcs, "corridor", "left_semi")))
-        closed = links.join(bypasses, "corridor", "left").withColumn("bypass", F.expr("if(end1 = end2, 0, bypass)"))
-        return closed.where("bypass <= budget").selectExpr("src", "dst", "length", "rest + bypass AS detour")
-
-    @cached_property
-    def _junctions(self) -> DataFrame:
-        return self.places.where("is_junction").select("node")
+        steps_back = materialize(self._steps_back())
+        through = spread(arrivals, steps_back.dropna(subset=["dst"]).drop(*_STRETCH), _SEARCH)
+        inner = through.withColumnRenamed("node", "src").join(steps_back, [*_SEARCH, "src"])
+        return self._on_links(flows.select(*_STRETCH, "amount").union(inner.selectExpr(*_STRETCH, "amount * share")))
 
     @cached_property
-    def _exits(self) -> DataFrame:
-        """The stretches from each node to the junctions at the ends of its corridor; a junction is its own exit."""
-        exits = self.places.selectExpr(
-            "node",
-            "corridor",
-            """stack(3,
-                is_junction, node, 0L, 0L, 0L,
-                NOT is_junction, end1, offset, 0L, position,
-                NOT is_junction, end2, corridor_length - offset, position, corridor_links
-            ) AS (open, junction, length, low, high)""",
-        )
-        exits = exits.where("open").join(self._junctions.toDF("junction"), "junction", "left_semi")
-        return materialize(exits.drop("open").withColumn("hops", F.expr("high - low")))
-
-    @cached_property
-    def _arcs(self) -> DataFrame:
-        """The corridors between two different junctions, both ways."""
-        corridors = self.links.where("position = 1 AND end1 != end2").selectExpr(
-            "end1 AS src", "end2 AS dst", "corridor", "corridor_length AS arc_length", "corridor_links AS arc_hops"
+    def _connected(self) -> DataFrame:
+        """The pairs that a path joins. Two nodes within one corridor have a stretch of length ``direct`` between."""
+        sites = self.graph.places.join(self.graph.components, "node").selectExpr("node", "struct(*) AS site")
+        located = self.pairs.join(sites.toDF("origin", "a"), "origin").join(sites.toDF("target", "b"), "target")
+        alongside = "a.corridor = b.corridor AND NOT a.is_junction AND NOT b.is_junction"
+        return materialize(
+            located.where("a.component = b.component AND origin != target").selectExpr(
+                *self.pairs.columns,
+                f"if({alongside}, abs(a.offset - b.offset), NULL) AS direct",
+                "a.corridor",
+                "least(a.position, b.position) AS low",
+                "greatest(a.position, b.position) AS high",
+            )
         )
-        for end in ("src", "dst"):
-            corridors = corridors.join(self._junctions.toDF(end), end, "left_semi")
-        return materialize(both_ways(corridors))
-
-    @cached_property
-    def _hubs(self) -> DataFrame:
-        least = max(HUB_CORRIDORS, math.isqrt(self._arcs.count()))
-        return materialize(self._arcs.groupBy("src").count().where(F.col("count") > least).selectExpr("src AS node"))
-
-    @cached_property
-    def _arcs_short_of_hubs(self) -> DataFrame:
-        return materialize(self._arcs.join(self._hubs.toDF("src"), "src", "left_anti"))
 
     @cached_property
     def _hub_labels(self) -> DataFrame:
-        seeds = self._hubs.selectExpr("node AS search", "node", "0L AS length", "0L AS hops", f"{_UNBOUNDED} AS bound")
-        return _search(seeds, self._arcs)
+        seeds = self.graph.hubs.selectExpr("node AS search", "node", "0L AS length", "0L AS hops")
+        return search(seeds.withColumn("bound", F.expr(UNBOUNDED)), self.graph.arcs)
 
-    def _ways(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Bundles of paths for each pair, all its shortest ones among them, and the labels of the searches.
+    @cached_property
+    def _endings(self) -> DataFrame:
+        """The ways to finish each pair once its origin's search has ``met`` some junction.
 
-        A bundle follows the origin's search to ``met``, then a ``hub``'s search if that is one, and takes a stretch
-        from ``junction`` to the target. Two nodes of one corridor are also joined by the stretch between them.
+        The last stretch leads from ``junction`` to the target. If the junction met is a ``hub``, that hub's search
+        relays the path to ``junction``; otherwise the two are the same.
         """
-        sites = self.places.join(self.components, "node").selectExpr("node", "struct(*) AS site")
-        located = pairs.join(sites.toDF("origin", "a"), "origin").join(sites.toDF("target", "b"), "target")
-        alongside = "a.corridor = b.corridor AND NOT a.is_junction AND NOT b.is_junction"
-        located = located.where("a.component = b.component AND origin != target").selectExpr(
-            *pairs.columns,
-            f"if({alongside}, abs(a.offset - b.offset), NULL) AS direct",
-            "a.corridor",
-            "least(a.position, b.position) AS low",
-            "greatest(a.position, b.position) AS high",
+        plain = self.graph.junctions.join(self.graph.hubs, "node", "left_anti").selectExpr(
+            "node AS junction", "node AS met", "NULL AS hub", "(0L AS length, 0L AS hops, 1D AS paths) AS relay"
         )
-        located = materialize(located)
-        last_stretches = located.select(*pairs.columns, "direct").join(
-            self._exits.withColumnRenamed("node", "target"), "target"
+        relayed = self._hub_labels.selectExpr(
+            "node AS junction", "search AS met", "search AS hub", "(length, hops, paths) AS relay"
         )
-        approaches = self._junctions.join(self._hubs, "node", "left_anti").selectExpr(
-            "node AS junction", "node AS met", "NULL AS hub", "0L AS relay_length", "0L AS relay_hops", "1D AS relays"
+        entrances = self.graph.exits.withColumnRenamed("node", "target")
+        last_stretches = self._connected.drop(*_STRETCH).join(entrances, "target")
+        return materialize(last_stretches.join(plain.unionByName(relayed), "junction"))
+
+    def _finish(self, labels: DataFrame) -> DataFrame:
+        """Each ending with the ``length``, ``hops`` and number of the whole ``paths``; null if it is not met yet."""
+        found = labels.selectExpr("search AS origin", "node AS met", "(length, hops, paths) AS label")
+        return self._endings.join(found, ["origin", "met"], "left").withColumns(
+            {
+                "length": F.expr("label.length + relay.length + length"),
+                "hops": F.expr("label.hops + relay.hops + hops"),
+                "paths": F.expr("label.paths * relay.paths"),
+            }
         )
-        relayed = self._hub_labels.selectExpr("node", "search", "search AS hub", "length", "hops", "paths")
-        goals = materialize(last_stretches.join(approaches.union(relayed), "junction"))
-
-        def bundles(labels: DataFrame, how: str) -> DataFrame:
-            found = labels.selectExpr("search AS origin", "node AS met", "(length, hops, paths) AS label")
-            return goals.join(found, ["origin", "met"], how).withColumns(
-                {
-                    "length": F.expr("label.length + relay_length + length"),
-                    "hops": F.expr("label.hops + relay_hops + hops"),
-                    "paths": F.expr("label.paths * relays"),
-                }
-            )
 
+    @cached_property
+    def _labels(self) -> DataFrame:
         def farthest_target(labels: DataFrame) -> DataFrame:
-            best = F.expr(f"min(least(length, direct, {_UNBOUNDED})) AS best")
-            targets = bundles(labels, "left").groupBy(F.col("origin").alias("search"), "target").agg(best)
+            best = F.expr(f"min(least(length, direct, {UNBOUNDED})) AS best")
+            targets = self._finish(labels).groupBy(F.col("origin").alias("search"), "target").agg(best)
             return targets.groupBy("search").agg(F.max("best").alias("enough"))
 
-        starts = self._exits.withColumnRenamed("node", "origin").join(located, "origin", "left_semi")
-        seeds = starts.selectExpr("origin AS search", "junction AS node", "length", "hops", f"{_UNBOUNDED} AS bound")
-        labels = _search(materialize(seeds), self._arcs_short_of_hubs, farthest_target)
-        direct = located.where("direct IS NOT NULL").selectExpr("*", "direct AS length", "high - low AS hops", "1D paths")
-        return bundles(labels, "inner").unionByName(direct, allowMissingColumns=True), labels
+        starts = self.graph.exits.withColumnRenamed("node", "origin").join(self._connected, "origin", "left_semi")
+        seeds = starts.selectExpr("origin AS search", "junction AS node", "length", "hops", f"{UNBOUNDED} AS bound")
+        return search(materialize(seeds), self.graph.arcs_short_of_hubs, farthest_target)
 
-    def _steps_back(self, labels: DataFrame) -> DataFrame:
-        """For each label, the stretches by which its shortest paths arrive, each with its ``share`` of the paths.
+    @cached_property
+    def _bundles(self) -> DataFrame:
+        """Disjoint bundles of equally long paths for each pair, all its shortest paths among them."""
+        direct = self._connected.where("direct IS NOT NULL")
+        direct = direct.selectExpr("*", "direct AS length", "high - low AS hops", "1D AS paths")
+        return self._finish(self._labels).where("label IS NOT NULL").unionByName(direct, allowMissingColumns=True)
+
+    def _steps_back(self) -> DataFrame:
+        """For each label at ``src``, the stretches by which its shortest paths arrive, with their ``share`` of them.
 
-        ``dst`` is the junction a stretch comes from, and null for the first stretch of a path.
+        ``dst`` is the junction that a stretch comes from, and null for the first stretch of a path.
         """
 
-        def arrivals(found: DataFrame, arcs: DataFrame, from_hub: bool) -> DataFrame:
-            return found.join(arcs.withColumnRenamed("src", "node"), "node").selectExpr(
-                f"{from_hub} AS from_hub",
-                "search",
+        def arrivals(labels: DataFrame, arcs: DataFrame) -> DataFrame:
+            return labels.join(arcs.withColumnRenamed("src", "node"), "node").selectExpr(
+                *_SEARCH,
                 "dst AS src",
                 "node AS dst",
                 "length + arc_length AS length",
@@ -204,86 +133,24 @@ class Router:
                 "arc_hops AS high",
             )
 
-        first = self._exits.selectExpr("false", "node", "junction", "NULL", "length", "1D", "corridor", "low", "high")
-        offers = arrivals(labels, self._arcs_short_of_hubs, False).union(arrivals(self._hub_labels, self._arcs, True))
-        settled = labels.selectExpr("false AS from_hub", "*").union(self._hub_labels.selectExpr("true", "*"))
-        tight = offers.union(first).join(settled.withColumnRenamed("node", "src"), ["from_hub", "search", "src", "length"])
-        return tight.selectExpr("from_hub", "search", "src", "dst", "arriving / paths AS share", "corridor", "low", "high")
+        from_origins = self._labels.withColumn("from_hub", F.lit(False))
+        from_hubs = self._hub_labels.withColumn("from_hub", F.lit(True))
+        first = self.graph.exits.selectExpr(
+            "false AS from_hub", "node AS search", "junction AS src", "length", "1D AS arriving", *_STRETCH
+        )
+        offers = arrivals(from_origins, self.graph.arcs_short_of_hubs).union(arrivals(from_hubs, self.graph.arcs))
+        settled = from_origins.union(from_hubs).withColumnRenamed("node", "src")
+        tight = offers.unionByName(first, allowMissingColumns=True).join(settled, [*_SEARCH, "src", "length"])
+        return tight.selectExpr(*_SEARCH, "src", "dst", "arriving / paths AS share", *_STRETCH)
 
-    def _link_loads(self, stretches: DataFrame) -> DataFrame:
+    def _on_links(self, stretches: DataFrame) -> DataFrame:
         """Add an amount where its stretch begins and take it off where it ends. Decimals cancel without residue."""
+        place = ["corridor", "position"]
         changes = stretches.where("low < high").selectExpr(
             "corridor", "stack(2, low + 1, amount, high + 1, -amount) AS (position, change)"
         )
-        changes = changes.groupBy("corridor", "position").agg(F.expr(f"sum(cast(change AS {_FLOW})) AS change"))
-        links = self.links.select("src", "dst", "corridor", "position").join(changes, ["corridor", "position"], "left")
-        change = F.expr(f"coalesce(change, cast(0 AS {_FLOW}))")
-        loaded = with_running_sum(links, Ordering(("corridor",), ("position",), self._longest), change, "load")
+        changes = changes.groupBy(*place).agg(F.expr(f"sum(cast(change AS {_FLOW})) AS change"))
+        links = self.graph.links.select("src", "dst", *place).join(changes, place, "left")
+        along = Ordering(("corridor",), ("position",), self.graph.longest_corridor)
+        loaded = with_running_sum(links, along, F.expr(f"coalesce(change, cast(0 AS {_FLOW}))"), "load")
         return loaded.selectExpr("src", "dst", "double(load)")
-
-    def _bypasses(self, corridors: DataFrame) -> DataFrame:
-        """The shortest ``bypass`` between each corridor's ends that avoids it, if there is one within its ``bound``.
-
-        Both ends search until they meet. Only a bypass through two hubs escapes that, so only corridors for which
-        one could be shorter are searched again without stopping at hubs.
-        """
-
-        def meetings(labels: DataFrame) -> DataFrame:
-            nodes = labels.groupBy("search.corridor", "node").agg(F.expr("if(count(*) = 2, sum(length), NULL) AS way"))
-            return nodes.groupBy("corridor").agg(F.min("way").alias("bypass"))
-
-        def shortest_so_far(labels: DataFrame) -> DataFrame:
-            return meetings(labels).selectExpr(
-                "explode(array(struct(corridor, 1 AS side), struct(corridor, 2 AS side))) AS search", "bypass AS enough"
-            )
-
-        def from_both_ends(wanted: DataFrame, arcs: DataFrame) -> DataFrame:
-            seeds = wanted.selectExpr("*", "stack(2, 1, end1, 2, end2) AS (side, node)").selectExpr(
-                "struct(corridor, side) AS search", "node", "0L AS length", "0L AS hops", "bound"
-            )
-            return _search(seeds, arcs, shortest_so_far, allowed="corridor != search.corridor")
-
-        labels = from_both_ends(corridors, self._arcs_short_of_hubs)
-        found = meetings(labels)
-        to_hubs = labels.join(self._hubs, "node", "left_semi").groupBy("search.corridor")
-        via_hubs = to_hubs.agg(
-            F.expr("min(if(search.side = 1, length, NULL)) + min(if(search.side = 2, length, NULL)) AS at_least")
-        )
-        doubtful = corridors.join(via_hubs, "corridor").join(found, "corridor").where("at_least < least(bypass, bound)")
-        doubtful, count = materialize_and_measure(doubtful, "count(*)")
-        if count:
-            found = found.union(meetings(from_both_ends(doubtful, self._arcs)))
-        return found.groupBy("corridor").agg(F.min("bypass").alias("bypass"))
-
-
-def _search(
-    seeds: DataFrame, arcs: DataFrame, enough: Callable[[DataFrame], DataFrame] | None = None, allowed: str = "true"
-) -> DataFrame:
-    """Run many searches at once: per ``search`` and ``node``, the least ``length``, its ``hops`` and its ``paths``.
-
-    A search ignores what lies beyond its ``bound``. Before each pass, ``enough`` may lower that from the labels so
-    far. ``pending`` counts the paths that a label has not passed on yet.
-    """
-    label = ["search", "node", "bound"]
-    by_length = [F.expr("min(hops) AS hops"), F.expr("sum(paths) AS paths"), F.expr("sum(pending) AS pending")]
-    shortest = [F.expr(f"min_by({name}, length) AS {name}") for name in ("length", "hops", "paths", "pending")]
-
-    def step(state: DataFrame) -> DataFrame:
-        moves = stay_or_move(state, arcs, "pending > 0").where(f"NOT moved OR {allowed}")
-        offers = moves.selectExpr(
-            *label,
-            "length + if(moved, arc_length, 0) AS length",
-            "hops + if(moved, arc_hops, 0) AS hops",
-            "if(moved, pending, paths) AS paths",
-            "if(moved, pending, 0) AS pending",
-        ).where("length <= bound")
-        return offers.repartition(*label).groupBy(*label, "length").agg(*by_length).groupBy(*label).agg(*shortest)
-
-    def advance(state: DataFrame) -> DataFrame:
-        if enough:
-            state = state.join(enough(state), "search", "left").withColumn("bound", F.expr("least(bound, enough)"))
-        for _ in range(STEPS_PER_PASS):
-            state = step(state)
-        return state
-
-    return iterate(seeds.selectExpr("*", "1D AS paths", "1D AS pending"), advance, "pending > 0").drop("bound", "pending")

@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitgraph.functions.parsing import blank_to_null, parse_day, parse_minute, parse_second
+from transitgraph.functions.parsing import (
+    blank_to_null,
+    is_plain_day,
+    is_plain_minute,
+    parse_day,
+    parse_minute,
+    parse_second,
+)
 
 # The feed's product name for trains, and its line label for car trains.
 TRAIN = "Zug"
@@ -55,7 +62,10 @@ def _unreadable(text: str, parsed: str) -> Column:
 
 def malformed_events(raw: DataFrame) -> DataFrame:
     """The raw events whose day or scheduled times cannot be read, with their ``defect``."""
-    return parse_events(raw).where("NOT readable").select(*raw.columns, "defect")
+    plain = F.coalesce(is_plain_day(F.col("betriebstag")), F.lit(False))
+    for time in ("ankunftszeit", "abfahrtszeit"):
+        plain &= F.isnull(time) | is_plain_minute(F.col(time))
+    return parse_events(raw.where(~plain)).where("NOT readable").select(*raw.columns, "defect")
 
 
 def product_or_train() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitgraph.operators.ordered import with_position
+from transitgraph.operators.ordered import Ordering, with_position
 from transitgraph.operators.trips import TRIP, Trips
 from transitgraph.sources.scratch import materialize
 
@@ -21,12 +21,11 @@ def distinct_patterns(trips: Trips, digest_long: bool = False) -> DataFrame:
     The representative has the greatest trip id, then the latest day. With ``digest_long``, the pattern of an overlong
     trip is given by digests of its pieces, for callers that only need to tell patterns apart.
     """
-    short, long = trips.split_by_length()
-    patterns = short.as_arrays("bpuic").select(
+    patterns = trips.short_as_arrays("bpuic").select(
         *TRIP, _spell(F.col("stops.bpuic")).alias("pattern"), F.size("stops").cast("long").alias("stops")
     )
-    if long:
-        patterns = patterns.unionByName(_long_patterns(long, digest_long))
+    if trips.long is not None:
+        patterns = patterns.unionByName(_long_patterns(trips.long, digest_long))
     grouped = patterns.groupBy("pattern", "stops").agg(
         F.count("*").alias("trips"), F.max(F.struct("trip_id", "service_day")).alias("representative")
     )
@@ -36,8 +35,8 @@ def distinct_patterns(trips: Trips, digest_long: bool = False) -> DataFrame:
 def representative_trips(trips: Trips) -> Trips:
     """The trips that represent a pattern, their calls numbered by ``stop_no`` in feed order."""
     chosen = materialize(distinct_patterns(trips, digest_long=True).select(*TRIP))
-    calls = trips.calls.join(chosen, list(TRIP), "left_semi").select(*trips.key, "ord", "bpuic")
-    return trips.with_calls(materialize(with_position(calls, trips.feed_order, "stop_no")))
+    kept = trips.select("bpuic").transform(lambda calls: calls.join(chosen, list(TRIP), "left_semi"))
+    return kept.in_feed_order(lambda calls, order: with_position(calls, order, "stop_no")).transform(materialize)
 
 
 def pattern_stations(pattern: Column) -> Column:
@@ -50,11 +49,11 @@ def _spell(items: Column) -> Column:
     return F.array_join(items.cast("array<string>"), STOP_SEPARATOR, UNKNOWN_STOP)
 
 
-def _long_patterns(trips: Trips, digest: bool) -> DataFrame:
+def _long_patterns(calls: DataFrame, digest: bool) -> DataFrame:
     def spelled_in_order(order: str, item: str) -> Column:
         return _spell(F.sort_array(F.collect_list(F.struct(order, item)))[item])
 
-    numbered = with_position(trips.calls.select(*trips.key, "ord", "bpuic"), trips.feed_order, "stop_no")
+    numbered = with_position(calls.select(*TRIP, "ord", "bpuic"), Ordering(TRIP, ["ord"]), "stop_no")
     text = spelled_in_order("stop_no", "bpuic")
     pieces = numbered.groupBy(*TRIP, F.expr(f"stop_no DIV {_PIECE_CALLS} AS piece_no")).agg(
         (F.sha2(text, 256) if digest else text).alias("piece"), F.count("*").alias("stops")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitgraph.operators.edges import PAIR, as_totals, sum_totals
-from transitgraph.operators.ordered import with_position
+from transitgraph.operators.ordered import Ordering, with_position
 from transitgraph.operators.tiling import tiled_join
 from transitgraph.operators.trips import Trips
 from transitgraph.sources.scratch import materialize
@@ -32,7 +32,7 @@ def rides(trips: Trips, boarding: Sequence[str] = (), alighting: Sequence[str] =
     """
     sides = _Sides(trips, boarding, alighting)
     pairs = sides.short_pairs()
-    if sides.long:
+    if trips.long is not None:
         pairs = pairs.unionByName(sides.long_pairs(lambda half, span, end: half))
     return _with_times(pairs)
 
@@ -41,7 +41,7 @@ def counted_rides(trips: Trips, boarding: Sequence[str] = ()) -> DataFrame:
     """Like ``rides``, for jobs that aggregate: a row stands for as many equal rides as its column ``rides`` says."""
     sides = _Sides(trips, boarding, ())
     pairs = sides.short_pairs().withColumn("rides", F.col("weight"))
-    if sides.long:
+    if trips.long is not None:
         long = sides.long_pairs(_count_copies).withColumn("rides", F.expr("weight * calls1 * calls2"))
         pairs = pairs.unionByName(long.select(*pairs.columns))
     return _with_times(pairs)
@@ -71,7 +71,7 @@ def ride_subtotals(trips: Trips) -> DataFrame:
     """Rows of trip, station pair and edge totals, which add up to ``ride_totals``."""
     sides = _Sides(trips, (), ())
     totals = as_totals(_with_times(sides.short_pairs()), "duration", trips.key)
-    if not sides.long:
+    if trips.long is None:
         return totals
     return totals.unionByName(
         sides.long_pairs(_sum_by_station).selectExpr(
@@ -92,13 +92,11 @@ class _Sides:
         self.key = trips.key
         self.boarding = ("bpuic", "departure_minute", *boarding)
         self.alighting = ("bpuic", "arrival_minute", *alighting)
-        self.columns = [name for name in dict.fromkeys(self.boarding + self.alighting) if name != "ord"]
-        calls = trips.calls.where("bpuic IS NOT NULL").select(*self.key, "ord", *self.columns)
-        self.short, self.long = trips.with_calls(calls).split_by_length()
+        self.trips = trips.select(*self.boarding, *self.alighting).transform(lambda calls: calls.dropna(subset="bpuic"))
 
     def short_pairs(self) -> DataFrame:
         return (
-            self.short.as_arrays(*self.columns)
+            self.trips.short_as_arrays(*self.boarding, *self.alighting)
             .selectExpr("*", "posexplode(stops) AS (place, first)")
             .selectExpr(*self.key, "first", "explode(slice(stops, place + 2, size(stops))) AS second")
             .selectExpr(
@@ -110,7 +108,7 @@ class _Sides:
 
     def long_pairs(self, summarise: _Summary) -> DataFrame:
         """Two places meet in the span given by the highest bit in which they differ."""
-        numbered = materialize(with_position(self.long.calls, self.long.feed_order, "stop_no", size="trip_calls"))
+        numbered = materialize(with_position(self.trips.long, Ordering(self.key, ["ord"]), "stop_no", "trip_calls"))
         spans = numbered.selectExpr("*", "explode(sequence(0, length(bin(trip_calls - 1)) - 1)) AS level").selectExpr(
             "*", "shiftright(stop_no - 1, level + 1) AS span", "1 + getbit(stop_no - 1, level) AS half"
         )

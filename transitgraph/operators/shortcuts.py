@@ -35,8 +35,8 @@ def serving_trips(links: DataFrame, trips: Trips, by: Sequence[str] = ()) -> Dat
 
 def shortcuts(links: DataFrame, trips: Trips, by: Sequence[str] = ()) -> DataFrame:
     """The links with a witness, and the number of ``witness_trips``. With ``by``, each group is judged alone."""
-    calls = trips.calls.select(*trips.key, "ord", "bpuic")
-    steps = with_following(calls, trips.feed_order, {"next": "bpuic"}).dropna(subset=["bpuic", "next"])
+    steps = trips.select("bpuic").in_feed_order(lambda calls, order: with_following(calls, order, {"next": "bpuic"}))
+    steps = steps.calls.dropna(subset=["bpuic", "next"])
     adjacent = steps.selectExpr(*trips.key, "least(bpuic, next) AS low", "greatest(bpuic, next) AS high").distinct()
     serving = serving_trips(links, trips, by).withColumns({"low": F.least(*PAIR), "high": F.greatest(*PAIR)})
     witnesses = serving.join(adjacent, [*trips.key, "low", "high"], "left_anti")
@@ -50,7 +50,7 @@ def stops_between(links: DataFrame, trips: Trips) -> DataFrame:
     """
     ends = serving_trips(links, trips).withColumn("bpuic", F.explode(F.array_distinct(F.array(*PAIR))))
     calls = ends.join(trips.calls.select(*trips.key, "bpuic", "stop_no"), [*trips.key, "bpuic"])
-    ordering = Ordering((*PAIR, *trips.key), ("stop_no",), trips.longest)
+    ordering = Ordering((*PAIR, *trips.key), ("stop_no",), trips.most_calls)
     steps = with_following(calls, ordering, {"next_bpuic": "bpuic", "next_stop_no": "stop_no"})
     gap = F.expr("if(bpuic != next_bpuic OR bpuic1 = bpuic2, next_stop_no - stop_no - 1, NULL)")
     return steps.groupBy(*PAIR, *trips.key).agg(F.min(gap).alias("stops_between"))

@@ -7,38 +7,54 @@ last. A *leg* joins a call to the next one in time order.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitgraph.functions.times import minute_of_day
 from transitgraph.operators.ordered import Ordering, with_following, with_position
-from transitgraph.sources.scratch import materialize
+from transitgraph.sources.scratch import materialize, materialize_and_measure, stage
 
 TRIP = ("service_day", "trip_id")
 
-# Trips of up to this many calls are handled as one array; longer ones stay spread over rows and tasks.
+# Trips of up to about this many calls are handled as one array; longer ones stay spread over rows and tasks.
 ARRAY_CALLS = 1024
 
+OrderedOperation = Callable[[DataFrame, Ordering], DataFrame]
+
+
+def overlong_trip_ids(rows: DataFrame, day: str = "service_day", trip_id: str = "trip_id") -> DataFrame | None:
+    """The ``trip_hash`` of each trip id with too many rows on some day, such as a placeholder; None if there is none.
+
+    Only hashes are shuffled. A collision merely sends a short trip the way of the long ones.
+    """
+    sizes = rows.where(F.col(trip_id) != "").groupBy(F.xxhash64(day), F.xxhash64(trip_id).alias("trip_hash")).count()
+    hashes, count = materialize_and_measure(sizes.where(F.col("count") > ARRAY_CALLS).select("trip_hash"), "count(*)")
+    return hashes if count else None
+
 
 @dataclass(frozen=True)
 class Trips:
-    """Calls grouped into trips.
+    """Calls grouped into trips, with those of ``long`` trips, if there are any, kept apart from the ``short`` ones.
 
     Beside their own columns, the calls have ``arrival_minute`` and ``departure_minute``, and a ``weight`` that says
     how many trips theirs stands for. ``key`` names the columns that identify a trip, ``weight`` among them.
-    ``longest`` is about the greatest number of calls in a trip; it selects between plans and never affects a result.
     """
 
-    calls: DataFrame
     key: tuple[str, ...]
-    longest: int
+    short: DataFrame
+    long: DataFrame | None
 
     @classmethod
-    def of(cls, calls: DataFrame, layers: Sequence[str] = (), longest: int | None = None) -> Trips:
+    def of(cls, calls: DataFrame, layers: Sequence[str] = ()) -> Trips:
         """Group calls, leaving out those without a trip id. Calls that differ in ``layers`` never share a trip."""
+        return cls.split(calls, overlong_trip_ids(calls), layers)
+
+    @classmethod
+    def split(cls, calls: DataFrame, overlong: DataFrame | None, layers: Sequence[str] = ()) -> Trips:
+        """Like ``of``, for a caller that has the ``overlong_trip_ids`` already."""
         key = (*TRIP, *layers, "weight")
         day = F.col("service_day")
         calls = calls.where("trip_id IS NOT NULL").withColumns(
@@ -48,47 +64,51 @@ class Trips:
                 "weight": (F.col("weight") if "weight" in calls.columns else F.lit(1)).cast("long"),
             }
         )
-        return cls(calls, key, largest_group(calls, key) if longest is None else longest)
+        if overlong is None:
+            return cls(key, calls, None)
+        listed = F.xxhash64("trip_id") == F.col("trip_hash")
+        return cls(key, calls.join(overlong, listed, "left_anti"), stage(calls.join(overlong, listed, "left_semi")))
 
     @property
-    def feed_order(self) -> Ordering:
-        return Ordering(self.key, ("ord",), self.longest)
+    def calls(self) -> DataFrame:
+        return self.short if self.long is None else self.short.unionByName(self.long)
 
     @property
-    def time_order(self) -> Ordering:
-        return Ordering(self.key, ("departure_minute", "ord"), self.longest)
+    def most_calls(self) -> int | None:
+        """About the most calls that a trip can have, or None if there is no such bound."""
+        return ARRAY_CALLS if self.long is None else None
+
+    def transform(self, operation: Callable[[DataFrame], DataFrame]) -> Trips:
+        """Apply an operation that removes calls or changes their columns."""
+        return Trips(self.key, operation(self.short), None if self.long is None else operation(self.long))
 
-    def with_calls(self, calls: DataFrame) -> Trips:
-        """The same trips with calls removed or columns changed."""
-        return replace(self, calls=calls)
+    def select(self, *columns: str) -> Trips:
+        """Keep the key, ``ord`` and the given columns."""
+        return self.transform(lambda calls: calls.select(*dict.fromkeys((*self.key, "ord", *columns))))
 
     def with_columns(self, **columns: Column) -> Trips:
-        return self.with_calls(self.calls.withColumns(columns))
+        return self.transform(lambda calls: calls.withColumns(columns))
 
-    def split_by_length(self) -> tuple[Trips, Trips | None]:
-        """The trips that fit an array, and the others, whose calls get a ``trip_no`` from 0 up."""
-        if self.longest <= ARRAY_CALLS:
-            return self, None
-        key = list(self.key)
-        long = self.calls.groupBy(*key).count().where(F.col("count") > ARRAY_CALLS)
-        long = materialize(long.select(*key, F.monotonically_increasing_id().alias("trip_no")))
-        short = Trips(self.calls.join(long, key, "left_anti"), self.key, ARRAY_CALLS)
-        return short, self.with_calls(self.calls.join(long, key))
+    def in_feed_order(self, operation: OrderedOperation) -> Trips:
+        return self._in_order(("ord",), operation)
 
-    def as_arrays(self, *columns: str) -> DataFrame:
-        """One row per trip with its ``stops`` in feed order. Only for the short side of ``split_by_length``."""
-        stops = F.sort_array(F.collect_list(F.struct("ord", *columns)))
-        return self.calls.groupBy(*self.key).agg(stops.alias("stops"))
+    def in_time_order(self, operation: OrderedOperation) -> Trips:
+        return self._in_order(("departure_minute", "ord"), operation)
 
+    def _in_order(self, order: Sequence[str], operation: OrderedOperation) -> Trips:
+        short = operation(self.short, Ordering(self.key, order, largest=ARRAY_CALLS))
+        return Trips(self.key, short, None if self.long is None else operation(self.long, Ordering(self.key, order)))
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The greatest number of rows that share their ``keys``. Only a hash of each key is shuffled."""
-    return rows.groupBy(F.xxhash64(*keys)).count().agg(F.max("count")).first()[0] or 0
+    def short_as_arrays(self, *columns: str) -> DataFrame:
+        """One row per short trip, with its ``stops`` in feed order."""
+        stops = F.sort_array(F.collect_list(F.struct(*dict.fromkeys(("ord", *columns)))))
+        return self.short.groupBy(*self.key).agg(stops.alias("stops"))
 
 
 def ordered_stops(trips: Trips) -> DataFrame:
     """The calls of trips that have several, with their ``stop_no`` in time order and the ``trip_calls``."""
-    return with_position(trips.calls, trips.time_order, "stop_no", size="trip_calls").where("trip_calls > 1")
+    numbered = trips.in_time_order(lambda calls, order: with_position(calls, order, "stop_no", size="trip_calls"))
+    return numbered.calls.where("trip_calls > 1")
 
 
 def legs(trips: Trips, leaving: Sequence[str] = (), reaching: Mapping[str, str] | None = None) -> DataFrame:
@@ -98,8 +118,8 @@ def legs(trips: Trips, leaving: Sequence[str] = (), reaching: Mapping[str, str]
     A call without a station keeps its place, so nothing bridges it.
     """
     reaching = {"bpuic2": "bpuic", "reached_minute": "arrival_minute", **(reaching or {})}
-    needed = dict.fromkeys((*trips.key, "ord", "departure_minute", *leaving, *reaching.values()))
-    paired = with_following(trips.calls.select(*needed), trips.time_order, reaching)
+    narrow = trips.select("departure_minute", *leaving, *reaching.values())
+    paired = narrow.in_time_order(lambda calls, order: with_following(calls, order, reaching)).calls
     return paired.dropna(subset=["bpuic", "bpuic2"]).selectExpr(
         *trips.key,
         "ord AS ord1",
@@ -115,24 +135,25 @@ def condense(trips: Trips, by: Sequence[str] = ()) -> Trips:
     """Replace trips with equal stops and running times by one *run*, weighted by their number.
 
     Timetables repeat by the hour and the day, so this leaves a small fraction of the calls, and every graph that
-    ignores the time of day can be built from it. Minutes count from the run's first departure. Trips that differ in
-    ``by``, which must be part of their key, stay apart.
+    ignores the time of day can be built from it. Only differences between a run's minutes have meaning. Trips that
+    differ in ``by``, which must be part of their key, stay apart, and each long trip is a run of its own.
     """
-    columns = ("bpuic", "arrival_minute", "departure_minute")
-    short, long = trips.split_by_length()
+    key, columns = (*by, "run", "weight"), ("bpuic", "arrival_minute", "departure_minute")
     shape = """transform(stops, stop -> struct(
         stop.bpuic, stop.arrival_minute - origin AS arrival_minute, stop.departure_minute - origin AS departure_minute
     )) AS shape"""
-    runs = (
-        short.as_arrays(*columns)
+    short = (
+        trips.short_as_arrays(*columns)
         .withColumn("origin", F.expr("coalesce(array_min(stops.departure_minute), 0)"))
         .selectExpr(*by, "weight", shape)
         .groupBy(*by, "shape")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("run", F.monotonically_increasing_id())
+        .selectExpr(*key, "posexplode(shape) AS (ord, stop)")
+        .selectExpr(*key, "bigint(ord)", "stop.*")
     )
-    key = (*by, "run", "weight")
-    calls = runs.selectExpr(*key, "posexplode(shape) AS (ord, stop)").selectExpr(*key, "bigint(ord)", "stop.*")
-    if long:
-        calls = calls.unionByName(long.calls.selectExpr(*by, "-1 - trip_no AS run", "weight", "ord", *columns))
-    return Trips(materialize(calls), key, trips.longest)
+    if trips.long is None:
+        return Trips(key, materialize(short), None)
+    numbers = trips.long.select(*trips.key).distinct().withColumn("run", -1 - F.monotonically_increasing_id())
+    long = trips.long.join(materialize(numbers), list(trips.key)).select(*key, "ord", *columns)
+    return Trips(key, materialize(short), long)

@@ -15,7 +15,7 @@ from transitgraph.operators.edges import PAIR, TOTALS, sum_totals, with_mean_dur
 from transitgraph.operators.patches import LOOP, Removal
 from transitgraph.operators.rides import ride_subtotals
 from transitgraph.operators.stations import attach_names
-from transitgraph.operators.trips import TRIP, Trips
+from transitgraph.operators.trips import TRIP
 from transitgraph.railway import Railway, Source
 from transitgraph.sources.scratch import materialize, output_folder
 from transitgraph.sources.store import Step, StoredTable, TableStore
@@ -38,9 +38,9 @@ def add_calls(step: Step, calls: DataFrame) -> DataFrame:
     return new.withColumn("is_new", F.lit(True)).unionByName(materialize(earlier).withColumn("is_new", F.lit(False)))
 
 
-def trip_changes(calls: DataFrame, longest: int | None = None) -> Trips:
-    """The trips of ``add_calls`` as they are now, with weight 1, and as they were before, with weight -1."""
-    return Trips.of(calls.withColumn("weight", F.expr("explode(if(is_new, array(1), array(1, -1)))")), longest=longest)
+def before_and_after(calls: DataFrame) -> DataFrame:
+    """The trips of ``add_calls`` twice over: as they are now, with ``weight`` 1, and as they were, with -1."""
+    return calls.withColumn("weight", F.expr("explode(if(is_new, array(1), array(1, -1)))"))
 
 
 def as_stored_edges(totals: DataFrame, lookups: Railway, removal: Removal) -> DataFrame:
@@ -65,7 +65,7 @@ def merge_daily_deliveries(spark: SparkSession, source: Source, output: str | No
 def _merge_delivery(store: TableStore, railway: Railway, file_date: date) -> None:
     with store.step(str(file_date)) as step:
         calls = add_calls(step, railway.calls.where(F.col("file_date") == file_date))
-        changes = ride_subtotals(trip_changes(calls, railway.trips.longest))
+        changes = ride_subtotals(railway.trips_of(before_and_after(calls)))
         changes = changes.selectExpr(*PAIR, *TOTALS, "service_day AS first_day", "service_day AS last_day")
         merged = store.read(RIDE_EDGES).select(*changes.columns).unionByName(changes)
         totals = sum_totals(merged, (), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))

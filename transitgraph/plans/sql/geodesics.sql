@@ -17,7 +17,8 @@ WITH RECURSIVE positions AS (
     UNION ALL
     SELECT
         bpuic1, bpuic2, u1, u2, span, step + 1,
-        span + (1 - c) * f * sin_az * (arc + c * sin_arc * (mid + c * cos_arc * (2 * mid * mid - 1))), arc, cos_az_sq, mid
+        span + (1 - c) * f * sin_az * (arc + c * sin_arc * (mid + c * cos_arc * (2 * mid * mid - 1))),
+        arc, cos_az_sq, mid
     FROM (
         SELECT
             *,
@@ -44,6 +45,7 @@ WITH RECURSIVE positions AS (
 SELECT
     bpuic1, bpuic2,
     6356.752314245179 * a * (sigma - b * sin(sigma) * (middle + b / 4 * (
-        cos(sigma) * (2 * middle * middle - 1) - b / 6 * middle * (4 * pow(sin(sigma), 2) - 3) * (4 * middle * middle - 3)
+        cos(sigma) * (2 * middle * middle - 1)
+        - b / 6 * middle * (4 * pow(sin(sigma), 2) - 3) * (4 * middle * middle - 3)
     ))) AS km
 FROM series

@@ -13,7 +13,7 @@ from transitgraph.operators import cleaning, distances, edges, patches, stations
 from transitgraph.operators.edges import PAIR
 from transitgraph.operators.rides import ride_totals, rides
 from transitgraph.operators.shortcuts import shortcuts
-from transitgraph.operators.trips import Trips, condense, largest_group
+from transitgraph.operators.trips import Trips, condense, overlong_trip_ids
 from transitgraph.sources.delimited import read_delimited
 from transitgraph.sources.folders import Location
 from transitgraph.sources.schemas import CORRECTION_TABLES, conform
@@ -121,14 +121,13 @@ class Railway:
         return busiest.bpuic if busiest else None
 
     @cached_property
-    def _longest_trip(self) -> int:
-        """Measured on two raw columns, which is far cheaper than cleaning the events for it."""
-        identified = self.table("stop_events").where("fahrt_bezeichner != ''")
-        return largest_group(identified, ("betriebstag", "fahrt_bezeichner"))
+    def _overlong(self) -> DataFrame | None:
+        """Counted on two raw columns, which is far cheaper than cleaning the events for it."""
+        return overlong_trip_ids(self.table("stop_events"), day="betriebstag", trip_id="fahrt_bezeichner")
 
     def trips_of(self, events: DataFrame, layers: Sequence[str] = ()) -> Trips:
         """Group any selection of this railway's events into trips."""
-        return Trips.of(events, layers, self._longest_trip)
+        return Trips.split(events, self._overlong, layers)
 
     @cached_property
     def trips(self) -> Trips:

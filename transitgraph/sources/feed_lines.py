@@ -43,7 +43,9 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file, the ``header_ord``, the number of fields as ``width`` and the ``place`` of each known column."""
-    first = lines.groupBy("source_file").agg(F.min("ord").alias("header_ord"), F.min_by("raw_line", "ord").alias("line"))
+    first = lines.groupBy("source_file").agg(
+        F.min("ord").alias("header_ord"), F.min_by("raw_line", "ord").alias("line")
+    )
     names = F.transform(_fields(F.regexp_replace("line", rf"\A{BYTE_ORDER_MARK}", "")), _unquote)
     places = [F.expr(f"nullif(int(array_position(names, '{name.upper()}')), 0) - 1 AS {name}") for name in _FIELDS]
     return materialize(

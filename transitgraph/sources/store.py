@@ -72,7 +72,8 @@ class TableStore:
 
     def _remove_superseded(self, previous: _Folders) -> None:
         """Free the folders written in this run that neither this step's nor the last step's readers need."""
-        paths = (path for live in (previous, self._live) for table in live.values() for day in table.values() for path in day)
+        tables = [*previous.values(), *self._live.values()]
+        paths = (path for table in tables for day in table.values() for path in day)
         needed = {"/".join(path.split("/")[:2]) for path in paths}
         for path in self._own_folders - needed:
             (self.folder / path).remove()

@@ -9,7 +9,7 @@ from transitgraph.operators.edges import PAIR, as_totals, sum_totals
 from transitgraph.operators.patches import EXCLUDE
 from transitgraph.operators.rides import rides
 from transitgraph.operators.trips import TRIP, Trips, legs
-from transitgraph.plans.deliveries import CALLS, EDGE_COLUMNS, add_calls, as_stored_edges, trip_changes
+from transitgraph.plans.deliveries import CALLS, EDGE_COLUMNS, add_calls, as_stored_edges, before_and_after
 from transitgraph.railway import Railway
 from transitgraph.sources.store import Step, StoredTable
 from transitgraph.streaming.batches import apply_batches
@@ -32,7 +32,7 @@ def stream_space_of_stops(events: DataFrame, lookups: Railway, output: str) -> D
     """Keep the next-stop graph current. A late call splits the leg it falls into, and unused edges disappear."""
 
     def update(step: Step, calls: DataFrame) -> None:
-        changes = as_totals(legs(trip_changes(add_calls(step, calls))), "minutes")
+        changes = as_totals(legs(Trips.of(before_and_after(add_calls(step, calls)))), "minutes")
         totals = sum_totals(step.store.read(LEG_EDGES).select(*changes.columns).unionByName(changes))
         step.replace(LEG_EDGES, as_stored_edges(totals.where("num_connections > 0"), lookups, EXCLUDE))
 
