@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitgraph.operators.edges import PAIR, orient_by_name
-from transitgraph.operators.stations import edge_ends, touched_stations
+from transitgraph.operators.stations import edge_ends, touched_stations, uniquely_named
 
 ADD = "add"
 
@@ -63,7 +63,7 @@ def skipped_additions(patches: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _resolve_additions(patches: DataFrame, nodes: DataFrame) -> DataFrame:
-    ids = nodes.groupBy("station_name").agg(F.expr("if(count(*) = 1, min(bpuic), NULL) AS bpuic"))
+    ids = uniquely_named(nodes)
     additions = patches.where(F.col("patch_kind") == ADD)
     for end in "12":
         lookup = ids.selectExpr(f"station_name AS name{end}", f"bpuic AS bpuic{end}")

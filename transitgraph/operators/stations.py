@@ -55,6 +55,12 @@ def attach_traffic(stations: DataFrame, traffic: DataFrame) -> DataFrame:
     return stations.join(traffic.select("bpuic", *TRAFFIC_COLUMNS), "bpuic", "left")
 
 
+def uniquely_named(stations: DataFrame) -> DataFrame:
+    """The ``station_name`` and ``bpuic`` of the stations that share their name with no other."""
+    names = stations.groupBy("station_name").agg(F.expr("if(count(*) = 1, min(bpuic), NULL) AS bpuic"))
+    return names.where("bpuic IS NOT NULL")
+
+
 def edge_ends(edges: DataFrame) -> DataFrame:
     """The distinct stations at either end of an edge."""
     return edges.selectExpr("explode(array(bpuic1, bpuic2)) AS bpuic").distinct()
