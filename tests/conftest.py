@@ -8,11 +8,8 @@ from pathlib import Path
 import pytest
 
 from tests.invented import invented_tables
-from tests.support import World
+from tests.support import World, lowered_limits
 from transitgraph import build_session
-from transitgraph.analysis import temporal_reach
-from transitgraph.graph import junctions
-from transitgraph.operators import ordered, tiling, trips
 
 
 @pytest.fixture(scope="session")
@@ -57,11 +54,6 @@ def empty(spark, tmp_path_factory) -> World:
 
 
 @pytest.fixture
-def tiny_limits(monkeypatch):
-    """Make small groups count as oversized, so that the plans for skewed data are the ones that run."""
-    monkeypatch.setattr(ordered, "GROUP_ROWS", 7)
-    monkeypatch.setattr(trips, "ARRAY_CALLS", 5)
-    monkeypatch.setattr(tiling, "TILE_ROWS", 8)
-    monkeypatch.setattr(junctions, "HUB_CORRIDORS", 2)
-    monkeypatch.setattr(temporal_reach, "TASK_MOVES", 150)
-    monkeypatch.setattr(ordered, "MAX_RANGES", 12)
+def tiny_limits():
+    with lowered_limits():
+        yield

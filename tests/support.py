@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from transitgraph import Railway
+from transitgraph.analysis import temporal_reach
+from transitgraph.graph import junctions
+from transitgraph.operators import ordered, tiling, trips
 from transitgraph.sources.schemas import TABLES
 from transitgraph.sql import statement
 
@@ -38,6 +44,7 @@ class World:
         self.spark = spark
         self.folder = str(folder)
         self.railway = Railway.open(spark, self.folder)
+        self._started: dict[Callable, Future] = {}
         self._database = duckdb.connect()
         for table in TABLES:
             self._database.sql(f"CREATE VIEW {table} AS FROM '{folder / table}.parquet'")
@@ -50,8 +57,28 @@ class World:
             write_table(folder / f"{table}.parquet", table, tables.get(table, ()))
         return cls(spark, folder)
 
-    def run(self, job, *arguments, **options) -> list[tuple]:
-        return rows(job(self.spark, self.railway, *arguments, **options))
+    @contextmanager
+    def running(self, jobs: Iterable[Callable]) -> Iterator[None]:
+        """Start jobs ahead of the tests that ask for them. On tiny input, one job alone leaves most cores idle."""
+        pool = ThreadPoolExecutor(4)
+        self._started = {job: pool.submit(self._compute, job) for job in jobs}
+        try:
+            yield
+        finally:
+            pool.shutdown(cancel_futures=True)
+            self._started = {}
+
+    def result(self, job: Callable, *arguments, **options) -> pa.Table:
+        if job in self._started and not arguments and not options:
+            return self._started[job].result()
+        return self._compute(job, *arguments, **options)
+
+    def _compute(self, job: Callable, *arguments, **options) -> pa.Table:
+        return job(self.spark, self.railway, *arguments, **options).toArrow()
+
+    def run(self, job: Callable, *arguments, **options) -> list[tuple]:
+        """A job's result as sorted tuples."""
+        return sorted(_tuples(self.result(job, *arguments, **options)), key=_sort_key)
 
     def sql(self, name: str, columns: str = "*") -> list[tuple]:
         """The rows of one of the library's SQL statements."""
@@ -60,15 +87,29 @@ class World:
     def query(self, text: str) -> list[tuple]:
         return self._database.sql(text).fetchall()
 
-    def assert_matches(self, result: DataFrame, name: str) -> None:
+    def assert_matches(self, result: DataFrame | pa.Table, name: str) -> None:
         """Check column names, types and rows against a SQL statement."""
-        actual, expected = result.toArrow(), self._database.sql(statement(name)).to_arrow_table()
+        actual = result if isinstance(result, pa.Table) else result.toArrow()
+        expected = self._database.sql(statement(name)).to_arrow_table()
         assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
         unmatched = self._database.sql("FROM actual EXCEPT ALL FROM expected").fetchall()
         if unmatched or actual.num_rows != expected.num_rows:
             assert_same_rows(_tuples(actual), _tuples(expected))
 
 
+@contextmanager
+def lowered_limits() -> Iterator[None]:
+    """Make small groups count as oversized, so that the plans for skewed data are the ones that run."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "GROUP_ROWS", 7)
+        patch.setattr(ordered, "MAX_RANGES", 12)
+        patch.setattr(trips, "ARRAY_CALLS", 5)
+        patch.setattr(tiling, "TILE_ROWS", 8)
+        patch.setattr(junctions, "HUB_CORRIDORS", 2)
+        patch.setattr(temporal_reach, "TASK_MOVES", 150)
+        yield
+
+
 def rows(frame: DataFrame) -> list[tuple]:
     """A small result as sorted tuples."""
     return sorted(_tuples(frame.toArrow()), key=_sort_key)
@@ -99,9 +140,9 @@ def trip(trip_id: str | None, *stops: tuple, day: str = "05.03.2025", **columns)
     ]
 
 
-def feed(*trips: Sequence[dict]) -> list[dict]:
+def feed(*listed: Sequence[dict]) -> list[dict]:
     """The events of the trips, listed in the order given."""
-    events = [event for events in trips for event in events]
+    events = [event for events in listed for event in events]
     return [{"ord": place, "file_date": date(2025, 3, 5), **event} for place, event in enumerate(events)]
 
 

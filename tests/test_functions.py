@@ -55,6 +55,13 @@ def test_parsers_read_exactly_their_format(spark, parser, readable, unreadable):
     assert dict(zip(texts, apply(spark, parser, texts))) == {text: readable.get(text) for text in texts}
 
 
+def test_the_cheap_tests_pass_exactly_the_readable_padded_text_of_a_common_year(spark):
+    days = [f"{day:02d}.{month:02d}.2025" for day in range(40) for month in range(20)]
+    minutes = [f"28.02.2025 {hour:02d}:{minute:02d}" for hour in range(30) for minute in range(70)]
+    assert all(apply(spark, lambda text: parsing.is_plain_day(text) == parsing.parse_day(text).isNotNull(), days))
+    assert all(apply(spark, lambda t: parsing.is_plain_minute(t) == parsing.parse_minute(t).isNotNull(), minutes))
+
+
 def test_minutes_ignore_the_clock_change_and_do_not_wrap(spark):
     def minute(text):
         return times.minute_of_day(F.lit("2026-03-29").cast("date"), parsing.parse_minute(text))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import accumulate, groupby
+from itertools import accumulate, combinations, groupby
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import World, assert_same_rows, feed, rows, trip
+from transitgraph.analysis import route_variants
 from transitgraph.operators.edges import leg_totals
 from transitgraph.operators.ordered import Ordering, with_following, with_position, with_running_sum
 from transitgraph.operators.rides import ride_totals
@@ -79,3 +80,17 @@ def test_a_trip_of_billions_of_rides_is_totalled_without_listing_them(spark, tmp
     repeats = copies - 1
     expected_legs = [(1, 1, repeats, repeats, -repeats), (1, 2, 1, 1, 5), (2, 2, repeats, repeats, -repeats)]
     assert rows(leg_totals(world.railway.runs)) == expected_legs
+
+
+def test_the_rides_of_one_call_repeated_are_spread_over_many_tasks(spark, tmp_path, tiny_limits):
+    world = World.of(spark, tmp_path, stop_events=feed(trip("T", (1, "07:59", "08:00")) * 64))
+    per_task = [count for _, count in rows(world.railway.temporal_edges.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 64 * 63 // 2
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_similar_stop_patterns_misses_no_pair(odd, tiny_limits):
+    sets = {pattern: set(pattern.split(">")) - {"?"} for (pattern,) in odd.sql("stop_patterns", "pattern")}
+    pairs = combinations(sorted(pattern for pattern in sets if sets[pattern]), 2)
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    assert_same_rows(odd.run(route_variants.similar_stop_patterns), [row for row in scored if row[2] >= 0.8])

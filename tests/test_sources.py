@@ -48,6 +48,12 @@ def test_a_missing_column_or_table_stops_the_job(spark, odd, tmp_path):
         Railway.open(spark, str(tmp_path)).table("stop_events")
 
 
+def test_a_table_may_have_any_file_name(spark, tmp_path):
+    (tmp_path / "marks.txt").write_text(f"{LINE_HEADER}\nx;1;NA;y;2\n")
+    railway = Railway.open(spark, str(tmp_path), file_names={"line_points": "marks.txt"})
+    assert rows(railway.table("line_points").drop("ord")) == [("x", "1", None, "y", 2)]
+
+
 def test_an_unreadable_number_stops_the_job(spark, tmp_path):
     # The damaged kilometre mark is made up for the test.
     (tmp_path / "points.csv").write_text(f"{LINE_HEADER}\nx;1;far;y;2\n")

@@ -55,8 +55,10 @@ def _long_patterns(calls: DataFrame, digest: bool) -> DataFrame:
 
     numbered = with_position(calls.select(*TRIP, "ord", "bpuic"), Ordering(TRIP, ["ord"]), "stop_no")
     text = spelled_in_order("stop_no", "bpuic")
-    pieces = numbered.groupBy(*TRIP, F.expr(f"stop_no DIV {_PIECE_CALLS} AS piece_no")).agg(
-        (F.sha2(text, 256) if digest else text).alias("piece"), F.count("*").alias("stops")
-    )
+    if digest:
+        # Only full pieces are digested, so equal trips agree whether they were handled as long or as short.
+        text = F.when(F.count("*") == _PIECE_CALLS, F.sha2(text, 256)).otherwise(text)
+    pieces = numbered.groupBy(*TRIP, F.expr(f"(stop_no - 1) DIV {_PIECE_CALLS} AS piece_no"))
+    pieces = pieces.agg(text.alias("piece"), F.count("*").alias("stops"))
     pattern = spelled_in_order("piece_no", "piece")
     return pieces.groupBy(*TRIP).agg(pattern.alias("pattern"), F.sum("stops").alias("stops"))

@@ -26,11 +26,12 @@ _Summary = Callable[[DataFrame, Sequence[str], str], DataFrame]
 
 
 def rides(trips: Trips, boarding: Sequence[str] = (), alighting: Sequence[str] = ()) -> DataFrame:
-    """One row per ride, with its trip, ``bpuic1``, ``bpuic2``, ``start`` and ``duration`` in minutes.
+    """One row per ride, with its trip, both calls' ``ord`` and ``bpuic``, and ``start`` and ``duration`` in minutes.
 
-    Further columns of the two calls can be listed, and come out as ``<column>1`` and ``<column>2``.
+    Further columns of the two calls can be listed. All come out as ``<column>1`` and ``<column>2``.
     """
-    sides = _Sides(trips, boarding, alighting)
+    # Keeping `ord` tells repeated calls apart, so that the rides of an overlong trip spread over all tiles.
+    sides = _Sides(trips, ("ord", *boarding), ("ord", *alighting))
     pairs = sides.short_pairs()
     if trips.long is not None:
         pairs = pairs.unionByName(sides.long_pairs(lambda half, span, end: half))

@@ -18,7 +18,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
     Adaptive execution splits a join by the size of its input, so it misses a key with a few thousand rows on both
     sides and millions of matches. Such keys are cut into a grid: each left row goes to one row of tiles and each
-    right row to one column, so every match is made exactly once. Both inputs are read more than once.
+    right row to one column, so every match is made exactly once. Rows are placed by a hash of all their columns,
+    so they should be distinct. Both inputs are read more than once.
     """
     keys = list(keys)
     sides = left.select(*keys, F.lit(1).alias("is_left")).unionByName(right.select(*keys, F.lit(0).alias("is_left")))

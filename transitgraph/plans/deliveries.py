@@ -55,7 +55,10 @@ def merge_daily_deliveries(spark: SparkSession, source: Source, output: str | No
     """
     railway = Railway.open(spark, source)
     store = TableStore(output_folder(spark, output, "deliveries"))
-    for (file_date,) in sorted(railway.table("stop_events").select("file_date").distinct().collect()):
+    file_dates = [row.file_date for row in railway.table("stop_events").select("file_date").distinct().collect()]
+    if None in file_dates:
+        raise ValueError("every stop event needs a file_date; semicolon files carry it in their name, as YYYY-MM-DD")
+    for file_date in sorted(file_dates):
         if str(file_date) not in store.applied:
             _merge_delivery(store, railway, file_date)
     edges = store.read(RIDE_EDGES).where("NOT patched")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +35,15 @@ def time_sliced_network(spark: SparkSession, source: Source) -> DataFrame:
     return weighted_edges(EXCLUDE.apply(totals, railway.patches), by)
 
 
-def temporal_network_one_axis(spark: SparkSession, source: Source) -> DataFrame:
-    """Put the rides of all days on one time axis, counted from the midnight that begins the first service day."""
+def temporal_network_one_axis(spark: SparkSession, source: Source, origin: date | None = None) -> DataFrame:
+    """Put the rides of all days on one time axis, for analyses across midnight.
+
+    Minutes count from the midnight that begins ``origin``, by default the first service day.
+    """
     railway = Railway.open(spark, source)
-    first_day = railway.calls.agg(F.min("service_day")).scalar()
+    first_day = F.lit(str(origin)).cast("date") if origin else railway.calls.agg(F.min("service_day")).scalar()
     days_since = F.datediff("service_day", first_day).cast("long")
-    return rides(railway.trips, boarding=["ord"], alighting=["ord"]).select(
+    return rides(railway.trips).select(
         "ord1", "ord2", "trip_id", *PAIR, (days_since * MINUTES_PER_DAY + F.col("start")).alias("start"), "duration"
     )
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import cache, cached_property
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ log = logging.getLogger(__name__)
 TableLoader = Callable[[str], DataFrame | None]
 
 
+def _derived(build: Callable[[Railway], Any]) -> property:
+    """A property that is built on first use, and only once even if several threads ask for it."""
+    return property(lambda self: self._once(build.__name__, lambda: build(self)), doc=build.__doc__)
+
+
 class Railway:
     """Stop events with their lookup and correction tables, and the graphs that follow from them.
 
@@ -33,24 +39,45 @@ class Railway:
 
     def __init__(self, spark: SparkSession, load: TableLoader):
         self.spark = spark
-        self._load = cache(load)
+        self._loader = load
+        self._built: dict[str, Any] = {}
+        self._locks: dict[str, threading.Lock] = {}
+
+    def _once(self, name: str, build: Callable[[], Any]) -> Any:
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._built:
+                self._built[name] = build()
+            return self._built[name]
+
+    def _load(self, table: str) -> DataFrame | None:
+        return self._once(f"input {table}", lambda: self._loader(table))
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source, null_tokens: Sequence[str] = ()) -> Railway:
+    def open(
+        cls,
+        spark: SparkSession,
+        source: Source,
+        null_tokens: Sequence[str] = (),
+        file_names: Mapping[str, str] | None = None,
+    ) -> Railway:
         """Open a folder of input tables, or pass on a ``Railway`` that is open already.
 
-        A table is ``<name>.parquet``, or semicolon files in ``<name>.csv``; each may be a file or a folder.
-        ``null_tokens`` lists text that stands for null in semicolon files.
+        A table is ``<table>.parquet``, or semicolon files in ``<table>.csv``; each may be a file or a folder.
+        ``file_names`` gives other names by table. ``null_tokens`` lists text that stands for null in semicolon files.
         """
         if isinstance(source, Railway):
             return source
-        folder = Location(spark, str(source))
+        folder, file_names = Location(spark, str(source)), file_names or {}
+
+        def read(name: str, table: str) -> DataFrame:
+            if name.endswith(".parquet"):
+                return spark.read.parquet((folder / name).path)
+            return read_delimited(spark, (folder / name).path, table, null_tokens)
 
         def load(table: str) -> DataFrame | None:
-            parquet, delimited = folder / f"{table}.parquet", folder / f"{table}.csv"
-            if parquet.exists():
-                return spark.read.parquet(parquet.path)
-            return read_delimited(spark, delimited.path, table, null_tokens) if delimited.exists() else None
+            usual = (name for name in (f"{table}.parquet", f"{table}.csv") if (folder / name).exists())
+            name = file_names.get(table) or next(usual, None)
+            return read(name, table) if name else None
 
         return cls(spark, load)
 
@@ -73,20 +100,20 @@ class Railway:
             rows = self.spark.range(0).selectExpr(*[f"NULL AS {column}" for column in CORRECTION_TABLES[name]])
         return conform(rows, name)
 
-    @cached_property
+    @_derived
     def patches(self) -> DataFrame:
         return self.table("edge_patches")
 
-    @cached_property
+    @_derived
     def registry(self) -> DataFrame:
         return stations.registry(self.table("service_points"))
 
-    @cached_property
+    @_derived
     def traffic(self) -> DataFrame:
         """Each station's latest passenger figures."""
         return stations.latest_traffic(self.table("passenger_counts"))
 
-    @cached_property
+    @_derived
     def stations(self) -> DataFrame:
         """The registry with passenger figures."""
         return stations.attach_traffic(self.registry, self.traffic)
@@ -96,7 +123,7 @@ class Railway:
         touched = stations.touched_stations(self.stations, graph_edges)
         return patches.override(touched, self.table("elevation_overrides"), "elevation")
 
-    @cached_property
+    @_derived
     def events(self) -> DataFrame:
         """The stop events, typed."""
         return cleaning.parse_events(self.table("stop_events"))
@@ -104,23 +131,23 @@ class Railway:
     def with_aliases(self, events: DataFrame) -> DataFrame:
         return cleaning.merge_aliases(events, self.table("station_aliases"))
 
-    @cached_property
+    @_derived
     def calls(self) -> DataFrame:
         """The calls of running passenger trains, with satellite stops merged into their main stations."""
         return self.with_aliases(cleaning.train_calls(self.events))
 
-    @cached_property
+    @_derived
     def named_calls(self) -> DataFrame:
         return cleaning.attach_station_names(self.calls, self.registry)
 
-    @cached_property
+    @_derived
     def hub(self) -> int | None:
         """The station with most calls, the smallest id on a tie; None if there are no calls."""
         calls = self.calls.where("bpuic IS NOT NULL").groupBy("bpuic").count()
         busiest = calls.orderBy(F.desc("count"), "bpuic").first()
         return busiest.bpuic if busiest else None
 
-    @cached_property
+    @_derived
     def _overlong(self) -> DataFrame | None:
         """Counted on two raw columns, which is far cheaper than cleaning the events for it."""
         return overlong_trip_ids(self.table("stop_events"), day="betriebstag", trip_id="fahrt_bezeichner")
@@ -129,96 +156,96 @@ class Railway:
         """Group any selection of this railway's events into trips."""
         return Trips.split(events, self._overlong, layers)
 
-    @cached_property
+    @_derived
     def trips(self) -> Trips:
         return self.trips_of(self.calls)
 
-    @cached_property
+    @_derived
     def runs(self) -> Trips:
         """The trips condensed over all days."""
         return condense(self.trips)
 
-    @cached_property
+    @_derived
     def daily_runs(self) -> Trips:
         """The trips condensed within each service day."""
         return condense(self.trips, by=["service_day"])
 
-    @cached_property
+    @_derived
     def leg_totals(self) -> DataFrame:
         """Named edge totals of all legs, and whether a patch has ``excluded`` the edge."""
         named = stations.attach_names(edges.leg_totals(self.runs), self.registry)
         return materialize(patches.EXCLUDE.mark(named, self.patches, "excluded"))
 
-    @cached_property
+    @_derived
     def ride_totals(self) -> DataFrame:
         """Named edge totals of all rides, before patches."""
         return materialize(stations.attach_names(ride_totals(self.runs), self.registry))
 
-    @cached_property
+    @_derived
     def _kept_leg_totals(self) -> DataFrame:
         return self.leg_totals.where("NOT excluded")
 
-    @cached_property
+    @_derived
     def stops_edges(self) -> DataFrame:
         """The next-stop graph: a train calls at the first station and next at the second."""
         return edges.weighted_edges(self._kept_leg_totals)
 
-    @cached_property
+    @_derived
     def changes_edges(self) -> DataFrame:
         """The direct-ride graph: a train calls at the first station and later at the second."""
         return edges.weighted_edges(patches.LOOP.apply(self.ride_totals, self.patches))
 
-    @cached_property
+    @_derived
     def temporal_edges(self) -> DataFrame:
         """The temporal graph: one edge per ride."""
         return rides(self.trips).select("service_day", *PAIR, "start", "duration")
 
-    @cached_property
+    @_derived
     def served(self) -> DataFrame:
         """The registry entries that the next-stop graph touches. They are the nodes of the track graph."""
         return materialize(stations.touched_stations(self.registry, self._kept_leg_totals))
 
-    @cached_property
+    @_derived
     def candidate_links(self) -> DataFrame:
         """The next-stop graph as unordered pairs of registered stations."""
         return edges.undirected(self._kept_leg_totals)
 
-    @cached_property
+    @_derived
     def shortcuts(self) -> DataFrame:
         return materialize(shortcuts(self.candidate_links, self.runs))
 
-    @cached_property
+    @_derived
     def observed_links(self) -> DataFrame:
         """The candidate links that no trip witnesses against, before patches."""
         return self.candidate_links.join(self.shortcuts, PAIR, "left_anti")
 
-    @cached_property
+    @_derived
     def track_links(self) -> DataFrame:
         """Neighbours on the track after manual removals and additions, with their ``origin``. May hold repeats."""
         observed = patches.REMOVE.apply(self.observed_links, self.patches).selectExpr(*PAIR, "'observed' AS origin")
         added = patches.added_links(self.patches, self.served).selectExpr(*PAIR, "'added' AS origin")
         return materialize(observed.unionByName(added))
 
-    @cached_property
+    @_derived
     def line_segments(self) -> DataFrame:
         return distances.line_segments(self.table("line_points"), self.served)
 
-    @cached_property
+    @_derived
     def track_distances(self) -> DataFrame:
         return distances.track_distances(self.line_segments)
 
-    @cached_property
+    @_derived
     def stations_edges(self) -> DataFrame:
         """The track links with their geodesic and track distances."""
         overrides = self.table("distance_overrides")
         return materialize(distances.measure_links(self.track_links, self.served, self.track_distances, overrides))
 
-    @cached_property
+    @_derived
     def track_graph(self) -> DataFrame:
         """The track links, each once and without self-loops."""
         return self.track_links.where("bpuic1 != bpuic2").select(*PAIR).distinct()
 
-    @cached_property
+    @_derived
     def measured_track_graph(self) -> DataFrame:
         """The track graph with each link's ``length`` in decimetres, null where it has none."""
         links = self.stations_edges.where("bpuic1 != bpuic2")

@@ -44,8 +44,8 @@ def stream_temporal_network(events: DataFrame, lookups: Railway, output: str) ->
     """Append each possible ride once, as soon as both of its calls have arrived."""
 
     def append(step: Step, calls: DataFrame) -> None:
-        columns = ["ord", "is_new"]
-        step.append(RIDES, rides(Trips.of(add_calls(step, calls)), columns, columns).where("is_new1 OR is_new2"))
+        touched = rides(Trips.of(add_calls(step, calls)), boarding=["is_new"], alighting=["is_new"])
+        step.append(RIDES, touched.where("is_new1 OR is_new2"))
 
     return apply_batches(_calls(events, lookups), output, append).read(RIDES)
 
