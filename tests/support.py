@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitgraph import Railway
 from transitgraph.analysis import temporal_reach
 from transitgraph.graph import junctions
-from transitgraph.operators import ordered, tiling, trips
+from transitgraph.operators import ordered, repeated_join, tiling, trips
 from transitgraph.sources.schemas import TABLES
 from transitgraph.sql import statement
 
@@ -105,6 +105,8 @@ def lowered_limits() -> Iterator[None]:
         patch.setattr(ordered, "MAX_RANGES", 12)
         patch.setattr(trips, "ARRAY_CALLS", 5)
         patch.setattr(tiling, "TILE_ROWS", 8)
+        patch.setattr(repeated_join, "LARGE_ROWS", 0)
+        patch.setattr(repeated_join, "SHARD_ROWS", 10)
         patch.setattr(junctions, "HUB_CORRIDORS", 2)
         patch.setattr(temporal_reach, "TASK_MOVES", 150)
         yield

@@ -59,7 +59,7 @@ def world(spark, tmp_path_factory):
         spark,
         tmp_path_factory.mktemp("rules"),
         stop_events=events,
-        # Names sort the other way round than ids.
+        # Names sort opposite to ids.
         service_points=[{"number": n, "designationofficial": str(999 - n)} for n in range(120) if n != 59],
         edge_patches=[{"patch_kind": kind, "name1": str(999 - a), "name2": str(999 - b)} for kind, a, b in patches],
         distance_overrides=[

@@ -83,6 +83,12 @@ def test_a_single_station_is_a_cluster(one_train):
     assert one_train.run(station_service_clusters) == [(1, 1, 0)]
 
 
+def test_fewer_profiles_than_clusters(spark, tmp_path):
+    events = feed(trip("T", (1, None, "02:00"), (2, None, "02:30"), (3, None, "14:00")))
+    night, same, day = (row[2] for row in World.of(spark, tmp_path, stop_events=events).run(station_service_clusters))
+    assert night == same != day
+
+
 def test_clusters_are_tight_and_settled(spark, sample, tmp_path):
     result = sample.run(station_service_clusters, str(tmp_path))
     counts = {station: np.zeros(8) for station, *_ in result}

@@ -12,6 +12,7 @@ from tests.support import World, assert_same_rows, feed, rows, trip
 from transitgraph.analysis import route_variants
 from transitgraph.operators.edges import leg_totals
 from transitgraph.operators.ordered import Ordering, with_following, with_position, with_running_sum
+from transitgraph.operators.repeated_join import RepeatedJoin
 from transitgraph.operators.rides import ride_totals
 from transitgraph.operators.tiling import tiled_join
 
@@ -66,6 +67,20 @@ def test_tiled_join_makes_every_match_once_and_spreads_the_hot_key(frame, record
     assert len({task for key, *_, task in result if key == 0}) > 20
 
 
+def test_a_repeated_join_shuffles_only_the_probes(frame, records, tiny_limits, capsys):
+    joined = RepeatedJoin(frame.select("key", "value"), ["key"]).join(frame.select("key", "place"))
+    frame.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined.explain()
+        result = rows(joined)
+    finally:
+        frame.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    expected = [(left[0], left[2], right[3]) for left in records for right in records if left[0] == right[0]]
+    assert_same_rows(result, expected)
+    table_side = [line for line in capsys.readouterr().out.splitlines() if line.lstrip().startswith("+-")]
+    assert "SortMergeJoin" in str(table_side) and "Exchange" not in str(table_side)
+
+
 def test_a_trip_of_billions_of_rides_is_totalled_without_listing_them(spark, tmp_path):
     copies = 60_000
     events = feed(trip("T", (1, "07:59", "08:00"), (2, "08:05", "08:06")) * copies)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
+from itertools import cycle
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +14,7 @@ from tests.support import assert_same_rows, rows
 from transitgraph import Railway
 from transitgraph.sources.delimited import read_delimited, write_delimited
 from transitgraph.sources.folders import Location
-from transitgraph.sources.schemas import MissingColumnError
+from transitgraph.sources.schemas import TABLES, MissingColumnError, ddl
 from transitgraph.sources.scratch import checkpoint_folder, materialize_and_measure
 from transitgraph.sources.store import StoredTable, TableStore
 
@@ -26,6 +28,16 @@ def test_every_value_survives_a_semicolon_file(spark, odd, tmp_path):
     assert_same_rows(rows(read_delimited(spark, str(tmp_path / "points"), "service_points")), rows(points), tolerance=0)
 
 
+@pytest.mark.parametrize("line_breaks", [[], ["\n", "a\r\nb", "\r", 'x\n"y"\n']])
+def test_awkward_text_and_numbers_survive_too(spark, tmp_path, line_breaks):
+    texts = ['"', '""', '";"', "\\", '\\"', " ", "\t", "", None, "NA", "null", "#", "﻿", "a\0b", *line_breaks]
+    numbers = cycle([math.inf, -0.0, 4e-4, 1e300, 0.1 + 0.2, None])
+    records = [(n, text, text, text, text, next(numbers), 0.0, math.nan) for n, text in enumerate(texts)]
+    points = spark.createDataFrame(records, ddl(TABLES["service_points"])).coalesce(1)
+    write_delimited(points, Location(spark, str(tmp_path)), "points")
+    assert_same_rows(rows(read_delimited(spark, str(tmp_path / "points"), "service_points")), records, tolerance=0)
+
+
 def test_row_order_follows_file_names_and_lines_however_files_are_split(spark, tmp_path):
     for name, numbers in {"a [1].csv": range(50), "b.csv": range(50, 3000), "c%20ü.csv": range(3000, 3500)}.items():
         text = "\r\n".join([f"\ufeff{LINE_HEADER}", *(f"x;1;0.5;y;{number}" for number in numbers)])

@@ -16,7 +16,7 @@ MOST_CHANGES = 8
 
 
 def fewest_changes_from_hub(spark: SparkSession, source: Source) -> DataFrame:
-    """Find how many changes of train it takes to reach each station from the busiest one, and the last one's place."""
+    """Find how many changes of train it takes to reach each station from the busiest one, and where the last is."""
     railway = Railway.open(spark, source)
     arcs = weighted_arcs(railway.changes_edges).selectExpr("src", "dst", "src AS boarded")
     labels = _from_hub(railway, arcs, "(-1L AS changes, node AS via)", "(label.changes + 1 AS changes, boarded AS via)")
@@ -39,7 +39,8 @@ def travel_times_from_hub(spark: SparkSession, source: Source) -> DataFrame:
 def _from_hub(railway: Railway, arcs: DataFrame, start: str, extend: str) -> DataFrame:
     hub = F.lit(railway.hub).cast("long")
     seeds = railway.spark.range(1, numPartitions=1).select(hub.alias("node")).selectExpr("node", f"{start} AS label")
-    return least_labels(seeds, materialize(arcs), extend).where(F.col("node") != hub)
+    # Left as a constant, the seed would be folded into the first join and leave it without a key.
+    return least_labels(materialize(seeds), materialize(arcs), extend).where(F.col("node") != hub)
 
 
 def one_change_reach(spark: SparkSession, source: Source) -> DataFrame:

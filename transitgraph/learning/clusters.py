@@ -35,7 +35,8 @@ def station_service_clusters(spark: SparkSession, source: Source, output: str |
         # The seeded start depends on how rows are partitioned and ordered, so both are fixed by the data alone.
         settled = profiles.repartition(math.ceil(count / _STATIONS_PER_TASK), "bpuic").sortWithinPartitions("bpuic")
         settled = materialize(settled.withColumn("features", array_to_vector("profile")))
-        clustered = KMeans(k=CLUSTERS, seed=1, maxIter=300, tol=1e-6).fit(settled).transform(settled)
+        # The block solver fails where there are fewer distinct profiles than clusters.
+        clustered = KMeans(k=CLUSTERS, solver="row", seed=1, maxIter=300, tol=1e-6).fit(settled).transform(settled)
     else:
         clustered = profiles.withColumn("prediction", F.lit(0))
     clustered = clustered.withColumn("cluster_no", F.col("prediction").cast("long"))

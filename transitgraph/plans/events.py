@@ -29,11 +29,8 @@ def clean_stop_events(spark: SparkSession, source: Source, output: str | None =
     folder = output_folder(spark, output, "calls")
     calls = railway.named_calls.select(*CALL_COLUMNS)
     path = (folder / "calls").path
-    side_by_side(
-        spark,
-        lambda: calls.write.parquet(path, mode="overwrite", partitionBy="service_day"),
-        lambda: write_quarantine(railway, folder),
-    )
+    writer = calls.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("service_day")
+    side_by_side(spark, lambda: writer.parquet(path), lambda: write_quarantine(railway, folder))
     return spark.read.schema(calls.schema).parquet(path).select(*CALL_COLUMNS)
 
 

@@ -40,7 +40,8 @@ def write_delimited(rows: DataFrame, folder: Location, name: str, partition_by:
     order of sorted rows.
     """
     headed = rows.toDF(*[column if column in partition_by else column.upper() for column in rows.columns])
-    headed.write.mode("overwrite").partitionBy(*partition_by).options(**_DIALECT).csv((folder / name).path)
+    writer = headed.write.partitionBy(*partition_by).options(**_DIALECT, partitionOverwriteMode="static")
+    writer.csv((folder / name).path, mode="overwrite")
 
 
 def read_export(folder: Location, name: str, schema: str) -> DataFrame:
@@ -88,7 +89,8 @@ def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, bool], l
     """Group files by their header, and by whether a quoted field spans lines, which forbids splitting them."""
     lines = spark.read.text(path).select("value", *_source_position()).where("value != ''")
     open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    layouts = lines.groupBy("source_file").agg(
+    telling = lines.where((F.col("split_start") == 0) | open_quote)
+    layouts = telling.groupBy("source_file").agg(
         F.min_by("value", F.struct("split_start", "split_row")).alias("header"), F.max(open_quote).alias("multiline")
     )
     groups = defaultdict(list)

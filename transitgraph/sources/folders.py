@@ -60,6 +60,11 @@ class Location:
         system, path = self._resolve()
         system.delete(path, True)
 
+    def remove_at_exit(self) -> None:
+        """Like ``remove``, but only when the application ends."""
+        system, path = self._resolve()
+        system.deleteOnExit(path)
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

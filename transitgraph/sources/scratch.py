@@ -8,8 +8,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +29,16 @@ _SETTINGS_LOCK = threading.Lock()
 
 def checkpoint_folder(spark: SparkSession) -> Location:
     """The session's checkpoint folder. Only a local session may leave it unset, and then gets a temporary one."""
-    context = spark.sparkContext
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _SETTINGS_LOCK:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get("spark.checkpoint.dir", None)
-            if shared is None and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if shared and f"{urlparse(shared).path.rstrip('/')}/" not in (current or ""):
+            context.setCheckpointDir(shared)
+        elif current is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="transitgraph-"))
-    return Location(spark, context.getCheckpointDir())
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="transitgraph-"))
+        return Location(spark, context.getCheckpointDir())
 
 
 def new_folder(spark: SparkSession, label: str) -> Location:
@@ -59,7 +63,8 @@ def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFram
     the rows for the moment gives it their true size instead, so Spark broadcasts it only if it really is small.
     """
     checkpoint_folder(rows.sparkSession)
-    cached = _cache(rows.select("*"))
+    with _settings(rows.sparkSession, _CACHING_SETTINGS):
+        cached = rows.select("*").persist()
     try:
         if not aggregates:
             return (cached.checkpoint(),)
@@ -71,17 +76,32 @@ def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFram
         cached.unpersist()
 
 
-def _cache(rows: DataFrame) -> DataFrame:
-    conf = rows.sparkSession.conf
+def materialize_sorted(rows: DataFrame, *keys: str) -> DataFrame:
+    """Checkpoint ``rows`` partitioned and sorted by ``keys``, in such a way that later joins on them know it."""
+    checkpoint_folder(rows.sparkSession)
+    # An adaptive plan does not tell its checkpoint how it is partitioned.
+    with _settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        stored = rows.repartition(*keys).sortWithinPartitions(*keys).checkpoint(eager=False)
+    stored.write.format("noop").mode("append").save()
+    return stored
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for as long as it takes to plan one query."""
     with _SETTINGS_LOCK, ExitStack() as restore:
-        for name, value in _CACHING_SETTINGS.items():
-            restore.callback(conf.set, name, conf.get(name))
-            conf.set(name, value)
-        return rows.persist()
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write event-sized ``rows`` to a working Parquet table, so that later reads can skip columns and partitions."""
-    path = new_folder(rows.sparkSession, "staged").path
-    rows.write.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write event-sized ``rows`` to a working Parquet table, so that later reads can skip columns and partitions.
+
+    The table gets a new folder of its own and lasts until the application ends.
+    """
+    folder = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder.path, partitionBy=list(partition_by))
+    folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
