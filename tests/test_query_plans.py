@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import pytest
 
+from transitgraph import Railway
 from transitgraph.operators.edges import leg_totals
 from transitgraph.operators.rides import ride_totals, rides
 from transitgraph.operators.trips import legs
 
 
 @pytest.mark.parametrize(("operator", "shuffles"), [(legs, 1), (rides, 1), (leg_totals, 2), (ride_totals, 2)])
-def test_plans_over_the_events(odd, capsys, operator, shuffles):
-    operator(odd.railway.trips).explain("formatted")
+def test_plans_over_the_events(spark, odd, capsys, operator, shuffles):
+    operator(Railway.open(spark, odd.folder).trips).explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("Arguments: hashpartitioning") == shuffles
     assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))

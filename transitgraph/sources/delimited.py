@@ -55,12 +55,12 @@ def read_delimited(spark: SparkSession, path: str, table: str, null_tokens: Sequ
     """Read a file or folder of files as one of the declared input tables.
 
     Columns are found by header name, in any letter case and order, and files may differ in both. ``ord`` follows
-    file names and line positions, and ``file_date`` is the ISO date in a file's name. Text among ``null_tokens``
-    becomes null. A missing column, or a number or flag that cannot be read, stops the job: use the ingest job for
-    files that may be damaged.
+    file names and line positions. Where a file has no ``file_date`` column, that is the ISO date in its name. Text
+    among ``null_tokens`` becomes null. A missing column, or a number or flag that cannot be read, stops the job: use
+    the ingest job for files that may be damaged.
     """
     declared = TABLES[table]
-    fields = {name: kind for name, kind in declared.items() if name not in ("ord", "file_date")}
+    fields = {name: kind for name, kind in declared.items() if name != "ord"}
     parts = [
         _read_alike(spark, files, header, multiline, fields, null_tokens)
         for (header, multiline), files in _files_by_layout(spark, path).items()
@@ -68,9 +68,7 @@ def read_delimited(spark: SparkSession, path: str, table: str, null_tokens: Sequ
     if not parts:
         raise FileNotFoundError(f"no file with a header line in {path}")
     rows = reduce(DataFrame.unionByName, parts)
-    rows = _with_source_order(rows) if "ord" in declared else stage(rows)
-    file_date = F.regexp_extract("source_file", r"(\d{4}-\d\d-\d\d)[^/]*$", 1).try_cast("date")
-    return rows.withColumn("file_date", file_date).select(*declared)
+    return (_with_source_order(rows) if "ord" in declared else stage(rows)).select(*declared)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -113,11 +111,15 @@ def _read_alike(
 ) -> DataFrame:
     labels = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)], delimiter=SEPARATOR))
     names = [label.lower().replace(" ", "_") for label in labels]
-    require_columns(names, fields, files[0])
+    require_columns([*names, "file_date"], fields, files[0])
     # A CSV schema binds by position, so every field is read as text and picked by name afterwards.
     reader = spark.read.schema(", ".join(f"field{place} string" for place in range(len(names))))
     text = reader.options(**_DIALECT, nullValue=_UNUSED_NULL_MARKER, multiLine=multiline).csv(files)
-    typed = [_typed(F.col(f"field{names.index(name)}"), name, kind, null_tokens) for name, kind in fields.items()]
+    date_in_name = F.regexp_extract("_metadata.file_name", r"\d{4}-\d\d-\d\d", 0).try_cast("date").alias("file_date")
+    typed = [
+        _typed(F.col(f"field{names.index(name)}"), name, kind, null_tokens) if name in names else date_in_name
+        for name, kind in fields.items()
+    ]
     return text.select(*typed, *_source_position())
 
 

@@ -25,8 +25,8 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     body = lines.join(_headers(lines), "source_file").where("ord > header_ord AND raw_line != ''")
     split = body.withColumn("fields", _fields(F.col("raw_line")))
     shaped = split.withColumn("well_formed", F.expr("coalesce(array_size(fields) = width, false)"))
-    picked = shaped.withColumns({name: F.expr(f"if(well_formed, get(fields, place.{name}), NULL)") for name in _FIELDS})
-    text = picked.withColumns({name: _value(F.col(name)) for name in _FIELDS})
+    cells = {name: f"if(well_formed, get(fields, place.{name}), NULL)" for name in _FIELDS}
+    text = shaped.withColumns({name: _value(F.expr(cell)) for name, cell in cells.items()})
 
     station, flag = F.col("bpuic"), F.col("faellt_aus_tf")
     bad_value = (station.isNotNull() & parse_digits(station).isNull()) | (flag.isNotNull() & parse_flag(flag).isNull())
@@ -46,7 +46,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     first = lines.groupBy("source_file").agg(
         F.min("ord").alias("header_ord"), F.min_by("raw_line", "ord").alias("line")
     )
-    names = F.transform(_fields(F.regexp_replace("line", rf"\A{BYTE_ORDER_MARK}", "")), _unquote)
+    names = _fields(F.regexp_replace("line", rf"\A{BYTE_ORDER_MARK}", ""))
     places = [F.expr(f"nullif(int(array_position(names, '{name.upper()}')), 0) - 1 AS {name}") for name in _FIELDS]
     return materialize(
         first.withColumn("names", names).select(
@@ -56,11 +56,11 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    """A line's fields, still quoted; null if it uses quotes in any other way."""
+    """A line's fields without their quotes; null if it uses quotes in any other way."""
     closed = F.concat(line, F.lit(SEPARATOR))
-    return F.when(~line.contains('"'), F.split(line, SEPARATOR)).when(
-        closed.rlike(rf"\A(?:{_FIELD}{SEPARATOR})++\z"), F.regexp_extract_all(closed, F.lit(f"({_FIELD}){SEPARATOR}"))
-    )
+    well_quoted = closed.rlike(rf"\A(?:{_FIELD}{SEPARATOR})++\z")
+    unquoted = F.transform(F.regexp_extract_all(closed, F.lit(f"({_FIELD}){SEPARATOR}")), _unquote)
+    return F.when(~line.contains('"'), F.split(line, SEPARATOR)).when(well_quoted, unquoted)
 
 
 def _unquote(field: Column) -> Column:
@@ -69,4 +69,4 @@ def _unquote(field: Column) -> Column:
 
 
 def _value(field: Column) -> Column:
-    return F.when(~field.isin("", '""', MISSING_VALUE, f'"{MISSING_VALUE}"'), _unquote(field))
+    return F.when(~field.isin("", MISSING_VALUE), field)
