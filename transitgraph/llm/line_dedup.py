@@ -21,21 +21,23 @@ from transitgraph.sources.scratch import stage
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
-def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
-    """Keep every row, but delete from its ``text`` each repeated run of ``min_lines`` lines or ``min_chars`` characters.
+def remove_repeated_runs(
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 200, drop_emptied: bool = False
+) -> DataFrame:
+    """Delete from each row's ``text`` the repeated runs of at least ``min_lines`` lines or ``min_chars`` characters.
 
     A run is repeated if the same lines begin earlier, in a document with a smaller ``doc_id`` or further up in the
     same one. So the first occurrence of every line stays. ``removed_lines`` lists the deleted lines, counted from 0.
+    All rows stay, unless ``drop_emptied`` is set and a deletion leaves nothing but blank lines.
 
     Lines end at line feeds and are compared by a 64-bit hash, without the blanks around them. Blank lines neither count
     nor break a run, and go only from within one. Null and empty texts stay as they are, and so do rows without an id,
     which take no part. Rows with the same id and text are one document and get the same result. Different texts under
     one id are ordered by their hashes.
     """
-    if min_lines < 1 or min_chars < 1:
-        raise ValueError("min_lines and min_chars must be positive")
-    text = F.col("text").cast("string")
-    rows = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.struct("*").alias("row"))
+    if min_lines < 2 or min_chars < 1:
+        raise ValueError("min_lines must be 2 or more and min_chars positive; min_chars=1 deletes every repeated line")
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     text = F.col("row.text").cast("string")
     hashed = stage(rows.where("doc_id IS NOT NULL").select(*_DOCUMENT, _hashed_lines(text).alias("lines")))
 
@@ -44,15 +46,21 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: in
     matched = salted_join(positions, shared, "fingerprint", ["doc_id", "around"])
     repeats = _later_occurrences(stage(_extensions(matched, min_lines, min_chars)))
     removed = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
-    removals = stage(repeats.groupBy(*_DOCUMENT).agg(removed.alias("removed")))
+    removals = repeats.groupBy(*_DOCUMENT).agg(removed.alias("removed"))
+    if drop_emptied:
+        numbers = hashed.select(*_DOCUMENT, "lines.number").distinct()
+        emptied = F.size(F.array_except("number", "removed")) == 0
+        removals = removals.join(numbers, _DOCUMENT).withColumn("emptied", emptied).drop("number")
 
     # A hash join spares the texts a sort.
-    rows = rows.join(removals.hint("shuffle_hash"), _DOCUMENT, "left")
+    rows = rows.join(stage(removals).hint("shuffle_hash"), _DOCUMENT, "left")
+    rows = rows.where("emptied IS NOT TRUE") if drop_emptied else rows
     rows = rows.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split(text, "\n")))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])")
-    row = F.col("row").withField("text", F.when(F.col("lines").isNull(), text).otherwise(F.array_join(kept, "\n")))
-    row = row.withField("removed_lines", F.coalesce("removed", F.array().cast("array<int>")))
-    return rows.select(F.inline(F.array(row)))
+    cleaned = F.when(F.col("lines").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    names = documents.drop("removed_lines").columns
+    columns = [(cleaned if name.lower() == "text" else F.col("row")[name]).alias(name) for name in names]
+    return rows.select(*columns, F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"))
 
 
 def _hashed_lines(text: Column) -> Column:
@@ -66,33 +74,30 @@ def _hashed_lines(text: Column) -> Column:
 
 
 def _fingerprints(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """One row per line that is the least of some window, with the lines ``around`` it and its ``place`` among them."""
-    lines, reach = F.col("lines"), min_lines - 1
+    """One row per line that is the least of some window, in the middle of the lines ``around`` it."""
+    lines = F.col("lines")
 
     def least_of_window(_: Column, start: Column) -> Column:
-        totals = list(accumulate(F.get(lines, start + step).chars for step in range(min_lines)))
-        enough = [F.when(total >= min_chars, width) for width, total in enumerate(totals, 1)]
-        width = F.coalesce(*enough, F.when(totals[-1].isNotNull(), min_lines))
-        window = F.slice(lines, start + 1, width).getField("hash")
-        return (start + F.array_position(window, F.array_min(window)) - 1).cast("int")
+        ahead = [F.get(lines, start + step) for step in range(min_lines)]
+        chars = list(accumulate((line.chars for line in ahead), initial=F.lit(0)))
+        window = F.array(*[F.when(before < min_chars, line.getField("hash")) for before, line in zip(chars, ahead)])
+        counts = ahead[-1].isNotNull() | (F.greatest(*chars) >= min_chars)
+        return F.when(counts, start + F.array_position(window, F.array_min(window)).cast("int") - 1)
 
+    def in_context(index: Column) -> Column:
+        around = F.array(*[F.get(lines, index + step) for step in range(1 - min_lines, min_lines)])
+        return F.struct(lines[index].getField("hash").alias("fingerprint"), around.alias("around"))
+
+    # The context is cut before exploding, or every row would get a copy of all lines.
     selected = F.array_distinct(F.array_compact(F.transform(lines, least_of_window)))
-    index = F.col("index")
-    place = F.least(index, F.lit(reach))
-    return hashed.withColumn("index", F.explode(selected)).select(
-        *_DOCUMENT,
-        lines[index].getField("hash").alias("fingerprint"),
-        F.slice(lines, index - place + 1, place + reach + 1).alias("around"),
-        place.alias("place"),
-    )
+    return hashed.select(*_DOCUMENT, F.inline(F.transform(selected, in_context)))
 
 
 def _extensions(positions: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Each way to extend a position up and down into a run that counts: its ``content``, ``first`` and ``last`` line."""
-    around, place = F.col("around"), F.col("place")
 
     def extended(up: int, down: int) -> Column:
-        run = [F.get(around, place + step) for step in range(-up, down + 1)]
+        run = [F.get("around", min_lines - 1 + step) for step in range(-up, down + 1)]
         chars = sum(line.chars for line in run)
         content = F.xxhash64(*[line.getField("hash") for line in run]).alias("content")
         counts = chars.isNotNull() if len(run) == min_lines else chars >= min_chars
