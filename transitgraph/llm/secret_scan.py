@@ -35,7 +35,7 @@ _TOKEN = re.compile(r"(?a)(?<![\w-])(?=((e[wy][\w-]{10,}+)\.([\w-]++)\.([\w-]{32
 # Maps every base64 digit to "x", so that a plain substring search finds long runs of them.
 _DIGIT_MARKS = bytes(ord("x" if _DIGITS.fullmatch(chr(byte)) else " ") for byte in range(256))
 # How the encodings of a DER sequence and of an OpenSSH key begin, in base64 and in hex.
-_KEY_OPENINGS = ("M", "b3Bl", "30", "0x30", "0X30", "6f70", "6F70")
+_KEY_OPENINGS = ("M", "b3Bl", "30", "6f70", "6F70", "0x", "0X")
 _MAX_WRAPPINGS = 2
 
 
