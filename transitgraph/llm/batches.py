@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -23,6 +25,12 @@ def each_bytes(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     return (value.as_py() for value in column)
 
 
+def slices_by_bytes(column: pa.Array, size: int) -> list[slice]:
+    """Cut a binary column into stretches of about ``size`` bytes, besides the first value of each."""
+    _, starts = np.unique(pc.binary_length(column).to_numpy().cumsum() // size, return_index=True)
+    return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(column)])]
+
+
 def decode(data: bytes) -> str:
     return data.decode(errors="replace")
 

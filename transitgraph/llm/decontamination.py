@@ -15,14 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from transitgraph.llm.alignment import GAP, MATCH, align
-from transitgraph.llm.batches import decode, each_bytes, utf8
+from transitgraph.llm.batches import decode, each_bytes, slices_by_bytes, utf8
 from transitgraph.llm.bloom import broadcast_filter, possible_members
 from transitgraph.llm.skew import group_size, salted_join
 from transitgraph.llm.words import WordHasher, Words, character_table, ngram_hashes
@@ -114,9 +113,8 @@ class _Scan(NamedTuple):
 
 
 def _scan(batch: pa.RecordBatch, hasher: WordHasher, wanted: np.ndarray, seed_words: int) -> Iterator[_Scan]:
-    parts = pc.binary_length(batch["text"]).to_numpy().cumsum() // _SCAN_BYTES
-    for _, start, count in zip(*np.unique(parts, return_index=True, return_counts=True)):
-        part = batch.slice(start, count)
+    for rows in slices_by_bytes(batch["text"], _SCAN_BYTES):
+        part = batch[rows]
         texts = [decode(text) for text in each_bytes(part["text"])]
         text, first_chars = "\n".join(texts), np.cumsum([0, *(len(each) + 1 for each in texts)])
         words = hasher(text)

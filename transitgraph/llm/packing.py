@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from transitgraph.llm.batches import each_bytes, utf8
+from transitgraph.llm.batches import utf8
 from transitgraph.llm.tokenizing import ID_BYTES, pack_ids, shared_encoder
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -89,7 +89,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 2048,
     max_padding: int = 32,
-    shard_bytes: int = 8 << 20,
+    shard_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Tokenize every ``text``, end it with ``end_id`` and pack the ids into sequences of at most ``capacity``.
 
@@ -111,7 +111,7 @@ def pack_documents(
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("turn", "ascending"), ("doc_id", "ascending")])
         encode, packer = encoder(), SumOfSquaresPacker(capacity)
-        tokens = [encode(text) + ending for text in each_bytes(shard["text"])]
+        tokens = [ids + ending for texts in shard["text"].chunks for ids in encode(texts)]
         for document, ids in enumerate(tokens):
             packer.add(document, len(ids) // ID_BYTES)
         pieces = _piece_rows(packer.finish(max_padding), shard["doc_id"].to_pylist(), tokens, key[0].as_py() << 32)

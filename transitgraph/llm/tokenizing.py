@@ -5,17 +5,22 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Callable
+from itertools import batched, pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from transitgraph.llm.batches import decode
+from transitgraph.llm.batches import decode, each_bytes, slices_by_bytes
 
 ID_BYTES = 4
 _CACHED_WORDS = 1_000_000
 _CACHED_WORD_BYTES = 48
-_SEGMENT_BYTES = 1 << 20
+_BYTES_AT_ONCE = 4 << 20
+_WORDS_AT_ONCE = 4096
 
 # The steps of a tokenizer that lower-cases, drops white space and parts letters from other characters.
 _WORD_NORMALIZERS = [
@@ -49,35 +54,37 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = _WordCache(self._encode) if _works_word_by_word(json.loads(definition)) else None
-
-    def __call__(self, text: bytes) -> bytes:
-        if self._words is None:
-            return self._encode(text)
-        parts, start = [], 0
-        while start < len(text):
-            end = text.find(b" ", start + _SEGMENT_BYTES) + 1 or len(text)
-            parts.append(b"".join(map(self._words.__getitem__, text[start:end].split())))
-            start = end
-        return b"".join(parts)
-
-    def _encode(self, text: bytes) -> bytes:
-        return pack_ids(self._tokenizer.encode(decode(text), add_special_tokens=False).ids)
-
-
-class _WordCache(dict):
-    """The ids of the words seen so far. It starts afresh when full."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+        self._word_by_word = _works_word_by_word(json.loads(definition))
+        self._known: dict[bytes, bytes] = {}
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        if not self._word_by_word:
+            return [self._encode([text])[0] for text in each_bytes(texts)]
+        return [ids for part in slices_by_bytes(texts, _BYTES_AT_ONCE) for ids in self._through_words(texts[part])]
+
+    def _through_words(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        ids = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.large_binary()).take(words.indices)
+        _, offsets, data = ids.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(ids) + 1)[split.offsets.to_numpy()]
+        return [data[start:stop].to_pybytes() for start, stop in pairwise(bounds.tolist())]
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words. The memory of words starts afresh when it is full."""
+        if len(self._known) > _CACHED_WORDS:
+            self._known.clear()
+        found = list(map(self._known.get, words))
+        for places in batched([place for place, ids in enumerate(found) if ids is None], _WORDS_AT_ONCE):
+            for place, ids in zip(places, self._encode([words[place] for place in places])):
+                found[place] = ids
+                if len(words[place]) <= _CACHED_WORD_BYTES:
+                    self._known[words[place]] = ids
+        return found
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(list(map(decode, texts)), add_special_tokens=False)
+        return [pack_ids(encoding.ids) for encoding in encodings]
 
 
 def _works_word_by_word(definition: dict) -> bool:
