@@ -17,28 +17,26 @@ from transitgraph.llm.queries import MIN_QUALITY, packed, read_table, scored_for
 from transitgraph.sources.scratch import materialize, stage
 
 
-def _with_whole_row(docs: DataFrame) -> DataFrame:
-    """What an operator needs, and beside it the whole ``row``, where no result can replace a column of the same name."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _renamed(docs: DataFrame) -> DataFrame:
+    """Number the columns that no stage uses, so that no result can replace one that bears the same name."""
+    used = ("doc_id", "text", "n_chars")
+    return docs.toDF(*[name if name.lower() in used else f"other{place}" for place, name in enumerate(docs.columns)])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier trained on ``labels`` rejects. Without any labels, all stay."""
-    scored = scored_for_quality(_with_whole_row(docs), read_table(spark, sf_dir, "labels"))
-    return scored.where(F.col("score") >= MIN_QUALITY).select("row.*")
+    scored = scored_for_quality(_renamed(docs), read_table(spark, sf_dir, "labels"))
+    return scored.where(F.col("score") >= MIN_QUALITY).drop("score").toDF(*docs.columns)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier and correct ``n_chars``. A document goes if that leaves only blanks."""
-    # The text is taken out of the row meanwhile, so that it is not shuffled twice.
-    rows = _with_whole_row(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
-    cleaned = remove_repeated_runs(rows)
+    """Delete runs of lines that occurred earlier and correct ``n_chars``. A document goes if only blanks are left."""
     is_changed = F.size("removed_lines") > 0
-    row = F.col("row").withField("text", F.col("text"))
+    cleaned = remove_repeated_runs(_renamed(docs), drop_emptied=True)
     if "n_chars" in docs.columns:
         chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(is_changed, chars).otherwise(F.col("row.n_chars")))
-    return cleaned.where(~is_changed | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
+        cleaned = cleaned.withColumn("n_chars", F.when(is_changed, chars).otherwise(F.col("n_chars")))
+    return cleaned.drop("removed_lines").toDF(*docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
