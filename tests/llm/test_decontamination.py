@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -55,7 +56,8 @@ def test_edited_copies_are_found_and_common_phrases_are_not(spark):
         *[phrase] * 20,
     ]
     texts = [f"İ😀 {prose(random, random.randrange(500))} {copy} {prose(random, 20)}" for copy in copies]
-    scores = {(d, i): textbook_similarity(tokens(item), tokens(text)) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    pairs = product(enumerate(map(tokens, texts)), enumerate(map(tokens, items)))
+    scores = {(doc_id, item_id): textbook_similarity(item, text) for (doc_id, text), (item_id, item) in pairs}
 
     result = rows(find_benchmark_copies(table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS)))
     assert [row[:3] for row in result] == [(*pair, score) for pair, score in scores.items() if score >= 0.5]
@@ -76,7 +78,8 @@ def test_odd_rows(spark):
     random = Random(2)
     item, long = prose(random, 20), prose(random, 100_000)
     thirds = [" ".join(item.split()[start : start + 7]) for start in (0, 7, 14)]
-    documents = [(1, None), (2, ""), (None, item), (3, item), (3, item), (4, f"{long} {item} {item}"), *enumerate(thirds, 5)]
+    documents = [(1, None), (2, ""), (None, item), (3, item), (3, item), (4, f"{long} {item} {item}")]
+    documents += enumerate(thirds, 5)
     items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, ""), (5, " ".join(item.split()[:2]))]
     clashing = ("item", "seed", "size", "words", "similarity")
     result = find_benchmark_copies(

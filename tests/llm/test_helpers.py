@@ -43,7 +43,9 @@ def test_every_two_rows_of_a_group_meet_in_exactly_one_tile(spark):
     tiles = defaultdict(list)
     for member, low, high, side in rows(into_tiles(spark.range(50).withColumn("size", F.lit(50)), "id", 8)):
         tiles[low, high].append((member, side))
-    pairs = [(a, b) for (low, high), met in tiles.items() for a, b in combinations(met, 2) if low == high or a[1] != b[1]]
+    pairs = [
+        (a, b) for (low, high), met in tiles.items() for a, b in combinations(met, 2) if low == high or a[1] != b[1]
+    ]
     assert sorted((a[0], b[0]) for a, b in pairs) == list(combinations(range(50), 2))
     assert max(map(len, tiles.values())) < 30
 

@@ -20,7 +20,8 @@ def by_brute_force(records):
     for doc_id, text in records:
         words = (text or "").lower().split()
         sets[doc_id] = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    pairs = combinations(filter(sets.get, sets), 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     graph = brute_force.undirected(links, nodes=sets)
     return sorted((node, first, len(graph[node]), node == first) for node, first, _ in brute_force.components(graph))
 
@@ -35,7 +36,8 @@ def corpus():
     for _ in range(15):
         chain.append(edited(random, chain[-1], 3))
     sharing = [f"{prose(random, 25)} {passage}" for _ in range(40)]
-    texts = [*group, *group[:5] * 2, *chain, *sharing, long, edited(random, long, 100), long[:20_000] + prose(random, 5000)]
+    long_ones = [long, edited(random, long, 100), long[:20_000] + prose(random, 5000)]
+    texts = [*group, *group[:5] * 2, *chain, *sharing, *long_ones]
     return list(zip(random.sample(range(-50, 1000), len(texts)), texts))
 
 
@@ -48,7 +50,8 @@ def test_odd_rows(spark):
     def counting(stop):
         return " ".join(map(str, range(stop)))
 
-    texts = [None, None, "", " \n", "a b", "A\u00a0 b\n", "a b c", counting(104), counting(84), counting(67), "x " * 9, "x " * 50]
+    texts = [None, None, "", " \n", "a b", "A\N{NO-BREAK SPACE} b\n", "a b c"]
+    texts += [counting(104), counting(84), counting(67), "x " * 9, "x " * 50]
     records = list(enumerate(texts))
     frame = with_clashing(table(spark, [*records, records[4], (None, "a b")]), "id", "size", "kept", "row", "turn")
     expected = by_brute_force(records)

@@ -13,7 +13,15 @@ from tests.support import rows
 from transitgraph.llm.language_id import LanguageModel, codewords, identify_languages, train_language_model
 
 SCHEMA = "doc_id long, text string, lang string"
-ALPHABETS = {"aa": "abcdefgh", "bb": "abcdefgh", "cc": "efghijkl", "dd": "äöüßmnop", "el": "αβγδεζηθ", "ff": "qrstuvab", "zh": "山水火木金土日月"}
+ALPHABETS = {
+    "aa": "abcdefgh",
+    "bb": "abcdefgh",
+    "cc": "efghijkl",
+    "dd": "äöüßmnop",
+    "el": "αβγδεζηθ",
+    "ff": "qrstuvab",
+    "zh": "山水火木金土日月",
+}
 
 
 def text_in(language, random, count):
@@ -35,7 +43,8 @@ def model(spark, corpus):
 
 def test_held_out_accuracy(spark, corpus, model):
     assert model.languages == tuple(ALPHABETS)
-    result = rows(identify_languages(table(spark, corpus[280:], SCHEMA), model).select("lang", "lang_pred", "ambiguous"))
+    identified = identify_languages(table(spark, corpus[280:], SCHEMA), model)
+    result = rows(identified.select("lang", "lang_pred", "ambiguous"))
     assert np.mean([lang == predicted and not ambiguous for lang, predicted, ambiguous in result]) >= 0.98
 
 
@@ -64,7 +73,8 @@ def test_decoding_corrects_wrong_bits_discounts_untrusted_ones_and_flags_ties():
 def test_odd_rows(spark, model):
     random = Random(1)
     mostly_greek = f"{text_in('aa', random, 8000)} {text_in('el', random, 100_000)}"
-    records = [(1, None, "aa"), (2, "", None), (3, "12 + ½ = _?", "aa"), (4, mostly_greek, "aa"), *[(None, "山水", None)] * 2]
+    records = [(1, None, "aa"), (2, "", None), (3, "12 + ½ = _?", "aa"), (4, mostly_greek, "aa")]
+    records += [(None, "山水", None)] * 2
     identified = identify_languages(with_clashing(table(spark, records, SCHEMA), "score"), model)
     result = rows(identified.select("doc_id", "lang_pred", "score", "ambiguous"))
     assert result[:3] == [(n, "und", 0, True) for n in (1, 2, 3)]

@@ -43,11 +43,11 @@ def test_a_run_is_found_although_each_of_its_lines_first_occurs_elsewhere(spark)
 
 def test_odd_rows(spark, capsys):
     run, long = "a\nb\nc", "\n".join(map(str, range(40_000)))
-    records = [(None, run), (1, None), (2, ""), (3, run), (3, run), (4, run), (4, "other"), (5, long), (6, f"{long}\nnew")]
+    records = [(None, run), (1, None), (2, ""), (3, run), (3, run), (4, run), (4, "d"), (5, long), (6, f"{long}\nnew")]
     extras = ("lines", "row", "removed", "text_hash", "size")
     cleaned = remove_repeated_runs(with_clashing(table(spark, [*records, (7, "z\n" * 1000)]), *extras, "removed_lines"))
     assert cleaned.columns == ["doc_id", "text", *extras, "removed_lines"] and "Python" not in plan_of(cleaned, capsys)
-    kept = [(1, None), (2, ""), (3, run), (3, run), (4, ""), (4, "other"), (5, long), (6, "new"), (7, "z\n"), (None, run)]
+    kept = [(1, None), (2, ""), (3, run), (3, run), (4, ""), (4, "d"), (5, long), (6, "new"), (7, "z\n"), (None, run)]
     assert [row[:-1] for row in rows(cleaned)] == [(*row, *["extra"] * len(extras)) for row in kept]
 
 

@@ -35,14 +35,14 @@ def folder(spark, tmp_path_factory, texts):
         "documents": table(spark, [(n, text, "xx", None, len(text)) for n, text in enumerate(texts)], DOCUMENTS),
         "labels": table(spark, [(n, int(n not in JUNK)) for n in range(140)], "doc_id long, quality int"),
         "benchmark": table(spark, [(7, " ".join(texts[LEAK].split()[90:130]))], "item_id long, text string"),
-        "pages": table(spark, [(1, None, "é"), (2, None, "é"), (3, None, None)], "page_id long, url string, html string"),
+        "pages": table(spark, [(1, "é"), (2, "é"), (3, None)], "page_id long, html string, url string"),
     }
     for name, frame in tables.items():
         frame.write.parquet(f"{path}/{name}.parquet")
     return str(path)
 
 
-def test_every_stage_takes_effect_and_clean_documents_reach_the_sequences(spark, folder, texts, tokenizer_dir, monkeypatch):
+def test_every_stage_takes_effect_and_clean_documents_get_through(spark, folder, texts, tokenizer_dir, monkeypatch):
     stored, stage = [], corpus_pipeline.stage
     monkeypatch.setattr(corpus_pipeline, "stage", lambda docs: stored.append(stage(docs)) or stored[-1])
     pieces = corpus_pipeline.run(spark, folder)
@@ -68,7 +68,8 @@ def on_each_stage(spark, docs, folder):
 
 
 def test_each_stage_on_odd_rows(spark, folder, texts, tokenizer_dir):
-    records = [(201, None), (202, ""), (203, texts[0]), (203, texts[0]), (204, prose(Random(1), 50_000)), (None, texts[1])]
+    long = prose(Random(1), 50_000)
+    records = [(201, None), (202, ""), (203, texts[0]), (203, texts[0]), (204, long), (None, texts[1])]
     docs = with_clashing(table(spark, records, DOCUMENTS), "score", "row", "removed_lines", "kept", "item_id", "ids")
     *filtered, (_, pieces) = on_each_stage(spark, docs, folder)
     everything = rows(docs)

@@ -53,7 +53,8 @@ def test_held_out_accuracy_where_a_word_is_bad_only_in_the_host(spark, labelled,
 
 
 def test_odd_rows_and_a_rule_overrides_the_model(spark, model, capsys):
-    records = [(1, "http://x-casino.a.net/en/"), *[(2, "http://x-casino.test/")] * 2, (None, "http://x.test/" + "é" * 50_000)]
+    long = "http://x.test/" + "é" * 50_000
+    records = [(1, "http://x-casino.a.net/en/"), *[(2, "http://x-casino.test/")] * 2, (None, long)]
     pages = with_clashing(table(spark, records, PAGES), "host", "rule", "score", "verdict", "label")
     judged = judge_urls(pages, model, RULES)
     assert rows(judged.select("page_id", "verdict"))[:3] == [(1, ALLOW), (2, BLOCK), (2, BLOCK)]
@@ -65,4 +66,5 @@ def test_odd_rows_and_a_rule_overrides_the_model(spark, model, capsys):
 def test_empty_tables(spark):
     model = train_url_model(table(spark, [], LABELLED))
     assert rows(judge_urls(table(spark, [], PAGES), model, RULES)) == []
-    assert rows(judge_urls(table(spark, [(1, "http://a.test")], PAGES), model).select("score", "verdict")) == [(0.5, ALLOW)]
+    judged = judge_urls(table(spark, [(1, "http://a.test")], PAGES), model)
+    assert rows(judged.select("score", "verdict")) == [(0.5, ALLOW)]

@@ -21,7 +21,8 @@ PAGES = "page_id long, url string, html string"
 
 def record(payload: bytes, length: int | None = None) -> bytes:
     length = len(payload) if length is None else length
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nNote: a\r\n b\r\ncontent-length: %d\r\n\r\n%b\r\n\r\n" % (length, payload)
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: a\r\n b\r\ncontent-length: %d" % length
+    return b"%b\r\n\r\n%b\r\n\r\n" % (header, payload)
 
 
 def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
@@ -40,14 +41,16 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     headers = F.col("headers")
     ids = page_id_of(headers["warc-record-id"]), page_id_of(headers["warc-refers-to"])
     read = read_archives(spark, folder, range_bytes=100_000)
-    result = rows(read.select(*ids, "record_type", "payload", headers["warc-payload-digest"], headers["warc-target-uri"]))
+    stated = headers["warc-payload-digest"], headers["warc-target-uri"]
+    result = rows(read.select(*ids, "record_type", "payload", *stated))
 
     expected = []
     for page_id, url, html in pages:
         payload, original = (html or "").encode(), {5: 2, 8: 7}.get(page_id)
         stored = ("revisit", b"") if original else ("response", payload)
         digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, original, *stored, digest, "about:blank" if url is None else url.replace("\r\n", "%0D%0A")))
+        target = "about:blank" if url is None else url.replace("\r\n", "%0D%0A")
+        expected.append((page_id, original, *stored, digest, target))
     assert sorted(result, key=repr) == sorted(expected, key=repr)
 
 

@@ -39,7 +39,7 @@ _MATCHES = pa.schema(
 def find_benchmark_copies(
     documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, seed_words: int = 3, common_share: float = 0.2
 ) -> DataFrame:
-    """One row per ``doc_id`` and benchmark ``item_id`` that it holds a copy of, with ``similarity``, ``start``, ``end``.
+    """One row per ``doc_id`` and ``item_id`` that it holds a copy of, with ``similarity``, ``start`` and ``end``.
 
     Words are runs of letters and digits, in any case. An alignment gains 2 for each matching word and loses 1 for each
     word replaced, added or left out. ``similarity`` is its score as a share of a verbatim copy's, and must reach
@@ -61,7 +61,8 @@ def find_benchmark_copies(
     counts = _count_ngrams(texts, broadcast_filter(ngrams, "seed", ngram_count), seed_words)
     commonness = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "seed"))
     seeds = ngrams.join(counts, "seed").withColumn("commonness", commonness)
-    seeds = materialize(seeds.where(F.col("commonness") > common_share * F.col("ngrams")).select("seed", "item", "size"))
+    is_rare = F.col("commonness") > common_share * F.col("ngrams")
+    seeds = materialize(seeds.where(is_rare).select("seed", "item", "size"))
 
     # An alignment that reaches the threshold cannot afford to span more words than this.
     reach = math.ceil(longest * (1 + (1 - threshold) * MATCH / -GAP))
@@ -100,7 +101,7 @@ def _hashed_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
 
 class _Scan(NamedTuple):
-    """Several documents joined into one ``text``, and the ``ngrams`` in it that passed a filter, from word ``hits`` on."""
+    """Documents joined into one ``text``, and the ``ngrams`` that passed a filter, at the words ``hits``."""
 
     doc_ids: list[int]
     text: str
@@ -140,7 +141,7 @@ def _count_ngrams(texts: DataFrame, wanted: Broadcast, seed_words: int) -> DataF
 
 
 def _seeded_passages(texts: DataFrame, wanted: Broadcast, seed_words: int, reach: int) -> DataFrame:
-    """The ``seeds`` within each stretch of a document, and the ``passage`` from ``reach`` words before to as many after."""
+    """The ``seeds`` within each stretch of a document, in a ``passage`` with ``reach`` more words on either side."""
 
     def passages(scan: _Scan) -> Iterator[dict]:
         stretches = scan.hits - (scan.hits - scan.first_words[scan.owners]) % (4 * reach)

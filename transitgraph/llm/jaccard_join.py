@@ -58,7 +58,8 @@ def similarity_classes(
     originals = stage(originals.select("digest", "size", "first.*"))
 
     candidates = _with_blocks(_candidates(originals, settings), block_rows)
-    wanted = _prune(candidates, settings, block_rows).join(candidates.select("id", "text_hash", "copies", "block"), "id")
+    wanted = candidates.select("id", "text_hash", "copies", "block")
+    wanted = wanted.join(_prune(candidates, settings, block_rows), "id")
     found = stage(_verify(texts.join(stage(wanted).hint("shuffle_hash"), ["id", "text_hash"]), settings))
 
     degrees = found.groupBy("id").agg(F.sum("linked").alias("linked"))
@@ -89,7 +90,8 @@ def _sketch(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
 def _candidates(originals: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The documents that share a band with another, each with those ``buckets``: at most one per band."""
     width = settings.band_values * VALUE_TYPE.itemsize
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands)]
+    bands = [F.substring("signature", band * width + 1, width) for band in range(settings.bands)]
+    keys = [F.xxhash64(F.lit(band), values) for band, values in enumerate(bands)]
     banded = originals.select("id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     shared = stage(banded.groupBy("bucket").agg(group_size()).where("size > 1"))
     buckets = F.collect_list(F.struct("size", "bucket", "band")).alias("buckets")
@@ -154,7 +156,7 @@ def _first_meetings(
 
 
 def _verify(wanted: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Per pair of blocks and ``id``: how many documents are ``linked`` to it, and the smallest connected, as ``root``."""
+    """Per pair of blocks and ``id``: how many documents are ``linked``, and the smallest connected, as ``root``."""
 
     def verify(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids, copies, blocks = (tiles[name].to_numpy() for name in ("id", "copies", "block"))

@@ -94,7 +94,7 @@ def _fingerprints(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFram
 
 
 def _extensions(positions: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Each way to extend a position up and down into a run that counts: its ``content``, ``first`` and ``last`` line."""
+    """Each way to extend a position up and down into a run that counts: ``content``, ``first`` and ``last`` line."""
 
     def extended(up: int, down: int) -> Column:
         run = [F.get("around", min_lines - 1 + step) for step in range(-up, down + 1)]

@@ -1,4 +1,4 @@
-"""MinHash signatures of word shingles, and the Bayesian test that discards a pair after comparing few of their values."""
+"""MinHash signatures of word shingles, and the Bayesian test that discards a pair after comparing few values."""
 
 from __future__ import annotations
 
@@ -53,7 +53,8 @@ class Sketcher:
     def __init__(self, settings: JaccardSettings) -> None:
         self._width = settings.shingle_words
         self._words = WordHasher(~character_table(np.strings.isspace))
-        self._factors = np.random.default_rng(settings.seed).integers(1 << 32, size=(settings.values, 1), dtype="u4") | 1
+        random = np.random.default_rng(settings.seed)
+        self._factors = random.integers(1 << 32, size=(settings.values, 1), dtype=np.uint32) | 1
 
     def __call__(self, text: str) -> tuple[bytes | None, int, bytes | None]:
         words = self._words(text).hashes

@@ -89,7 +89,8 @@ def _record(date: datetime) -> Column:
 
     is_revisit = F.col("original").isNotNull()
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    message = lines("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", field("Content-Length", F.col("bytes")))
+    length = field("Content-Length", F.col("bytes"))
+    message = lines("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", length)
     header = lines(
         "WARC/1.1",
         field("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
