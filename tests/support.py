@@ -16,9 +16,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from transitgraph import Railway
-from transitgraph.analysis import temporal_reach
 from transitgraph.graph import junctions
-from transitgraph.operators import ordered, repeated_join, tiling, trips
+from transitgraph.operators import ordered, patterns, repeated_join, tiling, trips
 from transitgraph.sources.schemas import TABLES
 from transitgraph.sql import statement
 
@@ -108,10 +107,21 @@ def lowered_limits() -> Iterator[None]:
         patch.setattr(repeated_join, "LARGE_ROWS", 0)
         patch.setattr(repeated_join, "SHARD_ROWS", 10)
         patch.setattr(junctions, "HUB_CORRIDORS", 2)
-        patch.setattr(temporal_reach, "TASK_MOVES", 150)
+        patch.setattr(junctions, "_RETIRE_EVERY", 1)
+        patch.setattr(patterns, "_PIECE_CALLS", 6)
         yield
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def rows(frame: DataFrame) -> list[tuple]:
     """A small result as sorted tuples."""
     return sorted(_tuples(frame.toArrow()), key=_sort_key)

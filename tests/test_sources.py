@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from functools import partial
 from itertools import cycle
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, session_setting
 from transitgraph import Railway
+from transitgraph.plans.running import side_by_side
 from transitgraph.sources.delimited import read_delimited, write_delimited
 from transitgraph.sources.folders import Location
 from transitgraph.sources.schemas import TABLES, MissingColumnError, ddl
@@ -73,6 +76,57 @@ def test_an_unreadable_number_stops_the_job(spark, tmp_path):
         read_delimited(spark, str(tmp_path), "line_points").collect()
 
 
+# Damage that is made up for the test: for some line numbers, what becomes of the line's fields.
+DAMAGE = {
+    "unclosed quote": {10: lambda fields: [fields[0], '"open', *fields[2:]]},
+    "two stray quotes": {10: lambda fields: [*fields[:-1], '"a'], 14: lambda fields: [*fields[:-1], 'b"']},
+    "stray quotes on adjacent lines": {10: lambda fields: ['"a', *fields[1:]], 11: lambda fields: ['b"', *fields[1:]]},
+    "short line": {10: lambda fields: fields[:-1]},
+    "long line": {10: lambda fields: [*fields, "more"]},
+}
+
+
+def write_damaged(path, table, damage, count=300):
+    """A file whose lines hold their number in every column that can take it. Returns the damaged lines."""
+    kinds = {name: kind for name, kind in TABLES[table].items() if name not in ("ord", "file_date")}
+    records = [["false" if kind == "boolean" else str(number) for kind in kinds.values()] for number in range(count)]
+    lines = [";".join(damage.get(number, list)(fields)) for number, fields in enumerate(records)]
+    path.write_text("\n".join([";".join(kinds), *lines]))
+    return [lines[number] for number in damage]
+
+
+@pytest.mark.parametrize("damage", DAMAGE.values(), ids=DAMAGE)
+def test_a_damaged_event_line_is_quarantined_and_all_others_are_kept(spark, tmp_path, damage):
+    damaged = write_damaged(tmp_path / "stop_events.csv", "stop_events", damage)
+    railway = Railway.open(spark, str(tmp_path))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
+        events = railway.table("stop_events")
+    assert len(events.inputFiles()) > 3, "several tasks should have read the file"
+    assert [row[1] for row in rows(events.select("ord", "bpuic"))] == [None if n in damage else n for n in range(300)]
+    quarantined = railway.quarantine.where("defect = 'shape' AND endswith(damaged_file, 'stop_events.csv')")
+    assert [row[1] for row in rows(quarantined.select("ord", "damaged_line"))] == damaged
+
+
+@pytest.mark.parametrize("damage", DAMAGE.values(), ids=DAMAGE)
+def test_a_damaged_lookup_line_stops_the_job(spark, tmp_path, damage):
+    def read(table):
+        write_damaged(tmp_path / table, table, damage)
+        with pytest.raises(SparkRuntimeException, match=f"{table} has a damaged line"):
+            read_delimited(spark, str(tmp_path / table), table)
+
+    side_by_side(spark, *[partial(read, table) for table in ("service_points", "passenger_counts", "line_points")])
+
+
+def test_a_quoted_line_break_survives_after_a_stray_quote_and_across_splits(spark, tmp_path):
+    notice = "\n".join(["a long notice"] * 400)
+    # The stray quote is made up for the test.
+    changes = {**DAMAGE["unclosed quote"], 12: lambda fields: [fields[0], f'"{notice}"', *fields[2:]]}
+    write_damaged(tmp_path / "events.csv", "stop_events", changes, count=14)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
+        events = read_delimited(spark, str(tmp_path), "stop_events")
+    assert [row[1] for row in rows(events.select("ord", "fahrt_bezeichner"))][9:] == ["9", None, "11", notice, "13"]
+
+
 def test_materialized_rows_need_neither_their_source_nor_any_cache(spark, tmp_path):
     path = str(tmp_path / "numbers")
     spark.range(10).write.parquet(path)
@@ -122,6 +176,21 @@ def test_a_store_frees_only_superseded_folders_of_its_own_run(spark, tmp_path):
     assert inherited.exists() and len(list((tmp_path / "visits").iterdir())) == 3
 
 
+def test_changes_are_appended_until_they_outgrow_the_table(spark, tmp_path):
+    counts = StoredTable("counts", "station bigint, trains bigint")
+
+    def total(changes):
+        return changes.groupBy("station").agg(F.sum("trains").alias("trains"))
+
+    store, stored_rows = TableStore(Location(spark, str(tmp_path))), []
+    for number in range(10):
+        with store.step(str(number)) as step:
+            step.accumulate(counts, spark.sql("SELECT 1L AS station, 2L AS trains"), total)
+        stored_rows.append(store.read(counts).count())
+    assert stored_rows == [1, 2, 3, 4, 5, 6, 7, 8, 1, 2]
+    assert rows(total(store.read(counts))) == [(1, 20)]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = (TableStore(Location(spark, str(tmp_path))) for _ in range(2))
     with one.step("one"):

@@ -69,3 +69,13 @@ def parse_grouped_integer(text: Column) -> Column:
 def parse_flag(text: Column) -> Column:
     """Read ``true`` or ``false`` in any letter case."""
     return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean"))
+
+
+def date_in_file_name(path: Column) -> Column:
+    """Read the first ISO date in the name of a file, such as ``2026-03-26_extra.csv``."""
+    return F.regexp_extract(F.substring_index(path, "/", -1), r"\d{4}-\d\d-\d\d", 0).try_cast("date")
+
+
+def feed_text(time: Column, chars: int) -> Column:
+    """Write a date or wall-clock time as the feeds do, cut to the day (10 characters), minute (16) or second (19)."""
+    return F.regexp_replace(time.cast("string").substr(1, chars), r"(\d+)-(\d+)-(\d+)", "$3.$2.$1")

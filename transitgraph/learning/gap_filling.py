@@ -14,9 +14,6 @@ from transitgraph.railway import Railway, Source
 from transitgraph.sources.delimited import write_delimited
 from transitgraph.sources.scratch import materialize, materialize_and_measure, output_folder
 
-# Track is never shorter than the straight line, and a greater ratio than this is a wrong kilometre mark.
-PLAUSIBLE_DETOURS = (1, 3)
-
 _MAX_LOG = 40
 
 
@@ -52,11 +49,14 @@ def estimate_station_traffic(spark: SparkSession, source: Source, output: str |
     return estimates
 
 
-def estimate_track_distance(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def estimate_track_distance(
+    spark: SparkSession, source: Source, output: str | None = None, max_detour: float = 3.0
+) -> DataFrame:
     """Learn track distance from geography and running times, to fill the links that no line covers.
 
-    The model predicts how much longer than the straight line the track is. Writes ``held_out_error``: the median
-    relative error, beside that of taking the straight line.
+    The model predicts how much longer than the straight line the track is. A measured distance below the straight line
+    or above ``max_detour`` times it is taken for a wrong kilometre mark and not learned from, and no estimate lies
+    outside that range. Writes ``held_out_error``: the median relative error, beside that of taking the straight line.
     """
     railway = Railway.open(spark, source)
     exact = finite(F.col("distance_exact"))
@@ -75,9 +75,9 @@ def estimate_track_distance(spark: SparkSession, source: Source, output: str | N
             "log1p(least(distance_geodesic, 100))",
             "log1p(least(greatest(minutes / distance_geodesic, 0), 10))",
         ),
-        label=f"if({detour} BETWEEN {PLAUSIBLE_DETOURS[0]} AND {PLAUSIBLE_DETOURS[1]}, ln({detour}), NULL)",
+        label=f"if({detour} BETWEEN 1 AND {max_detour}D, ln({detour}), NULL)",
     )
-    estimate = f"distance_geodesic * least(exp(greatest(prediction, 0)), {PLAUSIBLE_DETOURS[1]}) AS estimate"
+    estimate = f"distance_geodesic * least(exp(greatest(prediction, 0)), {max_detour}D) AS estimate"
     estimates = materialize(predicted.selectExpr(*PAIR, "fold", "measured", estimate, "distance_geodesic"))
     errors = estimates.selectExpr(
         "count(measured) AS links",

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from transitgraph.functions.parsing import (
     blank_to_null,
+    date_in_file_name,
+    feed_text,
     is_plain_day,
     is_plain_minute,
     parse_day,
@@ -60,6 +62,32 @@ def _unreadable(text: str, parsed: str) -> Column:
     return F.expr(f"{parsed} IS NULL AND coalesce({text}, '') != ''")
 
 
+def with_feed_columns(typed: DataFrame) -> DataFrame:
+    """Complete events that are typed already, such as ingested ones, to what ``parse_events`` gives.
+
+    The feed's text columns are spelled from the typed ones, which costs nothing unless a job reads them.
+    """
+    readable = F.expr("coalesce(defect = 'forecast', true)")
+    if "file_date" not in typed.columns:
+        source = F.col("source_file") if "source_file" in typed.columns else F.lit("")
+        typed = typed.withColumn("file_date", date_in_file_name(source))
+    return typed.withColumns(
+        {
+            "readable": readable,
+            "betriebstag": F.when(readable, feed_text(F.col("service_day"), 10)),
+            "fahrt_bezeichner": F.col("trip_id"),
+            "produkt_id": F.col("product"),
+            "linien_text": F.col("line_text"),
+            "faellt_aus_tf": F.col("cancelled"),
+            "haltestellen_name": F.col("stop_name"),
+            "ankunftszeit": feed_text(F.col("arrival"), 16),
+            "abfahrtszeit": feed_text(F.col("departure"), 16),
+            "an_prognose": feed_text(F.col("arrival_forecast"), 19),
+            "ab_prognose": feed_text(F.col("departure_forecast"), 19),
+        }
+    )
+
+
 def malformed_events(raw: DataFrame) -> DataFrame:
     """The raw events whose day or scheduled times cannot be read, with their ``defect``."""
     plain = F.coalesce(is_plain_day(F.col("betriebstag")), F.lit(False))
@@ -74,7 +102,8 @@ def product_or_train() -> Column:
 
 
 def is_train() -> Column:
-    return product_or_train() == TRAIN
+    """Whether the product is train. This and the next two test the columns as delivered, so they reach the scan."""
+    return F.isnull("produkt_id") | F.col("produkt_id").isin("", TRAIN)
 
 
 def is_running() -> Column:
@@ -83,7 +112,7 @@ def is_running() -> Column:
 
 
 def is_car_train() -> Column:
-    return F.col("line_text").eqNullSafe(CAR_TRAIN_LINE)
+    return F.col("linien_text").eqNullSafe(CAR_TRAIN_LINE)
 
 
 def passenger_events(events: DataFrame) -> DataFrame:

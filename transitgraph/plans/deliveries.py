@@ -2,20 +2,21 @@
 
 Calls are stored by service day. An instalment reads back only the trips it touches, and changes each edge by the
 difference between those trips with and without the new calls. So a late call finds its trip however late it is.
+Only those differences are written. Edges are summed and patched when they are read, so a patch may change at any time.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitgraph.operators.edges import PAIR, TOTALS, sum_totals, with_mean_duration
 from transitgraph.operators.patches import LOOP, Removal
 from transitgraph.operators.rides import ride_subtotals
 from transitgraph.operators.stations import attach_names
-from transitgraph.operators.trips import TRIP
+from transitgraph.operators.trips import TRIP, Trips
 from transitgraph.railway import Railway, Source
 from transitgraph.sources.scratch import materialize, output_folder
 from transitgraph.sources.store import Step, StoredTable, TableStore
@@ -25,9 +26,7 @@ CALLS = StoredTable(
     "ord bigint, trip_id string, bpuic bigint, arrival timestamp_ntz, departure timestamp_ntz, service_day date",
     day_column="service_day",
 )
-# Patched edges stay in the table, flagged, so that their totals are right should the patch be withdrawn.
-EDGE_COLUMNS = """bpuic1 bigint, bpuic2 bigint, num_connections bigint, avg_duration double,
-    timed_connections bigint, total_minutes bigint, patched boolean"""
+EDGE_COLUMNS = "bpuic1 bigint, bpuic2 bigint, num_connections bigint, timed_connections bigint, total_minutes bigint"
 RIDE_EDGES = StoredTable("edges", f"{EDGE_COLUMNS}, first_day date, last_day date")
 
 
@@ -43,9 +42,14 @@ def before_and_after(calls: DataFrame) -> DataFrame:
     return calls.withColumn("weight", F.expr("explode(if(is_new, array(1), array(1, -1)))"))
 
 
-def as_stored_edges(totals: DataFrame, lookups: Railway, removal: Removal) -> DataFrame:
-    """Complete edge totals to ``EDGE_COLUMNS``."""
-    return with_mean_duration(removal.mark(attach_names(totals, lookups.registry), lookups.patches, "patched"))
+def net_totals(changes: DataFrame, *extras: Column) -> DataFrame:
+    """Sum changes to edge totals, leaving out the pairs whose changes cancel."""
+    return sum_totals(changes, (), *extras).where(" OR ".join(f"{name} != 0" for name in TOTALS))
+
+
+def as_patched_edges(totals: DataFrame, lookups: Railway, removal: Removal) -> DataFrame:
+    """The edge totals that no patch removes, with their ``avg_duration``."""
+    return with_mean_duration(removal.apply(attach_names(totals, lookups.registry), lookups.patches))
 
 
 def merge_daily_deliveries(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -55,21 +59,25 @@ def merge_daily_deliveries(spark: SparkSession, source: Source, output: str | No
     """
     railway = Railway.open(spark, source)
     store = TableStore(output_folder(spark, output, "deliveries"))
-    file_dates = [row.file_date for row in railway.table("stop_events").select("file_date").distinct().collect()]
+    events, file_date = railway.table("stop_events"), F.col("file_date")
+    # This filter reaches the scan, so the files of merged deliveries are skipped.
+    new = events.where(file_date.isNull() | ~file_date.isin(*map(date.fromisoformat, store.applied)))
+    file_dates = [row.file_date for row in new.where("betriebstag IS NOT NULL").select(file_date).distinct().collect()]
     if None in file_dates:
         raise ValueError("every stop event needs a file_date; semicolon files carry it in their name, as YYYY-MM-DD")
-    for file_date in sorted(file_dates):
-        if str(file_date) not in store.applied:
-            _merge_delivery(store, railway, file_date)
-    edges = store.read(RIDE_EDGES).where("NOT patched")
+    for delivery in sorted(file_dates):
+        _merge_delivery(store, railway, delivery)
+    edges = as_patched_edges(_net_rides(store.read(RIDE_EDGES)), railway, LOOP)
     return edges.select(*PAIR, "num_connections", "avg_duration", "first_day", "last_day")
 
 
 def _merge_delivery(store: TableStore, railway: Railway, file_date: date) -> None:
     with store.step(str(file_date)) as step:
         calls = add_calls(step, railway.calls.where(F.col("file_date") == file_date))
-        changes = ride_subtotals(railway.trips_of(before_and_after(calls)))
+        changes = ride_subtotals(Trips.of(before_and_after(calls)))
         changes = changes.selectExpr(*PAIR, *TOTALS, "service_day AS first_day", "service_day AS last_day")
-        merged = store.read(RIDE_EDGES).select(*changes.columns).unionByName(changes)
-        totals = sum_totals(merged, (), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
-        step.replace(RIDE_EDGES, as_stored_edges(totals, railway, LOOP))
+        step.accumulate(RIDE_EDGES, changes, _net_rides)
+
+
+def _net_rides(changes: DataFrame) -> DataFrame:
+    return net_totals(changes, F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))

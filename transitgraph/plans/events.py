@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitgraph.operators.cleaning import CALL_COLUMNS, EVENT_COLUMNS, malformed_events
+from transitgraph.operators.cleaning import CALL_COLUMNS, EVENT_COLUMNS
 from transitgraph.operators.ordered import Ordering, with_position
 from transitgraph.operators.patterns import distinct_patterns, representative_trips
 from transitgraph.operators.trips import TRIP, legs, ordered_stops
@@ -29,14 +29,15 @@ def clean_stop_events(spark: SparkSession, source: Source, output: str | None =
     folder = output_folder(spark, output, "calls")
     calls = railway.named_calls.select(*CALL_COLUMNS)
     path = (folder / "calls").path
-    writer = calls.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("service_day")
+    writer = calls.hint("rebalance", "service_day").write.partitionBy("service_day")
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
     side_by_side(spark, lambda: writer.parquet(path), lambda: write_quarantine(railway, folder))
     return spark.read.schema(calls.schema).parquet(path).select(*CALL_COLUMNS)
 
 
 def write_quarantine(railway: Railway, folder: Location) -> None:
-    """Set aside the events with an unreadable day or scheduled time, as they were delivered."""
-    malformed_events(railway.table("stop_events")).write.parquet((folder / "quarantine").path, mode="overwrite")
+    """Set aside damaged lines and the events with an unreadable day or scheduled time, as they were delivered."""
+    railway.quarantine.write.parquet((folder / "quarantine").path, mode="overwrite")
 
 
 def ordered_trip_stops(spark: SparkSession, source: Source) -> DataFrame:

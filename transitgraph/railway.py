@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import threading
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from transitgraph.operators.edges import PAIR
 from transitgraph.operators.rides import ride_totals, rides
 from transitgraph.operators.shortcuts import shortcuts
 from transitgraph.operators.trips import Trips, condense, overlong_trip_ids
-from transitgraph.sources.delimited import read_delimited
+from transitgraph.sources.delimited import DAMAGE_COLUMNS, read_delimited
 from transitgraph.sources.folders import Location
 from transitgraph.sources.schemas import CORRECTION_TABLES, conform
 from transitgraph.sources.scratch import materialize
@@ -52,6 +54,13 @@ class Railway:
     def _load(self, table: str) -> DataFrame | None:
         return self._once(f"input {table}", lambda: self._loader(table))
 
+    @_derived
+    def _typed_events(self) -> DataFrame | None:
+        """The stop events, if they were supplied typed rather than as the feed's text."""
+        rows = self._load("stop_events")
+        is_typed = rows is not None and {*cleaning.EVENT_COLUMNS, "defect"} <= set(rows.columns)
+        return cleaning.with_feed_columns(rows) if is_typed else None
+
     @classmethod
     def open(
         cls,
@@ -83,22 +92,32 @@ class Railway:
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> Railway:
-        """Build from DataFrames, passed by table name."""
+        """Build from DataFrames, passed by table name. The stop events may be typed, as the ingest jobs give them."""
         return cls(spark, tables.get)
 
     def with_tables(self, **tables: DataFrame) -> Railway:
         """A new ``Railway`` with some inputs replaced."""
         return Railway(self.spark, lambda table: tables[table] if table in tables else self._load(table))
 
-    def table(self, name: str) -> DataFrame:
-        """An input table with its declared columns. A correction table that is absent counts as empty."""
-        rows = self._load(name)
+    def table(self, name: str, optional: Sequence[str] = ()) -> DataFrame:
+        """An input table with its declared and ``optional`` columns. An absent correction table counts as empty."""
+        rows = self._typed_events if name == "stop_events" and self._typed_events else self._load(name)
         if rows is None:
             if name not in CORRECTION_TABLES:
                 raise FileNotFoundError(f"the input has no table {name}")
             log.warning("the input has no table %s, so none of these corrections apply", name)
             rows = self.spark.range(0).selectExpr(*[f"NULL AS {column}" for column in CORRECTION_TABLES[name]])
-        return conform(rows, name)
+        return conform(rows, name, optional)
+
+    def fingerprint(self, *tables: str) -> str:
+        """A digest of the content of input tables, whatever files and partitions hold it."""
+        parts = [self._once(f"checksums {table}", partial(self._checksums, table)) for table in tables]
+        return hashlib.sha256(repr(parts).encode()).hexdigest()
+
+    def _checksums(self, table: str) -> tuple:
+        rows = self.table(table, DAMAGE_COLUMNS)
+        row_hash = F.xxhash64(*[part for name in rows.columns for part in (F.isnull(name), F.col(name))])
+        return tuple(rows.agg(F.count("*"), F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 40))).first())
 
     @_derived
     def patches(self) -> DataFrame:
@@ -126,7 +145,15 @@ class Railway:
     @_derived
     def events(self) -> DataFrame:
         """The stop events, typed."""
-        return cleaning.parse_events(self.table("stop_events"))
+        return self._typed_events or cleaning.parse_events(self.table("stop_events"))
+
+    @_derived
+    def quarantine(self) -> DataFrame:
+        """The events whose day or scheduled time is unreadable, and damaged lines, as delivered and with ``defect``."""
+        rows = cleaning.malformed_events(self.table("stop_events", DAMAGE_COLUMNS))
+        if "damaged_line" not in rows.columns:
+            return rows
+        return rows.withColumn("defect", F.expr("if(damaged_line IS NULL, defect, 'shape')"))
 
     def with_aliases(self, events: DataFrame) -> DataFrame:
         return cleaning.merge_aliases(events, self.table("station_aliases"))

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitgraph.operators.ordered import Ordering, with_position
+from transitgraph.functions.parsing import date_in_file_name
+from transitgraph.operators.ordered import Ordering, with_following
 from transitgraph.sources.folders import Location
+from transitgraph.sources.lines import MISSING_VALUE, SEPARATOR, field_text, header_labels, read_lines, split_fields
 from transitgraph.sources.schemas import TABLES, require_columns
-from transitgraph.sources.scratch import materialize_and_measure, stage
+from transitgraph.sources.scratch import materialize, materialize_and_measure, stage
 
-SEPARATOR = ";"
-BYTE_ORDER_MARK = "\ufeff"
-MISSING_VALUE = "NA"
+# The columns that tell where a damaged line of stop events stood and what it said. They are null in all other rows.
+DAMAGE_COLUMNS = ("damaged_file", "damaged_line")
+# A quote that stays open for more lines than this is taken to be a stray one.
+MAX_RECORD_LINES = 1000
 
 _DIALECT = {
     "sep": SEPARATOR,
@@ -28,18 +27,17 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # With any other null marker, Spark reads a quoted empty field as null rather than as empty text.
-_UNUSED_NULL_MARKER = "\uffff"
-# monotonically_increasing_id keeps a row's place within its partition in this many low bits.
-_ROW_BITS = 33
+_UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
 def write_delimited(rows: DataFrame, folder: Location, name: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` as the list ``name`` in ``folder``, replacing an earlier list of that name.
 
-    Headers are upper case, null is an empty field and empty text is quoted. Part files in name order keep the
-    order of sorted rows.
+    Headers are upper case, null is an empty field and empty text is quoted. Unless the list is partitioned, part files
+    in name order keep the order of sorted rows.
     """
     headed = rows.toDF(*[column if column in partition_by else column.upper() for column in rows.columns])
+    headed = headed.hint("rebalance", *partition_by) if partition_by else headed
     writer = headed.write.partitionBy(*partition_by).options(**_DIALECT, partitionOverwriteMode="static")
     writer.csv((folder / name).path, mode="overwrite")
 
@@ -52,99 +50,100 @@ def read_export(folder: Location, name: str, schema: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path: str, table: str, null_tokens: Sequence[str] = ()) -> DataFrame:
-    """Read a file or folder of files as one of the declared input tables.
+    """Read a file or folder of files as one of the declared input tables. Every file is read once, in parallel splits.
 
     Columns are found by header name, in any letter case and order, and files may differ in both. ``ord`` follows
     file names and line positions. Where a file has no ``file_date`` column, that is the ISO date in its name. Text
-    among ``null_tokens`` becomes null. A missing column, or a number or flag that cannot be read, stops the job: use
-    the ingest job for files that may be damaged.
+    among ``null_tokens`` becomes null. A missing column, or a number or flag that cannot be read, stops the job.
+
+    No line is lost or repaired. One with stray quotes, or with more or fewer fields than its header, is *damaged*. In a
+    lookup table it stops the job. Among stop events it gives a row without values but with the ``DAMAGE_COLUMNS``,
+    which the jobs quarantine.
     """
     declared = TABLES[table]
-    fields = {name: kind for name, kind in declared.items() if name != "ord"}
-    parts = [
-        _read_alike(spark, files, header, multiline, fields, null_tokens)
-        for (header, multiline), files in _files_by_layout(spark, path).items()
-    ]
-    if not parts:
+    kinds = {name: kind for name, kind in declared.items() if name != "ord"}
+    lines = read_lines(spark, [path], line_end="\n")
+    body = lines.join(_headers(lines, kinds, path), "source_file").where("ord > header_ord")
+    records = _with_quoted_line_breaks(body).withColumn("raw_line", _without_return(F.col("raw_line")))
+    records = records.where("raw_line != ''").withColumn("fields", split_fields(F.col("raw_line")))
+
+    is_damaged = ~F.array_size("fields").eqNullSafe(F.col("width"))
+    fields = {name: F.when(~is_damaged, F.get("fields", F.col(f"place.{name}"))) for name in kinds}
+    records = records.withColumns({name: field_text(field) for name, field in fields.items()})
+    values = {name: _typed(F.col(name), name, kind, null_tokens) for name, kind in kinds.items()}
+    if "file_date" in values:
+        from_name = date_in_file_name(F.col("source_file"))
+        values["file_date"] = F.when(F.isnull("place.file_date"), from_name).otherwise(values["file_date"])
+    records = records.withColumns(values)
+
+    if table == "stop_events":
+        damage = [F.when(is_damaged, F.col(name)) for name in ("source_file", "raw_line")]
+        return stage(records.select(*declared, *damage).toDF(*declared, *DAMAGE_COLUMNS))
+    complaint = F.format_string("%s has a damaged line: %s", "source_file", F.left("raw_line", F.lit(200)))
+    checked = F.when(is_damaged, F.raise_error(complaint)).otherwise(True).alias("checked")
+    return stage(records.select(*declared, checked)).drop("checked")
+
+
+def _headers(lines: DataFrame, wanted: Collection[str], path: str) -> DataFrame:
+    """Per file, the ``header_ord``, the number of fields as ``width`` and the ``place`` of each wanted column."""
+    openings = lines.where("near_start").withColumn("raw_line", _without_return(F.col("raw_line")))
+    filled = openings.where("raw_line != ''")
+    first = filled.join(materialize(filled.groupBy("source_file").agg(F.min("ord").alias("ord"))), "ord", "left_semi")
+    names = F.transform(header_labels(F.col("raw_line")), lambda label: F.translate(F.lower(label), " ", "_"))
+    # A carriage return that is left means that the file has no line feeds, so that all of it is this one line.
+    named = first.select("source_file", "ord", F.when(~F.col("raw_line").contains("\r"), names).alias("names"))
+    required = [name for name in wanted if name != "file_date"]
+    named = named.withColumn("lacking", ~F.array_size(F.array_except(F.lit(required), "names")).eqNullSafe(0))
+    named, files, any_lacking = materialize_and_measure(named, "count(*)", "any(lacking)")
+    if not files:
         raise FileNotFoundError(f"no file with a header line in {path}")
-    rows = reduce(DataFrame.unionByName, parts)
-    return (_with_source_order(rows) if "ord" in declared else stage(rows)).select(*declared)
+    if any_lacking:
+        file = named.where("lacking").first()
+        require_columns(filter(None, file.names or ()), required, file.source_file)
+    places = [F.expr(f"nullif(int(array_position(names, '{name}')), 0) - 1 AS {name}") for name in wanted]
+    return named.select(
+        "source_file",
+        F.col("ord").alias("header_ord"),
+        F.array_size("names").alias("width"),
+        F.struct(*places).alias("place"),
+    )
+
 
+def _with_quoted_line_breaks(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that has line breaks inside quotes.
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The URI of each file in a folder, as ``source_file``. No file is opened."""
-    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("source_file"))
+    Such a record runs from one line with an odd number of quotes to the next. Lines are joined only if that makes a
+    sound record and no two of them have a record's number of separators, so stray quotes never swallow other lines.
+    """
+    line = F.col("raw_line")
+    unbalanced = lines.where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1))
+    unbalanced, count = materialize_and_measure(unbalanced.select("source_file", "ord"), "count(*)")
+    if count < 2:
+        return lines
 
+    def covered(spans: DataFrame) -> DataFrame:
+        return spans.selectExpr("first", "last", "explode(sequence(first, last)) AS ord")
 
-def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Read text files, given by URI, as ``ord``, ``source_file`` and ``raw_line``."""
-    text = spark.read.text([_literal_path(uri) for uri in files])
-    lines = text.select(F.col("value").alias("raw_line"), *_source_position())
-    return _with_source_order(lines).select("ord", "source_file", "raw_line")
+    spans = with_following(unbalanced, Ordering(["source_file"], ["ord"], count), {"last": "ord"})
+    spans = spans.withColumnRenamed("ord", "first").where(f"last - first < {MAX_RECORD_LINES}")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("ord", "raw_line")))["raw_line"], "\n")
+    look_whole = F.count_if(F.regexp_count(line, F.lit(SEPARATOR)) == F.col("width") - 1)
+    joined = covered(spans).join(lines, "ord").groupBy("first", "last", "width")
+    joined = joined.agg(text.alias("record"), look_whole.alias("look_whole")).where("look_whole < 2")
+    sound = materialize(joined.where(F.array_size(split_fields(_without_return(F.col("record")))) == F.col("width")))
+    # A line that closes one record cannot open another.
+    sound = sound.join(sound.selectExpr("last AS first"), "first", "left_anti")
+    rest = lines.join(covered(sound).where("ord > first"), "ord", "left_anti")
+    rest = rest.join(sound.selectExpr("first AS ord", "record"), "ord", "left")
+    return rest.withColumn("raw_line", F.coalesce("record", line)).drop("record")
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
-    """Group files by their header, and by whether a quoted field spans lines, which forbids splitting them."""
-    lines = spark.read.text(path).select("value", *_source_position()).where("value != ''")
-    open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    telling = lines.where((F.col("split_start") == 0) | open_quote)
-    layouts = telling.groupBy("source_file").agg(
-        F.min_by("value", F.struct("split_start", "split_row")).alias("header"), F.max(open_quote).alias("multiline")
-    )
-    groups = defaultdict(list)
-    for file in layouts.toLocalIterator():
-        groups[file.header, file.multiline].append(_literal_path(file.source_file))
-    return groups
-
-
-def _literal_path(uri: str) -> str:
-    return "".join(f"\\{char}" if char in r"\{}[]*?" else char for char in unquote(uri))
-
-
-def _read_alike(
-    spark: SparkSession,
-    files: list[str],
-    header: str,
-    multiline: bool,
-    fields: Mapping[str, str],
-    null_tokens: Sequence[str],
-) -> DataFrame:
-    labels = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)], delimiter=SEPARATOR))
-    names = [label.lower().replace(" ", "_") for label in labels]
-    require_columns([*names, "file_date"], fields, files[0])
-    # A CSV schema binds by position, so every field is read as text and picked by name afterwards.
-    reader = spark.read.schema(", ".join(f"field{place} string" for place in range(len(names))))
-    text = reader.options(**_DIALECT, nullValue=_UNUSED_NULL_MARKER, multiLine=multiline).csv(files)
-    date_in_name = F.regexp_extract("_metadata.file_name", r"\d{4}-\d\d-\d\d", 0).try_cast("date").alias("file_date")
-    typed = [
-        _typed(F.col(f"field{names.index(name)}"), name, kind, null_tokens) if name in names else date_in_name
-        for name, kind in fields.items()
-    ]
-    return text.select(*typed, *_source_position())
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def _typed(text: Column, name: str, kind: str, null_tokens: Sequence[str]) -> Column:
     if kind == "string":
-        return F.when(~text.isin(*null_tokens), text).alias(name)
+        return F.when(~text.isin(*null_tokens), text)
     complaint = F.raise_error(F.concat(F.lit(f"column {name} holds a value that is no {kind}: "), text))
-    return F.when(~text.isin("", MISSING_VALUE, *null_tokens), F.coalesce(text.try_cast(kind), complaint)).alias(name)
-
-
-def _source_position() -> list[Column]:
-    return [
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1).alias("split_row"),
-    ]
-
-
-def _with_source_order(rows: DataFrame) -> DataFrame:
-    """Add ``ord`` without sorting the rows: number the file splits, then the rows within each.
-
-    The rows are staged first, because another scan might split the files differently.
-    """
-    staged = stage(rows)
-    split = ["source_file", "split_start"]
-    splits, count = materialize_and_measure(staged.select(*split).distinct(), "count(*)")
-    numbered = staged.join(with_position(splits, Ordering((), split, count), "split_no"), split)
-    return numbered.withColumn("ord", F.shiftleft("split_no", _ROW_BITS) + F.col("split_row"))
+    return F.when(~text.isin("", MISSING_VALUE, *null_tokens), F.coalesce(text.try_cast(kind), complaint))

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from transitgraph.functions.parsing import parse_digits, parse_flag
 from transitgraph.operators.cleaning import EVENT_COLUMNS, parse_events
-from transitgraph.sources.delimited import BYTE_ORDER_MARK, MISSING_VALUE, SEPARATOR
+from transitgraph.sources.lines import MISSING_VALUE, field_text, header_labels, split_fields
 from transitgraph.sources.schemas import TABLES
 from transitgraph.sources.scratch import materialize
 
 _FIELDS = [name for name in TABLES["stop_events"] if name not in ("ord", "file_date")]
-# Possessive quantifiers keep the match linear and off the stack, however long the line.
-_FIELD = f'(?:"(?:[^"]++|"")*+"|[^"{SEPARATOR}]*+)'
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
@@ -23,10 +21,10 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     leaves all values null, and ``value`` for an unreadable station id or cancelled flag.
     """
     body = lines.join(_headers(lines), "source_file").where("ord > header_ord AND raw_line != ''")
-    split = body.withColumn("fields", _fields(F.col("raw_line")))
+    split = body.withColumn("fields", split_fields(F.col("raw_line")))
     shaped = split.withColumn("well_formed", F.expr("coalesce(array_size(fields) = width, false)"))
     cells = {name: f"if(well_formed, get(fields, place.{name}), NULL)" for name in _FIELDS}
-    text = shaped.withColumns({name: _value(F.expr(cell)) for name, cell in cells.items()})
+    text = shaped.withColumns({name: _value(field_text(F.expr(cell))) for name, cell in cells.items()})
 
     station, flag = F.col("bpuic"), F.col("faellt_aus_tf")
     bad_value = (station.isNotNull() & parse_digits(station).isNull()) | (flag.isNotNull() & parse_flag(flag).isNull())
@@ -46,7 +44,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     first = lines.groupBy("source_file").agg(
         F.min("ord").alias("header_ord"), F.min_by("raw_line", "ord").alias("line")
     )
-    names = _fields(F.regexp_replace("line", rf"\A{BYTE_ORDER_MARK}", ""))
+    names = header_labels(F.col("line"))
     places = [F.expr(f"nullif(int(array_position(names, '{name.upper()}')), 0) - 1 AS {name}") for name in _FIELDS]
     return materialize(
         first.withColumn("names", names).select(
@@ -55,18 +53,5 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _fields(line: Column) -> Column:
-    """A line's fields without their quotes; null if it uses quotes in any other way."""
-    closed = F.concat(line, F.lit(SEPARATOR))
-    well_quoted = closed.rlike(rf"\A(?:{_FIELD}{SEPARATOR})++\z")
-    unquoted = F.transform(F.regexp_extract_all(closed, F.lit(f"({_FIELD}){SEPARATOR}")), _unquote)
-    return F.when(~line.contains('"'), F.split(line, SEPARATOR)).when(well_quoted, unquoted)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
 def _value(field: Column) -> Column:
     return F.when(~field.isin("", MISSING_VALUE), field)

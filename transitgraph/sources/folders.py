@@ -27,6 +27,11 @@ class Location:
         system, path = self._resolve()
         return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def read_text(self) -> str | None:
         """The content of this file, or None if it does not exist."""
         system, path = self._resolve()

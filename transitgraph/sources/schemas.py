@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -81,8 +81,9 @@ def require_columns(present: Iterable[str], wanted: Iterable[str], origin: str)
         raise MissingColumnError(f"{origin} lacks the column(s) {', '.join(missing)}")
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Pick a table's declared columns by name and give them their declared types."""
+def conform(rows: DataFrame, table: str, optional: Sequence[str] = ()) -> DataFrame:
+    """Pick a table's declared columns by name, in their declared types, and those ``optional`` ones that it has."""
     columns = TABLES[table]
     require_columns(rows.columns, columns, table)
-    return rows.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in columns.items()])
+    extras = [name for name in optional if name in rows.columns]
+    return rows.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in columns.items()], *extras)

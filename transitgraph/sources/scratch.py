@@ -37,7 +37,9 @@ def checkpoint_folder(spark: SparkSession) -> Location:
         elif current is None:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="transitgraph-"))
+            own = tempfile.mkdtemp(prefix="transitgraph-")
+            Location(spark, own).remove_at_exit()
+            context.setCheckpointDir(own)
         return Location(spark, context.getCheckpointDir())
 
 
@@ -78,12 +80,15 @@ def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFram
 
 def materialize_sorted(rows: DataFrame, *keys: str) -> DataFrame:
     """Checkpoint ``rows`` partitioned and sorted by ``keys``, in such a way that later joins on them know it."""
-    checkpoint_folder(rows.sparkSession)
-    # An adaptive plan does not tell its checkpoint how it is partitioned.
-    with _settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        stored = rows.repartition(*keys).sortWithinPartitions(*keys).checkpoint(eager=False)
-    stored.write.format("noop").mode("append").save()
-    return stored
+    spark = rows.sparkSession
+    checkpoint_folder(spark)
+    # An adaptive plan does not tell its checkpoint how it is partitioned. So this one is planned in a session of its
+    # own, which an empty table in front hands the rows to, and other threads keep adaptive execution.
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    plain.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    handed_over = plain.read.schema(rows.schema).parquet().union(rows)
+    return handed_over.repartition(*keys).sortWithinPartitions(*keys).checkpoint()
 
 
 @contextmanager

@@ -1,8 +1,11 @@
 """Parquet tables that are kept current step by step, where each step takes effect entirely or not at all.
 
-A step writes new folders and never touches live ones. It ends by publishing a small manifest that lists the live
-folders and the labels of all steps so far. A job that stops midway leaves the last manifest in force, and a step that
-is replayed is recognised by its label. Only one job may write to a store at a time.
+A step writes new folders and never touches live ones. It ends by publishing a small manifest with its label and the
+live folders. A job that stops midway leaves the last manifest in force, and a step that is replayed is recognised by
+its label. Only one job may write to a store at a time.
+
+A run frees only superseded folders that it wrote itself. Any other ``step=`` folder that the two latest manifests do
+not list is dead and may be deleted while no job writes.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -22,6 +25,10 @@ from transitgraph.sources.folders import Location
 # For each table, the folders that hold each of its days; a table that is not split has the one day "".
 _Folders = dict[str, dict[str, list[str]]]
 
+# A table of changes is compacted once it has this many folders and the changes outweigh the first, or at the latest.
+_EARLIEST_COMPACTION = 8
+_LATEST_COMPACTION = 256
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -46,12 +53,24 @@ class TableStore:
     def __init__(self, folder: Location):
         self.folder = folder
         self._manifests = folder / "_manifests"
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        manifest = json.loads((self._manifests / published[-1]).read_text()) if published else {}
-        self.applied: list[str] = manifest.get("applied", [])
+        published = self._published()
+        manifest = self._manifest(published[-1]) if published else {}
+        self.steps: int = manifest.get("step", 0)
+        self.last_label: str | None = manifest.get("label")
         self._live: _Folders = manifest.get("folders", {})
         self._own_folders: set[str] = set()
 
+    @property
+    def applied(self) -> list[str]:
+        """The labels of all steps so far, in order. This reads every manifest."""
+        return [self._manifest(name)["label"] for name in self._published()]
+
+    def _published(self) -> list[str]:
+        return [name for name in self._manifests.names() if name.endswith(".json")]
+
+    def _manifest(self, name: str) -> dict:
+        return json.loads((self._manifests / name).read_text())
+
     def read(self, table: StoredTable, days: Iterable[str] | None = None) -> DataFrame:
         """The table as of the last finished step, or only some of its days."""
         by_day = self._live.get(table.name, {})
@@ -63,10 +82,9 @@ class TableStore:
         """Collect changes and publish them together when the block ends without an error."""
         step = Step(self, copy.deepcopy(self._live))
         yield step
-        applied = [*self.applied, label]
-        manifest = json.dumps({"applied": applied, "folders": step.live})
-        (self._manifests / f"{len(applied):010d}.json").publish_text(manifest)
-        previous, self._live, self.applied = self._live, step.live, applied
+        manifest = json.dumps({"step": self.steps + 1, "label": label, "folders": step.live})
+        (self._manifests / f"{self.steps + 1:010d}.json").publish_text(manifest)
+        previous, self._live, self.steps, self.last_label = self._live, step.live, self.steps + 1, label
         self._own_folders |= step.written
         self._remove_superseded(previous)
 
@@ -100,9 +118,23 @@ class Step:
         folders = self._write(table, rows)
         self.live.setdefault(table.name, {}).update({day: [path] for day, path in folders.items()})
 
+    def accumulate(self, table: StoredTable, changes: DataFrame, total: Callable[[DataFrame], DataFrame]) -> None:
+        """Append the ``total`` of ``changes`` to a table that is not split; its readers apply ``total`` to all of it.
+
+        The table is rewritten as its total only when the changes have outgrown it, so on average a step costs what
+        its own changes do.
+        """
+        paths = self.live.get(table.name, {}).get("", [])
+        sizes = [(self.store.folder / path).size() for path in paths] if len(paths) >= _EARLIEST_COMPACTION else []
+        if sizes and (sum(sizes[1:]) >= sizes[0] or len(sizes) >= _LATEST_COMPACTION):
+            self.replace(table, total(self.store.read(table).unionByName(changes)))
+        else:
+            self.append(table, total(changes))
+
     def _write(self, table: StoredTable, rows: DataFrame) -> dict[str, str]:
         path = f"{table.name}/step={uuid.uuid4()}"
         target = self.store.folder / path
+        rows = rows.hint("rebalance", table.day_column) if table.day_column else rows
         rows.select(*table.columns).write.parquet(target.path, partitionBy=table.day_column)
         self.written.add(path)
         if table.day_column is None:

@@ -29,7 +29,7 @@ def apply_batches(stream: DataFrame, output: str, apply: Callable[[Step, DataFra
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label not in store.applied:
+        if label != store.last_label:
             with store.step(label) as step:
                 apply(step, batch)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitgraph.operators.edges import PAIR, as_totals, sum_totals
+from transitgraph.operators.edges import PAIR, as_totals
 from transitgraph.operators.patches import EXCLUDE
 from transitgraph.operators.rides import rides
 from transitgraph.operators.trips import TRIP, Trips, legs
-from transitgraph.plans.deliveries import CALLS, EDGE_COLUMNS, add_calls, as_stored_edges, before_and_after
+from transitgraph.plans.deliveries import CALLS, EDGE_COLUMNS, add_calls, as_patched_edges, before_and_after, net_totals
 from transitgraph.railway import Railway
 from transitgraph.sources.store import Step, StoredTable
 from transitgraph.streaming.batches import apply_batches
@@ -33,11 +33,10 @@ def stream_space_of_stops(events: DataFrame, lookups: Railway, output: str) -> D
 
     def update(step: Step, calls: DataFrame) -> None:
         changes = as_totals(legs(Trips.of(before_and_after(add_calls(step, calls)))), "minutes")
-        totals = sum_totals(step.store.read(LEG_EDGES).select(*changes.columns).unionByName(changes))
-        step.replace(LEG_EDGES, as_stored_edges(totals.where("num_connections > 0"), lookups, EXCLUDE))
+        step.accumulate(LEG_EDGES, changes, net_totals)
 
-    edges = apply_batches(_calls(events, lookups), output, update).read(LEG_EDGES)
-    return edges.where("NOT patched").select(*PAIR, "num_connections", "avg_duration")
+    totals = net_totals(apply_batches(_calls(events, lookups), output, update).read(LEG_EDGES))
+    return as_patched_edges(totals, lookups, EXCLUDE).select(*PAIR, "num_connections", "avg_duration")
 
 
 def stream_temporal_network(events: DataFrame, lookups: Railway, output: str) -> DataFrame:
