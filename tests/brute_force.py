@@ -157,3 +157,26 @@ def tradeoffs(rides: list[tuple], origin: int, ready: float) -> list[tuple[int,
         best |= improved
         found += [(station, count, minute) for station, minute in improved.items()]
     return found
+
+
+def changes_of_best_journeys(rides: list[tuple], origin: int, ready: int) -> Counter:
+    """How many best journeys from ``origin`` change at each station; a tie goes to the smaller last station."""
+    best = {origin: (ready - 2, ())}
+    while True:
+        offers = defaultdict(list)
+        for src, dst, start, duration in rides:
+            if src in best and start >= best[src][0] + 2 and start + duration < best.get(dst, (math.inf,))[0]:
+                offers[dst].append((start + duration, (src, *best[src][1])))
+        if not offers:
+            return Counter(station for _, boarded in best.values() for station in boarded[:-1])
+        best |= {station: min(ways) for station, ways in offers.items()}
+
+
+def reach_sizes(rides: list[tuple]) -> dict[int, int]:
+    """For each station that one of a day's rides leaves, how many other stations a journey from it reaches."""
+    stations = sorted({station for ride in rides for station in ride[:2]})
+    ready = dict(zip(stations, np.where(np.eye(len(stations)), -np.inf, np.inf)))
+    for src, dst, start, duration in sorted(rides, key=lambda ride: ride[2]):
+        np.minimum(ready[dst], start + duration + 2, out=ready[dst], where=ready[src] <= start)
+    sizes = dict(zip(stations, sum(minutes < np.inf for minutes in ready.values()) - 1))
+    return {ride[0]: int(sizes[ride[0]]) for ride in rides}
