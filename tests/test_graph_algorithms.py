@@ -7,9 +7,11 @@ from itertools import combinations, count, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, rows
+from transitgraph.functions.sketches import sketch_version
 from transitgraph.graph import junctions
 from transitgraph.graph.centrality import neighbourhood_sizes, pagerank, paths_through
 from transitgraph.graph.chains import bridges
@@ -47,6 +49,7 @@ def links():
 def track(request, spark, links):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(junctions, "HUB_CORRIDORS", request.param)
+        patch.setattr(junctions, "_RETIRE_EVERY", 1)
         yield JunctionGraph(frame(spark, links, "src", "dst", "length"))
 
 
@@ -83,6 +86,23 @@ def test_a_detour_through_two_hubs(spark, tiny_limits):
     assert rows(result) == [(100, 200, 8, 10), (101, 201, 8, 10)]
 
 
+def test_loads_on_a_ring_of_hubs_joined_by_ladders(spark, tiny_limits):
+    hubs = (1000, 2000, 3000, 4000)
+    spokes = [(hub, hub + spoke, 1) for hub in hubs for spoke in range(1, 25)]
+    twigs = [(spoke, spoke * 10 + twig, 1) for _, spoke, _ in spokes for twig in (0, 1)]
+    rails = [[hub, *range(hub + side, hub + side + 7), hub % 4000 + 1000] for hub in hubs for side in (100, 200)]
+    rungs = [(hub + 100 + step, hub + 200 + step, 1) for hub in hubs for step in range(7)]
+    links = [*spokes, *twigs, *rungs, *((a, b, 2) for rail in rails for a, b in pairwise(rail))]
+    graph, random = brute_force.undirected(links), Random(4)
+    demand = [(*pair, 3) for pair in random.sample(list(combinations(graph, 2)), 150)]
+
+    track = JunctionGraph(frame(spark, links, "src", "dst", "length"))
+    assert [hub for (hub,) in rows(track.hubs)] == list(hubs)
+    loads = brute_force.link_loads(graph, demand)
+    result = Routes(track, frame(spark, demand, "origin", "target", "amount")).loads()
+    assert_same_rows(rows(result), [(a, b, loads[frozenset((a, b))]) for a, b, _ in links])
+
+
 def test_components_of_a_long_path_and_loose_nodes(spark, links):
     pairs = [*(link[:2] for link in links), *pairwise(range(1000, 1400)), (1000, 1000)]
     graph = brute_force.undirected(pairs, nodes=[2000])
@@ -137,6 +157,17 @@ def test_neighbourhood_sizes_beyond_what_a_sketch_counts_exactly(spark):
         assert sizes == pytest.approx([sum(d <= radius for d in depths) for radius in range(len(sizes))], rel=0.07)
 
 
+def test_a_sketch_changes_its_version_only_when_it_gains_something(spark):
+    def sketch(condition):
+        return F.hll_sketch_agg(F.expr(f"if({condition}, id, NULL)"), 10)
+
+    for size in (5, 60, 5000):
+        whole, part = sketch(f"id < {size}"), sketch(f"id < {size} AND id % 50 = 0")
+        sketches = [whole, F.hll_union(part, whole), F.hll_union(whole, whole), sketch(f"id < {size * 1.2}")]
+        versions = spark.range(6000).agg(*[sketch_version(each, 10) for each in sketches]).first()
+        assert versions[0] == versions[1] == versions[2] != versions[3]
+
+
 def test_paths_through_are_estimated_well_from_a_sample(spark):
     random, size = Random(1), 5000
     parents = {node: node - 1 if node % 50 else random.randrange(node // 2, node) for node in range(1, size)}

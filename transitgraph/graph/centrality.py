@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitgraph.functions.sketches import sketch_version
 from transitgraph.graph.iteration import ends, iterate, reverse, stay_or_move
 from transitgraph.graph.junctions import JunctionGraph
 from transitgraph.graph.routing import Routes
@@ -46,54 +49,52 @@ def neighbourhood_sizes(arcs: DataFrame, max_radius: int | None = None) -> DataF
     """Estimate for each node how many nodes it reaches, itself included, within 0, 1, 2, ... arcs.
 
     Each node keeps a HyperLogLog sketch and merges those of its successors (Boldi and Vigna 2013), so no pair of
-    nodes is ever listed. ``sizes`` never falls, and ends at ``max_radius`` or where no size grows any more.
+    nodes is ever listed. Only sketches that have changed are passed on. ``sizes`` never falls, and ends at
+    ``max_radius`` or where no sketch changes any more.
     """
     backwards = materialize(reverse(arcs.select("src", "dst")))
     own = ends(backwards).groupBy("node").agg(F.hll_sketch_agg("node", _SKETCH_BITS).alias("sketch"))
     grown = "array_append(sizes, greatest(element_at(sizes, -1), hll_sketch_estimate(sketch))) AS sizes"
+    kept = [F.expr("max(if(moved, NULL, sizes)) AS sizes"), F.expr("max(if(moved, NULL, version)) AS before")]
 
     def step(state: DataFrame) -> DataFrame:
-        merged = stay_or_move(state, backwards, "true").groupBy("node")
-        merged = merged.agg(F.hll_union_agg("sketch").alias("sketch"), F.expr("max(if(moved, NULL, sizes)) AS sizes"))
-        return merged.selectExpr("node", "sketch", grown)
+        merged = stay_or_move(state, backwards, "changed").groupBy("node")
+        merged = merged.agg(F.hll_union_agg("sketch").alias("sketch"), *kept)
+        merged = merged.withColumn("version", sketch_version(F.col("sketch"), _SKETCH_BITS))
+        return merged.selectExpr("node", "sketch", grown, "version", "version != before AS changed")
 
-    growing = "element_at(sizes, -1) > element_at(sizes, -2)"
-    if max_radius is not None:
-        growing += f" AND size(sizes) <= {max_radius}"
-    return iterate(own.selectExpr("*", "array(1L) AS sizes"), step, growing).select("node", "sizes")
+    pending = "changed" if max_radius is None else f"changed AND size(sizes) <= {max_radius}"
+    start = own.selectExpr("*", "array(1L) AS sizes", "1L AS version", "true AS changed")
+    return iterate(start, step, pending).select("node", "sizes")
 
 
-def paths_through(links: DataFrame, origins: int = 2048, pairs: int = 32_768) -> DataFrame:
+def paths_through(links: DataFrame, error: float = 0.02, failure: float = 0.001) -> DataFrame:
     """Estimate for each node the ordered pairs of others whose fewest-link paths pass ``through`` it.
 
-    A pair counts by the share of its shortest paths that do. About ``pairs`` pairs from ``origins`` nodes are routed,
-    spread evenly along the corridors and over the components by their number of pairs, and weighted so that the
-    estimate is unbiased. As a share of all pairs its standard error is below 0.007 at any size of graph, and graphs
-    with no more pairs than that are solved exactly.
+    A pair counts by the share of its shortest paths that do. The connected pairs are lined up along the corridors and
+    cut into strata, and one pair of each is drawn, routed and weighted by its stratum. By Hoeffding's inequality the
+    strata are so narrow that, except with probability ``failure``, no node's estimate is off by more than ``error``
+    times the number of pairs. On a small graph that leaves one pair in each, and the result is exact.
     """
     graph = JunctionGraph(links.selectExpr("src", "dst", "1L AS length"))
     placed = materialize(graph.places.select("node", "corridor", "position").join(graph.components, "node"))
     ranked = with_position(placed, Ordering(("component",), ("corridor", "position", "node")), "rank", size="size")
-    ranked, all_pairs = materialize_and_measure(ranked.where("size > 2"), "sum(double(size))")
-    share = f"(double(size) * size / {all_pairs or 1}D)"
-
-    def evenly(count: str, among: str, seed: str) -> str:
-        """SQL that yields ``count`` numbers below ``among`` at equal distances, from a pseudo-random start."""
-        start = f"pmod(xxhash64({seed}), {among})"
-        return f"explode(transform(sequence(0L, {count} - 1), k -> (k * ({among}) + {start}) DIV {count}))"
+    sums = ("count(*)", "sum(double(size - 1))", "sum(double(size - 1) * (size - 2) / size)")
+    ranked, nodes, pairs, pairs_of_others = materialize_and_measure(ranked.where("size > 2"), *sums)
+    width = max(int(2 * (error * pairs_of_others) ** 2 / pairs / math.log(2 * nodes / failure)), 1) if nodes else 1
 
     draws = (
         ranked.where("rank = 1")
-        .selectExpr("component", "size", f"least(size, ceil({origins} * {share})) AS origins")
-        .selectExpr("*", f"least(size - 1, ceil({pairs} * {share} / origins)) AS targets")
-        .selectExpr("*", f"{evenly('origins', 'size', 'component')} AS origin_rank")
-        .selectExpr("*", f"{evenly('targets', 'size - 1', 'component, origin_rank')} AS gap")
-        .selectExpr("*", "(origin_rank + gap + 1) % size AS target_rank")
+        .selectExpr("component", "size", f"explode(sequence(0L, size * (size - 1) - 1, {width}L)) AS first")
+        .selectExpr("*", f"least({width}L, size * (size - 1) - first) AS amount")
+        .selectExpr("*", "first + pmod(xxhash64(component, first), amount) AS pair")
+        .selectExpr("*", "pair DIV (size - 1) AS origin_rank")
+        .selectExpr("*", "(origin_rank + pair % (size - 1) + 1) % size AS target_rank")
     )
     for end in ("origin", "target"):
         lookup = ranked.selectExpr("component", f"rank - 1 AS {end}_rank", f"node AS {end}")
         draws = draws.join(lookup, ["component", f"{end}_rank"])
-    demand = materialize(draws.selectExpr("origin", "target", "size / origins * (size - 1) / targets AS amount"))
+    demand = materialize(draws.selectExpr("origin", "target", "double(amount) AS amount"))
 
     # What passes through a node loads two of its links; what starts or ends there loads one.
     touching = Routes(graph, demand).loads().selectExpr("explode(array(src, dst)) AS node", "load", "0D AS own")

@@ -70,26 +70,29 @@ class Routes:
         return search(seeds.withColumn("bound", F.expr(UNBOUNDED)), self.graph.arcs)
 
     @cached_property
-    def _endings(self) -> DataFrame:
-        """The ways to finish each pair once its origin's search has ``met`` some junction.
-
-        The last stretch leads from ``junction`` to the target. If the junction met is a ``hub``, that hub's search
-        relays the path to ``junction``; otherwise the two are the same.
-        """
-        plain = self.graph.junctions.join(self.graph.hubs, "node", "left_anti").selectExpr(
-            "node AS junction", "node AS met", "NULL AS hub", "(0L AS length, 0L AS hops, 1D AS paths) AS relay"
-        )
-        relayed = self._hub_labels.selectExpr(
-            "node AS junction", "search AS met", "search AS hub", "(length, hops, paths) AS relay"
-        )
+    def _last_stretches(self) -> DataFrame:
+        """For each pair, the one or two stretches from a ``junction`` to its target."""
         entrances = self.graph.exits.withColumnRenamed("node", "target")
-        last_stretches = self._connected.drop(*_STRETCH).join(entrances, "target")
-        return materialize(last_stretches.join(plain.unionByName(relayed), "junction"))
+        return materialize(self._connected.drop(*_STRETCH).join(entrances, "target"))
 
     def _finish(self, labels: DataFrame) -> DataFrame:
-        """Each ending with the ``length``, ``hops`` and number of the whole ``paths``; null if it is not met yet."""
+        """The ways to finish a pair from a junction that its search has ``met``: ``length``, ``hops`` and ``paths``.
+
+        If that junction is a ``hub``, the hub's search relays the path to the ``junction`` where the last stretch
+        begins; otherwise the two are the same. So a pair is joined only with the hubs that its own search has met.
+        """
         found = labels.selectExpr("search AS origin", "node AS met", "(length, hops, paths) AS label")
-        return self._endings.join(found, ["origin", "met"], "left").withColumns(
+        hubs = self.graph.hubs.toDF("met")
+        plain = found.join(hubs, "met", "left_anti").selectExpr(
+            "*", "met AS junction", "NULL AS hub", "(0L AS length, 0L AS hops, 1D AS paths) AS relay"
+        )
+        relays = self._hub_labels.selectExpr(
+            "search AS met", "node AS junction", "search AS hub", "(length, hops, paths) AS relay"
+        )
+        at_hubs = found.join(hubs, "met", "left_semi")
+        relayed = at_hubs.join(self._last_stretches, "origin").join(relays, ["met", "junction"])
+        endings = plain.join(self._last_stretches, ["origin", "junction"]).unionByName(relayed)
+        return endings.withColumns(
             {
                 "length": F.expr("label.length + relay.length + length"),
                 "hops": F.expr("label.hops + relay.hops + hops"),
@@ -99,9 +102,11 @@ class Routes:
 
     @cached_property
     def _labels(self) -> DataFrame:
+        at_most = self._connected.selectExpr("origin AS search", "target", f"coalesce(direct, {UNBOUNDED}) AS length")
+
         def farthest_target(labels: DataFrame) -> DataFrame:
-            best = F.expr(f"min(least(length, direct, {UNBOUNDED})) AS best")
-            targets = self._finish(labels).groupBy(F.col("origin").alias("search"), "target").agg(best)
+            ways = at_most.union(self._finish(labels).select("origin", "target", "length"))
+            targets = ways.groupBy("search", "target").agg(F.min("length").alias("best"))
             return targets.groupBy("search").agg(F.max("best").alias("enough"))
 
         starts = self.graph.exits.withColumnRenamed("node", "origin").join(self._connected, "origin", "left_semi")
@@ -113,7 +118,7 @@ class Routes:
         """Disjoint bundles of equally long paths for each pair, all its shortest paths among them."""
         direct = self._connected.where("direct IS NOT NULL")
         direct = direct.selectExpr("*", "direct AS length", "high - low AS hops", "1D AS paths")
-        return self._finish(self._labels).where("label IS NOT NULL").unionByName(direct, allowMissingColumns=True)
+        return self._finish(self._labels).unionByName(direct, allowMissingColumns=True)
 
     def _steps_back(self) -> DataFrame:
         """For each label at ``src``, the stretches by which its shortest paths arrive, with their ``share`` of them.
