@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitgraph.functions.times import seconds_between
+from transitgraph.functions.times import epoch_second, seconds_between
+from transitgraph.graph.components import connected_components
 from transitgraph.operators.cleaning import is_running, is_train, passenger_events
 from transitgraph.operators.edges import PAIR
 from transitgraph.operators.histograms import percentile, with_cumulative_counts
-from transitgraph.operators.trips import Trips, legs
+from transitgraph.operators.trips import TRIP, Trips, legs
 from transitgraph.railway import Railway, Source
+from transitgraph.sources.scratch import materialize
+
+LATE_SECONDS = 180
+HANDOVER_SECONDS = 600
 
+_SLICE_SECONDS = 6 * HANDOVER_SECONDS
 
-def timed_legs(trips: Trips) -> DataFrame:
-    """The legs between different stations that have both a ``departure_delay`` and an ``arrival_delay``, in seconds."""
+
+def timed_legs(trips: Trips, leaving: Sequence[str] = (), reaching: Mapping[str, str] | None = None) -> DataFrame:
+    """The ``legs`` between different stations that have a ``departure_delay`` and an ``arrival_delay``, in seconds."""
     delayed = trips.with_columns(
         departure_delay=seconds_between(F.col("departure"), F.col("departure_forecast")),
         own_arrival_delay=seconds_between(F.col("arrival"), F.col("arrival_forecast")),
     )
-    paired = legs(delayed, leaving=["departure_delay"], reaching={"arrival_delay": "own_arrival_delay"})
+    paired = legs(delayed, ["departure_delay", *leaving], {"arrival_delay": "own_arrival_delay", **(reaching or {})})
     return paired.where("bpuic1 != bpuic2").dropna(subset=["departure_delay", "arrival_delay"])
 
 
@@ -36,6 +45,68 @@ def edge_delays(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def delay_episodes(spark: SparkSession, source: Source) -> DataFrame:
+    """Group late trains that meet in place and time into episodes, to show how far each disruption reaches.
+
+    A leg is late if it arrives three minutes or more behind schedule. Two late legs touch if they follow each other in
+    a trip, or if by the forecasts one leaves a station within ten minutes after the other has arrived there. An episode
+    is the legs that a chain of touches joins, and is named by the smallest ``ord`` of their first calls.
+    """
+    trips = Railway.open(spark, source).trips
+    timed = timed_legs(trips, ["departure_forecast"], {"ord2": "ord", "reached_at": "arrival_forecast"})
+    columns = ("ord1", "ord2", *TRIP, *PAIR, "departure_forecast", "reached_at", "arrival_delay")
+    late = materialize(timed.where(F.col("arrival_delay") >= LATE_SECONDS).select(*columns))
+
+    nodes = late.selectExpr("ord1 AS node")
+    in_trips = late.selectExpr("ord1 AS src", "ord2 AS dst").join(nodes.toDF("dst"), "dst", "left_semi")
+    episodes = connected_components(nodes, _handovers(late).unionByName(in_trips))
+    members = materialize(late.join(episodes.selectExpr("node AS ord1", "component AS episode"), "ord1"))
+    summaries = members.groupBy("episode").agg(
+        F.count("*").alias("legs"),
+        F.count_distinct(*TRIP).alias("trips"),
+        F.min("departure_forecast").alias("began"),
+        F.max("reached_at").alias("ended"),
+        F.max("arrival_delay").alias("max_delay"),
+    )
+    stations = members.select("episode", F.explode(F.array(*PAIR))).distinct().groupBy("episode")
+    summaries = summaries.join(stations.agg(F.count("*").alias("stations")), "episode")
+    return summaries.select("episode", "legs", "trips", "stations", "began", "ended", "max_delay")
+
+
+def _handovers(late: DataFrame) -> DataFrame:
+    """Links that connect the same legs as all touches at stations do, at most four per leg.
+
+    Whatever happens at a station between an arrival and a departure that touch also touches one of them. So the legs
+    fall into runs in time, and each is linked to one leg of its run. Time is cut into overlapping slices and counted
+    by the second, which bounds the windows at any station.
+    """
+    moment = ["bpuic", "slice", "second"]
+    ends = late.selectExpr(
+        "ord1", "stack(2, bpuic1, departure_forecast, false, bpuic2, reached_at, true) AS (bpuic, time, arrives)"
+    ).withColumn("second", epoch_second(F.col("time")))
+    slices = f"sequence(floor((second - {HANDOVER_SECONDS}) / {_SLICE_SECONDS}), floor(second / {_SLICE_SECONDS}))"
+    ends = ends.withColumn("slice", F.explode(F.expr(slices)))
+    moments = ends.groupBy(*moment).agg(
+        F.expr("max(if(arrives, second, NULL)) AS arrival"),
+        F.expr("max(if(arrives, NULL, second)) AS departure"),
+        F.min("ord1").alias("leg"),
+    )
+
+    place = Window.partitionBy("bpuic", "slice")
+    forwards, backwards = place.orderBy("second"), place.orderBy(F.desc("second"))
+    next_departure = F.min("departure").over(backwards)
+    earlier_arrival = F.max("arrival").over(forwards.rowsBetween(Window.unboundedPreceding, -1))
+    moments = moments.withColumns(
+        {
+            "touched": next_departure - F.max("arrival").over(forwards) <= HANDOVER_SECONDS,
+            "opens_run": F.coalesce(next_departure - earlier_arrival > HANDOVER_SECONDS, F.lit(True)),
+        }
+    )
+    runs = moments.where("touched").withColumn("run", F.count_if("opens_run").over(forwards))
+    runs = runs.withColumn("dst", F.min("leg").over(Window.partitionBy("bpuic", "slice", "run")))
+    return ends.join(runs, moment).selectExpr("ord1 AS src", "dst")
+
+
 def cancellation_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Show which next-stop connections cancellations remove, and which they invent by bridging a skipped stop."""
     railway = Railway.open(spark, source)

@@ -42,7 +42,8 @@ def with_geodesic_km(pairs: DataFrame, name: str = "km") -> DataFrame:
     """
     valid = is_position(F.col("latitude1"), F.col("longitude1")) & is_position(F.col("latitude2"), F.col("longitude2"))
     # Mirroring and swapping change no distance: the first point is made the southern one, farther from the equator.
-    farther = F.greatest(F.abs("latitude1"), F.abs("latitude2"), F.lit(1e-10))
+    off_equator = F.when(F.col("longitude1") != F.col("longitude2"), 1e-10)
+    farther = F.greatest(F.abs("latitude1"), F.abs("latitude2"), off_equator)
     nearer = F.least(F.abs("latitude1"), F.abs("latitude2")) * F.signum("latitude1") * F.signum("latitude2")
     first, second = _reduced_latitude(-farther), _reduced_latitude(-nearer)
     span = F.abs(F.col("longitude1") - F.col("longitude2"))
