@@ -55,6 +55,7 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(tokenizer_dir, name, mo
     definition, random = (tokenizer_dir / name).read_text("utf-8"), Random(0)
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
     texts = ["".join(random.choices(AWKWARD, k=random.randrange(25))) for _ in range(4000)]
+    texts += [f"{chr(point)} A{chr(point)}b {chr(point) * 2}?!" for point in range(0x600)]
     for text, ids in zip(texts, encoder(pa.array(texts).cast(pa.binary())), strict=True):
         assert ids == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
 

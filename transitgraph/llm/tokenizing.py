@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import struct
 from collections.abc import Callable
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +18,12 @@ from tokenizers import Tokenizer
 from transitgraph.llm.batches import decode, each_bytes, slices_by_bytes
 
 ID_BYTES = 4
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 48
 _BYTES_AT_ONCE = 4 << 20
-_WORDS_AT_ONCE = 4096
+# The Latin, Greek and Cyrillic letters lie below this code point. None of them composes with a letter before it.
+_ALPHABETS_END = 0x530
+_PUNCTUATION = ".,;:!?"
 
 # The steps of a tokenizer that lower-cases, drops white space and parts letters from other characters.
 _WORD_NORMALIZERS = [
@@ -47,7 +50,8 @@ class TextEncoder:
     """Encodes UTF-8 texts without adding special tokens.
 
     Where the tokenizer's steps prove that no token depends on anything beyond white space, each distinct word is
-    encoded once and remembered. That gives the same ids several times faster.
+    encoded once and remembered, and ordinary words go straight to the tokenizer's model. That gives the same ids
+    several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -56,10 +60,14 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._word_by_word = _works_word_by_word(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
+        if self._word_by_word:
+            self._tokenize = self._tokenizer.model.tokenize
+            self._spellings = _model_spellings(self._tokenizer)
+            self._ordinary = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([{_PUNCTUATION}]*)")
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._word_by_word:
-            return [self._encode([text])[0] for text in each_bytes(texts)]
+            return [self._encode(decode(text)) for text in each_bytes(texts)]
         return [ids for part in slices_by_bytes(texts, _BYTES_AT_ONCE) for ids in self._through_words(texts[part])]
 
     def _through_words(self, texts: pa.Array) -> list[bytes]:
@@ -71,20 +79,32 @@ class TextEncoder:
         return [data[start:stop].to_pybytes() for start, stop in pairwise(bounds.tolist())]
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
-        """The ids of distinct words. The memory of words starts afresh when it is full."""
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
+        """The ids of distinct words. The memory keeps the first words it meets, and the frequent ones come early."""
         found = list(map(self._known.get, words))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], _WORDS_AT_ONCE):
-            for place, ids in zip(places, self._encode([words[place] for place in places])):
-                found[place] = ids
-                if len(words[place]) <= _CACHED_WORD_BYTES:
-                    self._known[words[place]] = ids
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            found[place] = self._encode_word(decode(word))
+            if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
+                self._known[word] = found[place]
         return found
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(list(map(decode, texts)), add_special_tokens=False)
-        return [pack_ids(encoding.ids) for encoding in encodings]
+    def _encode_word(self, word: str) -> bytes:
+        if not (match := self._ordinary.fullmatch(word)):
+            return self._encode(word)
+        letters, punctuation = match.groups()
+        tokens = self._tokenize(letters.translate(self._spellings))
+        return pack_ids([token.id for token in (tokens + self._tokenize(punctuation) if punctuation else tokens)])
+
+    def _encode(self, text: str) -> bytes:
+        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _model_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the steps before the tokenizer's model make of each letter that they leave a letter."""
+    letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+    normal = {ord(letter): tokenizer.normalizer.normalize_str(letter) for letter in letters}
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    return {letter: split(text)[0][0] for letter, text in normal.items() if text.isalpha()}
 
 
 def _works_word_by_word(definition: dict) -> bool:
@@ -92,7 +112,7 @@ def _works_word_by_word(definition: dict) -> bool:
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
         and not definition["model"].get("dropout")
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
     )
 
 
