@@ -9,8 +9,9 @@ from random import Random
 import pytest
 
 from tests import brute_force
-from tests.support import World, assert_same_rows, feed, registry, trip
+from tests.support import World, assert_same_rows, feed, registry, rows, trip
 from transitgraph.analysis import disruptions, service, track_quality, transfers
+from transitgraph.operators import patterns
 from transitgraph.plans import track
 
 DAY = date(2025, 3, 5)
@@ -177,3 +178,13 @@ def test_delay_episodes_equal_the_components_of_all_touches(world):
     expected = list(expected_episodes(busy))
     assert max(row[2] for row in expected) > 4
     assert_same_rows(busy.run(disruptions.delay_episodes), expected)
+
+
+def test_digests_tell_overlong_trips_apart_by_any_call(world, tiny_limits, monkeypatch):
+    monkeypatch.setattr(patterns, "_PIECE_CALLS", 6)
+    routes = {"a": range(14), "b": range(14), "c": [99, *range(1, 14)], "d": [*range(13), 99], "e": range(12)}
+    listed = [trip(name, *[(stop, None, None) for stop in stops]) for name, stops in routes.items()]
+    trips = world(*listed).railway.trips
+    digested = rows(patterns.distinct_patterns(trips, digest_long=True).select("trip_id", "trips", "stops", "pattern"))
+    assert [row[:3] for row in digested] == [("b", 2, 14), ("c", 1, 14), ("d", 1, 14), ("e", 1, 12)]
+    assert [len(piece) for piece in digested[0][3].split(">")] == [64, 64, 2, 2]
