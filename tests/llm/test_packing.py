@@ -51,7 +51,7 @@ def test_documents_that_fit_stay_whole_unless_padding_is_limited():
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_ids_equal_those_of_the_tokenizer_on_whole_texts(tokenizer_dir, name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_BYTES_AT_ONCE", 1000)
-    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 500)
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 50_000)
     definition, random = (tokenizer_dir / name).read_text("utf-8"), Random(0)
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
     texts = ["".join(random.choices(AWKWARD, k=random.randrange(25))) for _ in range(4000)]

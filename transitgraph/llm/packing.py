@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 # What a document weighs in a shard besides its text, so that shards of empty documents are bounded too.
 _ROW_BYTES = 128
+_PIECES_AT_ONCE = 512
+_MAX_PARTITIONS = 100_000
 
 
 class Piece(NamedTuple):
@@ -108,19 +111,23 @@ def pack_documents(
         raise ValueError("capacity must be positive and max_padding must not be negative")
     encoder, ending = shared_encoder(documents.sparkSession, tokenizer_file), pack_ids([end_id])
 
-    def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("turn", "ascending"), ("doc_id", "ascending")])
+    def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.Table.from_batches(batches).sort_by([("turn", "ascending"), ("doc_id", "ascending")])
         encode, packer = encoder(), SumOfSquaresPacker(capacity)
         tokens = [ids + ending for texts in shard["text"].chunks for ids in encode(texts)]
         for document, ids in enumerate(tokens):
             packer.add(document, len(ids) // ID_BYTES)
         pieces = _piece_rows(packer.finish(max_padding), shard["doc_id"].to_pylist(), tokens, key[0].as_py() << 32)
-        return pa.table(list(zip(*pieces)), schema=_PIECES)
+        for some in batched(pieces, _PIECES_AT_ONCE):
+            yield pa.record_batch(list(zip(*some)), schema=_PIECES)
 
     rows = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     total_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+    shards = math.ceil(total_bytes / shard_bytes)
     rows = rows.withColumn("turn", F.xxhash64("doc_id", "text"))
-    rows = rows.withColumn("shard", F.pmod("turn", F.lit(math.ceil(total_bytes / shard_bytes))))
+    rows = rows.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int"))
+    # Dealt out in turn, the shards fill all tasks alike. Hashing them would give some tasks several and others none.
+    rows = rows.repartitionById(min(shards, _MAX_PARTITIONS), "shard")
     return rows.groupBy("shard").applyInArrow(pack_shard, from_arrow_schema(_PIECES))
 
 

@@ -18,9 +18,8 @@ from tokenizers import Tokenizer
 from transitgraph.llm.batches import decode, each_bytes, slices_by_bytes
 
 ID_BYTES = 4
-_CACHED_WORDS = 600_000
-_CACHED_WORD_BYTES = 48
-_BYTES_AT_ONCE = 4 << 20
+_MEMORY_BYTES = 64 << 20
+_BYTES_AT_ONCE = 24 << 20
 # The Latin, Greek and Cyrillic letters lie below this code point. None of them composes with a letter before it.
 _ALPHABETS_END = 0x530
 _PUNCTUATION = ".,;:!?"
@@ -59,7 +58,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = _works_word_by_word(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
         if self._word_by_word:
             self._tokenize = self._tokenizer.model.tokenize
             self._spellings = _model_spellings(self._tokenizer)
@@ -73,20 +72,23 @@ class TextEncoder:
     def _through_words(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
         words = split.flatten().view(pa.binary()).dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.large_binary()).take(words.indices)
+        ids = self._look_up(words.dictionary).take(words.indices)
         _, offsets, data = ids.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(ids) + 1)[split.offsets.to_numpy()]
         return [data[start:stop].to_pybytes() for start, stop in pairwise(bounds.tolist())]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. The memory keeps the first words it meets, and the frequent ones come early."""
-        found = list(map(self._known.get, words))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            word = words[place]
-            found[place] = self._encode_word(decode(word))
-            if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
-                self._known[word] = found[place]
-        return found
+        places = pc.index_in(self._known_words, words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new_words = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known_words) + np.arange(len(new_words))
+        new_ids = pa.array([self._encode_word(decode(word)) for word in new_words.to_numpy(False)], pa.large_binary())
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= _MEMORY_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return ids.take(rows)
 
     def _encode_word(self, word: str) -> bytes:
         if not (match := self._ordinary.fullmatch(word)):
