@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitgraph.llm.batches import decode, map_text
+from transitgraph.llm.skew import group_size, is_among_first
 from transitgraph.llm.training import Adam, collect_examples, mini_batches, sigmoid
 from transitgraph.llm.words import SEGMENT_CHARS, character_table, code_points, lower_case
 
@@ -97,8 +98,9 @@ def train_language_model(
         return [_sparse(vector) for part in parts if (vector := ngram_features(part, letters)) is not None]
 
     labels = documents.select("doc_id", F.col("lang").cast("string").alias("label")).dropna()
+    sizes = labels.groupBy("label").agg(group_size()).orderBy(F.desc("size"), "label").limit(max_rows)
+    labels = labels.join(F.broadcast(sizes), "label").where(is_among_first("doc_id", rows_per_language, F.col("size")))
     turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id")))
-    # Spark applies this limit in every task before the shuffle, so a dominant language is no hot key.
     labels = labels.withColumn("turn", turn).where(F.col("turn") <= rows_per_language)
     sample = collect_examples(documents, labels, map_text("text", views, "array<binary>"), max_rows, "turn")
     return _fit([(row["label"], view) for row in sample.to_pylist() for view in row["features"]], seed)

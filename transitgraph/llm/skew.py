@@ -16,17 +16,25 @@ def group_size() -> Column:
     return F.count("*").alias("size")
 
 
+def is_among_first(key: str, wanted: int, total: Column) -> Column:
+    """Whether the hash of a row's ``key`` may be among the ``wanted`` smallest of ``total``.
+
+    This passes about twice as many rows, so that drawing a sample sorts those and not a share of every task's rows.
+    """
+    return (F.xxhash64(key) / 2.0**64 + 0.5) * total <= 2 * wanted + 64
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a stored ``lookup`` that has one row per ``key`` and counts that key's rows in ``size``.
+    """Join ``rows`` to a stored ``lookup`` whose column ``size`` counts the rows that have its ``key``.
 
     The rows of the heaviest keys are dealt out by a hash of ``spread_by``, and their lookup row is repeated to match.
     Only those keys, a fixed number, are broadcast. Any other key holds less than one in that many of the rows.
     """
     salts = F.least(F.ceil(F.col("size") / _ROWS_PER_SALT), F.lit(_MAX_SALTS)).cast("int")
     heaviest = lookup.where(F.col("size") > _ROWS_PER_SALT).orderBy(F.desc("size"), key).limit(_HOT_KEYS)
-    salted = rows.join(F.broadcast(heaviest.select(key, salts.alias("salt"))), key, "left")
+    salted = rows.join(F.broadcast(heaviest.select(key, salts.alias("salt")).distinct()), key, "left")
     salted = salted.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.coalesce("salt", F.lit(1))).cast("int"))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "salt"], how).drop("salt")
