@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from transitgraph.graph.iteration import both_ways
 from transitgraph.llm.batches import map_groups
 from transitgraph.llm.classes import classes_of_copies
-from transitgraph.llm.skew import group_size, into_tiles, salted_join
+from transitgraph.llm.skew import group_size, into_tiles, is_among_first, salted_join
 from transitgraph.sources.scratch import materialize, materialize_and_measure, stage
 
 _EDGES = "src long, dst long, cosine double"
@@ -212,7 +212,8 @@ def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
 
 def _true_degrees(nodes: DataFrame, settings: DescentSettings) -> DataFrame:
     """The number of links, by brute force, of each vector in the audit's sample that has any."""
-    sample = nodes.orderBy(F.xxhash64("id", F.lit(settings.seed))).limit(settings.audit_rows).toArrow()
+    drawn = nodes.where(is_among_first("id", settings.audit_rows, F.lit(nodes.count())))
+    sample = drawn.orderBy(F.xxhash64("id")).limit(settings.audit_rows).toArrow()
     shared = nodes.sparkSession.sparkContext.broadcast(sample.combine_chunks().to_batches())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
