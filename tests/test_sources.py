@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows, session_setting
 from transitgraph import Railway
-from transitgraph.plans.running import side_by_side
+from transitgraph.session import side_by_side
 from transitgraph.sources.delimited import read_delimited, write_delimited
 from transitgraph.sources.folders import Location
 from transitgraph.sources.schemas import TABLES, MissingColumnError, ddl

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from transitgraph.graph.iteration import spread
 from transitgraph.graph.junctions import UNBOUNDED, JunctionGraph, search
 from transitgraph.operators.ordered import Ordering, with_running_sum
+from transitgraph.session import side_by_side
 from transitgraph.sources.scratch import materialize
 
 _SEARCH = ["from_hub", "search"]
@@ -102,6 +103,8 @@ class Routes:
 
     @cached_property
     def _labels(self) -> DataFrame:
+        arcs = self.graph.arcs_short_of_hubs
+        side_by_side(arcs.sparkSession, lambda: self._hub_labels, lambda: self._last_stretches)
         at_most = self._connected.selectExpr("origin AS search", "target", f"coalesce(direct, {UNBOUNDED}) AS length")
 
         def farthest_target(labels: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ class Routes:
 
         starts = self.graph.exits.withColumnRenamed("node", "origin").join(self._connected, "origin", "left_semi")
         seeds = starts.selectExpr("origin AS search", "junction AS node", "length", "hops", f"{UNBOUNDED} AS bound")
-        return search(materialize(seeds), self.graph.arcs_short_of_hubs, farthest_target)
+        return search(materialize(seeds), arcs, farthest_target)
 
     @cached_property
     def _bundles(self) -> DataFrame:

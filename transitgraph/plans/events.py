@@ -9,8 +9,8 @@ from transitgraph.operators.cleaning import CALL_COLUMNS, EVENT_COLUMNS
 from transitgraph.operators.ordered import Ordering, with_position
 from transitgraph.operators.patterns import distinct_patterns, representative_trips
 from transitgraph.operators.trips import TRIP, legs, ordered_stops
-from transitgraph.plans.running import side_by_side
 from transitgraph.railway import Railway, Source
+from transitgraph.session import side_by_side
 from transitgraph.sources.folders import Location
 from transitgraph.sources.scratch import output_folder
 
