@@ -31,6 +31,12 @@ def slices_by_bytes(column: pa.Array, size: int) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(column)])]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers outlive their tasks and would otherwise keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def decode(data: bytes) -> str:
     return data.decode(errors="replace")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from transitgraph.llm.batches import utf8
+from transitgraph.llm.batches import release_memory, utf8
 from transitgraph.llm.tokenizing import ID_BYTES, pack_ids, shared_encoder
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -111,15 +111,21 @@ def pack_documents(
         raise ValueError("capacity must be positive and max_padding must not be negative")
     encoder, ending = shared_encoder(documents.sparkSession, tokenizer_file), pack_ids([end_id])
 
-    def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches).sort_by([("turn", "ascending"), ("doc_id", "ascending")])
+    def pieces_of(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encode, packer = encoder(), SumOfSquaresPacker(capacity)
-        tokens = [ids + ending for texts in shard["text"].chunks for ids in encode(texts)]
-        for document, ids in enumerate(tokens):
-            packer.add(document, len(ids) // ID_BYTES)
-        pieces = _piece_rows(packer.finish(max_padding), shard["doc_id"].to_pylist(), tokens, key[0].as_py() << 32)
-        for some in batched(pieces, _PIECES_AT_ONCE):
+        turns, doc_ids, tokens = [], [], []
+        for batch in batches:
+            turns += batch["turn"].to_pylist()
+            doc_ids += batch["doc_id"].to_pylist()
+            tokens += (ids + ending for ids in encode(batch["text"]))
+        for document in np.argsort(turns).tolist():
+            packer.add(document, len(tokens[document]) // ID_BYTES)
+        return _piece_rows(packer.finish(max_padding), doc_ids, tokens, shard << 32)
+
+    def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(pieces_of(key[0].as_py(), batches), _PIECES_AT_ONCE):
             yield pa.record_batch(list(zip(*some)), schema=_PIECES)
+        release_memory()
 
     rows = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     total_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from transitgraph.llm.batches import decode, each_bytes, slices_by_bytes
+from transitgraph.llm.batches import decode, each_bytes, release_memory, slices_by_bytes
 
 ID_BYTES = 4
-_MEMORY_BYTES = 64 << 20
-_BYTES_AT_ONCE = 24 << 20
+_MEMORY_BYTES = 40 << 20
+_BYTES_AT_ONCE = 4 << 20
 # The Latin, Greek and Cyrillic letters lie below this code point. None of them composes with a letter before it.
 _ALPHABETS_END = 0x530
 _PUNCTUATION = ".,;:!?"
@@ -64,10 +64,13 @@ class TextEncoder:
             self._spellings = _model_spellings(self._tokenizer)
             self._ordinary = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([{_PUNCTUATION}]*)")
 
-    def __call__(self, texts: pa.Array) -> list[bytes]:
-        if not self._word_by_word:
-            return [self._encode(decode(text)) for text in each_bytes(texts)]
-        return [ids for part in slices_by_bytes(texts, _BYTES_AT_ONCE) for ids in self._through_words(texts[part])]
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        for part in slices_by_bytes(texts, _BYTES_AT_ONCE):
+            release_memory()
+            if self._word_by_word:
+                yield from self._through_words(texts[part])
+            else:
+                yield from (self._encode(decode(text)) for text in each_bytes(texts[part]))
 
     def _through_words(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
