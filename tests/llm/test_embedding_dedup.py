@@ -10,7 +10,8 @@ import pytest
 from tests import brute_force
 from tests.llm.support import table, with_clashing
 from tests.support import rows
-from transitgraph.llm.embedding_dedup import DescentSettings, near_duplicate_vectors
+from transitgraph.llm.embedding_dedup import near_duplicate_vectors
+from transitgraph.llm.neighbour_lists import DescentSettings, descend, true_degrees
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -42,6 +43,25 @@ def test_lists_grow_until_every_link_is_found_though_leaves_and_tiles_are_tiny(s
     assert result == [(*row, 1.0) for row in expected]
 
 
+def test_links_that_fit_no_list_are_counted_in_twin_groups_and_around_a_star(spark):
+    random = np.random.default_rng(1)
+    axes = np.eye(64)
+    twins = [centre + random.normal(0, 1e-3, (90, 64)) for centre in (axes[0], axes[0] + 0.18 * axes[1], axes[2])]
+    star = [axes[3], *(axes[3] + 0.17 * axes[4:])]
+    stacked = np.vstack([*twins, star, star[:2], twins[0][:2], random.normal(size=(50, 64))])
+    records = [(int(n), vector, 0) for n, vector in zip(random.permutation(len(stacked)), stacked.tolist())]
+    result = rows(near_duplicate_vectors(table(spark, records, SCHEMA), DescentSettings(tile_rows=40)))
+    assert result == [(*row, 1.0) for row in by_brute_force(records)]
+
+
+def test_lists_in_a_large_group_of_near_copies_stay_bounded(spark):
+    group = 1 + np.random.default_rng(2).normal(0, 0.01, (600, 8))
+    records = [(n, vector, 0) for n, vector in enumerate(group.tolist())]
+    nodes, settings = table(spark, records, "id long, vector array<double>, scope long"), DescentSettings()
+    lists = descend(nodes, true_degrees(nodes, settings), settings).groupBy("src", "full").count()
+    assert rows(lists) == [(n, True, settings.longest_list) for n in range(600)]
+
+
 def test_the_audit_tells_what_a_search_that_was_cut_short_has_missed(spark, vectors):
     settings = DescentSettings(trees=1, leaf_rows=8, max_rounds=0)
     with pytest.warns(UserWarning, match="recall is only"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from random import Random
 
 import numpy as np
@@ -15,7 +15,7 @@ from tests.llm.support import prose, table
 from tests.support import rows, session_setting
 from transitgraph.llm.bloom import broadcast_filter, possible_members
 from transitgraph.llm.classes import smallest_reachable
-from transitgraph.llm.skew import group_size, into_tiles, salted_join
+from transitgraph.llm.skew import group_size, into_grid, into_tiles, salted_join
 from transitgraph.llm.words import SEGMENT_CHARS, WordHasher, character_table, lower_case
 from transitgraph.sources.scratch import materialize
 
@@ -50,6 +50,16 @@ def test_every_two_rows_of_a_group_meet_in_exactly_one_tile(spark):
     assert max(map(len, tiles.values())) < 30
 
 
+def test_every_asking_row_meets_every_other_row_in_exactly_one_tile_of_a_grid(spark):
+    guests = spark.range(70).selectExpr("id DIV 66 AS key", "id", "id < 45 OR id = 66 AS asks")
+    tiles = defaultdict(lambda: {True: [], False: []})
+    for *tile, member, asks in rows(into_grid(guests, "key", "id", 8).select("key", "row", "column", "id", "asks")):
+        tiles[tuple(tile)][asks].append(member)
+    pairs = sorted(pair for met in tiles.values() for pair in product(met[True], met[False]))
+    assert pairs == [*product(range(45), range(45, 66)), *product([66], range(67, 70))]
+    assert max(len(members) for met in tiles.values() for members in met.values()) < 16
+
+
 def test_smallest_reachable_on_cliques_stars_and_long_chains(spark):
     shuffled = Random(0).sample(range(1000, 1060), 60)
     star = [(500, leaf) for leaf in range(200, 499)]

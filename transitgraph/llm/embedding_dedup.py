@@ -1,57 +1,34 @@
-"""Find near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
+"""Find near-duplicate embeddings: the edges of an NN-descent graph that reach a threshold.
 
-Every vector keeps a list of the nearest others that it has met. The lists start from the leaves of random projection
-trees, and each round compares a vector with the neighbours of some of its neighbours. A list whose places are all
-taken by links is saturated and doubles, so no link is ever pushed out. When a round finds next to no new link, recall
-is audited against brute force; if it falls short, further trees are planted and the descent goes on.
+A large group of near copies has more links than lists can hold, as they grow with its square. The descent marks such a
+*crowd* by its full lists. Each vector with a full list is then compared with its whole crowd, in tiles that report one
+count per vector. So all those links are counted, and the pairs never become rows.
 """
 
 from __future__ import annotations
 
 import warnings
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitgraph.graph.iteration import both_ways
 from transitgraph.llm.batches import map_groups
-from transitgraph.llm.classes import classes_of_copies
-from transitgraph.llm.skew import group_size, into_tiles, is_among_first, salted_join
+from transitgraph.llm.classes import classes_of_copies, smallest_reachable
+from transitgraph.llm.neighbour_lists import (
+    DescentSettings,
+    descend,
+    leaf_neighbours,
+    meetings,
+    recall,
+    true_degrees,
+    unit_vectors,
+)
+from transitgraph.llm.skew import group_size, into_grid, salted_join
 from transitgraph.sources.scratch import materialize, materialize_and_measure, stage
 
-_EDGES = "src long, dst long, cosine double"
-_TREE_DEPTH = 64
-_EDGES_AT_ONCE = 1 << 18
-_AUDIT_ROWS_AT_ONCE = 1024
-
-
-@dataclass(frozen=True)
-class DescentSettings:
-    """How hard to search.
-
-    A list starts with ``neighbours`` places, and a round follows ``fan_out`` of its entries. ``trees`` are planted at
-    a time, with ``leaf_rows`` vectors in a leaf. A task compares about ``tile_rows`` vectors with as many. The descent
-    has settled when a round adds at most ``settled_share`` to the links. The audit searches all vectors for the links
-    of ``audit_rows`` of them and wants ``target_recall``; after ``max_rounds`` a shortfall is reported as a warning.
-    """
-
-    threshold: float = 0.98
-    neighbours: int = 6
-    fan_out: int = 3
-    trees: int = 8
-    leaf_rows: int = 128
-    tile_rows: int = 512
-    settled_share: float = 1e-4
-    audit_rows: int = 2048
-    target_recall: float = 0.99
-    max_rounds: int = 30
-    seed: int = 0
-
 
 def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = DescentSettings()) -> DataFrame:
     """Link rows of equal ``label`` whose ``embedding`` has a cosine of at least the threshold, in double precision.
@@ -69,14 +46,14 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = De
     nodes = members.where("digest IS NOT NULL").groupBy("digest").agg(first, group_size())
     nodes = stage(nodes.select("digest", "size", "first.*"))
 
-    lists, recall = _descend(nodes.select("id", "scope", "vector"), settings)
-    links = lists.where(F.col("cosine") >= settings.threshold)
-    repeated = nodes.where("size > 1").selectExpr("id AS dst", "size AS copies")
-    degrees = links.join(repeated, "dst", "left").groupBy(F.col("src").alias("id"))
-    degrees = degrees.agg(F.sum(F.coalesce("copies", F.lit(1))).alias("linked"))
-    classes = classes_of_copies(members.select("id", "digest"), nodes, degrees, links.where("src < dst"))
+    vectors = nodes.select("id", "scope", "vector")
+    truth = materialize(true_degrees(vectors, settings))
+    degrees, links = _count_links(descend(vectors, truth, settings), nodes, settings)
+    if (reached := recall(degrees, truth)) < settings.target_recall:
+        warnings.warn(f"recall is only {reached:.3f}; allow more trees or rounds", stacklevel=2)
+    classes = classes_of_copies(members.select("id", "digest"), nodes, degrees, links)
     result = classes.selectExpr("id AS vec_id", "n_links", "component AS component_id", "id = component AS kept")
-    return result.withColumn("audit_recall", F.lit(recall))
+    return result.withColumn("audit_recall", F.lit(reached))
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -91,149 +68,53 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     return embeddings.select(F.col("vec_id").cast("long").alias("id"), content.alias("content")).where("id IS NOT NULL")
 
 
-def _descend(nodes: DataFrame, settings: DescentSettings) -> tuple[DataFrame, float]:
-    """The neighbour lists once they have settled, and their audited recall."""
-    truth = materialize(_true_degrees(nodes, settings))
-    lists, links = _best_lists(_leaf_neighbours(nodes, settings, 0), settings)
-    for done in range(1, settings.max_rounds + 1):
-        offers = both_ways(_neighbours_of_neighbours(lists, nodes, settings, done - 1))
-        before, (lists, links) = links, _best_lists(offers.unionByName(lists.select(*offers.columns)), settings)
-        if links - before <= settings.settled_share * links:
-            if (recall := _recall(lists, truth, settings)) >= settings.target_recall:
-                return lists, recall
-            offers = _leaf_neighbours(nodes, settings, done)
-            lists, links = _best_lists(offers.unionByName(lists.select(*offers.columns)), settings)
-    recall = _recall(lists, truth, settings)
-    if recall < settings.target_recall:
-        warnings.warn(f"recall is only {recall:.3f} after {settings.max_rounds} rounds", stacklevel=3)
-    return lists, recall
-
-
-def _best_lists(offers: DataFrame, settings: DescentSettings) -> tuple[DataFrame, int]:
-    """Each vector's best offers, with their ``place`` in a list of that ``length``, and the number of links in all."""
-    is_link = f"cosine >= {settings.threshold!r}D"
-    edges = offers.repartition("src").groupBy("src", "dst").agg(F.max("cosine").alias("cosine"))
-    ranked = Window.partitionBy("src").orderBy(F.desc("cosine"), "dst")
-    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    doublings = F.ceil(F.log2((F.count_if(F.expr(is_link)).over(whole) + 1) / settings.neighbours))
-    places = (settings.neighbours * F.pow(2, F.greatest(doublings, F.lit(0)))).cast("long")
-    length = F.least(places, F.count("*").over(whole))
-    lists = edges.withColumns({"place": F.row_number().over(ranked) - 1, "length": length})
-    return materialize_and_measure(lists.where("place < length"), f"count_if({is_link})")
-
-
-def _leaf_neighbours(nodes: DataFrame, settings: DescentSettings, planting: int) -> DataFrame:
-    """Neighbours within the leaves of random projection trees.
-
-    Sorting by the signs of successive projections lays a tree out in order. Leaves are equal cuts of that order, so
-    they stay small however densely the vectors lie.
-    """
-
-    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = _unit_vectors(batch)
-            for tree in range(settings.trees):
-                random = np.random.default_rng([settings.seed, planting, tree])
-                signs = np.packbits(vectors @ random.normal(size=(vectors.shape[1], _TREE_DEPTH)) > 0, axis=1)
-                placed = batch.append_column("tree", pa.array(np.full(len(batch), tree)))
-                yield placed.append_column("path", pa.array(signs.view(">i8").ravel().astype(np.int64)))
+def _count_links(listed: DataFrame, nodes: DataFrame, settings: DescentSettings) -> tuple[DataFrame, DataFrame]:
+    """Per ``id`` the vectors ``found`` and, with their copies, ``linked``; and enough links to connect them."""
+    ends = listed.selectExpr("stack(2, src, full, dst, false) AS (id, full)")
+    ends = ends.groupBy("id").agg(F.bool_or("full").alias("full"), group_size())
+    ends = ends.join(nodes.selectExpr("id", "size AS copies"), "id")
+    ends, full_lists = materialize_and_measure(ends, "count_if(full)")
+    listed = salted_join(listed, ends.withColumnsRenamed({"id": "dst", "full": "dst_full"}), "dst", ["src"])
 
-    def compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = np.array_split(np.arange(len(batch)), -(-len(batch) // settings.leaf_rows))
-            yield from _nearest(batch, ((leaf, leaf) for leaf in leaves), settings)
+    sparse = listed.where("NOT (full OR dst_full)")
+    counts = sparse.selectExpr("src AS id", "1L AS found", "copies AS linked")
+    links = sparse.where("src < dst").select("src", "dst")
+    if full_lists:
+        crowds = _crowds(listed.where("full OR dst_full"), nodes, settings)
+        crowds = materialize(crowds.join(ends.drop("size"), "id"))
+        counts = counts.unionByName(_count_within(crowds, nodes, settings))
+        links = links.unionByName(crowds.where("id != crowd").selectExpr("crowd AS src", "id AS dst"))
+    degrees = counts.groupBy("id").agg(F.sum("found").alias("found"), F.sum("linked").alias("linked"))
+    return materialize(degrees), links
 
-    order = ["tree", "scope", "path", F.xxhash64("id", "tree", F.lit(planting))]
-    placed = nodes.mapInArrow(paths, f"{nodes.schema.toDDL()}, tree long, path long")
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare_leaves, _EDGES)
 
+def _crowds(dense: DataFrame, nodes: DataFrame, settings: DescentSettings) -> DataFrame:
+    """The ``crowd`` of each ``id`` at an end of the ``dense`` links.
 
-def _neighbours_of_neighbours(lists: DataFrame, nodes: DataFrame, settings: DescentSettings, turn: int) -> DataFrame:
-    """Compare each vector with the lists of those neighbours whose turn it is.
-
-    The vectors meet at that neighbour, the ``pivot``, so each is shuffled once per list and not once per comparison.
+    Two tight groups may link with each other and yet fill their lists from within. Further trees, in which all vectors
+    of a group bear its name, find the links between them.
     """
-
-    def meetings(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        asks, side, low, high = (tiles[name].to_numpy() for name in ("asks", "side", "low", "high"))
-        for start, stop in pairwise(bounds):
-            rows, role = np.arange(start, stop), 2 * asks[start:stop] + side[start:stop]
-            for asking, offered in ((0, 0),) if low[start] == high[start] else ((0, 1), (1, 0)):
-                yield rows[role == 2 + asking], rows[role == offered]
-
-    followed = lists.where(F.pmod(F.col("place") - turn * settings.fan_out, "length") < settings.fan_out)
-    guests = followed.selectExpr("dst AS pivot", "src AS id", "1 AS asks")
-    guests = guests.unionByName(lists.selectExpr("src AS pivot", "dst AS id", "0 AS asks"))
-    crowded = materialize(guests.groupBy("pivot").agg(group_size()).where(F.col("size") > settings.tile_rows))
-    guests = salted_join(guests, crowded, "pivot", ["id"], "left").join(nodes, "id")
-    return map_groups(
-        into_tiles(guests, "id", settings.tile_rows),
-        ["pivot", "low", "high"],
-        lambda tiles, bounds: _nearest(tiles, meetings(tiles, bounds), settings),
-        _EDGES,
-    )
-
-
-def _nearest(
-    rows: pa.RecordBatch, meetings: Iterator[tuple[np.ndarray, np.ndarray]], settings: DescentSettings
-) -> Iterator[pa.RecordBatch]:
-    """For each meeting of asking and offered rows, edges from each asking row to its nearest and to all its links."""
-    ids, scopes, vectors = rows["id"].to_numpy(), rows["scope"].to_numpy(), _unit_vectors(rows)
-    found, waiting = [], 0
-    for asking, offered in meetings:
-        allowed = (scopes[asking, None] == scopes[offered]) & (ids[asking, None] != ids[offered])
-        cosines = np.where(allowed, vectors[asking] @ vectors[offered].T, -np.inf)
-        if len(offered) > settings.neighbours:
-            last_place = np.partition(cosines, -settings.neighbours, axis=1)[:, [-settings.neighbours]]
-            allowed &= cosines >= np.minimum(last_place, settings.threshold)
-        sources, targets = np.nonzero(allowed)
-        found.append((ids[asking[sources]], ids[offered[targets]], cosines[allowed]))
-        waiting += len(sources)
-        if waiting >= _EDGES_AT_ONCE:
-            yield _edge_batch(found)
-            found, waiting = [], 0
-    if waiting:
-        yield _edge_batch(found)
-
-
-def _edge_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    return pa.record_batch([np.concatenate(column) for column in zip(*parts)], names=["src", "dst", "cosine"])
-
-
-def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
-    """The ``vector`` column at unit length, padded with zeros to the longest."""
-    lengths = rows["vector"].value_lengths().to_numpy()
-    vectors = np.zeros((len(rows), lengths.max()))
-    vectors[np.arange(lengths.max()) < lengths[:, None]] = rows["vector"].flatten().to_numpy()
-    # Scaling first keeps the squares of very large and very small numbers in range.
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _true_degrees(nodes: DataFrame, settings: DescentSettings) -> DataFrame:
-    """The number of links, by brute force, of each vector in the audit's sample that has any."""
-    drawn = nodes.where(is_among_first("id", settings.audit_rows, F.lit(nodes.count())))
-    sample = drawn.orderBy(F.xxhash64("id")).limit(settings.audit_rows).toArrow()
-    shared = nodes.sparkSession.sparkContext.broadcast(sample.combine_chunks().to_batches())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for probes in shared.value:
-                directions, degrees = _unit_vectors(probes), np.zeros(len(probes), np.int64)
-                for start in range(0, len(batch), _AUDIT_ROWS_AT_ONCE):
-                    block = batch.slice(start, _AUDIT_ROWS_AT_ONCE)
-                    vectors = _unit_vectors(block)[:, : directions.shape[1]]
-                    links = directions[:, : vectors.shape[1]] @ vectors.T >= settings.threshold
-                    links &= probes["scope"].to_numpy()[:, None] == block["scope"].to_numpy()
-                    degrees += (links & (probes["id"].to_numpy()[:, None] != block["id"].to_numpy())).sum(axis=1)
-                yield pa.record_batch({"src": probes["id"], "degree": degrees}).filter(degrees > 0)
-
-    return nodes.mapInArrow(count, "src long, degree long").groupBy("src").agg(F.sum("degree").alias("degree"))
-
-
-def _recall(lists: DataFrame, truth: DataFrame, settings: DescentSettings) -> float:
-    """The mean share of its links that an audited vector has found, so that large groups cannot hide missed pairs."""
-    found = lists.where(F.col("cosine") >= settings.threshold).join(F.broadcast(truth), "src")
-    shares = found.groupBy("src", "degree").count().agg(F.sum(F.col("count") / F.col("degree"))).first()[0]
-    audited = truth.count()
-    return min(round((shares or 0) / audited, 9), 1.0) if audited else 1.0
+    groups = materialize(smallest_reachable(dense).withColumnRenamed("node", "id"))
+    named = stage(groups.join(nodes, "id").selectExpr("component AS id", "scope", "vector"))
+    bridges = leaf_neighbours(named, settings, settings.max_rounds + 1).where(F.col("cosine") >= settings.threshold)
+    links = groups.selectExpr("id AS src", "component AS dst").unionByName(bridges.select("src", "dst").distinct())
+    return smallest_reachable(links).selectExpr("node AS id", "component AS crowd")
+
+
+def _count_within(crowds: DataFrame, nodes: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Compare the vectors with full lists with their whole crowd, and count each link once at either end."""
+
+    def count(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ids, copies, full = (tiles[name].to_numpy(zero_copy_only=False) for name in ("id", "copies", "full"))
+        vectors, weights = unit_vectors(tiles), np.column_stack([np.ones(len(ids)), copies])
+        counts = np.zeros(weights.shape, np.int64)
+        for asking, offered in meetings(tiles, bounds):
+            links = (vectors[asking] @ vectors[offered].T >= settings.threshold) & (ids[asking, None] != ids[offered])
+            counts[asking] = links @ weights[offered]
+            never_asks = ~full[offered]
+            counts[offered[never_asks]] = links.T[never_asks] @ weights[asking]
+        yield pa.record_batch({"id": ids, "found": counts[:, 0], "linked": counts[:, 1]}).filter(counts[:, 0] > 0)
+
+    guests = crowds.withColumn("asks", F.expr("explode(if(full, array(false, true), array(false)))"))
+    tiles = into_grid(guests, "crowd", "id", settings.tile_rows).join(nodes.select("id", "vector"), "id")
+    return map_groups(tiles, ["crowd", "row", "column"], count, "id long, found long, linked long")

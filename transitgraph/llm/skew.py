@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitgraph.sources.scratch import materialize
+
 _ROWS_PER_SALT = 128
 _MAX_SALTS = 4096
 _HOT_KEYS = 2048
@@ -51,3 +53,21 @@ def into_tiles(rows: DataFrame, member: str, part_rows: int) -> DataFrame:
     copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     tile = {"low": F.least(own, "other"), "high": F.greatest(own, "other"), "side": (own > F.col("other")).cast("int")}
     return copies.withColumns(tile).drop("other", "size")
+
+
+def into_grid(rows: DataFrame, key: str, member: str, part_rows: int) -> DataFrame:
+    """Copy the rows of each ``key`` to tiles, so that each row that ``asks`` meets each that does not exactly once.
+
+    Either kind is cut into parts of about ``part_rows``. A tile's ``row`` is a part of the asking kind and its
+    ``column`` one of the other, so a kind that is small keeps the copies of a large one at one.
+    """
+    asks = F.col("asks")
+    height, width = (F.greatest(F.ceil(F.count_if(kind) / part_rows), F.lit(1)) for kind in (asks, ~asks))
+    grids = rows.groupBy(key).agg(height.alias("height"), width.alias("width"), group_size())
+    rows = salted_join(rows, materialize(grids.where("height * width > 1")), key, [member], "left")
+    height, width = F.coalesce("height", F.lit(1)), F.coalesce("width", F.lit(1))
+    own = F.pmod(F.xxhash64(member), F.when(asks, height).otherwise(width))
+    copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(asks, width).otherwise(height) - 1)))
+    other = F.col("other")
+    tile = {"row": F.when(asks, own).otherwise(other), "column": F.when(asks, other).otherwise(own)}
+    return copies.withColumns(tile).drop("other", "height", "width", "size")
