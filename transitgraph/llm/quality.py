@@ -1,8 +1,11 @@
 """Score documents for quality with a byte-level convolutional network.
 
 A text is cut into overlapping chunks that cover all of it. Learned filters slide over the embedded bytes of each chunk
-and are max-pooled. A hidden layer judges each chunk by which filters fired, so it sees junk symbols as well as
-monotony. The mean over all chunks and the length of the text give one probability.
+and are max-pooled. A hidden layer judges each chunk by which filters fired. The mean over all chunks and the length of
+the text give one probability.
+
+A filter is too narrow to see a word repeat. So bytes that only echo an earlier stretch of their chunk are embedded as a
+symbol of their own, and the labels decide what that is worth.
 """
 
 from __future__ import annotations
@@ -23,7 +26,10 @@ _FILTER_BYTES = 5
 _EMBEDDING_SIZE = 4
 _FILTERS = 32
 _HIDDEN_UNITS = 24
-_PADDING = b"\xff"  # Never part of UTF-8.
+_ECHO_BYTES = 5
+# Two bytes that are never part of UTF-8.
+_PADDING = b"\xff"
+ECHO = 0xFE
 _CHUNKS_AT_ONCE = 64
 _BATCH_DOCUMENTS = 32
 _LEARNING_RATE = 0.02
@@ -36,6 +42,21 @@ def chunks_of(text: bytes) -> np.ndarray:
     return sliding_window_view(data, CHUNK_BYTES)[np.minimum(np.arange(0, last + _STRIDE, _STRIDE), last)]
 
 
+def mark_echoes(chunks: np.ndarray) -> np.ndarray:
+    """The chunks with ``ECHO`` at the start of every stretch of five bytes that began earlier in the same chunk."""
+    starts = CHUNK_BYTES - _ECHO_BYTES + 1
+    keys = np.zeros((len(chunks), starts), np.int64)
+    for step in range(_ECHO_BYTES):
+        keys |= chunks[:, step : step + starts]
+        keys <<= 8
+    # With its position in the lowest byte, each stretch sorts right after its previous occurrence.
+    keys = np.sort(keys | np.arange(starts), axis=1)
+    rows, before = np.nonzero(np.diff(keys >> 8, axis=1) == 0)
+    marked = chunks.copy()
+    marked[rows, keys[rows, before + 1] & 255] = ECHO
+    return marked
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The weights of the network. ``output`` weighs the hidden units, then the text's shortness and a constant."""
@@ -68,13 +89,13 @@ class QualityModel:
         chunks = chunks_of(text)
         total = np.zeros(_HIDDEN_UNITS)
         for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            _, responses = self._convolve(chunks[start : start + _CHUNKS_AT_ONCE])
+            _, responses = self._convolve(mark_echoes(chunks[start : start + _CHUNKS_AT_ONCE]))
             total += self._judge(responses.max(axis=0)).sum(axis=0)
         return float(sigmoid(np.append(total / len(chunks), (_shortness(len(text)), 1)) @ self.output))
 
     def gradients(self, texts: list[np.ndarray], lengths: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean log loss over texts that are given as their chunks and their lengths."""
-        chunks, counts = np.concatenate(texts), np.array([len(text) for text in texts])
+        chunks, counts = mark_echoes(np.concatenate(texts)), np.array([len(text) for text in texts])
         windows, responses = self._convolve(chunks)
         pooled = responses.max(axis=0)
         judged = self._judge(pooled)
