@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitgraph import Railway
 from transitgraph.graph import junctions
-from transitgraph.operators import ordered, repeated_join, tiling, trips
+from transitgraph.operators import lookups, ordered, repeated_join, tiling, trips
 from transitgraph.sources.schemas import TABLES
 from transitgraph.sql import statement
 
@@ -106,6 +106,7 @@ def lowered_limits() -> Iterator[None]:
         patch.setattr(tiling, "TILE_ROWS", 8)
         patch.setattr(repeated_join, "LARGE_ROWS", 0)
         patch.setattr(repeated_join, "SHARD_ROWS", 10)
+        patch.setattr(lookups, "SHARD_ROWS", 10)
         patch.setattr(junctions, "HUB_CORRIDORS", 2)
         patch.setattr(junctions, "_RETIRE_EVERY", 1)
         yield

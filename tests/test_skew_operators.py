@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import accumulate, combinations, groupby
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import World, assert_same_rows, feed, rows, trip
+from tests.support import World, assert_same_rows, feed, rows, session_setting, trip
 from transitgraph.analysis import route_variants
 from transitgraph.operators.edges import leg_totals
+from transitgraph.operators.lookups import join_lookup
 from transitgraph.operators.ordered import Ordering, with_following, with_position, with_running_sum
 from transitgraph.operators.repeated_join import RepeatedJoin
 from transitgraph.operators.rides import ride_totals
@@ -81,6 +83,21 @@ def test_a_repeated_join_shuffles_only_the_probes(frame, records, tiny_limits, c
     assert "SortMergeJoin" in str(table_side) and "Exchange" not in str(table_side)
 
 
+def test_a_large_lookup_spreads_the_hub_and_the_null_key_without_adaptive_execution(spark, tiny_limits):
+    calls = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    names = spark.range(8000).selectExpr("id AS key", "-id AS name").union(spark.sql("SELECT 0L, 7L"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+            joined = rows(join_lookup(calls, names, ["key"], "id").select("*", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in joined], rows(calls.join(names, "key", "left")))
+    assert max(Counter(row[-1] for row in joined).values()) < len(joined) / 5
+
+
+def test_a_small_lookup_shuffles_nothing(spark, frame, capsys):
+    join_lookup(frame, spark.range(60).selectExpr("id AS key", "-id AS name"), ["key"], "place").explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_a_trip_of_billions_of_rides_is_totalled_without_listing_them(spark, tmp_path):
     copies = 60_000
     events = feed(trip("T", (1, "07:59", "08:00"), (2, "08:05", "08:06")) * copies)

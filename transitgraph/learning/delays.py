@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from transitgraph.analysis.disruptions import timed_legs
 from transitgraph.operators.histograms import median, with_cumulative_counts
+from transitgraph.operators.lookups import join_lookup
 from transitgraph.railway import Railway, Source
 from transitgraph.sources.delimited import write_delimited
 from transitgraph.sources.folders import Location
@@ -87,5 +88,6 @@ def apply_delay_model(legs: DataFrame, model: Location) -> DataFrame:
 def _add_effect(legs: DataFrame, model: Location, factor: str) -> DataFrame:
     level = list(FACTORS[factor])
     schema = ", ".join(f"{name} bigint" for name in (*level, "effect"))
-    matched = legs.join(model.spark.read.schema(schema).parquet((model / factor).path), level, "left")
+    effects = model.spark.read.schema(schema).parquet((model / factor).path)
+    matched = join_lookup(legs, effects, level, spread_by="ord1")
     return matched.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")

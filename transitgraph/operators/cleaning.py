@@ -18,6 +18,7 @@ from transitgraph.functions.parsing import (
     parse_minute,
     parse_second,
 )
+from transitgraph.operators.lookups import join_lookup
 
 # The feed's product name for trains, and its line label for car trains.
 TRAIN = "Zug"
@@ -128,7 +129,7 @@ def train_calls(events: DataFrame) -> DataFrame:
 def merge_aliases(calls: DataFrame, aliases: DataFrame) -> DataFrame:
     """Move calls at a satellite stop, recognised by its name in the feed, to its main station."""
     mains = aliases.selectExpr("alias_name AS stop_name", "bpuic AS main_bpuic", "station_name AS main_name")
-    merged = calls.join(mains, "stop_name", "left").withColumns(
+    merged = join_lookup(calls, mains, ["stop_name"], spread_by="ord").withColumns(
         {"bpuic": F.coalesce("main_bpuic", "bpuic"), "stop_name": F.coalesce("main_name", "stop_name")}
     )
     return merged.select(*calls.columns)
@@ -136,5 +137,5 @@ def merge_aliases(calls: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def attach_station_names(calls: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the registry's ``station_name``, and use it where the feed sent no stop name."""
-    named = calls.join(registry.select("bpuic", "station_name"), "bpuic", "left")
+    named = join_lookup(calls, registry.select("bpuic", "station_name"), ["bpuic"], spread_by="ord")
     return named.withColumn("stop_name", F.coalesce("stop_name", "station_name"))
