@@ -66,6 +66,37 @@ def test_edited_copies_are_found_and_common_phrases_are_not(spark):
         assert textbook_similarity(tokens(items[item_id]), tokens(texts[doc_id][start:end])) == similarity
 
 
+def assert_equals_brute_force(spark, texts, items, threshold=0.5):
+    pairs = product(enumerate(map(tokens, texts)), enumerate(map(tokens, items)))
+    scores = [(doc_id, item_id, textbook_similarity(item, text)) for (doc_id, text), (item_id, item) in pairs]
+    result = find_benchmark_copies(table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS), threshold)
+    found = [row[:3] for row in rows(result)]
+    assert found == [row for row in scores if row[2] >= threshold]
+    return found
+
+
+def test_copies_that_keep_few_trigrams_or_none_are_found_wherever_they_stand(spark):
+    # The item and its corrupted copies are made up for the test.
+    item = [f"w{place}" for place in range(30)]
+    copies = [
+        " ".join("x" if place > 5 and place % 3 == 0 else word for place, word in enumerate(item)),
+        " ".join("x" if place % 3 == 2 else word for place, word in enumerate(item)),
+        " ".join(word for place, word in enumerate(item) if place % 3 != 2),
+        " x ".join(item),
+    ]
+    texts = [f"{'y ' * before}{copy} z" for copy in copies for before in (0, *range(178, 302, 3))]
+    assert len(assert_equals_brute_force(spark, texts, [" ".join(item)])) == len(texts)
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.5, 0.7, 1])
+def test_no_copy_is_lost_among_words_that_are_all_frequent(spark, threshold):
+    random = Random(3)
+    items = [" ".join(random.choices("abcdefgh", k=length)) for length in (3, 4, 5, 7, 10, 15, 20)] + ["a a a a a a"]
+    texts = [" ".join(random.choices("abcdefgh", k=random.randrange(300))) for _ in range(40)]
+    texts += [edited(random, item, changes) for item in items for changes in range(4)]
+    assert assert_equals_brute_force(spark, texts, items, threshold)
+
+
 def test_an_item_keeps_its_seeds_however_often_it_leaked(spark):
     random = Random(1)
     item = prose(random, 30)

@@ -1,10 +1,13 @@
 """Find copies of benchmark items in training documents, also edited ones, by seeding and aligning.
 
-One pass over the corpus counts how often each word n-gram of the benchmark occurs. The rare n-grams of an item are its
-seeds. A second pass cuts out the passages around seeds, a join brings them to their items, and Smith-Waterman
-alignment scores each pair. Only those passages are shuffled, and the benchmark may be of any size.
-
-Rarity is judged within each item rather than against a fixed count, so an item keeps its seeds however often it leaked.
+The n-grams of an item are its words and its pairs of adjacent words. An alignment of m matching words in r unbroken
+runs keeps 2m - r of them, and scores at most 2m - (r - 1), as every break costs 1 or more. So a copy that scores s
+keeps at least s - 1 n-grams. Fewer than that can be left out of the search without losing a copy, and the most frequent
+ones are. The others are the item's seeds. Longer n-grams would not do: a copy may keep none of them.
+
+One pass over the corpus counts the n-grams. A second lists the seeds in each passage, and a join finds the passages
+with enough seeds of one item. A third cuts up their documents, and Smith-Waterman alignment scores each pair. Only the
+text of those documents is shuffled, and the benchmark may be of any size.
 """
 
 from __future__ import annotations
@@ -24,20 +27,28 @@ from transitgraph.llm.alignment import GAP, MATCH, align
 from transitgraph.llm.batches import decode, each_bytes, slices_by_bytes, utf8
 from transitgraph.llm.bloom import broadcast_filter, possible_members
 from transitgraph.llm.skew import group_size, salted_join
-from transitgraph.llm.words import WordHasher, Words, character_table, ngram_hashes
-from transitgraph.sources.scratch import materialize, materialize_and_measure, stage
+from transitgraph.llm.words import WordHasher, character_table, ngram_hashes
+from transitgraph.sources.scratch import materialize, materialize_and_measure
 
 _SCAN_BYTES = 1 << 18
+_COUNT_BYTES = 1 << 22
+# Leaving out fewer n-grams than it could, the search may ask for this many seeds, which seldom meet by chance.
+_SEEDS_TO_MEET = 4
+# Passages begin this many times the span of the longest possible copy apart, and overlap by one such span.
+_STRIDE = 4
 _HASHES = pa.list_(pa.int64())
 _ITEMS = pa.schema({"item_id": pa.int64(), "words": _HASHES, "ngrams": _HASHES})
-_PASSAGES = pa.schema({"doc_id": pa.int64(), "offset": pa.int64(), "passage": pa.string(), "seeds": _HASHES})
+_HITS = pa.schema({"document": pa.int64(), "part": pa.int64(), "seed": pa.int64()})
+_PASSAGES = pa.schema(
+    {"document": pa.int64(), "part": pa.int64(), "doc_id": pa.int64(), "offset": pa.int64(), "passage": pa.string()}
+)
 _MATCHES = pa.schema(
     {"doc_id": pa.int64(), "item_id": pa.int64(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 )
 
 
 def find_benchmark_copies(
-    documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, seed_words: int = 3, common_share: float = 0.2
+    documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, min_words: int = 3
 ) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` that it holds a copy of, with ``similarity``, ``start`` and ``end``.
 
@@ -45,32 +56,30 @@ def find_benchmark_copies(
     word replaced, added or left out. ``similarity`` is its score as a share of a verbatim copy's, and must reach
     ``threshold``. ``start`` and ``end`` bound the best copy in code points; of equally good ones, the first.
 
-    The most frequent ``common_share`` of an item's distinct n-grams of ``seed_words`` are no seeds. So every copy that
-    keeps more than that share of them is aligned, at any size of corpus.
+    Every copy that reaches the threshold is found. How frequent words are decides only how much work that takes.
 
-    Null texts and texts shorter than a seed match nothing. Rows without an id are left out, and rows that share an id
-    count as one document or item, with their best match. Other columns are not returned.
+    Null texts and items of fewer than ``min_words`` match nothing. Rows without an id are left out, and rows that share
+    an id count as one document or item, with their best match. Other columns are not returned.
     """
-    if not (0 < threshold <= 1 and 0 <= common_share < 1 and seed_words > 0):
-        raise ValueError("threshold must lie in (0, 1], common_share in [0, 1), and seed_words must be positive")
+    if not (0 < threshold <= 1 and min_words > 0):
+        raise ValueError("threshold must lie in (0, 1] and min_words must be positive")
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).where("doc_id IS NOT NULL")
     items, ngram_count, longest = materialize_and_measure(
-        _hashed_items(benchmark, seed_words), "coalesce(sum(size(ngrams)), 0)", "coalesce(max(size(words)), 1)"
+        _hashed_items(benchmark).where(F.size("words") >= min_words),
+        "coalesce(sum(size(ngrams)), 0)",
+        "coalesce(max(size(words)), 1)",
     )
-    ngrams = items.select("item", F.size("ngrams").alias("ngrams"), F.explode("ngrams").alias("seed"))
-    counts = _count_ngrams(texts, broadcast_filter(ngrams, "seed", ngram_count), seed_words)
-    commonness = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "seed"))
-    seeds = ngrams.join(counts, "seed").withColumn("commonness", commonness)
-    is_rare = F.col("commonness") > common_share * F.col("ngrams")
-    seeds = materialize(seeds.where(is_rare).select("seed", "item", "size"))
+    ngrams = items.select("item", F.size("words").alias("length"), F.explode("ngrams").alias("seed"))
+    counts = _count_ngrams(texts, broadcast_filter(ngrams, "seed", ngram_count))
+    seeds = materialize(_seeds(ngrams, counts, threshold))
 
     # An alignment that reaches the threshold cannot afford to span more words than this.
     reach = math.ceil(longest * (1 + (1 - threshold) * MATCH / -GAP))
-    passages = stage(_seeded_passages(texts, broadcast_filter(seeds, "seed", ngram_count), seed_words, reach))
-    place = ["doc_id", "offset", "passage_hash"]
-    passages = passages.withColumn("passage_hash", F.xxhash64("passage"))
-    hits = salted_join(passages.select(*place, F.explode("seeds").alias("seed")), seeds, "seed", place)
-    pairs = materialize(hits.select(*place, "item").distinct())
+    texts, place = texts.withColumn("document", F.xxhash64("doc_id", "text")), ["document", "part"]
+    hits = salted_join(_seed_hits(texts, broadcast_filter(seeds, "seed", ngram_count), reach), seeds, "seed", place)
+    met = hits.groupBy(*place, "item", "needed").agg(F.sum("times").alias("met")).where("met >= needed")
+    pairs, pair_count = materialize_and_measure(met.select(*place, "item"), "count(*)")
+    passages = _passages(texts, broadcast_filter(pairs, "document", pair_count), reach)
     wanted = materialize(items.drop("ngrams").join(pairs.groupBy("item").agg(group_size()), "item"))
     pairs = salted_join(pairs, wanted, "item", place).join(passages, place)
 
@@ -84,14 +93,19 @@ def _word_hasher() -> WordHasher:
     return WordHasher(character_table(np.strings.isalnum))
 
 
-def _hashed_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each distinct row as a key ``item``, its ``item_id``, the hashes of its ``words`` and its distinct ``ngrams``."""
+def _ngrams(words: np.ndarray) -> np.ndarray:
+    """The hashes of the words, followed by those of the pairs of adjacent words."""
+    return np.concatenate([words, ngram_hashes(words, 2)])
+
+
+def _hashed_items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct row as a key ``item``, its ``item_id`` and the hashes of its ``words`` and ``ngrams``."""
 
     def hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _word_hasher()
         for batch in batches:
             words = [hasher(decode(text)).hashes for text in each_bytes(batch["text"])]
-            ngrams = [np.unique(ngram_hashes(hashes, seed_words)) for hashes in words]
+            ngrams = [_ngrams(hashes) for hashes in words]
             signed = ([hashes.view(np.int64) for hashes in column] for column in (words, ngrams))
             yield pa.record_batch([batch["item_id"], *signed], schema=_ITEMS)
 
@@ -100,67 +114,87 @@ def _hashed_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return items.withColumn("item", F.xxhash64("item_id", "words"))
 
 
+def _seeds(ngrams: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
+    """Each ``seed`` with the ``times`` it stands in its ``item``. In a copy, those add up to ``needed`` or more."""
+    # The margin keeps a rounding error from raising the score by one.
+    least_score = F.ceil(F.col("length") * MATCH * threshold - 1e-6)
+    least_kept = F.greatest(least_score - 1, F.lit(1))
+    of_item = Window.partitionBy("item")
+    found = ngrams.groupBy("item", "length", "seed").agg(F.count("*").alias("times")).join(counts, "seed")
+    so_far = F.sum("times").over(of_item.orderBy(F.desc("size"), "seed"))
+    found = found.withColumn("left_out", so_far <= least_kept - _SEEDS_TO_MEET)
+    needed = least_kept - F.sum(F.expr("if(left_out, times, 0)")).over(of_item)
+    return found.withColumn("needed", needed).where("NOT left_out").select("seed", "item", "times", "needed", "size")
+
+
 class _Scan(NamedTuple):
-    """Documents joined into one ``text``, and the ``ngrams`` that passed a filter, at the words ``hits``."""
-
-    doc_ids: list[int]
-    text: str
-    words: Words
-    first_chars: np.ndarray
-    first_words: np.ndarray
-    hits: np.ndarray
-    owners: np.ndarray
+    """The ``ngrams`` that passed a filter, with the ``rows`` that hold them and their ``positions`` there, in words."""
+
+    rows: np.ndarray
+    positions: np.ndarray
     ngrams: np.ndarray
 
 
-def _scan(batch: pa.RecordBatch, hasher: WordHasher, wanted: np.ndarray, seed_words: int) -> Iterator[_Scan]:
+def _scan(batch: pa.RecordBatch, hasher: WordHasher, wanted: np.ndarray) -> Iterator[_Scan]:
     for rows in slices_by_bytes(batch["text"], _SCAN_BYTES):
-        part = batch[rows]
-        texts = [decode(text) for text in each_bytes(part["text"])]
-        text, first_chars = "\n".join(texts), np.cumsum([0, *(len(each) + 1 for each in texts)])
-        words = hasher(text)
-        first_words = words.starts.searchsorted(first_chars)
-        ngrams = ngram_hashes(words.hashes, seed_words)
+        texts = [decode(text) for text in each_bytes(batch["text"][rows])]
+        words = hasher("\n".join(texts))
+        first_words = words.starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)]))
+        owners = np.repeat(np.arange(len(texts)), np.diff(first_words))
+        ngrams = _ngrams(words.hashes)
         hits = possible_members(wanted, ngrams)
-        owners = first_words.searchsorted(hits, "right") - 1
-        whole = hits + seed_words <= first_words[owners + 1]
-        found = hits[whole], owners[whole], ngrams[hits[whole]].view(np.int64)
-        yield _Scan(part["doc_id"].to_pylist(), text, words, first_chars, first_words, *found)
+        is_pair = hits >= len(owners)
+        firsts = hits - is_pair * len(owners)
+        whole = owners[firsts] == owners[firsts + is_pair]
+        firsts, owners = firsts[whole], owners[firsts[whole]]
+        yield _Scan(rows.start + owners, firsts - first_words[owners], ngrams[hits[whole]].view(np.int64))
 
 
-def _count_ngrams(texts: DataFrame, wanted: Broadcast, seed_words: int) -> DataFrame:
+def _count_ngrams(texts: DataFrame, wanted: Broadcast) -> DataFrame:
     """How often each n-gram that passes the filter occurs in the whole corpus, as ``seed`` and ``size``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _word_hasher()
         for batch in batches:
-            found = np.concatenate([scan.ngrams for scan in _scan(batch, hasher, wanted.value, seed_words)])
-            yield pa.record_batch(list(np.unique(found, return_counts=True)), names=["seed", "size"])
+            for rows in slices_by_bytes(batch["text"], _COUNT_BYTES):
+                found = np.concatenate([scan.ngrams for scan in _scan(batch[rows], hasher, wanted.value)])
+                yield pa.record_batch(list(np.unique(found, return_counts=True)), names=["seed", "size"])
 
     return texts.mapInArrow(count, "seed long, size long").groupBy("seed").agg(F.sum("size").alias("size"))
 
 
-def _seeded_passages(texts: DataFrame, wanted: Broadcast, seed_words: int, reach: int) -> DataFrame:
-    """The ``seeds`` within each stretch of a document, in a ``passage`` with ``reach`` more words on either side."""
+def _seed_hits(texts: DataFrame, wanted: Broadcast, reach: int) -> DataFrame:
+    """Each distinct ``seed`` of each passage, which is named by its ``document`` and its number there, ``part``."""
 
-    def passages(scan: _Scan) -> Iterator[dict]:
-        stretches = scan.hits - (scan.hits - scan.first_words[scan.owners]) % (4 * reach)
-        for _, at, count in zip(*np.unique(stretches, return_index=True, return_counts=True)):
-            owner = scan.owners[at]
-            start = scan.words.starts[max(scan.hits[at] - reach, scan.first_words[owner])]
-            end = scan.words.ends[min(scan.hits[at + count - 1] + reach, scan.first_words[owner + 1] - 1)]
-            yield {
-                "doc_id": scan.doc_ids[owner],
-                "offset": start - scan.first_chars[owner],
-                "passage": scan.text[start:end],
-                "seeds": np.unique(scan.ngrams[at : at + count]),
-            }
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = _word_hasher()
+        for batch in batches:
+            for scan in _scan(batch, hasher, wanted.value):
+                parts, within = np.divmod(scan.positions, _STRIDE * reach)
+                found = np.column_stack([scan.rows, parts, scan.ngrams])
+                found = np.vstack([found, found[(parts > 0) & (within < reach)] - [0, 1, 0]])
+                found = found[np.lexsort(found.T)]
+                rows, parts, seeds = found[np.diff(found, axis=0, prepend=-1).any(axis=1)].T
+                yield pa.record_batch([batch["document"].take(rows), parts, seeds], schema=_HITS)
+
+    return texts.mapInArrow(hits, from_arrow_schema(_HITS))
+
+
+def _passages(texts: DataFrame, wanted: Broadcast, reach: int) -> DataFrame:
+    """Each ``document`` that passes the filter, cut up so that any ``reach`` words in a row lie in one ``passage``."""
+
+    def passages(row: dict, hasher: WordHasher) -> Iterator[dict]:
+        text = decode(row["text"])
+        words = hasher(text)
+        for part, first in enumerate(range(0, len(words.hashes), _STRIDE * reach)):
+            start, end = words.starts[first], words.ends[: first + (_STRIDE + 1) * reach][-1]
+            yield row | {"part": part, "offset": start, "passage": text[start:end]}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _word_hasher()
         for batch in batches:
-            scans = _scan(batch, hasher, wanted.value, seed_words)
-            yield pa.RecordBatch.from_pylist([row for scan in scans for row in passages(scan)], _PASSAGES)
+            rows = batch.take(possible_members(wanted.value, batch["document"].to_numpy().view(np.uint64))).to_pylist()
+            yield pa.RecordBatch.from_pylist([passage for row in rows for passage in passages(row, hasher)], _PASSAGES)
 
     return texts.mapInArrow(cut, from_arrow_schema(_PASSAGES))
 
