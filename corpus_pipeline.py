@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from transitgraph.llm.decontamination import find_benchmark_copies
 from transitgraph.llm.jaccard_join import drop_near_duplicates
 from transitgraph.llm.line_dedup import remove_repeated_runs
-from transitgraph.llm.queries import MIN_QUALITY, packed, read_table, scored_for_quality
+from transitgraph.llm.queries import BOILERPLATE_COPIES, MIN_QUALITY, packed, read_table, scored_for_quality
 from transitgraph.sources.scratch import materialize, stage
 
 
@@ -30,9 +30,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier and correct ``n_chars``. A document goes if only blanks are left."""
+    """Delete repeated runs of lines and boilerplate and correct ``n_chars``. A document goes if only blanks are left."""
     is_changed = F.size("removed_lines") > 0
-    cleaned = remove_repeated_runs(_renamed(docs), drop_emptied=True)
+    cleaned = remove_repeated_runs(_renamed(docs), drop_emptied=True, boilerplate_copies=BOILERPLATE_COPIES)
     if "n_chars" in docs.columns:
         chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(is_changed, chars).otherwise(F.col("n_chars")))

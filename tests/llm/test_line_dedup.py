@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pytest
 
+import corpus_pipeline
 from tests.llm.support import plan_of, table, with_clashing
 from tests.support import rows
 from transitgraph.llm.line_dedup import remove_repeated_runs
+from transitgraph.llm.queries import deduplicated_lines
 
 
 def by_brute_force(records, min_lines, min_chars):
@@ -41,6 +44,33 @@ def test_a_run_is_found_although_each_of_its_lines_first_occurs_elsewhere(spark)
     assert [row[1] for row in result] == [*texts[:3], "top\n\nend"]
 
 
+def test_a_short_line_that_stands_alone_goes_once_it_is_frequent(spark, tmp_path):
+    # The notices are made up for the test.
+    texts = [f"page {n}\nAccept cookies" for n in range(5)] + [f"letter {n}\nThanks" for n in range(4)]
+    documents = table(spark, [*enumerate(texts), (8, texts[8])])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [*enumerate([texts[0], "page 1", "page 2", "page 3", "page 4", *texts[5:]]), (8, texts[8])]
+    assert [row[:2] for row in rows(deduplicated_lines(spark, str(tmp_path)))] == expected
+    assert rows(corpus_pipeline.delete_repeated_lines(spark, documents, str(tmp_path))) == expected
+
+
+def test_exactly_the_later_boilerplate_goes_besides_the_runs(spark):
+    random = Random(0)
+    lines = ["", " 1\r", "k" * 200, *map(str, range(200))]
+    texts = ["\n".join(random.choices(lines, k=random.randrange(20))) for _ in range(80)]
+    records = list(enumerate(texts + texts[:10]))
+    copies = Counter(line.strip() for _, text in records for line in text.split("\n") if line.strip())
+    seen, expected = set(), []
+    for (doc_id, text), (_, _, removed) in zip(records, by_brute_force(records, 3, 200)):
+        for number, line in enumerate(map(str.strip, text.split("\n"))):
+            if line in seen and copies[line] >= 5:
+                removed.append(number)
+            seen.add(line)
+        expected.append((doc_id, sorted(set(removed))))
+    cleaned = remove_repeated_runs(table(spark, records), boilerplate_copies=5)
+    assert rows(cleaned.select("doc_id", "removed_lines")) == expected
+
+
 def test_odd_rows(spark, capsys):
     run, long = "a\nb\nc", "\n".join(map(str, range(40_000)))
     records = [(None, run), (1, None), (2, ""), (3, run), (3, run), (4, run), (4, "d"), (5, long), (6, f"{long}\nnew")]

@@ -5,6 +5,8 @@ two copies of a run that counts are sure to share one. Positions that share a fi
 far as a window can reach, and each extension is matched with its first occurrence. Matches of neighbouring
 fingerprints overlap and so chain into whole runs. Positions are never paired with each other, and a line that stands
 in every document costs no more than any other. Everything runs in the JVM.
+
+Boilerplate often stands alone and is too short for a window, so it is found by counting lines instead.
 """
 
 from __future__ import annotations
@@ -22,7 +24,11 @@ _DOCUMENT = ["doc_id", "text_hash"]
 
 
 def remove_repeated_runs(
-    documents: DataFrame, min_lines: int = 3, min_chars: int = 200, drop_emptied: bool = False
+    documents: DataFrame,
+    min_lines: int = 3,
+    min_chars: int = 200,
+    drop_emptied: bool = False,
+    boilerplate_copies: int | None = None,
 ) -> DataFrame:
     """Delete from each row's ``text`` the repeated runs of at least ``min_lines`` lines or ``min_chars`` characters.
 
@@ -30,6 +36,8 @@ def remove_repeated_runs(
     same one. So the first occurrence of every line stays. ``removed_lines`` lists the deleted lines, counted from 0.
     All rows stay, unless ``drop_emptied`` is set and a deletion leaves nothing but blank lines.
 
+    With ``boilerplate_copies``, a line that occurs at least that often in the corpus is a run by itself, however short.
+
     Lines end at line feeds and are compared by a 64-bit hash, without the blanks around them. Blank lines neither count
     nor break a run, and go only from within one. Null and empty texts stay as they are, and so do rows without an id,
     which take no part. Rows with the same id and text are one document and get the same result. Different texts under
@@ -37,6 +45,8 @@ def remove_repeated_runs(
     """
     if min_lines < 2 or min_chars < 1:
         raise ValueError("min_lines must be 2 or more and min_chars positive; min_chars=1 deletes every repeated line")
+    if boilerplate_copies is not None and boilerplate_copies < 2:
+        raise ValueError("boilerplate_copies must be 2 or more")
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     text = F.col("row.text").cast("string")
     hashed = stage(rows.where("doc_id IS NOT NULL").select(*_DOCUMENT, _hashed_lines(text).alias("lines")))
@@ -45,6 +55,8 @@ def remove_repeated_runs(
     shared = stage(positions.groupBy("fingerprint").agg(group_size()).where("size > 1"))
     matched = salted_join(positions, shared, "fingerprint", ["doc_id", "around"])
     repeats = _later_occurrences(stage(_extensions(matched, min_lines, min_chars)))
+    if boilerplate_copies:
+        repeats = repeats.unionByName(_later_boilerplate(hashed, boilerplate_copies))
     removed = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
     removals = repeats.groupBy(*_DOCUMENT).agg(removed.alias("removed"))
     if drop_emptied:
@@ -107,7 +119,17 @@ def _extensions(positions: DataFrame, min_lines: int, min_chars: int) -> DataFra
     return positions.select(*_DOCUMENT, F.inline(F.array_compact(F.array(*ways))))
 
 
-def _later_occurrences(runs: DataFrame) -> DataFrame:
+def _later_boilerplate(hashed: DataFrame, min_copies: int) -> DataFrame:
+    """All but the first occurrence of each line that has ``min_copies`` or more, as runs of one line."""
+    lines = hashed.select(*_DOCUMENT, F.inline("lines")).selectExpr(*_DOCUMENT, "hash AS content", "number AS first")
+    frequent = stage(lines.groupBy("content").agg(group_size()).where(F.col("size") >= min_copies))
+    # Repeated rows of one document inflate that count, so the lines that pass are counted again without them.
+    runs = salted_join(lines, frequent, "content", ["doc_id", "first"]).drop("size").distinct()
+    return _later_occurrences(stage(runs), min_copies).withColumn("last", F.col("first"))
+
+
+def _later_occurrences(runs: DataFrame, min_copies: int = 2) -> DataFrame:
     position = F.struct(*_DOCUMENT, "first")
-    origins = stage(runs.groupBy("content").agg(F.min(position).alias("origin"), group_size()).where("size > 1"))
+    origins = runs.groupBy("content").agg(F.min(position).alias("origin"), group_size())
+    origins = stage(origins.where(F.col("size") >= min_copies))
     return salted_join(runs, origins, "content", ["doc_id", "first"]).where(position > F.col("origin"))

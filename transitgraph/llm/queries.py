@@ -19,6 +19,7 @@ from transitgraph.llm.warc import page_id_of, read_archives, sha1_base32, write_
 from transitgraph.sources.scratch import new_folder
 
 MIN_QUALITY = 0.3
+BOILERPLATE_COPIES = 5
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -107,8 +108,9 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the runs of lines that occurred earlier, and which lines those were."""
-    cleaned = remove_repeated_runs(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    """Each document without the runs of lines and the boilerplate that occurred earlier, and which lines went."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    cleaned = remove_repeated_runs(documents, boilerplate_copies=BOILERPLATE_COPIES)
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines")
 
 
