@@ -54,6 +54,24 @@ def test_links_that_fit_no_list_are_counted_in_twin_groups_and_around_a_star(spa
     assert result == [(*row, 1.0) for row in by_brute_force(records)]
 
 
+def test_a_single_link_joins_two_large_groups_and_a_near_miss_does_not(spark):
+    random = np.random.default_rng(3)
+    records = []
+    for label, cosine in enumerate([0.98 + 1e-9] * 3 + [0.98 - 1e-9]):
+        # Each group is a ring around its centre. Only the first vectors of the two lean the same way.
+        leanings = random.normal(size=(2, 700, 30))
+        leanings[1, 0] = leanings[0, 0]
+        leanings *= 0.1 / np.linalg.norm(leanings, axis=2, keepdims=True)
+        for angle, ring in zip([0, math.acos(1.01 * cosine - 0.01)], leanings.tolist()):
+            records += [(n, [math.cos(angle), math.sin(angle), *v], label) for n, v in enumerate(ring, len(records))]
+    vectors = np.array([vector for _, vector, _ in records]).reshape(4, 1400, -1) / math.sqrt(1.01)
+    degrees = ((vectors @ vectors.mT >= 0.98).sum(axis=2) - 1).ravel().tolist()
+    assert degrees.count(700) == 6 and set(degrees) == {699, 700}
+    firsts = np.repeat([0, 0, 1400, 1400, 2800, 2800, 4200, 4900], 700).tolist()
+    expected = [(n, degree, first, n == first) for n, (degree, first) in enumerate(zip(degrees, firsts))]
+    assert [row[:4] for row in rows(near_duplicate_vectors(table(spark, records, SCHEMA)))] == expected
+
+
 def test_lists_in_a_large_group_of_near_copies_stay_bounded(spark):
     group = 1 + np.random.default_rng(2).normal(0, 0.01, (600, 8))
     records = [(n, vector, 0) for n, vector in enumerate(group.tolist())]

@@ -20,7 +20,6 @@ from transitgraph.llm.classes import classes_of_copies, smallest_reachable
 from transitgraph.llm.neighbour_lists import (
     DescentSettings,
     descend,
-    leaf_neighbours,
     meetings,
     recall,
     true_degrees,
@@ -29,6 +28,9 @@ from transitgraph.llm.neighbour_lists import (
 from transitgraph.llm.skew import group_size, into_grid, salted_join
 from transitgraph.sources.scratch import materialize, materialize_and_measure, stage
 
+# In radians, and well above the rounding error of an angle that is taken from a cosine.
+_ANGLE_MARGIN = 1e-5
+
 
 def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = DescentSettings()) -> DataFrame:
     """Link rows of equal ``label`` whose ``embedding`` has a cosine of at least the threshold, in double precision.
@@ -91,16 +93,74 @@ def _count_links(listed: DataFrame, nodes: DataFrame, settings: DescentSettings)
 def _crowds(dense: DataFrame, nodes: DataFrame, settings: DescentSettings) -> DataFrame:
     """The ``crowd`` of each ``id`` at an end of the ``dense`` links.
 
-    Two tight groups may link with each other and yet fill their lists from within. Further trees, in which all vectors
-    of a group bear its name, find the links between them.
+    Two tight groups may link with each other and yet fill their lists from within. So groups that lie close enough for
+    a link are compared vector by vector, and a single link makes them one crowd.
     """
     groups = materialize(smallest_reachable(dense).withColumnRenamed("node", "id"))
-    named = stage(groups.join(nodes, "id").selectExpr("component AS id", "scope", "vector"))
-    bridges = leaf_neighbours(named, settings, settings.max_rounds + 1).where(F.col("cosine") >= settings.threshold)
-    links = groups.selectExpr("id AS src", "component AS dst").unionByName(bridges.select("src", "dst").distinct())
+    members = stage(groups.join(nodes, "id").select("id", "component", "scope", "vector"))
+    close, count = materialize_and_measure(_close_groups(_balls(members, settings), settings), "count(*)")
+    if not count:
+        return groups.withColumnRenamed("component", "crowd")
+    links = groups.selectExpr("id AS src", "component AS dst").unionByName(_bridges(members, close, settings))
     return smallest_reachable(links).selectExpr("node AS id", "component AS crowd")
 
 
+def _angles(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(left @ right.T, -1, 1))
+
+
+def _balls(members: DataFrame, settings: DescentSettings) -> DataFrame:
+    """The first member of each ``component`` as its centre, with the group's ``size`` and ``radius``, an angle."""
+
+    def measure(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        vectors, met = unit_vectors(tiles), list(meetings(tiles, bounds))
+        radii = [_angles(vectors[centre], vectors[offered]).max(initial=0) for centre, offered in met]
+        sizes = [len(offered) for _, offered in met]
+        yield pa.record_batch({"component": tiles["component"].take(bounds[:-1]), "radius": radii, "size": sizes})
+
+    centres = members.where("id = component")
+    guests = centres.withColumn("asks", F.lit(True)).unionByName(members.withColumn("asks", F.lit(False)))
+    tiles = into_grid(guests, "component", "id", settings.tile_rows)
+    parts = map_groups(tiles, ["component", "row", "column"], measure, "component long, radius double, size long")
+    extents = parts.groupBy("component").agg(F.max("radius").alias("radius"), F.sum("size").alias("size"))
+    return materialize(centres.join(extents, "component"))
+
+
+def _close_groups(balls: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Each ``component``, with its ``size``, and each earlier ``host`` that the triangle inequality lets it link to."""
+    link_angle = np.arccos(np.clip(settings.threshold, -1, 1)) + _ANGLE_MARGIN
+
+    def compare(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ids, radii, sizes = (tiles[name].to_numpy() for name in ("id", "radius", "members"))
+        centres = unit_vectors(tiles)
+        for asking, offered in meetings(tiles, bounds):
+            gaps = _angles(centres[asking], centres[offered]) - radii[asking, None] - radii[offered]
+            later, earlier = np.nonzero((gaps <= link_angle) & (ids[asking, None] > ids[offered]))
+            later, earlier = asking[later], offered[earlier]
+            yield pa.record_batch({"component": ids[later], "size": sizes[later], "host": ids[earlier]})
+
+    guests = balls.withColumnRenamed("size", "members").withColumn("asks", F.expr("explode(array(false, true))"))
+    tiles = into_grid(guests, "scope", "id", settings.tile_rows)
+    return map_groups(tiles, ["scope", "row", "column"], compare, "component long, size long, host long")
+
+
+def _bridges(members: DataFrame, close: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Those of the ``close`` groups that have a link between them, as ``src`` and ``dst``."""
+
+    def compare(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        groups, hosts, vectors = tiles["component"].to_numpy(), tiles["host"].to_numpy(), unit_vectors(tiles)
+        for asking, offered in meetings(tiles, bounds):
+            linked = asking[(vectors[asking] @ vectors[offered].T >= settings.threshold).any(axis=1)]
+            sources, first = np.unique(groups[linked], return_index=True)
+            yield pa.record_batch({"src": sources, "dst": hosts[linked[first]]})
+
+    names = members.select("id", "component")
+    visitors = salted_join(names, close, "component", ["id"]).selectExpr("host", "id", "true AS asks")
+    residents = names.selectExpr("component AS host", "id", "false AS asks").join(close, "host", "left_semi")
+    tiles = into_grid(materialize(visitors.unionByName(residents)), "host", "id", settings.tile_rows)
+    return map_groups(tiles.join(members, "id"), ["host", "row", "column"], compare, "src long, dst long").distinct()
+
+
 def _count_within(crowds: DataFrame, nodes: DataFrame, settings: DescentSettings) -> DataFrame:
     """Compare the vectors with full lists with their whole crowd, and count each link once at either end."""
 
