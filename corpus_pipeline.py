@@ -30,7 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and boilerplate and correct ``n_chars``. A document goes if only blanks are left."""
+    """Delete repeated runs and boilerplate lines, and correct ``n_chars``. A document goes if only blanks are left."""
     is_changed = F.size("removed_lines") > 0
     cleaned = remove_repeated_runs(_renamed(docs), drop_emptied=True, boilerplate_copies=BOILERPLATE_COPIES)
     if "n_chars" in docs.columns:
