@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from pathlib import Path
 from random import Random
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from transitgraph.sql import statement
+
 SYLLABLES = "ba co di fu ge ha ji ko lu me ni po ra si tu ve wa xi yo zu".split()
 
 
@@ -47,6 +51,14 @@ def with_clashing(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in names})
 
 
+def stated(folder: Path, name: str) -> list[tuple]:
+    """The rows of one of the library's SQL statements over the corpus tables in a folder."""
+    database = duckdb.connect()
+    for corpus_table in ("documents", "benchmark", "pages"):
+        database.sql(f"CREATE VIEW {corpus_table} AS FROM '{folder / corpus_table}.parquet'")
+    return database.sql(statement(name)).fetchall()
+
+
 def plan_of(rows: DataFrame, capsys) -> str:
     rows.explain()
     return capsys.readouterr().out

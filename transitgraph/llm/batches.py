@@ -52,6 +52,18 @@ def map_text(column: str, function: Callable[[bytes], Any], returns: str) -> Col
     return F.arrow_udf(apply, spark_type)(utf8(column))
 
 
+def map_texts(column: str, function: Callable[[list[bytes]], Any], returns: str, bytes_at_once: int) -> Column:
+    """Like ``map_text``, for a function that takes texts of about ``bytes_at_once`` together and answers for each."""
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        parts = slices_by_bytes(texts, bytes_at_once)
+        return pa.concat_arrays([pa.array(function(texts[rows].to_pylist()), arrow_type) for rows in parts])
+
+    return F.arrow_udf(apply, spark_type)(utf8(column))
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,9 +11,12 @@ from transitgraph.llm.decontamination import find_benchmark_copies
 from transitgraph.llm.embedding_dedup import near_duplicate_vectors
 from transitgraph.llm.jaccard_join import similarity_classes
 from transitgraph.llm.language_id import identify_languages, train_language_model
+from transitgraph.llm.lexical_search import search
 from transitgraph.llm.line_dedup import remove_repeated_runs
 from transitgraph.llm.packing import pack_documents
+from transitgraph.llm.periodic_runs import collapse_periodic_runs
 from transitgraph.llm.quality import score_quality, train_quality_model
+from transitgraph.llm.rule_ledger import BASE, STANDARD, Ledger
 from transitgraph.llm.secret_scan import BASE_PATTERNS, scan_secrets
 from transitgraph.llm.warc import page_id_of, read_archives, sha1_base32, write_archives
 from transitgraph.sources.scratch import new_folder
@@ -129,3 +132,35 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*BASE_PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and its longest, with digests of all runs and of the words that stay."""
+    longest = "array_min(transform(runs, run -> struct(-run.length AS rank, run.start, run.period, run.length)))"
+    listed = "array_join(transform(runs, run -> concat(concat_ws(',', run.start, run.length, run.period), '\\n')), '')"
+    words = F.trim(F.regexp_replace("collapsed", r"[\x09-\x0D]\s*|\x20\s+", " "))
+    return collapse_periodic_runs(documents).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.expr(f"{longest}.{name} AS {name}") for name in ("start", "length", "period")],
+        F.expr(f"1000 * {longest}.length DIV {longest}.period AS exponent_milli"),
+        F.sha2(F.expr(listed), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce(words, F.lit("")), 256).alias("collapsed_sha256"),
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the rule ledger of all documents, and give each one's verdict under the standard policy."""
+    folder = new_folder(spark, "ledger")
+    ledger = Ledger.of(read_table(spark, sf_dir, "documents")).write(folder.path)
+    folder.remove_at_exit()
+    base = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    base_failed = f"failures & {ledger.mask(BASE.required)} != 0 AS base_failed"
+    return ledger.verdicts(STANDARD).selectExpr(
+        "doc_id", *base, base_failed, "kept", "policy", "failures", "array_join(failed_rules, ',') AS failed_rules"
+    )
+
+
+def best_documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by BM25."""
+    return search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
