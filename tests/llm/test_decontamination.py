@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
-from itertools import product
+from collections import Counter
+from itertools import accumulate, pairwise, product
 from random import Random
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 
 from tests.llm.support import edited, prose, table, with_clashing
 from tests.support import rows
+from transitgraph.llm import decontamination
 from transitgraph.llm.alignment import align
 from transitgraph.llm.decontamination import find_benchmark_copies
 
@@ -66,12 +69,23 @@ def test_edited_copies_are_found_and_common_phrases_are_not(spark):
         assert textbook_similarity(tokens(items[item_id]), tokens(texts[doc_id][start:end])) == similarity
 
 
-def assert_equals_brute_force(spark, texts, items, threshold=0.5):
+def least_similarities(texts, items, threshold, chance):
+    counts = Counter(word for text in texts for word in tokens(text))
+    pairs = Counter(pair for text in texts for pair in pairwise(tokens(text)))
+    for item in map(tokens, items):
+        odds = sorted((math.log((counts[word] + 1) / (counts.total() + 10_000)) for word in item), reverse=True)
+        is_phrase = sum(odds) > math.log(max(chance, 1e-5)) and all(pairs[pair] > 10 for pair in pairwise(item))
+        beyond_chance = 1 + sum(joint > math.log(chance) for joint in accumulate(odds))
+        yield math.inf if is_phrase else max(threshold, min(1, beyond_chance / len(item)))
+
+
+def assert_equals_brute_force(spark, texts, items, threshold=0.5, chance=1e-18):
     pairs = product(enumerate(map(tokens, texts)), enumerate(map(tokens, items)))
     scores = [(doc_id, item_id, textbook_similarity(item, text)) for (doc_id, text), (item_id, item) in pairs]
-    result = find_benchmark_copies(table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS), threshold)
-    found = [row[:3] for row in rows(result)]
-    assert found == [row for row in scores if row[2] >= threshold]
+    tables = table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS)
+    found = [row[:3] for row in rows(find_benchmark_copies(*tables, threshold, chance))]
+    least = list(least_similarities(texts, items, threshold, chance))
+    assert found == [row for row in scores if row[2] >= least[row[1]]]
     return found
 
 
@@ -88,13 +102,42 @@ def test_copies_that_keep_few_trigrams_or_none_are_found_wherever_they_stand(spa
     assert len(assert_equals_brute_force(spark, texts, [" ".join(item)])) == len(texts)
 
 
-@pytest.mark.parametrize("threshold", [0.1, 0.5, 0.7, 1])
-def test_no_copy_is_lost_among_words_that_are_all_frequent(spark, threshold):
+@pytest.mark.filterwarnings("ignore:.*common phrases")
+@pytest.mark.parametrize(("threshold", "chance"), [(0.1, 1), (0.5, 1), (0.7, 1), (1, 1), (0.1, 1e-4)])
+def test_no_copy_is_lost_among_words_that_are_all_frequent(spark, threshold, chance):
     random = Random(3)
     items = [" ".join(random.choices("abcdefgh", k=length)) for length in (3, 4, 5, 7, 10, 15, 20)] + ["a a a a a a"]
     texts = [" ".join(random.choices("abcdefgh", k=random.randrange(300))) for _ in range(40)]
     texts += [edited(random, item, changes) for item in items for changes in range(4)]
-    assert assert_equals_brute_force(spark, texts, items, threshold)
+    assert assert_equals_brute_force(spark, texts, items, threshold, chance)
+
+
+def test_short_items_count_only_verbatim_and_a_common_phrase_nowhere(spark):
+    # The items are made up for the test.
+    random, chinese = Random(4), "".join(map(chr, range(0x4E00, 0x4E34)))
+    items = ["Lord of the Flies", "What is photosynthesis?", "quantum zebra", "xylophone", chinese, "of the"]
+    texts = ["we read LORD of the flies.", "a Quantum\nzebra", "xylophone!", f"山水{chinese}火"]
+    texts += [f"{chinese[:20]}山{chinese[22:]}", "the lord of the rings", "nobody knows what is next", "quantum zoo"]
+    texts += [f"{prose(random, 30)} of the {prose(random, 30)}" for _ in range(200)]
+    with pytest.warns(UserWarning, match="first 5, are common phrases"):
+        result = rows(find_benchmark_copies(table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS)))
+    assert [row[:2] for row in result] == [(0, 0), (1, 2), (2, 3), (3, 4), (4, 4)]
+    assert result[3][2:] == (1, 2, 54)
+
+
+def test_candidates_stay_near_the_true_matches_for_many_short_items(spark, monkeypatch):
+    random, ranks = Random(5), range(1, 5000)
+    odds = list(accumulate(1 / rank for rank in ranks))
+
+    def zipfian(count):
+        return " ".join(f"w{rank}" for rank in random.choices(ranks, cum_weights=odds, k=count))
+
+    items = [zipfian(12) for _ in range(1000)]
+    texts = [f"{zipfian(150)} {items[n] if n < 50 else ''} {zipfian(150)}" for n in range(1000)]
+    aligned, align_pairs = [], decontamination._align_pairs
+    monkeypatch.setattr(decontamination, "_align_pairs", lambda pairs: aligned.append(pairs) or align_pairs(pairs))
+    result = rows(find_benchmark_copies(table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS)))
+    assert [row[:2] for row in result] == [(n, n) for n in range(50)] and aligned[0].count() < 150
 
 
 def test_an_item_keeps_its_seeds_however_often_it_leaked(spark):
@@ -110,8 +153,8 @@ def test_odd_rows(spark):
     item, long = prose(random, 20), prose(random, 100_000)
     thirds = [" ".join(item.split()[start : start + 7]) for start in (0, 7, 14)]
     documents = [(1, None), (2, ""), (None, item), (3, item), (3, item), (4, f"{long} {item} {item}")]
-    documents += enumerate(thirds, 5)
-    items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, ""), (5, " ".join(item.split()[:2]))]
+    documents += [*enumerate(thirds, 5), (3, edited(random, item, 2)), (3, "other")]
+    items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, ""), (5, "?!")]
     clashing = ("item", "seed", "size", "words", "similarity")
     result = find_benchmark_copies(
         with_clashing(table(spark, documents).coalesce(1), "item_id", *clashing),

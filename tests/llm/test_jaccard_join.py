@@ -86,3 +86,13 @@ def test_pruning_drops_dissimilar_pairs_and_spares_those_at_the_threshold():
     assert agreement.std() == pytest.approx((0.8 * 0.2 / settings.values) ** 0.5, rel=0.15)
     _, survivors = BayesianPruner(settings).survivors(matrix, np.tile(whole, 2), np.arange(300, 900))
     assert list(survivors) == list(range(300, 600))
+
+
+def test_unspaced_texts_link_and_one_text_stands_for_a_repeated_id(spark):
+    # The texts are made up for the test.
+    random = Random(7)
+    first, second = ("".join(map(chr, random.choices(range(0x4E00, 0x5000), k=1800))) for _ in range(2))
+    documents = table(spark, [(1, first), (1, second), (2, f"{first[:900]}山{first[901:]}"), (3, f"{second}。")])
+    standing = documents.where("doc_id = 1").selectExpr("min_by(text, xxhash64(text))").first()[0]
+    expected = [(1, 1), (2, 1), (3, 3)] if standing == first else [(1, 1), (2, 2), (3, 1)]
+    assert rows(similarity_classes(documents).select("doc_id", "class_id")) == expected

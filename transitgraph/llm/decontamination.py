@@ -1,18 +1,20 @@
 """Find copies of benchmark items in training documents, also edited ones, by seeding and aligning.
 
-The n-grams of an item are its words and its pairs of adjacent words. An alignment of m matching words in r unbroken
-runs keeps 2m - r of them, and scores at most 2m - (r - 1), as every break costs 1 or more. So a copy that scores s
-keeps at least s - 1 n-grams. Fewer than that can be left out of the search without losing a copy, and the most frequent
-ones are. The others are the item's seeds. Longer n-grams would not do: a copy may keep none of them.
-
-One pass over the corpus counts the n-grams. A second lists the seeds in each passage, and a join finds the passages
-with enough seeds of one item. A third cuts up their documents, and Smith-Waterman alignment scores each pair. Only the
-text of those documents is shuffled, and the benchmark may be of any size.
+An alignment scores 2 for its first matching word. The next one adds 2 if it follows directly in both texts, 1 if at
+most one word lies between in either, and nothing otherwise. So all but 2 of a copy's score comes from *pairs*: two
+words with at most one between. The places of an item whose pairs are most frequent in the corpus are left out of the
+search, as long as they could not make up that score alone. The pairs of the other places are the item's seeds. They are
+rare, and yet no copy can avoid them. Longer n-grams would not do: a copy may keep none of them.
+
+One pass over the corpus counts words and pairs. A second lists the seeds, and a join finds the passages with enough
+seeds of one item. A third cuts those passages out, and Smith-Waterman alignment scores them. Only the text of their
+documents is shuffled, and the benchmark may be of any size.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,67 +25,73 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from transitgraph.llm.alignment import GAP, MATCH, align
+from transitgraph.llm.alignment import MATCH, align
 from transitgraph.llm.batches import decode, each_bytes, slices_by_bytes, utf8
 from transitgraph.llm.bloom import broadcast_filter, possible_members
 from transitgraph.llm.skew import group_size, salted_join
-from transitgraph.llm.words import WordHasher, character_table, ngram_hashes
+from transitgraph.llm.words import WordHasher, character_table, pair_hashes
 from transitgraph.sources.scratch import materialize, materialize_and_measure
 
+# Word frequencies are taken as if the corpus had this many further words, so that a tiny one makes no word frequent.
+UNSEEN_WORDS = 10_000
+# An item is a common phrase if its words are this likely to meet by chance, and it occurs more than so many times.
+PHRASE_CHANCE, PHRASE_COPIES = 1e-5, 10
+
 _SCAN_BYTES = 1 << 18
 _COUNT_BYTES = 1 << 22
-# Leaving out fewer n-grams than it could, the search may ask for this many seeds, which seldom meet by chance.
-_SEEDS_TO_MEET = 4
-# Passages begin this many times the span of the longest possible copy apart, and overlap by one such span.
+# Leaving out fewer places than it could, the search may ask this much score of the seeds, which chance seldom gives.
+_SCORE_TO_MEET = 6
+# Passages begin this many times the span of an item's longest possible copy apart, and overlap by one such span.
 _STRIDE = 4
+_PASSAGE = ["document", "first", "last"]
 _HASHES = pa.list_(pa.int64())
-_ITEMS = pa.schema({"item_id": pa.int64(), "words": _HASHES, "ngrams": _HASHES})
-_HITS = pa.schema({"document": pa.int64(), "part": pa.int64(), "seed": pa.int64()})
-_PASSAGES = pa.schema(
-    {"document": pa.int64(), "part": pa.int64(), "doc_id": pa.int64(), "offset": pa.int64(), "passage": pa.string()}
-)
+_ITEMS = pa.schema({"item_id": pa.int64(), "ngrams": pa.list_(_HASHES)})
+_HITS = pa.schema(dict.fromkeys(["document", "position", "apart", "seed"], pa.int64()))
+_PASSAGES = pa.schema(dict.fromkeys([*_PASSAGE, "doc_id", "offset"], pa.int64()) | {"passage": pa.string()})
 _MATCHES = pa.schema(
     {"doc_id": pa.int64(), "item_id": pa.int64(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 )
 
 
 def find_benchmark_copies(
-    documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, min_words: int = 3
+    documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, chance: float = 1e-18
 ) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` that it holds a copy of, with ``similarity``, ``start`` and ``end``.
 
-    Words are runs of letters and digits, in any case. An alignment gains 2 for each matching word and loses 1 for each
-    word replaced, added or left out. ``similarity`` is its score as a share of a verbatim copy's, and must reach
-    ``threshold``. ``start`` and ``end`` bound the best copy in code points; of equally good ones, the first.
+    Words are runs of letters and digits, in any case; in a script without spaces, each character is one. An alignment
+    gains 2 for each matching word and loses 1 for each word replaced, added or left out. ``similarity`` is its score as
+    a share of a verbatim copy's, and must reach ``threshold``. ``start`` and ``end`` bound the best copy in code
+    points; of equally good ones, the first.
 
-    Every copy that reaches the threshold is found. How frequent words are decides only how much work that takes.
+    The score must also be beyond chance: worth as many words as it takes for the item's most frequent ones to have a
+    joint probability of at most ``chance`` in this corpus. So an item of a few words counts only verbatim. If it is
+    even a common phrase, such as "of the", it counts nowhere and a warning says so. ``chance=1`` waives both rules.
+    Every copy that meets them is found, in texts and of items of any length.
 
-    Null texts and items of fewer than ``min_words`` match nothing. Rows without an id are left out, and rows that share
-    an id count as one document or item, with their best match. Other columns are not returned.
+    Null texts and those without a word match nothing, and an empty table gives no rows. Rows without an id are left
+    out, and rows that share an id count as one document or item, with their best match. No other column is returned.
     """
-    if not (0 < threshold <= 1 and min_words > 0):
-        raise ValueError("threshold must lie in (0, 1] and min_words must be positive")
+    if not (0 < threshold <= 1 and 0 < chance <= 1):
+        raise ValueError("threshold and chance must lie in (0, 1]")
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).where("doc_id IS NOT NULL")
-    items, ngram_count, longest = materialize_and_measure(
-        _hashed_items(benchmark).where(F.size("words") >= min_words),
-        "coalesce(sum(size(ngrams)), 0)",
-        "coalesce(max(size(words)), 1)",
-    )
-    ngrams = items.select("item", F.size("words").alias("length"), F.explode("ngrams").alias("seed"))
+    items, ngram_count = materialize_and_measure(_hashed_items(benchmark), "coalesce(sum(3 * length), 0)")
+    ngrams = items.selectExpr("item", "length", "posexplode(ngrams) AS (distance, hashes)")
+    ngrams = ngrams.selectExpr("item", "length", "distance", "posexplode(hashes) AS (place, seed)")
     counts = _count_ngrams(texts, broadcast_filter(ngrams, "seed", ngram_count))
-    seeds = materialize(_seeds(ngrams, counts, threshold))
-
-    # An alignment that reaches the threshold cannot afford to span more words than this.
-    reach = math.ceil(longest * (1 + (1 - threshold) * MATCH / -GAP))
-    texts, place = texts.withColumn("document", F.xxhash64("doc_id", "text")), ["document", "part"]
-    hits = salted_join(_seed_hits(texts, broadcast_filter(seeds, "seed", ngram_count), reach), seeds, "seed", place)
-    met = hits.groupBy(*place, "item", "needed").agg(F.sum("times").alias("met")).where("met >= needed")
-    pairs, pair_count = materialize_and_measure(met.select(*place, "item"), "count(*)")
-    passages = _passages(texts, broadcast_filter(pairs, "document", pair_count), reach)
-    wanted = materialize(items.drop("ngrams").join(pairs.groupBy("item").agg(group_size()), "item"))
-    pairs = salted_join(pairs, wanted, "item", place).join(passages, place)
-
-    matches = _align_pairs(pairs.select("doc_id", "offset", "passage", "item_id", "words"), threshold)
+    counts, corpus_words = materialize_and_measure(counts, "coalesce(sum(if(seed IS NULL, size, 0)), 0)")
+    ngrams = ngrams.join(counts, "seed", "left").fillna(0, "size")
+    items = _without_common_phrases(items.join(_least_scores(ngrams, corpus_words, threshold, chance), "item"))
+    seeds = materialize(_seeds(ngrams.join(items.select("item", "least_score"), "item")))
+
+    texts = texts.withColumn("document", F.xxhash64("doc_id", "text"))
+    hits = _seed_hits(texts, broadcast_filter(seeds, "seed", ngram_count))
+    pairs = _seeded_passages(salted_join(hits, seeds, "seed", ["document", "position"]))
+    pairs, pair_count = materialize_and_measure(pairs, "count(*)")
+    passages = _passages(texts, pairs, broadcast_filter(pairs, "document", pair_count))
+    wanted = items.selectExpr("item", "item_id", "least_score", "ngrams[0] AS words")
+    wanted = materialize(wanted.join(pairs.groupBy("item").agg(group_size()), "item"))
+    matches = _align_pairs(salted_join(pairs, wanted, "item", _PASSAGE).join(passages, _PASSAGE))
+
     best = F.min(F.struct((-F.col("similarity")).alias("rank"), "start", "end", "similarity")).alias("best")
     matches = matches.groupBy("doc_id", "item_id").agg(best)
     return matches.select("doc_id", "item_id", "best.similarity", "best.start", "best.end")
@@ -93,46 +101,74 @@ def _word_hasher() -> WordHasher:
     return WordHasher(character_table(np.strings.isalnum))
 
 
-def _ngrams(words: np.ndarray) -> np.ndarray:
-    """The hashes of the words, followed by those of the pairs of adjacent words."""
-    return np.concatenate([words, ngram_hashes(words, 2)])
+def _ngrams(words: np.ndarray) -> list[np.ndarray]:
+    """The hashes of the words, of the pairs at distance 1 and of those at distance 2."""
+    return [words, pair_hashes(words, 1), pair_hashes(words, 2)]
 
 
 def _hashed_items(benchmark: DataFrame) -> DataFrame:
-    """Each distinct row as a key ``item``, its ``item_id`` and the hashes of its ``words`` and ``ngrams``."""
+    """Each distinct row with a word as a key ``item``, with its ``item_id``, ``length`` and ``ngrams``."""
 
     def hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _word_hasher()
         for batch in batches:
-            words = [hasher(decode(text)).hashes for text in each_bytes(batch["text"])]
-            ngrams = [_ngrams(hashes) for hashes in words]
-            signed = ([hashes.view(np.int64) for hashes in column] for column in (words, ngrams))
-            yield pa.record_batch([batch["item_id"], *signed], schema=_ITEMS)
+            words = (hasher(decode(text)).hashes for text in each_bytes(batch["text"]))
+            ngrams = [[kind.view(np.int64) for kind in _ngrams(hashes)] for hashes in words]
+            yield pa.record_batch([batch["item_id"], ngrams], schema=_ITEMS)
 
     rows = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text")).where("item_id IS NOT NULL")
-    items = rows.distinct().mapInArrow(hash_items, from_arrow_schema(_ITEMS))
-    return items.withColumn("item", F.xxhash64("item_id", "words"))
+    items = rows.mapInArrow(hash_items, from_arrow_schema(_ITEMS)).distinct()
+    items = items.selectExpr("*", "xxhash64(item_id, ngrams[0]) AS item", "size(ngrams[0]) AS length")
+    return items.where("length > 0")
 
 
-def _seeds(ngrams: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
-    """Each ``seed`` with the ``times`` it stands in its ``item``. In a copy, those add up to ``needed`` or more."""
+def _least_scores(ngrams: DataFrame, corpus_words: int, threshold: float, chance: float) -> DataFrame:
+    """Each ``item`` with the ``least_score`` of a copy, and whether it ``is_phrase``."""
+    surprise = F.when(F.col("distance") == 0, F.log((corpus_words + UNSEEN_WORDS) / (F.col("size") + 1)))
+    so_far = F.sum(surprise).over(Window.partitionBy("item").orderBy("distance", F.desc("size"), "place"))
+    beyond_chance = F.least(F.count_if((F.col("distance") == 0) & (F.col("so_far") < -math.log(chance))) + 1, "length")
     # The margin keeps a rounding error from raising the score by one.
-    least_score = F.ceil(F.col("length") * MATCH * threshold - 1e-6)
-    least_kept = F.greatest(least_score - 1, F.lit(1))
-    of_item = Window.partitionBy("item")
-    found = ngrams.groupBy("item", "length", "seed").agg(F.count("*").alias("times")).join(counts, "seed")
-    so_far = F.sum("times").over(of_item.orderBy(F.desc("size"), "seed"))
-    found = found.withColumn("left_out", so_far <= least_kept - _SEEDS_TO_MEET)
-    needed = least_kept - F.sum(F.expr("if(left_out, times, 0)")).over(of_item)
-    return found.withColumn("needed", needed).where("NOT left_out").select("seed", "item", "times", "needed", "size")
+    least_score = F.greatest(F.ceil(F.col("length") * MATCH * threshold - 1e-6), MATCH * beyond_chance)
+    is_phrase = (F.sum(surprise) < -math.log(max(PHRASE_CHANCE, chance))) & (F.min("size") > PHRASE_COPIES)
+    items = ngrams.where("distance < 2").withColumn("so_far", so_far).groupBy("item", "length")
+    return items.agg(least_score.alias("least_score"), is_phrase.alias("is_phrase")).drop("length")
+
+
+def _without_common_phrases(items: DataFrame) -> DataFrame:
+    items, count, first = materialize_and_measure(items, "count_if(is_phrase)", "min(if(is_phrase, item_id, NULL))")
+    if count:
+        warnings.warn(f"{count} item(s), first {first}, are common phrases and mark no document", stacklevel=3)
+    return items.where("NOT is_phrase")
+
+
+def _seeds(ngrams: DataFrame) -> DataFrame:
+    """Each ``seed`` of each ``item``. In a copy, which spans at most ``reach`` words, they score ``needed`` or more.
+
+    Where one word is enough for a copy, the words themselves are the seeds.
+    """
+    spare = f"greatest((least_score - {MATCH + _SCORE_TO_MEET}) DIV {MATCH}, 0)"
+    useful = ngrams.where(f"size > 0 AND (distance > 0) = (least_score > {MATCH})")
+    useful = useful.withColumn("cost", F.sum("size").over(Window.partitionBy("item", "place")))
+    ranked = useful.withColumn("rank", F.dense_rank().over(Window.partitionBy("item").orderBy(F.desc("cost"), "place")))
+    return ranked.where(f"rank > {spare}").selectExpr(
+        "seed",
+        "size",
+        "item",
+        "place",
+        "distance",
+        f"least_score - {MATCH} * (1 + {spare}) AS needed",
+        f"shiftleft(1L, int(ceil(log2(({MATCH} + 1) * length - least_score)))) AS reach",
+    )
 
 
 class _Scan(NamedTuple):
-    """The ``ngrams`` that passed a filter, with the ``rows`` that hold them and their ``positions`` there, in words."""
+    """The ``ngrams`` that passed a filter, with their ``rows``, their ``positions`` in words and ``distances``."""
 
     rows: np.ndarray
     positions: np.ndarray
+    distances: np.ndarray
     ngrams: np.ndarray
+    words_read: int
 
 
 def _scan(batch: pa.RecordBatch, hasher: WordHasher, wanted: np.ndarray) -> Iterator[_Scan]:
@@ -141,69 +177,85 @@ def _scan(batch: pa.RecordBatch, hasher: WordHasher, wanted: np.ndarray) -> Iter
         words = hasher("\n".join(texts))
         first_words = words.starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)]))
         owners = np.repeat(np.arange(len(texts)), np.diff(first_words))
-        ngrams = _ngrams(words.hashes)
-        hits = possible_members(wanted, ngrams)
-        is_pair = hits >= len(owners)
-        firsts = hits - is_pair * len(owners)
-        whole = owners[firsts] == owners[firsts + is_pair]
-        firsts, owners = firsts[whole], owners[firsts[whole]]
-        yield _Scan(rows.start + owners, firsts - first_words[owners], ngrams[hits[whole]].view(np.int64))
+        found = []
+        for distance, ngrams in enumerate(_ngrams(words.hashes)):
+            hits = possible_members(wanted, ngrams)
+            hits = hits[owners[hits] == owners[hits + distance]]
+            found.append((hits, np.full(len(hits), distance), ngrams[hits].view(np.int64)))
+        hits, distances, ngrams = map(np.concatenate, zip(*found))
+        yield _Scan(rows.start + owners[hits], hits - first_words[owners[hits]], distances, ngrams, len(owners))
 
 
 def _count_ngrams(texts: DataFrame, wanted: Broadcast) -> DataFrame:
-    """How often each n-gram that passes the filter occurs in the whole corpus, as ``seed`` and ``size``."""
+    """How often each n-gram that passes the filter occurs, as ``seed`` and ``size``. A null seed counts all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _word_hasher()
         for batch in batches:
             for rows in slices_by_bytes(batch["text"], _COUNT_BYTES):
-                found = np.concatenate([scan.ngrams for scan in _scan(batch[rows], hasher, wanted.value)])
-                yield pa.record_batch(list(np.unique(found, return_counts=True)), names=["seed", "size"])
+                ngrams, words = zip(*[scan[-2:] for scan in _scan(batch[rows], hasher, wanted.value)])
+                for columns in np.unique_counts(np.concatenate(ngrams)), (pa.nulls(1, pa.int64()), [sum(words)]):
+                    yield pa.record_batch(list(columns), names=["seed", "size"])
 
     return texts.mapInArrow(count, "seed long, size long").groupBy("seed").agg(F.sum("size").alias("size"))
 
 
-def _seed_hits(texts: DataFrame, wanted: Broadcast, reach: int) -> DataFrame:
-    """Each distinct ``seed`` of each passage, which is named by its ``document`` and its number there, ``part``."""
+def _seed_hits(texts: DataFrame, wanted: Broadcast) -> DataFrame:
+    """Each ``position`` in a ``document`` where a ``seed`` may begin, and how far ``apart`` its words stand there."""
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _word_hasher()
         for batch in batches:
             for scan in _scan(batch, hasher, wanted.value):
-                parts, within = np.divmod(scan.positions, _STRIDE * reach)
-                found = np.column_stack([scan.rows, parts, scan.ngrams])
-                found = np.vstack([found, found[(parts > 0) & (within < reach)] - [0, 1, 0]])
-                found = found[np.lexsort(found.T)]
-                rows, parts, seeds = found[np.diff(found, axis=0, prepend=-1).any(axis=1)].T
-                yield pa.record_batch([batch["document"].take(rows), parts, seeds], schema=_HITS)
+                documents = batch["document"].take(scan.rows)
+                yield pa.record_batch([documents, scan.positions, scan.distances, scan.ngrams], schema=_HITS)
 
     return texts.mapInArrow(hits, from_arrow_schema(_HITS))
 
 
-def _passages(texts: DataFrame, wanted: Broadcast, reach: int) -> DataFrame:
-    """Each ``document`` that passes the filter, cut up so that any ``reach`` words in a row lie in one ``passage``."""
+def _seeded_passages(hits: DataFrame) -> DataFrame:
+    """Each ``item`` with the passages, from a ``first`` to a ``last`` word, in which its seeds score enough."""
+    stride = f"({_STRIDE} * reach)"
+    firsts = f"sequence(greatest(position - reach, 0) DIV {stride} * {stride}, position, {stride})"
+    hits = hits.withColumn("first", F.explode(F.expr(firsts)))
+    hits = hits.withColumn("last", F.expr(f"first + {stride} + reach - 1"))
+    gain = F.max(MATCH + 1 - F.greatest("distance", "apart")).alias("gain")
+    places = hits.groupBy(*_PASSAGE, "item", "needed", "place").agg(gain)
+    met = places.groupBy(*_PASSAGE, "item", "needed").agg(F.sum("gain").alias("met"))
+    return met.where("met >= needed").select(*_PASSAGE, "item")
+
+
+def _passages(texts: DataFrame, pairs: DataFrame, wanted: Broadcast) -> DataFrame:
+    """The text of each ``passage`` that the pairs name. Only documents that pass the filter are shuffled for it."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(possible_members(wanted.value, batch["document"].to_numpy().view(np.uint64)))
 
     def passages(row: dict, hasher: WordHasher) -> Iterator[dict]:
         text = decode(row["text"])
         words = hasher(text)
-        for part, first in enumerate(range(0, len(words.hashes), _STRIDE * reach)):
-            start, end = words.starts[first], words.ends[: first + (_STRIDE + 1) * reach][-1]
-            yield row | {"part": part, "offset": start, "passage": text[start:end]}
+        for span in row["spans"]:
+            start, end = words.starts[span["first"]], words.ends[: span["last"] + 1][-1]
+            yield row | span | {"offset": start, "passage": text[start:end]}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _word_hasher()
         for batch in batches:
-            rows = batch.take(possible_members(wanted.value, batch["document"].to_numpy().view(np.uint64))).to_pylist()
-            yield pa.RecordBatch.from_pylist([passage for row in rows for passage in passages(row, hasher)], _PASSAGES)
+            for rows in slices_by_bytes(batch["text"], _SCAN_BYTES):
+                found = [passage for row in batch[rows].to_pylist() for passage in passages(row, hasher)]
+                yield pa.RecordBatch.from_pylist(found, _PASSAGES)
 
-    return texts.mapInArrow(cut, from_arrow_schema(_PASSAGES))
+    spans = pairs.groupBy("document").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    sifted = texts.mapInArrow(sift, texts.schema).dropDuplicates(["document"])
+    return sifted.join(spans, "document").mapInArrow(cut, from_arrow_schema(_PASSAGES))
 
 
-def _align_pairs(pairs: DataFrame, threshold: float) -> DataFrame:
+def _align_pairs(pairs: DataFrame) -> DataFrame:
     def matches(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[dict]:
-        places = batch.select(["doc_id", "item_id", "offset"]).to_pylist()
+        places = batch.select(["doc_id", "item_id", "offset", "least_score"]).to_pylist()
         for place, passage, item in zip(places, batch["passage"], batch["words"]):
-            words = hasher(passage.as_py())
+            words, threshold = hasher(passage.as_py()), place["least_score"] / (MATCH * len(item))
             if found := align(item.values.to_numpy(), words.hashes.view(np.int64), threshold):
                 start, end = place["offset"] + words.starts[found.first], place["offset"] + words.ends[found.last]
                 yield place | {"similarity": found.similarity, "start": start, "end": end}

@@ -46,8 +46,9 @@ def similarity_classes(
     ``n_links`` counts the other documents whose similarity reaches the threshold. ``class_id`` is the smallest id that
     links lead to, and that document is the one ``kept``. A task compares about ``block_rows`` documents with as many.
 
-    Texts that are null or have no word link with nothing. Rows without an id are left out. Rows that share an id are
-    one document, for which the text with the smallest hash stands. Other columns are not returned.
+    Words lie between white space; in a script without spaces, each character is one. Texts of any length are compared
+    whole. Those that are null or have no word link with nothing. Rows without an id are left out. Rows that share an id
+    are one document, for which the text with the smallest hash stands. No rows give none, and no other column is kept.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), utf8("text").alias("text"))
     texts = texts.where("id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
@@ -69,7 +70,11 @@ def similarity_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """The rows that ``similarity_classes`` keeps, with all their columns: one row for each class."""
+    """The rows that ``similarity_classes`` keeps, with all their columns: one row for each class.
+
+    That is the row with the smallest id, and of rows that share it the one whose text has the smallest hash. Null and
+    empty texts are classes of their own and stay, rows without an id go, and no rows give no rows.
+    """
     kept = stage(similarity_classes(documents, settings).where("kept").select("doc_id"))
     rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).where("doc_id IS NOT NULL")
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(utf8("row.text"))))

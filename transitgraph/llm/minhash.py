@@ -9,7 +9,7 @@ from itertools import accumulate
 
 import numpy as np
 
-from transitgraph.llm.words import WordHasher, character_table, lower_case, ngram_hashes
+from transitgraph.llm.words import WordHasher, character_table, lower_case, ngram_hashes, split_words
 
 VALUE_TYPE = np.dtype("<u2")
 _SHINGLES_AT_ONCE = 1024
@@ -42,8 +42,8 @@ class JaccardSettings:
 
 
 def shingles(text: str, width: int) -> set[tuple[str, ...]]:
-    """The stretches of ``width`` lower-cased words between white space. A shorter text is its own single shingle."""
-    words = lower_case(text).split()
+    """The stretches of ``width`` lower-cased words. A shorter text is its own single shingle."""
+    words = split_words(lower_case(text))
     return set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
 
 

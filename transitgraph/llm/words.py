@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable
 from typing import NamedTuple
@@ -10,6 +11,18 @@ import numpy as np
 
 SEGMENT_CHARS = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han characters.
+_UNSPACED_RANGES = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x323AF),
+)
+_UNSPACED_BOUNDS = (np.array(_UNSPACED_RANGES) + [0, 1]).ravel()
+_UNSPACED = re.compile(f"[{''.join(f'{chr(first)}-{chr(last)}' for first, last in _UNSPACED_RANGES)}]")
 
 
 class Words(NamedTuple):
@@ -30,6 +43,11 @@ def lower_case(text: str) -> str:
     return text.replace("İ", "i").lower().replace("ς", "σ")
 
 
+def split_words(text: str) -> list[str]:
+    """The words between white space. In a script without spaces, each character is a word."""
+    return _UNSPACED.sub(r" \g<0> ", text).split()
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
@@ -50,8 +68,16 @@ def ngram_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
     return scramble(combined)
 
 
+def pair_hashes(hashes: np.ndarray, distance: int) -> np.ndarray:
+    """One hash for each word together with the one ``distance`` further on. It does not depend on the distance."""
+    return scramble(hashes[:-distance] * _BASE + hashes[distance:])
+
+
 class WordHasher:
-    """Finds the runs of ``alphabet`` characters in lower-cased text, a segment of bounded size at a time."""
+    """Finds the runs of ``alphabet`` characters in lower-cased text, a segment of bounded size at a time.
+
+    In a script without spaces, each such character is a word by itself.
+    """
 
     def __init__(self, alphabet: np.ndarray) -> None:
         self._alphabet = alphabet
@@ -76,8 +102,13 @@ class WordHasher:
         points = code_points(lower_case(text))
         inside = np.zeros(len(points) + 2, bool)
         self._alphabet.take(points, out=inside[1:-1], mode="clip")
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        starts, ends = edges[::2], edges[1::2]
+        breaks = inside[1:] != inside[:-1]
+        if points.max(initial=0) >= _UNSPACED_BOUNDS[0]:
+            alone = _UNSPACED_BOUNDS.searchsorted(points, side="right") % 2 == 1
+            breaks[1:] |= alone
+            breaks[:-1] |= alone
+        edges = np.flatnonzero(breaks)
+        starts, ends = edges[inside[1:][edges]], edges[inside[edges]]
         sums = np.zeros(len(points) + 1, np.uint64)
         np.cumsum((points + 1) * self._powers[: len(points)], out=sums[1:])
         hashes = scramble((sums[ends] - sums[starts]) * self._inverse_powers[starts])
