@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitgraph.llm.batches import map_text
+from transitgraph.llm.batches import map_text, utf8
 from transitgraph.llm.training import Adam, collect_examples, mini_batches, sigmoid
 
 CHUNK_BYTES = 128
@@ -31,7 +31,7 @@ _ECHO_BYTES = 5
 _PADDING = b"\xff"
 ECHO = 0xFE
 _CHUNKS_AT_ONCE = 64
-_BATCH_DOCUMENTS = 32
+_BATCH_DOCUMENTS = 16
 _LEARNING_RATE = 0.02
 
 
@@ -89,15 +89,15 @@ class QualityModel:
         chunks = chunks_of(text)
         total = np.zeros(_HIDDEN_UNITS)
         for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            _, responses = self._convolve(mark_echoes(chunks[start : start + _CHUNKS_AT_ONCE]))
+            responses = self._convolve(mark_echoes(chunks[start : start + _CHUNKS_AT_ONCE]))
             total += self._judge(responses.max(axis=0)).sum(axis=0)
         return float(sigmoid(np.append(total / len(chunks), (_shortness(len(text)), 1)) @ self.output))
 
     def gradients(self, texts: list[np.ndarray], lengths: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean log loss over texts that are given as their chunks and their lengths."""
-        chunks, counts = mark_echoes(np.concatenate(texts)), np.array([len(text) for text in texts])
-        windows, responses = self._convolve(chunks)
-        pooled = responses.max(axis=0)
+        chunks, counts = np.concatenate(texts), np.array([len(text) for text in texts])
+        parts = [slice(start, start + _CHUNKS_AT_ONCE) for start in range(0, len(chunks), _CHUNKS_AT_ONCE)]
+        pooled, peak_bytes = map(np.concatenate, zip(*[self._peaks(mark_echoes(chunks[part])) for part in parts]))
         judged = self._judge(pooled)
         means = np.add.reduceat(judged, counts.cumsum() - counts) / counts[:, None]
         summary = np.column_stack([means, _shortness(lengths), np.ones(len(texts))])
@@ -105,24 +105,33 @@ class QualityModel:
         by_logit = (sigmoid(summary @ self.output) - labels) / len(texts)
         by_hidden = np.outer(np.repeat(by_logit / counts, counts), self.output[:_HIDDEN_UNITS]) * (1 - judged**2)
         by_pooled = (by_hidden @ self.hidden.T).astype(pooled.dtype)
-        # Only the position at which a filter peaked passes a gradient back.
-        peaks, rows = (responses == pooled).argmax(axis=0), np.arange(len(chunks))[:, None]
-        peak_bytes = sliding_window_view(chunks, _FILTER_BYTES, axis=1)[rows, peaks].ravel()
-        by_byte = (by_pooled[:, :, None] * self.filters.T).reshape(-1, _EMBEDDING_SIZE)
+        # Only the bytes at which a filter peaked pass a gradient back. Each has one cell per filter and offset.
+        cells = np.arange(_FILTERS * _FILTER_BYTES).reshape(_FILTERS, _FILTER_BYTES) * 256
+        by_cell = sum(
+            np.bincount((cells + peak_bytes[part]).ravel(), by_pooled[part].repeat(_FILTER_BYTES), cells.size * 256)
+            for part in parts
+        ).reshape(_FILTERS, _FILTER_BYTES, 256)
         return {
-            "embedding": np.column_stack([np.bincount(peak_bytes, column, 256) for column in by_byte.T]),
-            "filters": np.einsum("cfi,cf->if", windows[peaks, rows], by_pooled),
+            "embedding": by_cell.reshape(-1, 256).T @ self.filters.T.reshape(-1, _EMBEDDING_SIZE),
+            "filters": (by_cell @ self.embedding).reshape(_FILTERS, -1).T,
             "hidden": pooled.T @ by_hidden,
             "hidden_bias": by_hidden.sum(axis=0),
             "output": by_logit @ summary,
         }
 
-    def _convolve(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The embedded windows and the filters' responses to them, both indexed by position and then by chunk."""
+    def _peaks(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's greatest response in each chunk, and the bytes that gave it."""
+        responses = self._convolve(chunks)
+        pooled = responses.max(axis=0)
+        peaks, rows = (responses == pooled).argmax(axis=0), np.arange(len(chunks))[:, None]
+        return pooled, sliding_window_view(chunks, _FILTER_BYTES, axis=1)[rows, peaks]
+
+    def _convolve(self, chunks: np.ndarray) -> np.ndarray:
+        """The filters' responses, indexed by position and then by chunk."""
         inputs = len(self.filters)
         embedded = self.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
         windows = sliding_window_view(embedded, inputs, axis=1)[:, ::_EMBEDDING_SIZE].transpose(1, 0, 2).copy()
-        return windows, (windows.reshape(-1, inputs) @ self.filters).reshape(-1, len(chunks), _FILTERS)
+        return (windows.reshape(-1, inputs) @ self.filters).reshape(-1, len(chunks), _FILTERS)
 
     def _judge(self, pooled: np.ndarray) -> np.ndarray:
         return np.tanh(pooled @ self.hidden + self.hidden_bias)
@@ -133,30 +142,18 @@ def _shortness(length: int | np.ndarray) -> float | np.ndarray:
 
 
 def train_quality_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 8000,
-    chunks_per_row: int = 8,
-    steps: int = 600,
-    seed: int = 0,
+    documents: DataFrame, labels: DataFrame, max_rows: int = 4000, steps: int = 600, seed: int = 0
 ) -> QualityModel:
-    """Fit the network to ``labels`` (``doc_id``, ``quality`` 0 or 1) on a sample of bounded size.
+    """Fit the network to ``labels`` (``doc_id``, ``quality`` 0 or 1), on the whole texts of at most ``max_rows``.
 
-    The sample holds at most ``max_rows`` documents, and of each at most ``chunks_per_row`` chunks, spread evenly over
-    its whole text. Other labels than 0 and 1, and labels without a document, are ignored. Unless both labels occur,
-    the model gives every text the smoothed share of label 1, which is 0.5 without any labels.
+    Other labels than 0 and 1, and labels without a document, are ignored. Unless both labels occur, the model gives
+    every text the smoothed share of label 1, which is 0.5 without any labels.
     """
-
-    def excerpt(text: bytes) -> tuple[int, bytes]:
-        chunks = chunks_of(text)
-        count = min(len(chunks), chunks_per_row)
-        return len(text), chunks[(2 * np.arange(count) + 1) * len(chunks) // (2 * count)].tobytes()
-
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
     usable = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = collect_examples(documents, usable, map_text("text", excerpt, "length long, chunks binary"), max_rows)
-    targets, lengths, chunk_bytes = (column.to_numpy() for column in sample.flatten().columns)
-    texts = [np.frombuffer(data, np.uint8).reshape(-1, CHUNK_BYTES) for data in chunk_bytes]
+    sample = collect_examples(documents, usable, utf8("text"), max_rows)
+    targets, whole_texts = sample["label"].to_numpy(), sample["features"].to_pylist()
+    texts, lengths = [chunks_of(text) for text in whole_texts], np.array([len(text) for text in whole_texts])
 
     random = np.random.default_rng(seed)
     model = QualityModel.untrained((targets.sum() + 1) / (len(targets) + 2), random)
