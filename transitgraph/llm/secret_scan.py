@@ -36,7 +36,6 @@ _TOKEN = re.compile(r"(?a)(?<![\w-])(?=((e[wy][\w-]{10,}+)\.([\w-]++)\.([\w-]{32
 _DIGIT_MARKS = bytes(ord("x" if _DIGITS.fullmatch(chr(byte)) else " ") for byte in range(256))
 # How the encodings of a DER sequence and of an OpenSSH key begin, in base64 and in hex.
 _KEY_OPENINGS = ("M", "b3Bl", "30", "6f70", "6F70", "0x", "0X")
-_MAX_WRAPPINGS = 2
 
 
 class Span(NamedTuple):
@@ -53,11 +52,11 @@ def find_secrets(text: str) -> list[Span]:
         for match in pattern.finditer(text)
         if len(match[group]) >= least
     ]
-    return sorted([*base, *_confirmed(text, _MAX_WRAPPINGS)], key=lambda span: span.start)
+    return sorted([*base, *_confirmed(text)], key=lambda span: span.start)
 
 
-def _confirmed(text: str, wrappings: int) -> Iterator[Span]:
-    """Tokens and keys, and base64 that holds one under at most ``wrappings`` layers."""
+def _confirmed(text: str) -> Iterator[Span]:
+    """Tokens and keys, and base64 that holds one under any number of layers. Each takes a quarter off the text."""
     if b"x" * 32 not in text.encode().translate(_DIGIT_MARKS):
         return
     for match in _TOKEN.finditer(text):
@@ -68,7 +67,7 @@ def _confirmed(text: str, wrappings: int) -> Iterator[Span]:
         digits = "".join(line[0] for line in lines)
         keys = list(_keys(lines, digits, match.end()))
         yield from keys
-        if not keys and wrappings and any(_confirmed(decode(_leading_base64(digits)), wrappings - 1)):
+        if not keys and any(_confirmed(decode(_leading_base64(digits)))):
             yield Span("wrapped_secret", *match.span())
 
 
@@ -113,7 +112,8 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     """Add to every row the ``secrets`` of its whole ``text``: an array of ``kind``, ``start`` and ``end``.
 
     Offsets count code points and the end is exclusive. A base finding spans its pattern's whole match, and findings
-    of different kinds may overlap. Null and empty texts have none. Repeated rows stay. Nothing is shuffled.
+    of different kinds may overlap. Null and empty texts have none. Repeated rows stay, and no rows give no
+    rows. A text of any length is read to its end. Nothing is shuffled.
     """
     spans = "array<struct<kind: string, start: long, end: long>>"
     return documents.withColumn("secrets", map_text("text", lambda data: find_secrets(decode(data)), spans))
