@@ -56,10 +56,10 @@ def test_a_short_line_that_stands_alone_goes_once_it_is_frequent(spark, tmp_path
 
 def test_exactly_the_later_boilerplate_goes_besides_the_runs(spark):
     random = Random(0)
-    lines = ["", " 1\r", "k" * 200, *map(str, range(200))]
+    lines = ["", " 1\r", "k" * 200, *map(str, range(50)), *(f"Notice number {n}" for n in range(150))]
     texts = ["\n".join(random.choices(lines, k=random.randrange(20))) for _ in range(80)]
     records = list(enumerate(texts + texts[:10]))
-    copies = Counter(line.strip() for _, text in records for line in text.split("\n") if line.strip())
+    copies = Counter(line for _, text in records for line in set(text.split("\n")) if line.startswith("Notice"))
     seen, expected = set(), []
     for (doc_id, text), (_, _, removed) in zip(records, by_brute_force(records, 3, 200)):
         for number, line in enumerate(map(str.strip, text.split("\n"))):
@@ -71,6 +71,15 @@ def test_exactly_the_later_boilerplate_goes_besides_the_runs(spark):
     assert rows(cleaned.select("doc_id", "removed_lines")) == expected
 
 
+def test_code_keeps_its_braces_and_common_statements(spark):
+    c = "#include <stdatomic.h>\nint f{0}(void)\n{{\n    g({0});\n    return EXIT_SUCCESS;\n}}"
+    python = "import numpy as np\ndef f{0}():\n    raise NotImplementedError\nDEFAULT_ENCODING = None"
+    texts = [source.format(n) for source in (c, python) for n in range(8)]
+    texts.append("\n".join(f"verse {n}\nAnd the chorus goes again" for n in range(8)))
+    cleaned = remove_repeated_runs(table(spark, enumerate(texts)), boilerplate_copies=5)
+    assert [row[1] for row in rows(cleaned)] == texts
+
+
 def test_odd_rows(spark, capsys):
     run, long = "a\nb\nc", "\n".join(map(str, range(40_000)))
     records = [(None, run), (1, None), (2, ""), (3, run), (3, run), (4, run), (4, "d"), (5, long), (6, f"{long}\nnew")]

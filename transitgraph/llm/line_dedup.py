@@ -6,7 +6,8 @@ far as a window can reach, and each extension is matched with its first occurren
 fingerprints overlap and so chain into whole runs. Positions are never paired with each other, and a line that stands
 in every document costs no more than any other. Everything runs in the JVM.
 
-Boilerplate often stands alone and is too short for a window, so it is found by counting lines instead.
+Boilerplate often stands alone and is short. So a line that reads like a notice may be a window by itself, though as a
+run it counts only once enough documents hold it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from transitgraph.llm.skew import group_size, salted_join
 from transitgraph.sources.scratch import stage
 
 # The hash of the text tells apart rows that share an id.
-_DOCUMENT = ["doc_id", "text_hash"]
+_DOCUMENT = ["doc_id", "text_hash", "text_bytes"]
+# A notice has twelve letters or more, and neither begins nor ends nor is punctuated as lines of code are.
+_NOTICE = r"\A(?![\s\p{Ll}])(?=(?:\P{L}*+\p{L}){12})[^{}=]*[^{}=;,:(\[>\s]\s*\z"
+_SHINGLE_WORDS = 5
 
 
 def remove_repeated_runs(
@@ -29,43 +33,52 @@ def remove_repeated_runs(
     min_chars: int = 200,
     drop_emptied: bool = False,
     boilerplate_copies: int | None = None,
+    near_copies: float | None = None,
 ) -> DataFrame:
     """Delete from each row's ``text`` the repeated runs of at least ``min_lines`` lines or ``min_chars`` characters.
 
     A run is repeated if the same lines begin earlier, in a document with a smaller ``doc_id`` or further up in the
     same one. So the first occurrence of every line stays. ``removed_lines`` lists the deleted lines, counted from 0.
-    All rows stay, unless ``drop_emptied`` is set and a deletion leaves nothing but blank lines.
+    All rows stay, unless ``drop_emptied`` is set and every line that is not blank lies in a repeated run.
 
-    With ``boilerplate_copies``, a line that occurs at least that often in the corpus is a run by itself, however short.
+    With ``boilerplate_copies``, a notice that so many documents hold is a run by itself. A notice is a line of twelve
+    letters or more that is not indented, does not begin in lower case, holds none of ``{}=`` and does not end in one of
+    ``;,:([>``. So code keeps its braces and its common statements.
+
+    With ``near_copies``, a run stays if it comes from a document of similar length whose five-word shingles have that
+    Jaccard similarity with this one's. Deleting it would leave only the edited lines, which a later search for near
+    duplicates could not recognise.
 
     Lines end at line feeds and are compared by a 64-bit hash, without the blanks around them. Blank lines neither count
     nor break a run, and go only from within one. Null and empty texts stay as they are, and so do rows without an id,
     which take no part. Rows with the same id and text are one document and get the same result. Different texts under
-    one id are ordered by their hashes.
+    one id are ordered by their hashes. Texts of any length are read whole, and no rows give no rows.
     """
     if min_lines < 2 or min_chars < 1:
         raise ValueError("min_lines must be 2 or more and min_chars positive; min_chars=1 deletes every repeated line")
     if boilerplate_copies is not None and boilerplate_copies < 2:
         raise ValueError("boilerplate_copies must be 2 or more")
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
     text = F.col("row.text").cast("string")
-    hashed = stage(rows.where("doc_id IS NOT NULL").select(*_DOCUMENT, _hashed_lines(text).alias("lines")))
+    rows = rows.withColumns({"text_hash": F.xxhash64(text), "text_bytes": F.octet_length(text)})
+    lines = _hashed_lines(text, notice_chars=min_chars if boilerplate_copies else 0)
+    hashed = stage(rows.where("doc_id IS NOT NULL").select(*_DOCUMENT, lines.alias("lines")))
 
     positions = _fingerprints(hashed, min_lines, min_chars)
     shared = stage(positions.groupBy("fingerprint").agg(group_size()).where("size > 1"))
     matched = salted_join(positions, shared, "fingerprint", ["doc_id", "around"])
-    repeats = _later_occurrences(stage(_extensions(matched, min_lines, min_chars)))
-    if boilerplate_copies:
-        repeats = repeats.unionByName(_later_boilerplate(hashed, boilerplate_copies))
-    removed = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
-    removals = repeats.groupBy(*_DOCUMENT).agg(removed.alias("removed"))
+    repeats = _later_occurrences(stage(_extensions(matched, min_lines, min_chars)), boilerplate_copies or 0)
+    repeats = _mark_near_copies(stage(repeats), rows, near_copies) if near_copies else repeats
+    run = F.sequence("first", "last")
+    removed = F.when(F.isnull("spared"), run) if near_copies else run
+    removals = repeats.groupBy(*_DOCUMENT).agg(_all_lines(removed).alias("removed"), _all_lines(run).alias("repeated"))
     if drop_emptied:
         numbers = hashed.select(*_DOCUMENT, "lines.number").distinct()
-        emptied = F.size(F.array_except("number", "removed")) == 0
+        emptied = F.size(F.array_except("number", "repeated")) == 0
         removals = removals.join(numbers, _DOCUMENT).withColumn("emptied", emptied).drop("number")
 
     # A hash join spares the texts a sort.
-    rows = rows.join(stage(removals).hint("shuffle_hash"), _DOCUMENT, "left")
+    rows = rows.join(stage(removals.drop("repeated")).hint("shuffle_hash"), _DOCUMENT, "left")
     rows = rows.where("emptied IS NOT TRUE") if drop_emptied else rows
     rows = rows.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split(text, "\n")))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])")
@@ -75,14 +88,21 @@ def remove_repeated_runs(
     return rows.select(*columns, F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"))
 
 
-def _hashed_lines(text: Column) -> Column:
-    """The ``number``, ``hash`` and ``chars`` of each line that is not blank."""
+def _all_lines(runs: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(F.collect_list(runs))))
+
+
+def _hashed_lines(text: Column, notice_chars: int) -> Column:
+    """Of each line that is not blank: ``number``, ``hash``, ``chars``, and whether it is a shorter ``notice``."""
 
     def describe(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("chars"))
+        trimmed = F.btrim(line, F.lit(" \t\r"))
+        chars = F.length(trimmed)
+        notice = (chars < notice_chars) & line.rlike(_NOTICE)
+        fields = {"number": number, "hash": F.xxhash64(trimmed), "chars": chars, "notice": notice}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.filter(F.transform(trimmed, describe), lambda line: line.chars > 0)
+    return F.filter(F.transform(F.split(text, "\n"), describe), lambda line: line.chars > 0)
 
 
 def _fingerprints(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -101,35 +121,55 @@ def _fingerprints(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFram
         return F.struct(lines[index].getField("hash").alias("fingerprint"), around.alias("around"))
 
     # The context is cut before exploding, or every row would get a copy of all lines.
-    selected = F.array_distinct(F.array_compact(F.transform(lines, least_of_window)))
+    notices = F.transform(lines, lambda line, index: F.when(line.notice, index))
+    selected = F.array_compact(F.array_union(F.transform(lines, least_of_window), notices))
     return hashed.select(*_DOCUMENT, F.inline(F.transform(selected, in_context)))
 
 
 def _extensions(positions: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Each way to extend a position up and down into a run that counts: ``content``, ``first`` and ``last`` line."""
+    """Each way to extend a position up and down into a run that counts: ``content``, ``first`` and ``last`` line.
+
+    A notice by itself is ``short``.
+    """
 
     def extended(up: int, down: int) -> Column:
         run = [F.get("around", min_lines - 1 + step) for step in range(-up, down + 1)]
         chars = sum(line.chars for line in run)
         content = F.xxhash64(*[line.getField("hash") for line in run]).alias("content")
         counts = chars.isNotNull() if len(run) == min_lines else chars >= min_chars
-        return F.when(counts, F.struct(content, run[0].number.alias("first"), run[-1].number.alias("last")))
+        found = F.struct(content, run[0].number.alias("first"), run[-1].number.alias("last"), (~counts).alias("short"))
+        return F.when(counts | run[0].notice if len(run) == 1 else counts, found)
 
     ways = [extended(up, down) for up in range(min_lines) for down in range(min_lines - up)]
     return positions.select(*_DOCUMENT, F.inline(F.array_compact(F.array(*ways))))
 
 
-def _later_boilerplate(hashed: DataFrame, min_copies: int) -> DataFrame:
-    """All but the first occurrence of each line that has ``min_copies`` or more, as runs of one line."""
-    lines = hashed.select(*_DOCUMENT, F.inline("lines")).selectExpr(*_DOCUMENT, "hash AS content", "number AS first")
-    frequent = stage(lines.groupBy("content").agg(group_size()).where(F.col("size") >= min_copies))
-    # Repeated rows of one document inflate that count, so the lines that pass are counted again without them.
-    runs = salted_join(lines, frequent, "content", ["doc_id", "first"]).drop("size").distinct()
-    return _later_occurrences(stage(runs), min_copies).withColumn("last", F.col("first"))
-
-
-def _later_occurrences(runs: DataFrame, min_copies: int = 2) -> DataFrame:
+def _later_occurrences(runs: DataFrame, boilerplate_copies: int) -> DataFrame:
+    """The runs whose content has an earlier ``origin``; short ones only if that many documents hold it."""
     position = F.struct(*_DOCUMENT, "first")
-    origins = runs.groupBy("content").agg(F.min(position).alias("origin"), group_size())
-    origins = stage(origins.where(F.col("size") >= min_copies))
+    holders = F.count_distinct(F.when(F.col("short"), F.xxhash64(*_DOCUMENT))).alias("holders")
+    origins = runs.groupBy("content").agg(F.min(position).alias("origin"), group_size(), holders)
+    origins = stage(origins.where(f"size > 1 AND (holders = 0 OR holders >= {boilerplate_copies})").drop("holders"))
     return salted_join(runs, origins, "content", ["doc_id", "first"]).where(position > F.col("origin"))
+
+
+def _mark_near_copies(repeats: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """Add ``spared``, which is null unless a run's document is a near copy of its origin's."""
+    own, source = F.xxhash64(*_DOCUMENT), F.xxhash64(*[f"origin.{name}" for name in _DOCUMENT])
+    repeats, pair = repeats.withColumns({"copy": own, "source": source}), ["copy", "source"]
+    sizes = "text_bytes", "origin.text_bytes"
+    pairs = repeats.where((own != source) & (F.least(*sizes) >= similarity**2 * F.greatest(*sizes)))
+    pairs = stage(pairs.select(*pair).distinct())
+    involved = stage(pairs.select(F.explode(F.array(*pair)).alias("key")).groupBy("key").agg(group_size()))
+
+    words = F.split(F.lower(F.col("row.text").cast("string")), r"\s+")
+    texts = rows.withColumn("key", own).join(involved.hint("shuffle_hash"), "key")
+    texts = texts.select("key", "size", F.explode(F.array(words)).alias("words"))
+    shingle = ", ".join(f"get(words, start + {step})" for step in range(_SHINGLE_WORDS))
+    shingles = f"transform(sequence(0, greatest(size(words) - {_SHINGLE_WORDS}, 0)), start -> hash({shingle}))"
+    sets = stage(texts.selectExpr("key", "size", f"array_distinct({shingles}) AS shingles").dropDuplicates(["key"]))
+    for end in pair:
+        pairs = salted_join(pairs, sets.toDF(end, "size", f"{end}_set"), end, pair).drop("size")
+    common = F.size(F.array_intersect("copy_set", "source_set"))
+    near = pairs.where(common * (1 + similarity) >= similarity * (F.size("copy_set") + F.size("source_set")))
+    return repeats.join(stage(near.select(*pair, F.lit(True).alias("spared"))), pair, "left")
