@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from transitgraph.llm.decontamination import find_benchmark_copies
 from transitgraph.llm.jaccard_join import drop_near_duplicates
 from transitgraph.llm.line_dedup import remove_repeated_runs
+from transitgraph.llm.minhash import JaccardSettings
 from transitgraph.llm.queries import BOILERPLATE_COPIES, MIN_QUALITY, packed, read_table, scored_for_quality
 from transitgraph.sources.scratch import materialize, stage
 
@@ -30,9 +31,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs and boilerplate lines, and correct ``n_chars``. A document goes if only blanks are left."""
+    """Delete repeated runs and boilerplate notices, and correct ``n_chars``. A document goes if all its lines repeat.
+
+    A near copy keeps the lines that it shares with its original, so that the next stage recognises it and drops it.
+    """
     is_changed = F.size("removed_lines") > 0
-    cleaned = remove_repeated_runs(_renamed(docs), drop_emptied=True, boilerplate_copies=BOILERPLATE_COPIES)
+    cleaned = remove_repeated_runs(
+        _renamed(docs), drop_emptied=True, boilerplate_copies=BOILERPLATE_COPIES, near_copies=JaccardSettings.threshold
+    )
     if "n_chars" in docs.columns:
         chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(is_changed, chars).otherwise(F.col("n_chars")))
