@@ -40,7 +40,7 @@ def test_lists_grow_until_every_link_is_found_though_leaves_and_tiles_are_tiny(s
     settings = DescentSettings(leaf_rows=16, tile_rows=50, target_recall=1)
     result, expected = rows(near_duplicate_vectors(table(spark, vectors, SCHEMA), settings)), by_brute_force(vectors)
     assert max(row[1] for row in expected) > 100
-    assert result == [(*row, 1.0) for row in expected]
+    assert [row[:5] for row in result] == [(*row, 1.0) for row in expected]
 
 
 def test_links_that_fit_no_list_are_counted_in_twin_groups_and_around_a_star(spark):
@@ -51,7 +51,7 @@ def test_links_that_fit_no_list_are_counted_in_twin_groups_and_around_a_star(spa
     stacked = np.vstack([*twins, star, star[:2], twins[0][:2], random.normal(size=(50, 64))])
     records = [(int(n), vector, 0) for n, vector in zip(random.permutation(len(stacked)), stacked.tolist())]
     result = rows(near_duplicate_vectors(table(spark, records, SCHEMA), DescentSettings(tile_rows=40)))
-    assert result == [(*row, 1.0) for row in by_brute_force(records)]
+    assert result == [(*row, 1.0, 3 * 90 + 61) for row in by_brute_force(records)]
 
 
 def test_a_single_link_joins_two_large_groups_and_a_near_miss_does_not(spark):
@@ -89,6 +89,13 @@ def test_the_audit_tells_what_a_search_that_was_cut_short_has_missed(spark, vect
     assert result[0][4] == pytest.approx(np.mean(shares), abs=0.03)
 
 
+def test_recall_is_null_if_the_audit_sees_no_link(spark):
+    loose = np.random.default_rng(4).normal(size=(300, 16))
+    records = [(n, vector, 0) for n, vector in enumerate([*loose.tolist(), (loose[0] + 0.01).tolist()])]
+    result = rows(near_duplicate_vectors(table(spark, records, SCHEMA), DescentSettings(audit_rows=5)))
+    assert result == [(*row, None, 0) for row in by_brute_force(records)] and result[0][1] == 1
+
+
 def test_odd_rows(spark):
     def at(cosine):
         return [cosine, math.sqrt(1 - cosine**2)]

@@ -15,8 +15,8 @@ from tests.llm.support import prose, table
 from tests.support import rows, session_setting
 from transitgraph.llm.bloom import broadcast_filter, possible_members
 from transitgraph.llm.classes import smallest_reachable
-from transitgraph.llm.skew import group_size, into_grid, into_tiles, salted_join
-from transitgraph.llm.words import SEGMENT_CHARS, WordHasher, character_table, lower_case
+from transitgraph.llm.skew import group_size, into_grid, into_tiles, salted_fetch, salted_join
+from transitgraph.llm.words import SEGMENT_CHARS, WordHasher, character_table, lower_case, split_words
 from transitgraph.sources.scratch import materialize
 
 
@@ -73,3 +73,22 @@ def test_a_bloom_filter_keeps_all_members_and_few_others(spark):
     words = broadcast_filter(hashes.where("id < 1000"), "hash", 1000).value
     passed = possible_members(words, np.array([value for _, value in rows(hashes)]).view(np.uint64))
     assert list(passed[:1000]) == list(range(1000)) and len(passed) < 1020
+
+
+def test_a_vector_that_stands_in_every_list_is_fetched_by_many_tasks(spark):
+    lists = spark.range(4000).selectExpr("id AS pivot", "explode(array(0L, id)) AS id")
+    vectors = spark.range(4000).selectExpr("id", "array(id) AS vector")
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        fetched = rows(salted_fetch(lists, vectors, "id", ["pivot"]).select("id", "vector", F.spark_partition_id()))
+    assert len(fetched) == 8000 and all(vector == [key] for key, vector, _ in fetched)
+    assert max(Counter(task for key, _, task in fetched if key == 0).values()) < 1500
+
+
+def test_each_character_of_an_unspaced_script_is_a_word():
+    text = "".join(Random(0).choices("ab 山水かก한😀\n", k=500))
+    words = WordHasher(~character_table(np.strings.isspace))(text)
+    expected = re.findall("[山水かก]|[ab한😀]+", text)
+    assert [text[start:end] for start, end in zip(words.starts, words.ends)] == split_words(text) == expected

@@ -25,7 +25,7 @@ from transitgraph.llm.neighbour_lists import (
     true_degrees,
     unit_vectors,
 )
-from transitgraph.llm.skew import group_size, into_grid, salted_join
+from transitgraph.llm.skew import group_size, into_grid, salted_fetch, salted_join
 from transitgraph.sources.scratch import materialize, materialize_and_measure, stage
 
 # In radians, and well above the rounding error of an angle that is taken from a cosine.
@@ -36,11 +36,12 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = De
     """Link rows of equal ``label`` whose ``embedding`` has a cosine of at least the threshold, in double precision.
 
     Returns one row per ``vec_id``: ``n_links``, ``component_id`` (the smallest id that links lead to), ``kept`` (it is
-    that one) and the ``audit_recall`` of the whole search. Equal vectors are searched as one.
+    that one) and the ``audit_recall`` of the whole search. That is measured on the ``audited`` vectors, those of the
+    audit's sample that have a link, and is null if there is none. Equal vectors are searched as one.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null or non-finite
     number. Vectors of different lengths do not link. Rows without an id are left out, and of rows that share an id the
-    usable one with the smallest digest stands for it. Other columns are not returned.
+    usable one with the smallest digest stands for it. No rows give no rows, and other columns are not returned.
     """
     members = _usable_vectors(embeddings).groupBy("id").agg(F.min("content").alias("content"))
     members = stage(members.select("id", "content.*"))
@@ -49,13 +50,14 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = De
     nodes = stage(nodes.select("digest", "size", "first.*"))
 
     vectors = nodes.select("id", "scope", "vector")
-    truth = materialize(true_degrees(vectors, settings))
+    truth, audited = materialize_and_measure(true_degrees(vectors, settings), "count(*)")
     degrees, links = _count_links(descend(vectors, truth, settings), nodes, settings)
-    if (reached := recall(degrees, truth)) < settings.target_recall:
+    reached = recall(degrees, truth)
+    if audited and reached < settings.target_recall:
         warnings.warn(f"recall is only {reached:.3f}; allow more trees or rounds", stacklevel=2)
     classes = classes_of_copies(members.select("id", "digest"), nodes, degrees, links)
     result = classes.selectExpr("id AS vec_id", "n_links", "component AS component_id", "id = component AS kept")
-    return result.withColumn("audit_recall", F.lit(reached))
+    return result.withColumns({"audit_recall": F.lit(reached).cast("double"), "audited": F.lit(audited).cast("long")})
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -158,7 +160,8 @@ def _bridges(members: DataFrame, close: DataFrame, settings: DescentSettings) ->
     visitors = salted_join(names, close, "component", ["id"]).selectExpr("host", "id", "true AS asks")
     residents = names.selectExpr("component AS host", "id", "false AS asks").join(close, "host", "left_semi")
     tiles = into_grid(materialize(visitors.unionByName(residents)), "host", "id", settings.tile_rows)
-    return map_groups(tiles.join(members, "id"), ["host", "row", "column"], compare, "src long, dst long").distinct()
+    tile = ["host", "row", "column"]
+    return map_groups(salted_fetch(tiles, members, "id", tile), tile, compare, "src long, dst long").distinct()
 
 
 def _count_within(crowds: DataFrame, nodes: DataFrame, settings: DescentSettings) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from transitgraph.graph.iteration import both_ways
 from transitgraph.llm.batches import map_groups
-from transitgraph.llm.skew import into_grid, is_among_first
+from transitgraph.llm.skew import into_grid, is_among_first, salted_fetch
 from transitgraph.sources.scratch import materialize_and_measure
 
 _EDGES = "src long, dst long, cosine double"
@@ -71,10 +71,14 @@ def descend(nodes: DataFrame, truth: DataFrame, settings: DescentSettings) -> Da
         offers = both_ways(_neighbours_of_neighbours(lists, nodes, settings, done - 1))
         before, (lists, links) = links, _best_lists(offers.unionByName(lists.select(*offers.columns)), settings)
         if links - before <= settings.settled_share * links:
-            if recall(lists.where(is_link).selectExpr("src AS id", "1 AS found"), listable) >= settings.target_recall:
+            reached = recall(lists.where(is_link).selectExpr("src AS id", "1 AS found"), listable)
+            if reached is not None and reached >= settings.target_recall:
                 break
             offers = leaf_neighbours(nodes, settings, done)
-            lists, links = _best_lists(offers.unionByName(lists.select(*offers.columns)), settings)
+            before, (lists, links) = links, _best_lists(offers.unionByName(lists.select(*offers.columns)), settings)
+            # Where the audit saw no link, what independent trees add is the only sign of links that were missed.
+            if reached is None and before >= settings.target_recall * links:
+                break
     return lists.where(is_link).select("src", "dst", "full")
 
 
@@ -129,9 +133,10 @@ def _neighbours_of_neighbours(lists: DataFrame, nodes: DataFrame, settings: Desc
     followed = lists.where(F.pmod(F.col("place") - turn * settings.fan_out, "length") < settings.fan_out)
     guests = followed.selectExpr("dst AS pivot", "src AS id", "true AS asks")
     guests = guests.unionByName(lists.selectExpr("src AS pivot", "dst AS id", "false AS asks"))
+    tile = ["pivot", "row", "column"]
     return map_groups(
-        into_grid(guests, "pivot", "id", settings.tile_rows).join(nodes, "id"),
-        ["pivot", "row", "column"],
+        salted_fetch(into_grid(guests, "pivot", "id", settings.tile_rows), nodes, "id", tile),
+        tile,
         lambda tiles, bounds: _nearest(tiles, meetings(tiles, bounds), settings),
         _EDGES,
     )
@@ -202,8 +207,11 @@ def true_degrees(nodes: DataFrame, settings: DescentSettings) -> DataFrame:
     return nodes.mapInArrow(count, "id long, degree long").groupBy("id").agg(F.sum("degree").alias("degree"))
 
 
-def recall(counts: DataFrame, truth: DataFrame) -> float:
-    """The mean share of its links that an audited ``id`` has ``found``, so large groups cannot hide missed pairs."""
+def recall(counts: DataFrame, truth: DataFrame) -> float | None:
+    """The mean share of its links that an audited ``id`` has ``found``, so large groups cannot hide missed pairs.
+
+    It is None if no audited vector has a link.
+    """
     shares = counts.join(F.broadcast(truth), "id").agg(F.sum(F.col("found") / F.col("degree"))).first()[0]
     audited = truth.count()
-    return min(round((shares or 0) / audited, 9), 1.0) if audited else 1.0
+    return min(round((shares or 0) / audited, 9), 1.0) if audited else None

@@ -34,7 +34,7 @@ def salted_join(
     The rows of the heaviest keys are dealt out by a hash of ``spread_by``, and their lookup row is repeated to match.
     Only those keys, a fixed number, are broadcast. Any other key holds less than one in that many of the rows.
     """
-    salts = F.least(F.ceil(F.col("size") / _ROWS_PER_SALT), F.lit(_MAX_SALTS)).cast("int")
+    salts = _salts()
     heaviest = lookup.where(F.col("size") > _ROWS_PER_SALT).orderBy(F.desc("size"), key).limit(_HOT_KEYS)
     salted = rows.join(F.broadcast(heaviest.select(key, salts.alias("salt")).distinct()), key, "left")
     salted = salted.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.coalesce("salt", F.lit(1))).cast("int"))
@@ -42,6 +42,20 @@ def salted_join(
     return salted.join(repeated, [key, "salt"], how).drop("salt")
 
 
+def salted_fetch(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Like ``salted_join`` for a wide ``lookup`` that has no sizes. The keys of ``rows`` are counted instead."""
+    heaviest = rows.groupBy(key).agg(group_size()).where(F.col("size") > _ROWS_PER_SALT)
+    heaviest = heaviest.orderBy(F.desc("size"), key).limit(_HOT_KEYS).select(key, _salts().alias("salts"))
+    heaviest, salts = F.broadcast(materialize(heaviest)), F.coalesce("salts", F.lit(1))
+    salted = rows.join(heaviest, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    repeated = lookup.join(heaviest, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("salts").join(repeated.drop("salts"), [key, "salt"]).drop("salt")
+
+
+def _salts() -> Column:
+    return F.least(F.ceil(F.col("size") / _ROWS_PER_SALT), F.lit(_MAX_SALTS)).cast("int")
+
+
 def into_tiles(rows: DataFrame, member: str, part_rows: int) -> DataFrame:
     """Cut each group of ``size`` rows into parts of about ``part_rows``, and copy each row to the tiles of its part.
 
