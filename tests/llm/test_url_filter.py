@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import math
+import re
+import struct
 from random import Random
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
-from tests.llm.support import plan_of, table, with_clashing, words
-from tests.support import rows
+from tests.llm.support import plan_of, stated, table, with_clashing, words
+from tests.support import assert_same_rows, rows
+from transitgraph.llm.queries import url_verdicts
 from transitgraph.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls, train_url_model
+from transitgraph.llm.url_labels import labelled_urls
 
 PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
 RULES = [Rule(BLOCK, "net", "/"), Rule(ALLOW, "a.net", "/en/"), Rule(BLOCK, "b.a.net", "/e")]
@@ -68,3 +75,61 @@ def test_empty_tables(spark):
     assert rows(judge_urls(table(spark, [], PAGES), model, RULES)) == []
     judged = judge_urls(table(spark, [(1, "http://a.test")], PAGES), model)
     assert rows(judged.select("score", "verdict")) == [(0.5, ALLOW)]
+
+
+def murmur3(value):
+    """MurmurHash3 of a 64-bit value, with Spark's seed."""
+
+    def rotated(bits, by):
+        return (bits % 2**32 << by | bits % 2**32 >> 32 - by) % 2**32
+
+    state = 42
+    for word in struct.unpack("<II", struct.pack("<Q", value)):
+        state = (rotated(state ^ rotated(word * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64) % 2**32
+    state ^= 8
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def test_scores_equal_a_plain_sum_of_weights(spark, model):
+    random = Random(1)
+    urls = ["x://" + "".join(random.choices([*"aB-_./é", "casino"], k=random.randrange(20))) for _ in range(100)]
+    judged = judge_urls(table(spark, enumerate(urls), PAGES), model)
+    for host, path, score in rows(judged.select("host", "path", "score")):
+        parts = {"host": f".{host.replace('-', '.').replace('_', '.')}.", "path": path.lower()}
+        parts["any"] = re.sub("[-_/]", ".", "".join(parts.values()) + ".")
+        buckets = {
+            murmur3(xxhash.xxh64_intdigest(text[at : at + size].encode(), xxhash.xxh64_intdigest(part.encode(), 42)))
+            % len(model.weights)
+            for part, text in parts.items()
+            for size in (3, 4, 5)
+            for at in range(len(text) - size + 1)
+        }
+        margin = model.intercept + sum(model.weights[bucket] for bucket in buckets) / math.sqrt(len(buckets) or 1)
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_the_built_in_labels_carry_over_to_held_out_sites(spark):
+    labelled = labelled_urls(spark)
+    is_held_out = F.crc32(F.split("url", "/")[2]) % 4 == 0
+    judged = judge_urls(labelled.where(is_held_out), train_url_model(labelled.where(~is_held_out)))
+    result = rows(judged.select("blocked", "verdict"))
+    assert len(result) > 40 and np.mean([blocked == (verdict == BLOCK) for blocked, verdict in result]) >= 0.8
+
+
+def test_the_built_in_labels_teach_hosts_and_paths(spark):
+    verdicts = {
+        "https://news.example.com/casino/porn/xxx-viagra": BLOCK,
+        "https://roulette.test/": BLOCK,
+        "https://news.example.com/world/harvest": ALLOW,
+        "https://wessex-walks.test/": ALLOW,
+    }
+    judged = judge_urls(table(spark, enumerate(verdicts), PAGES), train_url_model(labelled_urls(spark)))
+    assert dict(rows(judged.select("url", "verdict"))) == verdicts
+
+
+def test_the_rules_decide_the_sample_pages_as_their_sql_does(spark, data_dir):
+    verdicts = url_verdicts(spark, str(data_dir / "sf0.1"))
+    ruled = verdicts.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict)")
+    assert_same_rows(rows(ruled), stated(data_dir / "sf0.1", "url_rule_verdicts"))

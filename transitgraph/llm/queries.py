@@ -18,6 +18,8 @@ from transitgraph.llm.periodic_runs import collapse_periodic_runs
 from transitgraph.llm.quality import score_quality, train_quality_model
 from transitgraph.llm.rule_ledger import BASE, STANDARD, Ledger
 from transitgraph.llm.secret_scan import BASE_PATTERNS, scan_secrets
+from transitgraph.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, train_url_model
+from transitgraph.llm.url_labels import labelled_urls
 from transitgraph.llm.warc import page_id_of, read_archives, sha1_base32, write_archives
 from transitgraph.sources.scratch import new_folder
 
@@ -25,6 +27,12 @@ MIN_QUALITY = 0.3
 BOILERPLATE_COPIES = 5
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,6 +71,12 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's verdict: that of the longest rule that fits, or else of a model of the built-in labelled URLs."""
+    judged = judge_urls(read_table(spark, sf_dir, "pages"), train_url_model(labelled_urls(spark)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class and number of links at a Jaccard similarity of 0.8 or more, on five-word shingles."""
     return similarity_classes(read_table(spark, sf_dir, "documents"))

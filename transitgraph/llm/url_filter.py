@@ -66,18 +66,22 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _ngrams(host: Column, path: Column) -> Column:
-    """Hashes of the character n-grams of host and path. The same n-gram hashes differently in the two."""
+    """Hashes of the character n-grams of host and path, each once for its part and once for wherever it stands.
+
+    So a word that the labels show only in hosts also counts in a path, unless they show it to be harmless there.
+    """
 
     def hashed(part: str, text: Column, chars: int) -> Column:
         ngrams = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{chars}}}))"), 1)
         return F.transform(ngrams, lambda ngram: F.xxhash64(F.lit(part), ngram))
 
     parts = {"host": F.concat(F.lit("."), F.translate(host, "-_", ".."), F.lit(".")), "path": F.lower(path)}
+    parts["any"] = F.translate(F.concat(*parts.values(), F.lit(".")), "-_/", "...")
     return F.concat(*[hashed(part, text, chars) for part, text in parts.items() for chars in _NGRAM_CHARS])
 
 
 def train_url_model(
-    labelled: DataFrame, max_rows: int = 50_000, buckets: int = 1 << 14, regularisation: float = 1e-4
+    labelled: DataFrame, max_rows: int = 50_000, buckets: int = 1 << 16, regularisation: float = 1e-4
 ) -> UrlModel:
     """Fit the model to at most ``max_rows`` distinct rows of ``url`` and boolean ``blocked``, chosen by hash.
 
