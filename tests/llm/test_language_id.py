@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
+from collections import Counter
+from functools import reduce
+from itertools import combinations, groupby
 from random import Random
 
 import numpy as np
@@ -86,3 +89,23 @@ def test_models_of_no_language_and_of_one(spark):
     assert rows(identify_languages(nothing, train_language_model(one))) == []
     assert rows(identify_languages(one, train_language_model(nothing)))[0][3:] == ("und", 0, True)
     assert rows(identify_languages(one, train_language_model(one)))[0][3:] == ("aa", 1, False)
+
+
+def decoded_by_hand(text, model):
+    runs = groupby(f" {text.lower()} ", str.isalpha)
+    symbols = [ord(char) for is_letter, run in runs for char in (run if is_letter else " ")]
+    ngrams = [symbols[at : at + size] for size in (1, 2, 3, 4) for at in range(len(symbols) - size + 1)]
+    counts = Counter(reduce(lambda sum_, code: (sum_ ^ code) * 0x9E3779B1 % 2**32, ngram, 0) >> 18 for ngram in ngrams)
+    margins = sum(math.sqrt(count / len(ngrams)) * model.weights[feature] for feature, count in counts.items())
+    odds = {
+        language: math.exp(-2 * sum(t * math.log1p(math.exp(-bit * m)) for t, bit, m in zip(trust, bits, margins)))
+        for language, trust, bits in zip(model.languages, model.trust, model.code)
+    }
+    return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-3)
+
+
+def test_predictions_equal_counting_and_decoding_by_hand(spark, model):
+    random = Random(9)
+    texts = [", 7 ".join(text_in(lang, random, 2) for lang in random.sample([*ALPHABETS], 3)) for _ in range(60)]
+    result = rows(identify_languages(table(spark, enumerate(texts)), model).select("doc_id", "lang_pred", "score"))
+    assert result == [(n, *decoded_by_hand(text, model)) for n, text in enumerate(texts)]

@@ -34,9 +34,10 @@ def test_each_document_goes_where_the_sum_of_squared_counts_is_least():
 
     for document in range(500):
         length, before = random.randint(1, 20), levels(packer)
-        options = [before + Counter([at + length]) - Counter([at]) for at in (0, *before) if at + length <= 20]
+        highest_first = sorted((0, *before), reverse=True)
+        options = [before + Counter([at + length]) - Counter([at]) for at in highest_first if at + length <= 20]
         packer.add(document, length)
-        assert levels(packer) in options and squares(levels(packer)) == min(map(squares, options))
+        assert levels(packer) == min(options, key=squares)
 
 
 def test_documents_that_fit_stay_whole_unless_padding_is_limited():

@@ -58,6 +58,18 @@ def test_every_stage_takes_effect_and_clean_documents_get_through(spark, folder,
     assert all(checksum == zlib.crc32(ids) for checksum, ids in rows(pieces.select("ids_crc32", "ids")))
 
 
+def test_near_copies_leave_no_stub_and_a_quotation_costs_only_its_lines(spark, folder):
+    random = Random(2)
+    footer = prose(random, 80)
+    originals = [[prose(random, 50) for _ in range(10)] for _ in range(20)]
+    copies = [[edited(random, line, int(n in (2, 7))) for n, line in enumerate(lines)] for lines in originals * 2]
+    quoting = [prose(random, 300), *originals[0][:4]]
+    texts = [footer, *("\n".join([*lines, footer]) for lines in (*originals, quoting, *copies, copies[0]))]
+    cleaned = corpus_pipeline.delete_repeated_lines(spark, table(spark, enumerate(texts)), folder)
+    kept = rows(corpus_pipeline.keep_one_of_each_class(spark, corpus_pipeline.stage(cleaned), folder))
+    assert kept == list(enumerate([footer, *map("\n".join, originals), quoting[0]]))
+
+
 def on_each_stage(spark, docs, folder):
     def apply(stage):
         result = stage[1](spark, docs, folder)

@@ -104,8 +104,8 @@ def pack_documents(
     sequence is cut only at the end of a shard, to leave at most one sequence with more than ``max_padding`` tokens
     free; set that to ``capacity`` to keep such documents whole.
 
-    A null or empty text is the end id alone. Every row is packed, also a repeated one or one without an id. Other
-    columns are not returned.
+    A null or empty text is the end id alone. Every row is packed, also a repeated one or one without an id. A text
+    of any length fills as many sequences as it needs. No rows give no rows, and other columns are not returned.
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive and max_padding must not be negative")

@@ -65,7 +65,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     the files, so a task that is retried leaves no second copy.
 
     Null html is an empty payload, and a null URL is ``about:blank``. Line breaks in a URL are percent-encoded. Repeated
-    rows give repeated records. A page without an id is a response that nothing refers to.
+    rows give repeated records. A page without an id is a response that nothing refers to. A payload of any length is
+    one record, and no rows give no records.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), utf8("html").alias("payload"))
     rows = rows.withColumns({"bytes": F.octet_length("payload"), "digest": sha1_base32(F.col("payload"))})
