@@ -53,9 +53,11 @@ def station_name(station: int) -> str:
 
 def invented_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
+    events, points = _stop_events(random), _service_points(random)
     return {
-        "stop_events": _stop_events(random),
-        "service_points": _service_points(random),
+        "stop_events": events,
+        "service_points": points,
+        "service_point_history": _history(points),
         "passenger_counts": _passenger_counts(random),
         "line_points": _line_points(random),
         "feed_lines": _feed_lines(),
@@ -167,6 +169,23 @@ def _service_points(random: Random) -> list[dict]:
     return list(points.values())
 
 
+def _history(points: list[dict]) -> list[dict]:
+    """On the second day, stations are renamed, moved, closed and opened. On the third, all is as on the first."""
+    changes = {
+        20: {"designationofficial": "Aa, a twin no more"},
+        34: {"designationofficial": "No longer excluded"},
+        12: {"designationofficial": station_name(14)},
+        4: {"designationofficial": "Zz", "wgs84north": 47.5},
+        16: {"wgs84north": 47.1},
+    }
+    changes = {station_id(station): values for station, values in changes.items()}
+    before, after = {"valid_to": DAYS[1] - timedelta(days=1)}, {"valid_from": DAYS[2]}
+    during = {"valid_from": DAYS[1], "valid_to": DAYS[1]}
+    staying = [point | changes.get(point["number"], {}) for point in points if point["number"] != station_id(3)]
+    opened = points[0] | {"number": station_id(ABROAD), "designationofficial": "Border"}
+    return [point | period for point in points for period in (before, after)] + [p | during for p in (*staying, opened)]
+
+
 def _passenger_counts(random: Random) -> list[dict]:
     figures = ["12’300", " 5’000 ", "4’999", "800", "0", "<50", "1'200", "k. A.", "", None, "9" * 19]
     return [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,36 +19,40 @@ DISTANCE_PLACES = 4
 LENGTH_UNITS_PER_KM = 10**DISTANCE_PLACES
 
 
-def line_segments(line_points: DataFrame, nodes: DataFrame) -> DataFrame:
+def line_segments(line_points: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row from each node on a railway line to the next, spanning junctions and unserved stops.
 
     Columns are ``ord``, ``linie``, ``km``, and the id, name and kilometre mark of both ends.
     """
     marks = line_points.where("linie IS NOT NULL").select("ord", "linie", "bpuic", finite(F.col("km")).alias("km1"))
-    points = marks.join(nodes, "bpuic").selectExpr("ord", "linie", "bpuic AS bpuic1", "station_name AS name1", "km1")
+    points = marks.join(nodes, "bpuic")
+    points = points.selectExpr(*by, "ord", "linie", "bpuic AS bpuic1", "station_name AS name1", "km1")
     following = {"bpuic2": "bpuic1", "name2": "name1", "km2": "km1"}
-    segments = with_following(points, Ordering(("linie",), ("km1", "ord")), following)
+    segments = with_following(points, Ordering((*by, "linie"), ("km1", "ord")), following)
     return segments.where("bpuic2 IS NOT NULL").withColumn("km", F.expr("km2 - km1"))
 
 
-def track_distances(segments: DataFrame) -> DataFrame:
+def track_distances(segments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One distance per unordered station pair: the least that any line gives, beside the greatest."""
-    by_pair = orient_by_name(segments).groupBy(*PAIR)
+    by_pair = orient_by_name(segments).groupBy(*by, *PAIR)
     return by_pair.agg(
         F.min("km").alias("km"), F.max("km").alias("max_km"), F.count_distinct("linie").alias("line_count")
     )
 
 
-def with_straight_km(pairs: DataFrame, stations: DataFrame, name: str = "km") -> DataFrame:
+def with_straight_km(pairs: DataFrame, stations: DataFrame, name: str = "km", by: Sequence[str] = ()) -> DataFrame:
     """Add the geodesic distance between both stations' registry positions, null if one has none."""
-    located = attach_ends(pairs, stations, "latitude", "longitude")
+    located = attach_ends(pairs, stations, "latitude", "longitude", by=by)
     return with_geodesic_km(located, name).select(*pairs.columns, name)
 
 
-def measure_links(links: DataFrame, stations: DataFrame, distances: DataFrame, overrides: DataFrame) -> DataFrame:
+def measure_links(
+    links: DataFrame, stations: DataFrame, distances: DataFrame, overrides: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Give each link its rounded ``distance_geodesic`` and ``distance_exact``, then apply the overrides."""
-    along_track = distances.selectExpr(*PAIR, "km AS distance_exact")
-    measured = with_straight_km(links.select(*PAIR), stations, "distance_geodesic").join(along_track, PAIR, "left")
+    link = [*by, *PAIR]
+    along_track = distances.selectExpr(*link, "km AS distance_exact")
+    measured = with_straight_km(links.select(*link), stations, "distance_geodesic", by).join(along_track, link, "left")
     rounded = {name: round_exact(F.col(name), DISTANCE_PLACES) for name in ("distance_geodesic", "distance_exact")}
     return override(measured.withColumns(rounded), overrides, "distance_exact")
 

@@ -2,11 +2,12 @@
 
 Edge patches address stations by registry name, so they work on edges with ``name1`` and ``name2``. Corrections go
 stale as timetables change: one that matches nothing has no effect and is reported as a *finding*, a row of ``kind``,
-``subject`` and ``other``.
+``subject`` and ``other``. With ``by``, edges and patches that agree in those columns are judged by themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,10 +38,10 @@ class Removal:
         marked = edges.withColumn("match", F.expr(self.edge_key)).join(listed, "match", "left")
         return marked.select(*edges.columns, F.expr(f"matched IS NOT NULL AND {self.scope}").alias(flag))
 
-    def stale(self, edges: DataFrame, patches: DataFrame) -> DataFrame:
+    def stale(self, edges: DataFrame, patches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Findings for the patches of this kind that match no edge."""
-        present = edges.where(self.scope).selectExpr(f"{self.edge_key} AS match")
-        return _findings(self._patches(patches).join(present, "match", "left_anti"), f"stale_{self.kind}")
+        present = edges.where(self.scope).selectExpr(*by, f"{self.edge_key} AS match")
+        return _findings(self._patches(patches).join(present, [*by, "match"], "left_anti"), f"stale_{self.kind}", by)
 
     def _patches(self, patches: DataFrame) -> DataFrame:
         return patches.where(F.col("patch_kind") == self.kind).withColumn("match", F.expr(self.patch_key))
@@ -52,22 +53,23 @@ LOOP = Removal("loop", "array(name1, name1)", "array(name1, name2)", scope="bpui
 REMOVE = Removal("remove", "sort_array(array(name1, name2))", "sort_array(array(name1, name2))")
 
 
-def added_links(patches: DataFrame, nodes: DataFrame) -> DataFrame:
+def added_links(patches: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One link per ``add`` patch whose names each belong to exactly one node. Repeated patches give repeated links."""
-    return orient_by_name(_resolve_additions(patches, nodes).dropna(subset=PAIR)).select(*PAIR)
+    return orient_by_name(_resolve_additions(patches, nodes, by).dropna(subset=PAIR)).select(*by, *PAIR)
 
 
-def skipped_additions(patches: DataFrame, nodes: DataFrame) -> DataFrame:
+def skipped_additions(patches: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Findings for the ``add`` patches with an unknown or ambiguous name."""
-    return _findings(_resolve_additions(patches, nodes).where("bpuic1 IS NULL OR bpuic2 IS NULL"), "skipped_add")
+    unresolved = _resolve_additions(patches, nodes, by).where("bpuic1 IS NULL OR bpuic2 IS NULL")
+    return _findings(unresolved, "skipped_add", by)
 
 
-def _resolve_additions(patches: DataFrame, nodes: DataFrame) -> DataFrame:
-    ids = uniquely_named(nodes)
+def _resolve_additions(patches: DataFrame, nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    ids = uniquely_named(nodes, by)
     additions = patches.where(F.col("patch_kind") == ADD)
     for end in "12":
-        lookup = ids.selectExpr(f"station_name AS name{end}", f"bpuic AS bpuic{end}")
-        additions = additions.join(lookup, f"name{end}", "left")
+        lookup = ids.selectExpr(*by, f"station_name AS name{end}", f"bpuic AS bpuic{end}")
+        additions = additions.join(lookup, [*by, f"name{end}"], "left")
     return additions
 
 
@@ -77,10 +79,10 @@ def unknown_patches(patches: DataFrame) -> DataFrame:
     return _findings(patches.where(~known), "unknown_patch")
 
 
-def unknown_stations(edges: DataFrame, registry: DataFrame) -> DataFrame:
+def unknown_stations(edges: DataFrame, registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Findings for the edge ends that the registry lacks."""
-    unknown = edge_ends(edges).join(registry, "bpuic", "left_anti")
-    return _findings(unknown, "unknown_station", subject="string(bpuic)", other="''")
+    unknown = edge_ends(edges, by).join(registry, [*by, "bpuic"], "left_anti")
+    return _findings(unknown, "unknown_station", by, subject="string(bpuic)", other="''")
 
 
 def ambiguous_names(edges: DataFrame, registry: DataFrame) -> DataFrame:
@@ -90,8 +92,10 @@ def ambiguous_names(edges: DataFrame, registry: DataFrame) -> DataFrame:
     return _findings(ambiguous, "ambiguous_name", subject="station_name", other="''")
 
 
-def _findings(rows: DataFrame, kind: str, subject: str = "name1", other: str = "name2") -> DataFrame:
-    return rows.selectExpr(f"'{kind}' AS kind", f"{subject} AS subject", f"{other} AS other").distinct()
+def _findings(
+    rows: DataFrame, kind: str, by: Sequence[str] = (), subject: str = "name1", other: str = "name2"
+) -> DataFrame:
+    return rows.selectExpr(*by, f"'{kind}' AS kind", f"{subject} AS subject", f"{other} AS other").distinct()
 
 
 def override(rows: DataFrame, overrides: DataFrame, column: str) -> DataFrame:

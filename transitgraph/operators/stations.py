@@ -1,7 +1,12 @@
-"""The stop registry, passenger figures and node lists."""
+"""The stop registry, passenger figures and node lists.
+
+Where a function takes ``by``, those columns split both stations and edges into graphs of their own, such as days.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +30,9 @@ TRAFFIC_COLUMNS = {
 }
 
 
-def registry(service_points: DataFrame) -> DataFrame:
+def registry(service_points: DataFrame, *keep: str) -> DataFrame:
     """The service points under their node column names."""
-    return service_points.selectExpr(*[f"{source} AS {name}" for name, source in REGISTRY_COLUMNS.items()])
+    return service_points.selectExpr(*[f"{source} AS {name}" for name, source in REGISTRY_COLUMNS.items()], *keep)
 
 
 def latest_traffic(counts: DataFrame) -> DataFrame:
@@ -55,31 +60,31 @@ def attach_traffic(stations: DataFrame, traffic: DataFrame) -> DataFrame:
     return stations.join(traffic.select("bpuic", *TRAFFIC_COLUMNS), "bpuic", "left")
 
 
-def uniquely_named(stations: DataFrame) -> DataFrame:
+def uniquely_named(stations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``station_name`` and ``bpuic`` of the stations that share their name with no other."""
-    names = stations.groupBy("station_name").agg(F.expr("if(count(*) = 1, min(bpuic), NULL) AS bpuic"))
+    names = stations.groupBy(*by, "station_name").agg(F.expr("if(count(*) = 1, min(bpuic), NULL) AS bpuic"))
     return names.where("bpuic IS NOT NULL")
 
 
-def edge_ends(edges: DataFrame) -> DataFrame:
+def edge_ends(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct stations at either end of an edge."""
-    return edges.selectExpr("explode(array(bpuic1, bpuic2)) AS bpuic").distinct()
+    return edges.selectExpr(*by, "explode(array(bpuic1, bpuic2)) AS bpuic").distinct()
 
 
-def touched_stations(stations: DataFrame, edges: DataFrame) -> DataFrame:
+def touched_stations(stations: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The stations that are an end of some edge."""
-    return stations.join(edge_ends(edges), "bpuic", "left_semi")
+    return stations.join(edge_ends(edges, by), [*by, "bpuic"], "left_semi")
 
 
-def attach_ends(edges: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:
+def attach_ends(edges: DataFrame, stations: DataFrame, *columns: str, by: Sequence[str] = ()) -> DataFrame:
     """Look up station columns for both ends of each edge, as ``<column>1`` and ``<column>2``; null if unknown."""
     result = edges
     for end in "12":
-        lookup = stations.selectExpr(*[f"{name} AS {name}{end}" for name in ("bpuic", *columns)])
-        result = result.join(lookup, f"bpuic{end}", "left")
+        lookup = stations.selectExpr(*by, *[f"{name} AS {name}{end}" for name in ("bpuic", *columns)])
+        result = result.join(lookup, [*by, f"bpuic{end}"], "left")
     return result.select(*edges.columns, *[name + end for end in "12" for name in columns])
 
 
-def attach_names(edges: DataFrame, stations: DataFrame) -> DataFrame:
+def attach_names(edges: DataFrame, stations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the registry names ``name1`` and ``name2``, by which manual corrections address an edge."""
-    return attach_ends(edges, stations.withColumnRenamed("station_name", "name"), "name")
+    return attach_ends(edges, stations.withColumnRenamed("station_name", "name"), "name", by=by)

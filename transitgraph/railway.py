@@ -17,6 +17,7 @@ from transitgraph.operators.edges import PAIR
 from transitgraph.operators.rides import ride_totals, rides
 from transitgraph.operators.shortcuts import shortcuts
 from transitgraph.operators.trips import Trips, condense, overlong_trip_ids
+from transitgraph.operators.validity import PERIOD, History
 from transitgraph.sources.delimited import DAMAGE_COLUMNS, read_delimited
 from transitgraph.sources.folders import Location
 from transitgraph.sources.schemas import CORRECTION_TABLES, conform
@@ -39,6 +40,9 @@ class Railway:
     events stay lazy. Aggregated ones are checkpointed, so several jobs that share a ``Railway`` share their work.
     """
 
+    # The columns that split everything from the registry on into graphs of their own.
+    by: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, load: TableLoader):
         self.spark = spark
         self._loader = load
@@ -55,7 +59,7 @@ class Railway:
         return self._once(f"input {table}", lambda: self._loader(table))
 
     @_derived
-    def _typed_events(self) -> DataFrame | None:
+    def typed_events(self) -> DataFrame | None:
         """The stop events, if they were supplied typed rather than as the feed's text."""
         rows = self._load("stop_events")
         is_typed = rows is not None and {*cleaning.EVENT_COLUMNS, "defect"} <= set(rows.columns)
@@ -99,9 +103,15 @@ class Railway:
         """A new ``Railway`` with some inputs replaced."""
         return Railway(self.spark, lambda table: tables[table] if table in tables else self._load(table))
 
+    def with_trips(self, trips: Trips) -> Railway:
+        """A new ``Railway`` that takes these trips, such as stored ones, instead of deriving them from the events."""
+        railway = self.with_tables()
+        railway._built["trips"] = trips
+        return railway
+
     def table(self, name: str, optional: Sequence[str] = ()) -> DataFrame:
         """An input table with its declared and ``optional`` columns. An absent correction table counts as empty."""
-        rows = self._typed_events if name == "stop_events" and self._typed_events else self._load(name)
+        rows = self.typed_events if name == "stop_events" and self.typed_events else self._load(name)
         if rows is None:
             if name not in CORRECTION_TABLES:
                 raise FileNotFoundError(f"the input has no table {name}")
@@ -139,13 +149,13 @@ class Railway:
 
     def nodes_of(self, graph_edges: DataFrame) -> DataFrame:
         """A graph's node list: the registered stations it touches, with elevation overrides."""
-        touched = stations.touched_stations(self.stations, graph_edges)
+        touched = stations.touched_stations(self.stations, graph_edges, self.by)
         return patches.override(touched, self.table("elevation_overrides"), "elevation")
 
     @_derived
     def events(self) -> DataFrame:
-        """The stop events, typed."""
-        return self._typed_events or cleaning.parse_events(self.table("stop_events"))
+        """The stop events, typed, and with their ``source_file`` if they name one."""
+        return self.typed_events or cleaning.parse_events(self.table("stop_events", ["source_file"]))
 
     @_derived
     def quarantine(self) -> DataFrame:
@@ -189,8 +199,8 @@ class Railway:
 
     @_derived
     def runs(self) -> Trips:
-        """The trips condensed over all days."""
-        return condense(self.trips)
+        """The trips condensed over all days of a graph."""
+        return condense(self.trips, self.by)
 
     @_derived
     def daily_runs(self) -> Trips:
@@ -200,13 +210,13 @@ class Railway:
     @_derived
     def leg_totals(self) -> DataFrame:
         """Named edge totals of all legs, and whether a patch has ``excluded`` the edge."""
-        named = stations.attach_names(edges.leg_totals(self.runs), self.registry)
+        named = stations.attach_names(edges.leg_totals(self.runs, self.by), self.registry, self.by)
         return materialize(patches.EXCLUDE.mark(named, self.patches, "excluded"))
 
     @_derived
     def ride_totals(self) -> DataFrame:
         """Named edge totals of all rides, before patches."""
-        return materialize(stations.attach_names(ride_totals(self.runs), self.registry))
+        return materialize(stations.attach_names(ride_totals(self.runs, self.by), self.registry, self.by))
 
     @_derived
     def _kept_leg_totals(self) -> DataFrame:
@@ -215,12 +225,12 @@ class Railway:
     @_derived
     def stops_edges(self) -> DataFrame:
         """The next-stop graph: a train calls at the first station and next at the second."""
-        return edges.weighted_edges(self._kept_leg_totals)
+        return edges.weighted_edges(self._kept_leg_totals, self.by)
 
     @_derived
     def changes_edges(self) -> DataFrame:
         """The direct-ride graph: a train calls at the first station and later at the second."""
-        return edges.weighted_edges(patches.LOOP.apply(self.ride_totals, self.patches))
+        return edges.weighted_edges(patches.LOOP.apply(self.ride_totals, self.patches), self.by)
 
     @_derived
     def temporal_edges(self) -> DataFrame:
@@ -230,53 +240,90 @@ class Railway:
     @_derived
     def served(self) -> DataFrame:
         """The registry entries that the next-stop graph touches. They are the nodes of the track graph."""
-        return materialize(stations.touched_stations(self.registry, self._kept_leg_totals))
+        return materialize(stations.touched_stations(self.registry, self._kept_leg_totals, self.by))
 
     @_derived
     def candidate_links(self) -> DataFrame:
         """The next-stop graph as unordered pairs of registered stations."""
-        return edges.undirected(self._kept_leg_totals)
+        return edges.undirected(self._kept_leg_totals, self.by)
 
     @_derived
     def shortcuts(self) -> DataFrame:
-        return materialize(shortcuts(self.candidate_links, self.runs))
+        return materialize(shortcuts(self.candidate_links, self.runs, self.by))
 
     @_derived
     def observed_links(self) -> DataFrame:
         """The candidate links that no trip witnesses against, before patches."""
-        return self.candidate_links.join(self.shortcuts, PAIR, "left_anti")
+        return self.candidate_links.join(self.shortcuts, [*self.by, *PAIR], "left_anti")
 
     @_derived
     def track_links(self) -> DataFrame:
         """Neighbours on the track after manual removals and additions, with their ``origin``. May hold repeats."""
-        observed = patches.REMOVE.apply(self.observed_links, self.patches).selectExpr(*PAIR, "'observed' AS origin")
-        added = patches.added_links(self.patches, self.served).selectExpr(*PAIR, "'added' AS origin")
+        link = (*self.by, *PAIR)
+        observed = patches.REMOVE.apply(self.observed_links, self.patches).selectExpr(*link, "'observed' AS origin")
+        added = patches.added_links(self.patches, self.served, self.by).selectExpr(*link, "'added' AS origin")
         return materialize(observed.unionByName(added))
 
     @_derived
     def line_segments(self) -> DataFrame:
-        return distances.line_segments(self.table("line_points"), self.served)
+        return distances.line_segments(self.table("line_points"), self.served, self.by)
 
     @_derived
     def track_distances(self) -> DataFrame:
-        return distances.track_distances(self.line_segments)
+        return distances.track_distances(self.line_segments, self.by)
 
     @_derived
     def stations_edges(self) -> DataFrame:
         """The track links with their geodesic and track distances."""
-        overrides = self.table("distance_overrides")
-        return materialize(distances.measure_links(self.track_links, self.served, self.track_distances, overrides))
+        links, overrides = self.track_links, self.table("distance_overrides")
+        return materialize(distances.measure_links(links, self.served, self.track_distances, overrides, self.by))
 
     @_derived
     def track_graph(self) -> DataFrame:
         """The track links, each once and without self-loops."""
-        return self.track_links.where("bpuic1 != bpuic2").select(*PAIR).distinct()
+        return self.track_links.where("bpuic1 != bpuic2").select(*self.by, *PAIR).distinct()
 
     @_derived
     def measured_track_graph(self) -> DataFrame:
         """The track graph with each link's ``length`` in decimetres, null where it has none."""
         links = self.stations_edges.where("bpuic1 != bpuic2")
-        return materialize(links.select(*PAIR, distances.link_length().alias("length")).distinct())
+        return materialize(links.select(*self.by, *PAIR, distances.link_length().alias("length")).distinct())
+
+
+class DailyRailway(Railway):
+    """A railway with one graph per service day, each built with the registry that was valid on that day."""
+
+    by = ("service_day",)
+
+    def __init__(self, railway: Railway):
+        super().__init__(railway.spark, railway._load)
+        self._undated = railway
+        self.history = History.of(stations.registry(self.table("service_point_history"), *PERIOD), "bpuic")
+
+    @property
+    def trips(self) -> Trips:
+        return self._undated.trips
+
+    @property
+    def runs(self) -> Trips:
+        return self._undated.daily_runs
+
+    @_derived
+    def registry(self) -> DataFrame:
+        """For each day, the entries of the stations that its trips call at."""
+        return self.history.as_of(self.runs.calls, "service_day")
+
+    @_derived
+    def patches(self) -> DataFrame:
+        """The patches once for each day, since they may match on one and be stale on another."""
+        days = self.runs.calls.agg(F.collect_set(F.unix_date("service_day"))).first()[0]
+        each_day = F.explode(F.transform(F.lit(days).cast("array<int>"), F.date_from_unix_date))
+        return self.table("edge_patches").withColumn("service_day", each_day)
+
+    @_derived
+    def named_calls(self) -> DataFrame:
+        named = self.history.select("station_name").attach(self.calls, "service_day", spread_by="ord")
+        return named.withColumn("stop_name", F.coalesce("stop_name", "station_name"))
 
 
 Source = str | Railway

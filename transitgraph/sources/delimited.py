@@ -30,14 +30,19 @@ _DIALECT = {
 _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
-def write_delimited(rows: DataFrame, folder: Location, name: str, partition_by: Sequence[str] = ()) -> None:
+def write_delimited(
+    rows: DataFrame, folder: Location, name: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> None:
     """Write ``rows`` as the list ``name`` in ``folder``, replacing an earlier list of that name.
 
-    Headers are upper case, null is an empty field and empty text is quoted. Unless the list is partitioned, part files
-    in name order keep the order of sorted rows.
+    Headers are upper case, null is an empty field and empty text is quoted. With ``sort_by``, the part files of
+    each folder hold the rows in that order, taken by name.
     """
+    if sort_by:
+        rows = rows.orderBy(*partition_by, *sort_by)
+    elif partition_by:
+        rows = rows.hint("rebalance", *partition_by)
     headed = rows.toDF(*[column if column in partition_by else column.upper() for column in rows.columns])
-    headed = headed.hint("rebalance", *partition_by) if partition_by else headed
     writer = headed.write.partitionBy(*partition_by).options(**_DIALECT, partitionOverwriteMode="static")
     writer.csv((folder / name).path, mode="overwrite")
 
@@ -58,7 +63,7 @@ def read_delimited(spark: SparkSession, path: str, table: str, null_tokens: Sequ
 
     No line is lost or repaired. One with stray quotes, or with more or fewer fields than its header, is *damaged*. In a
     lookup table it stops the job. Among stop events it gives a row without values but with the ``DAMAGE_COLUMNS``,
-    which the jobs quarantine.
+    which the jobs quarantine. Stop events also name their ``source_file``.
     """
     declared = TABLES[table]
     kinds = {name: kind for name, kind in declared.items() if name != "ord"}
@@ -78,7 +83,7 @@ def read_delimited(spark: SparkSession, path: str, table: str, null_tokens: Sequ
 
     if table == "stop_events":
         damage = [F.when(is_damaged, F.col(name)) for name in ("source_file", "raw_line")]
-        return stage(records.select(*declared, *damage).toDF(*declared, *DAMAGE_COLUMNS))
+        return stage(records.select(*declared, "source_file", *damage).toDF(*declared, "source_file", *DAMAGE_COLUMNS))
     complaint = F.format_string("%s has a damaged line: %s", "source_file", F.left("raw_line", F.lit(200)))
     checked = F.when(is_damaged, F.raise_error(complaint)).otherwise(True).alias("checked")
     return stage(records.select(*declared, checked)).drop("checked")

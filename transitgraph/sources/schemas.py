@@ -54,6 +54,9 @@ SOURCE_TABLES = {
     "feed_lines": {"ord": "bigint", "source_file": "string", "raw_line": "string"},
 }
 
+# The registry over time: each version holds from and to a day, both included, or without end where that is null.
+SOURCE_TABLES["service_point_history"] = {**SOURCE_TABLES["service_points"], "valid_from": "date", "valid_to": "date"}
+
 CORRECTION_TABLES = {
     "station_aliases": {"alias_name": "string", "bpuic": "bigint", "station_name": "string"},
     "edge_patches": {"patch_kind": "string", "name1": "string", "name2": "string"},
