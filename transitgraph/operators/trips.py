@@ -105,6 +105,16 @@ class Trips:
         return self.short.groupBy(*self.key).agg(stops.alias("stops"))
 
 
+def distinct_calls(trips: Trips, *columns: str) -> Trips:
+    """The calls at a station; of those in a trip that agree in station and scheduled times, only the first listed."""
+    call = (*trips.key, "bpuic", "arrival_minute", "departure_minute")
+    first = F.min("ord").alias("ord"), *[F.min_by(name, "ord").alias(name) for name in columns]
+    located = trips.transform(lambda calls: calls.where("bpuic IS NOT NULL"))
+    # Shuffled by trip alone, the short ones need no further shuffle for whatever is done along them next.
+    by_trip = Trips(trips.key, located.short.repartition(*TRIP), located.long)
+    return by_trip.transform(lambda calls: calls.groupBy(*call).agg(*first))
+
+
 def ordered_stops(trips: Trips) -> DataFrame:
     """The calls of trips that have several, with their ``stop_no`` in time order and the ``trip_calls``."""
     numbered = trips.in_time_order(lambda calls, order: with_position(calls, order, "stop_no", size="trip_calls"))
