@@ -16,8 +16,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from transitgraph import Railway
-from transitgraph.graph import junctions
-from transitgraph.operators import lookups, ordered, repeated_join, tiling, trips
+from transitgraph.graph import junctions, least_squares
+from transitgraph.operators import closest_pairs, lookups, monotone, ordered, repeated_join, tiling, trips
 from transitgraph.sources.schemas import TABLES
 from transitgraph.sql import statement
 
@@ -45,7 +45,7 @@ class World:
         self.railway = Railway.open(spark, self.folder)
         self._started: dict[Callable, Future] = {}
         self._database = duckdb.connect()
-        for table in TABLES:
+        for table in (name for name in TABLES if (folder / f"{name}.parquet").exists()):
             self._database.sql(f"CREATE VIEW {table} AS FROM '{folder / table}.parquet'")
 
     @classmethod
@@ -109,6 +109,9 @@ def lowered_limits() -> Iterator[None]:
         patch.setattr(lookups, "SHARD_ROWS", 10)
         patch.setattr(junctions, "HUB_CORRIDORS", 2)
         patch.setattr(junctions, "_RETIRE_EVERY", 1)
+        patch.setattr(monotone, "PIECE_VALUES", 4)
+        patch.setattr(least_squares, "BLOCK_NODES", 4)
+        patch.setattr(closest_pairs, "LISTED_PAIRS", 4)
         yield
 
 

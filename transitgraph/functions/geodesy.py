@@ -8,6 +8,8 @@ auxiliary sphere: its length ``sigma``, the sine of its azimuth at the equator a
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ def earth_centred_km(latitude: Column, longitude: Column) -> tuple[Column, Colum
     return from_axis * F.cos(east), from_axis * F.sin(east), normal * (1 - _ECCENTRICITY_SQUARED) * F.sin(north)
 
 
+def longest_geodesic_km(chord_km: Column) -> Column:
+    """An upper bound on the geodesic between two positions that a straight line of this length joins.
+
+    No geodesic bends more than a meridian does at the equator, and none is longer than half the equator.
+    """
+    diameter = 2 * EQUATORIAL_RADIUS_KM * (1 - _ECCENTRICITY_SQUARED)
+    arc = F.when(chord_km < 0.99 * diameter, diameter * F.asin(chord_km / diameter))
+    return arc.otherwise(math.pi * EQUATORIAL_RADIUS_KM)
+
+
 def with_geodesic_km(pairs: DataFrame, name: str = "km") -> DataFrame:
     """Add the distance from (``latitude1``, ``longitude1``) to (``latitude2``, ``longitude2``).
 

@@ -23,16 +23,21 @@ def spanning_forest(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, chosen, links.select("src", "dst").limit(0)).distinct()
 
 
-def _contract(links: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """Shrink the graph until no link is left (Boruvka's algorithm, with links ranked by a hash).
+def least_spanning_forest(links: DataFrame) -> DataFrame:
+    """Each ``link`` that Kruskal's algorithm would choose, going by that column, which must differ between links."""
+    chosen = [level.select("link") for level in _contract(links, (), rank="link")]
+    return reduce(DataFrame.union, chosen, links.select("link").limit(0)).distinct()
+
+
+def _contract(links: DataFrame, keys: Sequence[str], rank: str | None = None) -> list[DataFrame]:
+    """Shrink the graph until no link is left (Boruvka's algorithm, with links ranked by a column or else a hash).
 
     Every node hooks onto its first-ranked ``link`` and joins the ``group`` that following the hooks leads to. That
     leaves about a third of the nodes, so the levels are logarithmic in number whatever the graph's diameter.
     """
     low, high = "least(src, dst)", "greatest(src, dst)"
-    ranked = links.where("src != dst").selectExpr(
-        *keys, "src", "dst", f"struct(xxhash64({low}, {high}) AS rank, {low} AS src, {high} AS dst) AS link"
-    )
+    rank = rank or f"struct(xxhash64({low}, {high}) AS rank, {low} AS src, {high} AS dst)"
+    ranked = links.where("src != dst").selectExpr(*keys, "src", "dst", f"{rank} AS link")
     ranked, remaining = materialize_and_measure(ranked, "count(*)")
     levels = []
     while remaining:
