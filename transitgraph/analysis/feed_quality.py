@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from transitgraph.functions.names import folded
 from transitgraph.operators.cleaning import is_car_train, is_running, is_train, train_calls
 from transitgraph.operators.edges import PAIR
 from transitgraph.operators.ordered import with_position
 from transitgraph.operators.patches import LOOP
+from transitgraph.operators.similar_names import with_words_added, within_edits
 from transitgraph.operators.trips import TRIP, legs
 from transitgraph.railway import Railway, Source
+from transitgraph.sources.scratch import materialize
+
+SUGGESTED_EDITS = 2
 
 
 def cleaning_funnel(spark: SparkSession, source: Source) -> DataFrame:
@@ -110,14 +112,33 @@ def stop_name_mismatches(spark: SparkSession, source: Source) -> DataFrame:
 
     A difference is ``cosmetic`` if it lies only in surrounding spaces, Unicode composition or letter case.
     """
-
-    # Spark has no Unicode normalisation. Only distinct spellings reach Python, never the calls.
-    @F.pandas_udf("string")
-    def plain(names: pd.Series) -> pd.Series:
-        return names.map(lambda name: unicodedata.normalize("NFC", name.strip(" ")).lower())
-
     railway = Railway.open(spark, source)
     spellings = railway.calls.groupBy("bpuic", "stop_name").agg(F.count("*").alias("calls"))
     mismatches = spellings.join(railway.registry, "bpuic").where("stop_name != station_name")
-    cosmetic = plain("stop_name") == plain("station_name")
+    cosmetic = folded("stop_name") == folded("station_name")
     return mismatches.select("bpuic", "stop_name", "station_name", "calls", cosmetic.alias("cosmetic"))
+
+
+def stale_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
+    """Suggest the station that was meant where a correction or the feed uses a name that the registry lacks.
+
+    Names are compared without surrounding spaces, Unicode composition and letter case. Every service point is suggested
+    whose name is at most two edits away, or is followed by further words in the unknown name. ``distance`` counts the
+    edits either way, and ``source`` says where the name stands: in a ``patch``, an ``elevation`` or the ``feed``.
+    """
+    railway = Railway.open(spark, source)
+    used = (
+        railway.patches.selectExpr("'patch' AS source", "explode(array(name1, name2)) AS name")
+        .union(railway.table("elevation_overrides").selectExpr("'elevation'", "station_name"))
+        .union(railway.table("stop_events").selectExpr("'feed'", "haltestellen_name"))
+    )
+    known = materialize(railway.registry.select("bpuic", "station_name", folded("station_name").alias("text2")))
+    unknown = used.dropna().distinct().join(known.selectExpr("station_name AS name"), "name", "left_anti")
+    unknown = materialize(unknown.withColumn("text1", folded("name")))
+
+    sides = unknown.selectExpr("text1 AS text"), known.selectExpr("text2 AS text")
+    sent, meant = (side.where("text != ''").distinct() for side in sides)
+    pairs = within_edits(sent, meant, SUGGESTED_EDITS).union(with_words_added(sent, meant)).distinct()
+    suggestions = pairs.join(unknown, "text1").join(known, "text2")
+    distance = F.levenshtein("text1", "text2").cast("long").alias("distance")
+    return suggestions.select("source", "name", "bpuic", "station_name", distance)

@@ -1,4 +1,4 @@
-"""Stop patterns that are variants of one route."""
+"""Stop patterns that are variants of one route, or share a part of it."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitgraph.operators.ordered import Ordering, with_position
-from transitgraph.operators.patterns import distinct_patterns, pattern_stations
+from transitgraph.operators.patterns import STOP_SEPARATOR, distinct_patterns, pattern_stations, pattern_stops
+from transitgraph.operators.shared_runs import closed_runs
 from transitgraph.operators.tiling import tiled_join
 from transitgraph.railway import Railway, Source
 from transitgraph.sources.scratch import materialize, materialize_and_measure
 
 MIN_SIMILARITY = Fraction(4, 5)
+SHORTEST_SHARED_RUN = 3
 
 
 def similar_stop_patterns(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,3 +64,18 @@ def similar_sets(sets: DataFrame, threshold: Fraction, largest: int | None = Non
     )
     similar = sizes.where(f"{under} * shared >= {over} * either")
     return similar.selectExpr("set_id1", "set_id2", "shared / either AS similarity")
+
+
+def shared_stop_runs(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the stretches of three or more consecutive stops that several stop patterns share, and their trips.
+
+    A stretch is listed unless all its patterns also share a longer one around it, so a trunk appears beside the longer
+    stretches that only some of its patterns follow. Direction matters, and a stop without a station ends a stretch.
+    """
+    stops = pattern_stops(Railway.open(spark, source).trips).toDF("sequence", "weight", "place", "item")
+    return closed_runs(stops, SHORTEST_SHARED_RUN).select(
+        F.array_join(F.col("items").cast("array<string>"), STOP_SEPARATOR).alias("run"),
+        F.size("items").cast("long").alias("stops"),
+        F.col("sequences").alias("patterns"),
+        F.col("weight").alias("trips"),
+    )

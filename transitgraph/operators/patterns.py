@@ -39,6 +39,19 @@ def representative_trips(trips: Trips) -> Trips:
     return kept.in_feed_order(lambda calls, order: with_position(calls, order, "stop_no")).transform(materialize)
 
 
+def pattern_stops(trips: Trips) -> DataFrame:
+    """One row per stop of each distinct ``pattern``, by number, with its ``trips``, ``stop_no`` and ``bpuic``."""
+    patterns = distinct_patterns(trips, digest_long=True).withColumnRenamed("pattern", "text")
+    patterns = materialize(patterns.withColumn("pattern", F.monotonically_increasing_id()))
+    is_digested = F.col("stops") >= _PIECE_CALLS
+    stops = patterns.where(~is_digested).select("pattern", "trips", F.posexplode(F.split("text", STOP_SEPARATOR)))
+    stops = stops.selectExpr("pattern", "trips", "pos + 1L AS stop_no", "try_cast(col AS bigint) AS bpuic")
+    if trips.long is None:
+        return stops
+    calls = trips.long.select(*TRIP, "ord", "bpuic").join(patterns.where(is_digested).drop("text"), list(TRIP))
+    return stops.unionByName(with_position(calls, Ordering(TRIP, ["ord"]), "stop_no").select(*stops.columns))
+
+
 def pattern_stations(pattern: Column) -> Column:
     """The distinct stations of a pattern, sorted."""
     known = F.array_remove(F.split(pattern, STOP_SEPARATOR), UNKNOWN_STOP)
