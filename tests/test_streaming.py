@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from random import Random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.invented import invented_tables
-from tests.support import write_table
+from tests.support import feed, rows, trip, write_table
 from transitgraph.sources.folders import Location
+from transitgraph.sources.store import StoredTable, TableStore
 from transitgraph.streaming import calls, trips
 from transitgraph.streaming.batches import read_event_stream
 
@@ -49,3 +52,39 @@ def test_batches_and_restarts_do_not_matter(spark, odd, tmp_path, monkeypatch, e
     write_table(landing / "1.parquet", "stop_events", [])
     write_table(landing / "2.parquet", "stop_events", events[700:])
     odd.assert_matches(run(), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("latest_call_reports", calls.CALL_REPORTS),
+        ("station_departures", calls.DEPARTURE_WINDOWS),
+        ("trip_summaries", trips.TRIP_SUMMARIES),
+    ],
+)
+def test_a_batch_of_one_row_leaves_the_stored_files_of_its_day_alone(spark, empty, tmp_path, job, table):
+    events = feed(*[trip(f"T{n % 50}", (n, None, "08:00")) for n in range(101)])
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+
+    def deliver(name, batch):
+        write_table(landing / name, "stop_events", batch)
+        JOBS[job](read_event_stream(spark, str(landing)), empty.railway, output)
+        return set(TableStore(Location(spark, output)).read(table).inputFiles())
+
+    before, after = deliver("0.parquet", events[:-1]), deliver("1.parquet", events[-1:])
+    written = sum(pq.read_metadata(urlparse(file).path).num_rows for file in after - before)
+    assert before < after and written <= 2
+
+
+def test_each_day_is_compacted_by_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("transitgraph.sources.store._EARLIEST_COMPACTION", 2)
+    store, table = TableStore(Location(spark, str(tmp_path))), StoredTable("sums", "day date, n bigint", "day")
+
+    def total(changes):
+        return changes.groupBy("day").sum("n").toDF("day", "n")
+
+    for days in (2, 1, 1):
+        with store.step("add") as step:
+            step.accumulate(table, spark.range(days).selectExpr("DATE'2026-01-01' + int(id) AS day", "1L AS n"), total)
+    assert [n for _, n in rows(store.read(table))] == [3, 1]

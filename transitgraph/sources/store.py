@@ -25,7 +25,7 @@ from transitgraph.sources.folders import Location
 # For each table, the folders that hold each of its days; a table that is not split has the one day "".
 _Folders = dict[str, dict[str, list[str]]]
 
-# A table of changes is compacted once it has this many folders and the changes outweigh the first, or at the latest.
+# A table of changes is compacted beyond this many folders once the changes outweigh the first, or at the latest.
 _EARLIEST_COMPACTION = 8
 _LATEST_COMPACTION = 256
 
@@ -119,17 +119,19 @@ class Step:
         self.live.setdefault(table.name, {}).update({day: [path] for day, path in folders.items()})
 
     def accumulate(self, table: StoredTable, changes: DataFrame, total: Callable[[DataFrame], DataFrame]) -> None:
-        """Append the ``total`` of ``changes`` to a table that is not split; its readers apply ``total`` to all of it.
+        """Append the ``total`` of ``changes``. The table's readers apply ``total`` to all of it.
 
-        The table is rewritten as its total only when the changes have outgrown it, so on average a step costs what
-        its own changes do.
+        A day, or a table that is not split, is rewritten as its total only when the changes have outgrown it. So on
+        average a step costs what its own changes do.
         """
-        paths = self.live.get(table.name, {}).get("", [])
-        sizes = [(self.store.folder / path).size() for path in paths] if len(paths) >= _EARLIEST_COMPACTION else []
-        if sizes and (sum(sizes[1:]) >= sizes[0] or len(sizes) >= _LATEST_COMPACTION):
-            self.replace(table, total(self.store.read(table).unionByName(changes)))
-        else:
-            self.append(table, total(changes))
+        _, days = self.append(table, total(changes))
+        paths = [path for day in days for path in self._if_outgrown(self.live[table.name][day])]
+        if paths:
+            self.replace(table, total(_read_folders(self.store.folder, table, paths)))
+
+    def _if_outgrown(self, paths: list[str]) -> list[str]:
+        sizes = [(self.store.folder / path).size() for path in paths] if len(paths) > _EARLIEST_COMPACTION else []
+        return paths if sizes and (sum(sizes[1:]) >= sizes[0] or len(sizes) > _LATEST_COMPACTION) else []
 
     def _write(self, table: StoredTable, rows: DataFrame) -> dict[str, str]:
         path = f"{table.name}/step={uuid.uuid4()}"

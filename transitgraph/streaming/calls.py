@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from transitgraph.functions.times import seconds_between
 from transitgraph.operators.cleaning import CALL_COLUMNS, malformed_events, parse_events
 from transitgraph.railway import Railway
 from transitgraph.sources.folders import Location
-from transitgraph.sources.scratch import materialize
 from transitgraph.sources.store import Step, StoredTable
 from transitgraph.streaming.batches import apply_batches
 
@@ -56,12 +57,11 @@ def stream_latest_call_reports(events: DataFrame, output: str) -> DataFrame:
     newest = [F.max_by(name, "ord").alias(name) for name in ("cancelled", "arrival_forecast", "departure_forecast")]
     reports = parse_events(events).where("readable AND trip_id IS NOT NULL AND bpuic IS NOT NULL")
 
-    def upsert(step: Step, batch: DataFrame) -> None:
-        known = _with_stored_days(step, CALL_REPORTS, batch).groupBy(*call)
-        step.replace(CALL_REPORTS, known.agg(F.max("ord").alias("ord"), *newest, F.sum("reports").alias("reports")))
+    def combine(rows: DataFrame) -> DataFrame:
+        calls = rows.groupBy(*call).agg(F.max("ord").alias("ord"), *newest, F.sum("reports").alias("reports"))
+        return calls.select(*CALL_REPORTS.columns)
 
-    reports = reports.withColumn("reports", F.lit(1)).select(*CALL_REPORTS.columns)
-    return apply_batches(reports, output, upsert).read(CALL_REPORTS)
+    return _keep_combined(reports.withColumn("reports", F.lit(1)), output, CALL_REPORTS, combine)
 
 
 def stream_station_departures(events: DataFrame, lookups: Railway, output: str) -> DataFrame:
@@ -85,13 +85,15 @@ def stream_station_departures(events: DataFrame, lookups: Railway, output: str)
             F.max("max_delay").alias("max_delay"),
         )
 
-    def update(step: Step, batch: DataFrame) -> None:
-        step.replace(DEPARTURE_WINDOWS, combine(_with_stored_days(step, DEPARTURE_WINDOWS, combine(batch))))
+    return _keep_combined(departures, output, DEPARTURE_WINDOWS, combine).drop("window_day")
+
 
-    return apply_batches(departures, output, update).read(DEPARTURE_WINDOWS).drop("window_day")
+def _keep_combined(
+    stream: DataFrame, output: str, table: StoredTable, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Append each batch, combined, to a table that is compacted now and then. Returns all of it, combined."""
 
+    def append(step: Step, batch: DataFrame) -> None:
+        step.accumulate(table, batch, combine)
 
-def _with_stored_days(step: Step, table: StoredTable, rows: DataFrame) -> DataFrame:
-    """The rows, together with everything stored for the days they fall on."""
-    rows = materialize(rows)
-    return step.store.read(table, table.days_of(rows)).unionByName(rows)
+    return combine(apply_batches(stream.select(*table.columns), output, append).read(table))

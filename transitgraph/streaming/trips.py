@@ -52,13 +52,13 @@ def stream_temporal_network(events: DataFrame, lookups: Railway, output: str) ->
 def stream_trip_summaries(events: DataFrame, lookups: Railway, output: str) -> DataFrame:
     """Assemble each train's run from its calls: origin, destination, times and number of stops."""
 
-    def upsert(step: Step, calls: DataFrame) -> None:
-        touched = add_calls(step, calls)
-        stored = step.store.read(TRIP_SUMMARIES, TRIP_SUMMARIES.days_of(touched))
-        unchanged = stored.join(touched.where("NOT is_new").select(*TRIP).distinct(), list(TRIP), "left_anti")
-        step.replace(TRIP_SUMMARIES, unchanged.unionByName(summarise_trips(touched)))
+    def newest(summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(*TRIP).agg(F.max_by(F.struct("*"), "calls").alias("newest")).select("newest.*")
 
-    return apply_batches(_calls(events, lookups), output, upsert).read(TRIP_SUMMARIES)
+    def append(step: Step, calls: DataFrame) -> None:
+        step.accumulate(TRIP_SUMMARIES, summarise_trips(add_calls(step, calls)), newest)
+
+    return newest(apply_batches(_calls(events, lookups), output, append).read(TRIP_SUMMARIES))
 
 
 def summarise_trips(calls: DataFrame) -> DataFrame:
