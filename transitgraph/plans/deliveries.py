@@ -7,12 +7,12 @@ Only those differences are written. Edges are summed and patched when they are r
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from transitgraph.operators.edges import PAIR, TOTALS, sum_totals, with_mean_duration
+from transitgraph.operators.lookups import join_lookup
 from transitgraph.operators.patches import LOOP, Removal
 from transitgraph.operators.rides import ride_subtotals
 from transitgraph.operators.stations import attach_names
@@ -28,12 +28,18 @@ CALLS = StoredTable(
 )
 EDGE_COLUMNS = "bpuic1 bigint, bpuic2 bigint, num_connections bigint, timed_connections bigint, total_minutes bigint"
 RIDE_EDGES = StoredTable("edges", f"{EDGE_COLUMNS}, first_day date, last_day date")
+DELIVERED_CALLS = StoredTable(
+    "calls", f"{CALLS.schema}, file_date date, source_file string, first_ord bigint", day_column="service_day"
+)
+MERGED = StoredTable("merged", "file_date date, events bigint, checksum bigint, last_ord bigint, step_no bigint")
+
+_FILE = ["file_date", "source_file"]
 
 
-def add_calls(step: Step, calls: DataFrame) -> DataFrame:
+def add_calls(step: Step, calls: DataFrame, table: StoredTable = CALLS) -> DataFrame:
     """Store new calls. Returns every call of their trips, with ``is_new`` telling them from the earlier ones."""
-    new, days = step.append(CALLS, calls.where("trip_id IS NOT NULL"))
-    earlier = step.store.read(CALLS, days).join(new.select(*TRIP).distinct(), list(TRIP), "left_semi")
+    new, days = step.append(table, calls.where("trip_id IS NOT NULL"))
+    earlier = step.store.read(table, days).join(new.select(*TRIP).distinct(), list(TRIP), "left_semi")
     return new.withColumn("is_new", F.lit(True)).unionByName(materialize(earlier).withColumn("is_new", F.lit(False)))
 
 
@@ -53,30 +59,80 @@ def as_patched_edges(totals: DataFrame, lookups: Railway, removal: Removal) -> D
 
 
 def merge_daily_deliveries(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep a stored direct-ride graph current by merging each daily delivery that it does not hold yet.
+    """Keep a stored direct-ride graph current by merging whatever it does not hold yet of each daily delivery.
 
-    Returns the graph, with the first and last service day of each edge's rides.
+    A further file for a date that is merged already is merged too, once. Events are recognised by their
+    ``source_file`` if they name one, and else by ``ord``. Nothing is ever taken back. Returns the graph, with the first
+    and last service day of each edge's rides.
     """
     railway = Railway.open(spark, source)
     store = TableStore(output_folder(spark, output, "deliveries"))
-    events, file_date = railway.table("stop_events"), F.col("file_date")
-    # This filter reaches the scan, so the files of merged deliveries are skipped.
-    new = events.where(file_date.isNull() | ~file_date.isin(*map(date.fromisoformat, store.applied)))
-    file_dates = [row.file_date for row in new.where("betriebstag IS NOT NULL").select(file_date).distinct().collect()]
-    if None in file_dates:
-        raise ValueError("every stop event needs a file_date; semicolon files carry it in their name, as YYYY-MM-DD")
-    for delivery in sorted(file_dates):
-        _merge_delivery(store, railway, delivery)
+    merged_before = set(store.applied)
+    for delivery in _unmerged(railway.table("stop_events", ["source_file"]), store):
+        _merge_delivery(store, railway, delivery, is_late=str(delivery.file_date) in merged_before)
     edges = as_patched_edges(_net_rides(store.read(RIDE_EDGES)), railway, LOOP)
     return edges.select(*PAIR, "num_connections", "avg_duration", "first_day", "last_day")
 
 
-def _merge_delivery(store: TableStore, railway: Railway, file_date: date) -> None:
-    with store.step(str(file_date)) as step:
-        calls = add_calls(step, railway.calls.where(F.col("file_date") == file_date))
+def _unmerged(events: DataFrame, store: TableStore) -> list[Row]:
+    """The deliveries whose events are not those that were merged, by date."""
+    merged = {row.file_date: row for row in store.read(MERGED).orderBy("step_no").collect()} if store.steps else {}
+    is_merged = F.col("file_date").isin(*merged)
+    deliveries = _deliveries(events.where(F.isnull("file_date") | ~is_merged))
+    if merged:
+        # Parquet answers both questions from its footers, so merged files are read again only if something came late.
+        later = events.where(is_merged & (F.col("ord") > max(row.last_ord for row in merged.values())))
+        if events.count() != sum(row.events for row in [*merged.values(), *deliveries]) or not later.isEmpty():
+            deliveries = _deliveries(events)
+    if any(row.file_date is None and row.sound for row in deliveries):
+        raise ValueError("every stop event needs a file_date; semicolon files carry it in their name, as YYYY-MM-DD")
+    known = {row[:3] for row in merged.values()}
+    return sorted(row for row in deliveries if row.file_date and row[:3] not in known)
+
+
+def _deliveries(events: DataFrame) -> list[Row]:
+    identity = "source_file" if "source_file" in events.columns else "ord"
+    summaries = events.groupBy("file_date").agg(
+        F.count("*").alias("events"),
+        F.sum(F.shiftright(F.xxhash64(identity), 40)).alias("checksum"),
+        F.max("ord").alias("last_ord"),
+        F.count("betriebstag").alias("sound"),
+    )
+    return summaries.collect()
+
+
+def _merge_delivery(store: TableStore, railway: Railway, delivery: Row, is_late: bool) -> None:
+    calls = railway.calls.where(F.col("file_date") == delivery.file_date)
+    names_files = "source_file" in calls.columns
+    if names_files:
+        calls = join_lookup(calls, _first_ords(railway, [delivery]), _FILE, spread_by="ord")
+    else:
+        calls = calls.selectExpr("*", "string(NULL) AS source_file", "bigint(NULL) AS first_ord")
+    if is_late:
+        calls, identity = materialize(calls.select(*DELIVERED_CALLS.columns)), _FILE if names_files else ["ord"]
+        stored = store.read(DELIVERED_CALLS, DELIVERED_CALLS.days_of(calls))
+        calls = calls.join(stored.select(*identity).distinct(), identity, "left_anti")
+
+    with store.step(str(delivery.file_date)) as step:
+        calls = add_calls(step, calls, DELIVERED_CALLS)
+        calls = _renumbered(calls, railway) if names_files else calls
         changes = ride_subtotals(Trips.of(before_and_after(calls)))
         changes = changes.selectExpr(*PAIR, *TOTALS, "service_day AS first_day", "service_day AS last_day")
         step.accumulate(RIDE_EDGES, changes, _net_rides)
+        record = railway.spark.range(1, numPartitions=1).select(*map(F.lit, (*delivery[:4], store.steps)))
+        step.append(MERGED, record.toDF(*MERGED.columns).to(StructType.fromDDL(MERGED.schema)))
+
+
+def _first_ords(railway: Railway, deliveries: list[Row]) -> DataFrame:
+    events = railway.events.where(F.col("file_date").isin(*[row.file_date for row in deliveries]))
+    return materialize(events.groupBy(*_FILE).agg(F.min("ord").alias("first_ord")))
+
+
+def _renumbered(calls: DataFrame, railway: Railway) -> DataFrame:
+    """Give stored calls their present ``ord``. Files count in name order, so a late one moves those behind it."""
+    present = _first_ords(railway, calls.select("file_date").distinct().collect()).toDF(*_FILE, "present_ord")
+    moved = join_lookup(calls, present, _FILE, spread_by="ord")
+    return moved.withColumn("ord", F.expr("ord + coalesce(present_ord - first_ord, 0)")).select(*calls.columns)
 
 
 def _net_rides(changes: DataFrame) -> DataFrame:
