@@ -21,14 +21,15 @@ from transitgraph.sources.folders import Location
 RULES = {
     "too_short": "n_words < 10",
     "repeated_phrases": "100 * n_repeat_words > 20 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "mostly_repeated_lines": "100 * n_dup_lines > 60 * n_lines",
     "stuttering": "100 * n_doubled_words > 30 * n_words",
     "symbols": "100 * n_symbols > 30 * n_words",
     "shouting": "100 * n_capitals > 50 * word_chars",
     "garbled": "100 * n_garbled > word_chars",
+    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
     "word_length": "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
     "few_letters": "100 * n_letter_words < 80 * n_words",
-    "digits": "100 * n_digits > 20 * word_chars",
+    "digits": "100 * n_digits > 30 * word_chars",
     "exclamations": "100 * n_exclamations > 20 * n_words",
     "bullet_lines": "100 * n_bullet_lines > 90 * n_lines",
     "ellipsis_lines": "100 * n_ellipsis_lines > 30 * n_lines",
@@ -55,8 +56,8 @@ class Policy:
 BASE = Policy("base-1", ("too_short", "repeated_phrases"))
 STANDARD = Policy(
     "standard-1",
-    (*BASE.required, "repeated_lines", "stuttering", "symbols", "shouting", "garbled"),
-    advisory=("word_length", "few_letters", "digits", "exclamations", "bullet_lines", "ellipsis_lines"),
+    (*BASE.required, "mostly_repeated_lines", "stuttering", "symbols", "shouting", "garbled"),
+    ("repeated_lines", "word_length", "few_letters", "digits", "exclamations", "bullet_lines", "ellipsis_lines"),
     tolerance=1,
 )
 STRICT = Policy("strict-1", STANDARD.rules)
