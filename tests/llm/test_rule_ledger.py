@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.support import junk, plan_of, prose, stated, table, with_clashing
 from tests.support import assert_same_rows, rows
-from transitgraph.llm.queries import quality_rule_verdicts, read_table
+from transitgraph.llm.queries import quality_rule_ablations, quality_rule_verdicts, read_table
 from transitgraph.llm.rule_ledger import BASE, RULES, STANDARD, STRICT, Ledger, Policy
 from transitgraph.llm.text_measures import MEASURES
 
@@ -129,3 +129,5 @@ def test_the_sample_tables_match_the_sql_and_the_labels(spark, data_dir):
     judged = verdicts.where("NOT base_failed").join(read_table(spark, str(data_dir / "sf0.01"), "labels"), "doc_id")
     assert judged.selectExpr("avg(int(int(kept) = quality))").first()[0] >= 0.98
     assert not verdicts.where("base_failed AND kept").count()
+    too_short = quality_rule_ablations(spark, str(data_dir / "sf0.01")).where("rule = 'too_short'")
+    assert sum(failing for (failing,) in rows(too_short.select("failing"))) == verdicts.where("n_words < 10").count()

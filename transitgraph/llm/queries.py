@@ -163,11 +163,16 @@ def summarise_runs(documents: DataFrame) -> DataFrame:
     )
 
 
+def _stored_ledger(documents: DataFrame, *keep: str) -> Ledger:
+    folder = new_folder(documents.sparkSession, "ledger")
+    ledger = Ledger.of(documents, keep=keep).write(folder.path)
+    folder.remove_at_exit()
+    return ledger
+
+
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the rule ledger of all documents, and give each one's verdict under the standard policy."""
-    folder = new_folder(spark, "ledger")
-    ledger = Ledger.of(read_table(spark, sf_dir, "documents")).write(folder.path)
-    folder.remove_at_exit()
+    ledger = _stored_ledger(read_table(spark, sf_dir, "documents"))
     base = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     base_failed = f"failures & {ledger.mask(BASE.required)} != 0 AS base_failed"
     return ledger.verdicts(STANDARD).selectExpr(
@@ -175,6 +180,11 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each source and rule of the standard policy, the documents that fail it and those that only it removes."""
+    return _stored_ledger(read_table(spark, sf_dir, "documents"), "source").ablations(STANDARD, by=["source"])
+
+
 def best_documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best by BM25."""
     return search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -8,15 +8,18 @@ import struct
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from transitgraph.llm.batches import decode, each_bytes, release_memory, slices_by_bytes
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 ID_BYTES = 4
 _MEMORY_BYTES = 40 << 20
 _BYTES_AT_ONCE = 4 << 20
@@ -54,6 +57,9 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Imported here, so that the other operators work without this package.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
