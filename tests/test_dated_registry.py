@@ -8,13 +8,15 @@ from random import Random
 import pytest
 
 from tests.invented import ABROAD, DAYS, invented_tables, station_id, station_name
-from tests.support import World, assert_same_rows, rows, session_setting
+from tests.support import World, assert_same_rows, feed, rows, session_setting, trip
 from transitgraph.operators.validity import History, InvalidPeriodError, versions_from_snapshots
 from transitgraph.plans.dated_registry import DAILY_TRACK_GRAPH_SQL, track_graph_with_dated_registry
 from transitgraph.plans.networks import GRAPHS
 from transitgraph.plans.stations import NODE_SCHEMA
 from transitgraph.sources.delimited import read_export
 from transitgraph.sources.folders import Location
+from transitgraph.streaming.batches import read_event_stream
+from transitgraph.streaming.calls import stream_clean_stop_events
 
 VERSIONS = "key long, name string, valid_from date, valid_to date"
 
@@ -101,3 +103,14 @@ def test_earlier_output_is_replaced_but_not_by_a_history_that_overlaps(spark, od
         doubled = odd.railway.with_tables(service_point_history=history.union(history.limit(1)))
         track_graph_with_dated_registry(spark, doubled, str(folder))
     assert (folder / "_STATUS").read_text() == "finished"
+
+
+def test_an_alias_with_a_period_applies_only_on_its_days_in_batches_and_streams(spark, tmp_path):
+    events = feed(*[trip("T", (9, None, "08:00"), day=f"{n}.1.2026", haltestellen_name="Siding") for n in (1, 2, 3, 4)])
+    world = World.of(spark, tmp_path, stop_events=events)
+    aliases = [("Siding", 1, "Old", None, day(1)), ("Siding", 2, "New", day(3), None)]
+    schema = "alias_name string, bpuic long, station_name string, valid_from date, valid_to date"
+    railway = world.railway.with_tables(station_aliases=spark.createDataFrame(aliases, schema))
+    stream = read_event_stream(spark, f"{tmp_path}/stop_events.*")
+    for calls in (railway.calls, stream_clean_stop_events(stream, railway, str(tmp_path / "out"))):
+        assert rows(calls.select("ord", "bpuic")) == list(enumerate([1, 1, 9, 2]))

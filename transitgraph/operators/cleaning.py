@@ -19,6 +19,7 @@ from transitgraph.functions.parsing import (
     parse_second,
 )
 from transitgraph.operators.lookups import join_lookup
+from transitgraph.operators.validity import PERIOD, History
 
 # The feed's product name for trains, and its line label for car trains.
 TRAIN = "Zug"
@@ -127,9 +128,16 @@ def train_calls(events: DataFrame) -> DataFrame:
 
 
 def merge_aliases(calls: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Move calls at a satellite stop, recognised by its name in the feed, to its main station."""
-    mains = aliases.selectExpr("alias_name AS stop_name", "bpuic AS main_bpuic", "station_name AS main_name")
-    merged = join_lookup(calls, mains, ["stop_name"], spread_by="ord").withColumns(
+    """Move calls at a satellite stop, recognised by its name in the feed, to its main station.
+
+    Aliases that have ``valid_from`` and ``valid_to`` apply only on those service days.
+    """
+    mains = aliases.withColumnsRenamed({"alias_name": "stop_name", "bpuic": "main_bpuic", "station_name": "main_name"})
+    if set(PERIOD) <= set(aliases.columns):
+        matched = History.of(mains, "stop_name").attach(calls, "service_day", spread_by="ord")
+    else:
+        matched = join_lookup(calls, mains, ["stop_name"], spread_by="ord")
+    merged = matched.withColumns(
         {"bpuic": F.coalesce("main_bpuic", "bpuic"), "stop_name": F.coalesce("main_name", "stop_name")}
     )
     return merged.select(*calls.columns)

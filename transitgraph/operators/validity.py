@@ -58,8 +58,15 @@ class History:
         return materialize(holding.select(day, "version.*").drop(*PERIOD))
 
     def attach(self, rows: DataFrame, day: str, spread_by: str) -> DataFrame:
-        """Add to event-sized ``rows`` the columns of the version that holds on their ``day``; null if none does."""
-        return join_lookup(rows, self.as_of(rows, day), [day, self.key], spread_by)
+        """Add to event-sized ``rows`` the columns of the version that holds on their ``day``; null if none does.
+
+        A stream cannot tell its days ahead, so each of its rows is tried against the versions of its key instead.
+        """
+        if not rows.isStreaming:
+            return join_lookup(rows, self.as_of(rows, day), [day, self.key], spread_by)
+        holds = f"{self.key} = version_key AND {day} BETWEEN nvl(valid_from, {day}) AND nvl(valid_to, {day})"
+        versions = self.versions.withColumnRenamed(self.key, "version_key")
+        return rows.join(versions, F.expr(holds), "left").drop("version_key", *PERIOD)
 
 
 def versions_from_snapshots(snapshots: DataFrame, taken_on: str) -> DataFrame:

@@ -125,7 +125,7 @@ class Railway:
         return hashlib.sha256(repr(parts).encode()).hexdigest()
 
     def _checksums(self, table: str) -> tuple:
-        rows = self.table(table, DAMAGE_COLUMNS)
+        rows = self.table(table, (*DAMAGE_COLUMNS, *PERIOD))
         row_hash = F.xxhash64(*[part for name in rows.columns for part in (F.isnull(name), F.col(name))])
         return tuple(rows.agg(F.count("*"), F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 40))).first())
 
@@ -166,7 +166,7 @@ class Railway:
         return rows.withColumn("defect", F.expr("if(damaged_line IS NULL, defect, 'shape')"))
 
     def with_aliases(self, events: DataFrame) -> DataFrame:
-        return cleaning.merge_aliases(events, self.table("station_aliases"))
+        return cleaning.merge_aliases(events, self.table("station_aliases", PERIOD))
 
     @_derived
     def calls(self) -> DataFrame:
