@@ -81,25 +81,35 @@ def _meet(items: DataFrame, few: DataFrame, function: Callable[..., pa.Table], s
     return items.groupBy("group", "part").cogroup(copies.groupBy("group", "part")).applyInArrow(function, schema)
 
 
-def _precedes(earlier: pa.Table, later: pa.Table) -> np.ndarray:
-    """Whether each item of one table precedes each of the other."""
+def _ballots(items: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each ballot, the rows of the items that it ranks and their places."""
+    votes = items["votes"].combine_chunks()
+    rows, ballots, places = (column.to_numpy() for column in (votes.value_parent_indices(), *votes.flatten().flatten()))
+    order = ballots.argsort()
+    names, starts = np.unique(ballots[order], return_index=True)
+    return {name: (rows[own], places[own]) for name, own in zip(names.tolist(), np.split(order, starts[1:]))}
 
-    def votes_of(items: pa.Table) -> list[np.ndarray]:
-        votes = items["votes"].combine_chunks()
-        return [column.to_numpy() for column in (votes.value_parent_indices(), *votes.flatten().flatten())]
 
-    (rows, row_ballots, row_places), (columns, column_ballots, column_places) = votes_of(earlier), votes_of(later)
+def _precedes(earlier: pa.Table, later: pa.Table) -> np.ndarray:
+    """Whether each item of one table precedes each of the other."""
+    down, across = _ballots(earlier), _ballots(later)
     margins = np.zeros((len(earlier), len(later)), np.int32)
-    for ballot in np.intersect1d(row_ballots, column_ballots):
-        down, across = row_ballots == ballot, column_ballots == ballot
-        margins[rows[down, None], columns[across]] += np.sign(column_places[across] - row_places[down, None])
+    for ballot in down.keys() & across.keys():
+        (rows, row_places), (columns, column_places) = down[ballot], across[ballot]
+        margins[rows[:, None], columns] += np.sign(column_places - row_places[:, None])
     return margins > 0
 
 
 def _follow_rule(items: pa.Table) -> pa.Table:
-    """The items in the order in which the rule takes them, each with the count that is ``waiting`` at its ``step``."""
+    """The items in the order in which the rule takes them, each with the count that is ``waiting`` at its ``step``.
+
+    Items that are only a window of their group bring that count along.
+    """
     items = items.sort_by("item")
-    precedes, waiting = _precedes(items, items), items["waiting"].to_numpy().copy()
+    precedes = _precedes(items, items)
+    if "waiting" not in items.column_names:
+        items = items.append_column("waiting", pa.array(precedes.sum(axis=0)))
+    waiting = items["waiting"].to_numpy().copy()
     order, counts = [], []
     for _ in range(len(items)):
         order.append(waiting.argmin())
@@ -118,7 +128,7 @@ def _count_preceding(items: pa.Table, others: pa.Table) -> pa.Table:
 
 
 def _order_whole(items: pa.Table) -> pa.Table:
-    ordered = _follow_rule(_count_preceding(items, items).append_column("votes", items["votes"]))
+    ordered = _follow_rule(items)
     position, forced = ordered["step"].to_numpy() + 1, ordered["waiting"].to_numpy() > 0
     return pa.table({"item": ordered["item"], "position": position, "forced": forced})
 

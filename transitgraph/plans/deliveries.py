@@ -84,7 +84,7 @@ def _unmerged(events: DataFrame, store: TableStore) -> list[Row]:
         later = events.where(is_merged & (F.col("ord") > max(row.last_ord for row in merged.values())))
         if events.count() != sum(row.events for row in [*merged.values(), *deliveries]) or not later.isEmpty():
             deliveries = _deliveries(events)
-    if any(row.file_date is None and row.sound for row in deliveries):
+    if any(row.lacks_date for row in deliveries):
         raise ValueError("every stop event needs a file_date; semicolon files carry it in their name, as YYYY-MM-DD")
     known = {row[:3] for row in merged.values()}
     return sorted(row for row in deliveries if row.file_date and row[:3] not in known)
@@ -96,7 +96,7 @@ def _deliveries(events: DataFrame) -> list[Row]:
         F.count("*").alias("events"),
         F.sum(F.shiftright(F.xxhash64(identity), 40)).alias("checksum"),
         F.max("ord").alias("last_ord"),
-        F.count("betriebstag").alias("sound"),
+        F.expr("any(file_date IS NULL AND betriebstag IS NOT NULL) AS lacks_date"),
     )
     return summaries.collect()
 

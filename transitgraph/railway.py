@@ -106,6 +106,7 @@ class Railway:
     def with_trips(self, trips: Trips) -> Railway:
         """A new ``Railway`` that takes these trips, such as stored ones, instead of deriving them from the events."""
         railway = self.with_tables()
+        railway._built = {name: built for name, built in self._built.copy().items() if name.startswith("checksums")}
         railway._built["trips"] = trips
         return railway
 
@@ -199,8 +200,8 @@ class Railway:
 
     @_derived
     def runs(self) -> Trips:
-        """The trips condensed over all days of a graph."""
-        return condense(self.trips, self.by)
+        """The trips condensed over all days."""
+        return condense(self.trips)
 
     @_derived
     def daily_runs(self) -> Trips:
