@@ -17,6 +17,7 @@ from transitgraph.operators.ordered import Ordering, with_following, with_positi
 from transitgraph.operators.repeated_join import RepeatedJoin
 from transitgraph.operators.rides import ride_totals
 from transitgraph.operators.tiling import tiled_join
+from transitgraph.operators.validity import History, with_period
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +94,25 @@ def test_a_large_lookup_spreads_the_hub_and_the_null_key_without_adaptive_execut
     assert max(Counter(row[-1] for row in joined).values()) < len(joined) / 5
 
 
+@pytest.mark.parametrize("dated", [False, True])
+def test_a_large_lookup_spreads_the_hub_of_a_stream(spark, tmp_path, dated):
+    calls = spark.range(9000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id", "DATE'2026-01-01' AS day")
+    calls.write.parquet(str(tmp_path / "landing"))
+    stream = spark.readStream.schema(calls.schema).parquet(str(tmp_path / "landing"))
+    names = spark.range(8000).selectExpr("id AS key", "-id AS name")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+            if dated:
+                named = History.of(with_period(names), "key").attach(stream, "day", "id")
+            else:
+                named = join_lookup(stream, names, ["key"], "id")
+            writer = named.withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
+            writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    joined = rows(spark.read.parquet(str(tmp_path / "out")))
+    assert_same_rows([row[:-1] for row in joined], rows(calls.join(names, "key", "left")))
+    assert max(Counter(row[-1] for row in joined).values()) < len(joined) / 4
+
+
 def test_a_small_lookup_shuffles_nothing(spark, frame, capsys):
     join_lookup(frame, spark.range(60).selectExpr("id AS key", "-id AS name"), ["key"], "place").explain()
     assert "hashpartitioning" not in capsys.readouterr().out

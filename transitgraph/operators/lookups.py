@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from transitgraph.sources.scratch import materialize
 
 SHARD_ROWS = 500_000
+STREAM_SHARDS = 32
 _HOT_KEYS = 4096
 
 
@@ -18,12 +19,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
 
     A lookup within Spark's broadcast threshold needs no shuffle. Beyond it, the keys are counted first. The rows of the
     heaviest, null included, are dealt out to shards by a hash of ``spread_by``, and their lookup rows are repeated to
-    match. A stream cannot be counted ahead, so it is joined as it is and the size of its batches bounds a key.
+    match. A stream cannot be counted ahead, so all its keys are dealt out.
     """
-    if not (rows.isStreaming or _is_broadcast(lookup)):
-        # The size may only have been overestimated. A checkpoint knows the true one.
-        lookup = materialize(lookup)
-    if rows.isStreaming or _is_broadcast(lookup):
+    if rows.isStreaming:
+        dealt, repeated, shard = deal_out(rows, lookup, spread_by)
+        return dealt.join(repeated, [*keys, *shard], "left").drop(*shard)
+    lookup = _with_true_size(lookup)
+    if _is_broadcast(lookup):
         return rows.join(lookup, list(keys), "left")
 
     key_hash = F.xxhash64(*keys).alias("key_hash")
@@ -36,6 +38,23 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     return dealt.join(repeated, [*keys, "shard"], "left").drop("shard")
 
 
+def deal_out(rows: DataFrame, lookup: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join whose hot keys are not known, and the columns on which they must agree beside their keys.
+
+    Unless the lookup is broadcast, every key is spread over ``STREAM_SHARDS``, each with its copy of the lookup row.
+    """
+    lookup = _with_true_size(lookup)
+    if _is_broadcast(lookup):
+        return rows, lookup, []
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64(spread_by), F.lit(STREAM_SHARDS)))
+    return dealt, lookup.withColumn("shard", F.explode(F.lit(list(range(STREAM_SHARDS))))), ["shard"]
+
+
+def _with_true_size(lookup: DataFrame) -> DataFrame:
+    """A size beyond the threshold may only have been overestimated. A checkpoint knows the true one."""
+    return lookup if _is_broadcast(lookup) else materialize(lookup)
+
+
 def _is_broadcast(lookup: DataFrame) -> bool:
     """Whether Spark's own size check will broadcast this side of a join. Asking runs no job."""
     threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

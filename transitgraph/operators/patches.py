@@ -28,14 +28,14 @@ class Removal:
     edge_key: str
     scope: str = "true"
 
-    def apply(self, edges: DataFrame, patches: DataFrame) -> DataFrame:
+    def apply(self, edges: DataFrame, patches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The edges that no patch of this kind matches."""
-        return self.mark(edges, patches, "patched").where("NOT patched").drop("patched")
+        return self.mark(edges, patches, "patched", by).where("NOT patched").drop("patched")
 
-    def mark(self, edges: DataFrame, patches: DataFrame, flag: str) -> DataFrame:
+    def mark(self, edges: DataFrame, patches: DataFrame, flag: str, by: Sequence[str] = ()) -> DataFrame:
         """Add a column that says whether a patch of this kind matches the edge."""
-        listed = self._patches(patches).selectExpr("match", "true AS matched").distinct()
-        marked = edges.withColumn("match", F.expr(self.edge_key)).join(listed, "match", "left")
+        listed = self._patches(patches).selectExpr(*by, "match", "true AS matched").distinct()
+        marked = edges.withColumn("match", F.expr(self.edge_key)).join(listed, [*by, "match"], "left")
         return marked.select(*edges.columns, F.expr(f"matched IS NOT NULL AND {self.scope}").alias(flag))
 
     def stale(self, edges: DataFrame, patches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -73,10 +73,10 @@ def _resolve_additions(patches: DataFrame, nodes: DataFrame, by: Sequence[str])
     return additions
 
 
-def unknown_patches(patches: DataFrame) -> DataFrame:
+def unknown_patches(patches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Findings for the patches of no known kind."""
     known = F.col("patch_kind").isin(EXCLUDE.kind, LOOP.kind, REMOVE.kind, ADD)
-    return _findings(patches.where(~known), "unknown_patch")
+    return _findings(patches.where(~known), "unknown_patch", by)
 
 
 def unknown_stations(edges: DataFrame, registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -85,11 +85,11 @@ def unknown_stations(edges: DataFrame, registry: DataFrame, by: Sequence[str] =
     return _findings(unknown, "unknown_station", by, subject="string(bpuic)", other="''")
 
 
-def ambiguous_names(edges: DataFrame, registry: DataFrame) -> DataFrame:
+def ambiguous_names(edges: DataFrame, registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Findings for the names of edge ends that several registry entries bear."""
-    shared = registry.groupBy("station_name").count().where("count > 1")
-    ambiguous = touched_stations(registry, edges).join(shared, "station_name", "left_semi")
-    return _findings(ambiguous, "ambiguous_name", subject="station_name", other="''")
+    shared = registry.groupBy(*by, "station_name").count().where("count > 1")
+    ambiguous = touched_stations(registry, edges, by).join(shared, [*by, "station_name"], "left_semi")
+    return _findings(ambiguous, "ambiguous_name", by, subject="station_name", other="''")
 
 
 def _findings(

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitgraph.operators.lookups import join_lookup
+from transitgraph.operators.lookups import deal_out, join_lookup
 from transitgraph.sources.scratch import materialize, materialize_and_measure
 
 PERIOD = ("valid_from", "valid_to")
@@ -43,6 +43,37 @@ class History:
         """Keep the key, the period and the given columns."""
         return History(self.versions.select(self.key, *PERIOD, *columns), self.key)
 
+    def merged(self) -> History:
+        """Make one version of those that follow each other without a gap and agree in every column."""
+        content = self.versions.drop(*PERIOD).columns
+        in_order = Window.partitionBy(self.key).orderBy(F.asc_nulls_first("valid_from"))
+        follows = F.date_diff("valid_from", F.lag("valid_to").over(in_order)).eqNullSafe(1)
+        agrees = F.lag(F.struct(*content)).over(in_order).eqNullSafe(F.struct(*content))
+        marked = self.versions.withColumns({"fresh": ~(follows & agrees), "place": F.row_number().over(in_order)})
+        stretches = marked.withColumn("stretch", F.count_if("fresh").over(in_order)).groupBy(*content, "stretch")
+        return History(materialize(stretches.agg(*_whole_period("place")).drop("stretch")), self.key)
+
+    def follow_renames(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        """Respell ``columns`` of ``rows``, which address keys by their ``name``, as that name was in each period.
+
+        A name stands for a key if no other key has ever borne it. A row then comes once for each period in which every
+        one of its keys keeps one version, within its own period if it has one. Other names stay as they are.
+        """
+        sole_key = F.expr(f"if(min({self.key}) = max({self.key}), min({self.key}), NULL) AS {self.key}")
+        bearers = self.versions.groupBy(F.col(name).alias("written")).agg(sole_key)
+        spellings = bearers.join(self.versions, self.key).select("written", F.struct(name, *PERIOD).alias("spelling"))
+        rows = with_period(rows)
+        for column in columns:
+            # Both functions skip nulls, which is just what an open end needs.
+            respelt = {
+                "valid_from": F.greatest("valid_from", "spelling.valid_from"),
+                "valid_to": F.least("valid_to", "spelling.valid_to"),
+                column: F.coalesce(f"spelling.{name}", column),
+            }
+            met = rows.join(spellings.withColumnRenamed("written", column), column, "left").withColumns(respelt)
+            rows = met.where("(valid_to < valid_from) IS NOT TRUE").select(*rows.columns)
+        return rows
+
     def as_of(self, rows: DataFrame, day: str) -> DataFrame:
         """The version that holds for each distinct ``day`` and key of ``rows``, where there is one.
 
@@ -64,9 +95,20 @@ class History:
         """
         if not rows.isStreaming:
             return join_lookup(rows, self.as_of(rows, day), [day, self.key], spread_by)
-        holds = f"{self.key} = version_key AND {day} BETWEEN nvl(valid_from, {day}) AND nvl(valid_to, {day})"
-        versions = self.versions.withColumnRenamed(self.key, "version_key")
-        return rows.join(versions, F.expr(holds), "left").drop("version_key", *PERIOD)
+        dealt, versions, shard = deal_out(rows, self.versions, spread_by)
+        keys = {name: f"version_{name}" for name in (self.key, *shard)}
+        holds = F.expr(" AND ".join([*(f"{name} = {other}" for name, other in keys.items()), holds_on(day)]))
+        return dealt.join(versions.withColumnsRenamed(keys), holds, "left").drop(*shard, *keys.values(), *PERIOD)
+
+
+def holds_on(day: str) -> str:
+    """SQL for whether a version holds on the day in this column."""
+    return f"{day} BETWEEN nvl(valid_from, {day}) AND nvl(valid_to, {day})"
+
+
+def with_period(rows: DataFrame) -> DataFrame:
+    """Make versions of any rows. An end of the period that they lack is open."""
+    return rows.withColumns({end: (F.col(end) if end in rows.columns else F.lit(None)).cast("date") for end in PERIOD})
 
 
 def versions_from_snapshots(snapshots: DataFrame, taken_on: str) -> DataFrame:
@@ -87,5 +129,8 @@ def versions_from_snapshots(snapshots: DataFrame, taken_on: str) -> DataFrame:
     # Within an unbroken stretch of snapshots, their numbers rise in step with a count of the row's appearances.
     stretch = F.col("snapshot_no") - F.dense_rank().over(Window.partitionBy(*content).orderBy("snapshot_no"))
     stretches = snapshots.join(dates, taken_on).withColumn("stretch", stretch).groupBy(*content, "stretch")
-    period = F.min_by("valid_from", "snapshot_no"), F.max_by("valid_to", "snapshot_no")
-    return stretches.agg(*[end.alias(name) for end, name in zip(period, PERIOD)]).drop("stretch")
+    return stretches.agg(*_whole_period("snapshot_no")).drop("stretch")
+
+
+def _whole_period(order: str) -> tuple[Column, Column]:
+    return F.min_by("valid_from", order).alias("valid_from"), F.max_by("valid_to", order).alias("valid_to")

@@ -17,7 +17,7 @@ from transitgraph.operators.edges import PAIR
 from transitgraph.operators.rides import ride_totals, rides
 from transitgraph.operators.shortcuts import shortcuts
 from transitgraph.operators.trips import Trips, condense, overlong_trip_ids
-from transitgraph.operators.validity import PERIOD, History
+from transitgraph.operators.validity import PERIOD, History, holds_on, with_period
 from transitgraph.sources.delimited import DAMAGE_COLUMNS, read_delimited
 from transitgraph.sources.folders import Location
 from transitgraph.sources.schemas import CORRECTION_TABLES, conform
@@ -48,6 +48,7 @@ class Railway:
         self._loader = load
         self._built: dict[str, Any] = {}
         self._locks: dict[str, threading.Lock] = {}
+        self._alterations: tuple[str, ...] = ()
 
     def _once(self, name: str, build: Callable[[], Any]) -> Any:
         with self._locks.setdefault(name, threading.Lock()):
@@ -103,11 +104,21 @@ class Railway:
         """A new ``Railway`` with some inputs replaced."""
         return Railway(self.spark, lambda table: tables[table] if table in tables else self._load(table))
 
-    def with_trips(self, trips: Trips) -> Railway:
-        """A new ``Railway`` that takes these trips, such as stored ones, instead of deriving them from the events."""
+    def with_trips(self, trips: Trips, alteration: str | None = None) -> Railway:
+        """A new ``Railway`` that takes these trips, such as stored ones, instead of deriving them from the events.
+
+        If they are not what the events give, name the ``alteration``, so that fingerprints tell the two apart.
+        """
         railway = self.with_tables()
         railway._built = {name: built for name, built in self._built.copy().items() if name.startswith("checksums")}
         railway._built["trips"] = trips
+        railway._alterations = (*self._alterations, alteration) if alteration else self._alterations
+        return railway
+
+    def with_corrections(self, **tables: DataFrame) -> Railway:
+        """Like ``with_tables`` for edge patches and overrides, which leave the trips as they are."""
+        railway = self.with_tables(**tables)
+        railway._built["trips"], railway._alterations = self.trips, self._alterations
         return railway
 
     def table(self, name: str, optional: Sequence[str] = ()) -> DataFrame:
@@ -120,10 +131,14 @@ class Railway:
             rows = self.spark.range(0).selectExpr(*[f"NULL AS {column}" for column in CORRECTION_TABLES[name]])
         return conform(rows, name, optional)
 
+    def corrections(self, name: str) -> DataFrame:
+        """A table of edge patches or overrides, with the columns ``by``."""
+        return self.table(name)
+
     def fingerprint(self, *tables: str) -> str:
         """A digest of the content of input tables, whatever files and partitions hold it."""
         parts = [self._once(f"checksums {table}", partial(self._checksums, table)) for table in tables]
-        return hashlib.sha256(repr(parts).encode()).hexdigest()
+        return hashlib.sha256(repr([*parts, *self._alterations]).encode()).hexdigest()
 
     def _checksums(self, table: str) -> tuple:
         rows = self.table(table, (*DAMAGE_COLUMNS, *PERIOD))
@@ -132,7 +147,7 @@ class Railway:
 
     @_derived
     def patches(self) -> DataFrame:
-        return self.table("edge_patches")
+        return self.corrections("edge_patches")
 
     @_derived
     def registry(self) -> DataFrame:
@@ -151,7 +166,7 @@ class Railway:
     def nodes_of(self, graph_edges: DataFrame) -> DataFrame:
         """A graph's node list: the registered stations it touches, with elevation overrides."""
         touched = stations.touched_stations(self.stations, graph_edges, self.by)
-        return patches.override(touched, self.table("elevation_overrides"), "elevation")
+        return patches.override(touched, self.corrections("elevation_overrides"), "elevation")
 
     @_derived
     def events(self) -> DataFrame:
@@ -212,7 +227,7 @@ class Railway:
     def leg_totals(self) -> DataFrame:
         """Named edge totals of all legs, and whether a patch has ``excluded`` the edge."""
         named = stations.attach_names(edges.leg_totals(self.runs, self.by), self.registry, self.by)
-        return materialize(patches.EXCLUDE.mark(named, self.patches, "excluded"))
+        return materialize(patches.EXCLUDE.mark(named, self.patches, "excluded", self.by))
 
     @_derived
     def ride_totals(self) -> DataFrame:
@@ -231,7 +246,7 @@ class Railway:
     @_derived
     def changes_edges(self) -> DataFrame:
         """The direct-ride graph: a train calls at the first station and later at the second."""
-        return edges.weighted_edges(patches.LOOP.apply(self.ride_totals, self.patches), self.by)
+        return edges.weighted_edges(patches.LOOP.apply(self.ride_totals, self.patches, self.by), self.by)
 
     @_derived
     def temporal_edges(self) -> DataFrame:
@@ -261,9 +276,9 @@ class Railway:
     def track_links(self) -> DataFrame:
         """Neighbours on the track after manual removals and additions, with their ``origin``. May hold repeats."""
         link = (*self.by, *PAIR)
-        observed = patches.REMOVE.apply(self.observed_links, self.patches).selectExpr(*link, "'observed' AS origin")
+        observed = patches.REMOVE.apply(self.observed_links, self.patches, self.by)
         added = patches.added_links(self.patches, self.served, self.by).selectExpr(*link, "'added' AS origin")
-        return materialize(observed.unionByName(added))
+        return materialize(observed.selectExpr(*link, "'observed' AS origin").unionByName(added))
 
     @_derived
     def line_segments(self) -> DataFrame:
@@ -276,7 +291,7 @@ class Railway:
     @_derived
     def stations_edges(self) -> DataFrame:
         """The track links with their geodesic and track distances."""
-        links, overrides = self.track_links, self.table("distance_overrides")
+        links, overrides = self.track_links, self.corrections("distance_overrides")
         return materialize(distances.measure_links(links, self.served, self.track_distances, overrides, self.by))
 
     @_derived
@@ -292,7 +307,7 @@ class Railway:
 
 
 class DailyRailway(Railway):
-    """A railway with one graph per service day, each built with the registry that was valid on that day."""
+    """A railway with one graph per service day, each built with the registry and the corrections valid on that day."""
 
     by = ("service_day",)
 
@@ -315,11 +330,17 @@ class DailyRailway(Railway):
         return self.history.as_of(self.runs.calls, "service_day")
 
     @_derived
-    def patches(self) -> DataFrame:
-        """The patches once for each day, since they may match on one and be stale on another."""
-        days = self.runs.calls.agg(F.collect_set(F.unix_date("service_day"))).first()[0]
-        each_day = F.explode(F.transform(F.lit(days).cast("array<int>"), F.date_from_unix_date))
-        return self.table("edge_patches").withColumn("service_day", each_day)
+    def _days(self) -> list[int]:
+        return self.runs.calls.agg(F.collect_set(F.unix_date("service_day"))).first()[0]
+
+    def corrections(self, name: str) -> DataFrame:
+        """Each correction once for each day of its period, since it may match on one and be stale on another."""
+        each_day = F.explode(F.transform(F.lit(self._days).cast("array<int>"), F.date_from_unix_date))
+        daily = with_period(self.table(name, PERIOD)).withColumn("service_day", each_day)
+        return daily.where(holds_on("service_day")).drop(*PERIOD)
+
+    def fingerprint(self, *tables: str) -> str:
+        return self._undated.fingerprint(*[name.replace("service_points", "service_point_history") for name in tables])
 
     @_derived
     def named_calls(self) -> DataFrame:

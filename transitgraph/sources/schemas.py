@@ -88,5 +88,5 @@ def conform(rows: DataFrame, table: str, optional: Sequence[str] = ()) -> DataFr
     """Pick a table's declared columns by name, in their declared types, and those ``optional`` ones that it has."""
     columns = TABLES[table]
     require_columns(rows.columns, columns, table)
-    extras = [name for name in optional if name in rows.columns]
+    extras = [name for name in optional if name in rows.columns and name not in columns]
     return rows.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in columns.items()], *extras)
