@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import prose, table, with_clashing
 from tests.support import rows
+from transitgraph.llm.file_access import FileAccess
 from transitgraph.llm.warc import page_id_of, read_archives, write_archives
 
 PAGES = "page_id long, url string, html string"
@@ -89,6 +90,31 @@ def test_a_broken_chain_stops_the_job_or_is_reported(spark, tmp_path):
     assert result == [(0, "resource"), (len(sound), "resource"), (2 * len(sound), "damaged")]
 
 
+def test_archives_are_read_from_a_store_that_only_the_session_knows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.crawl.link./archives", tmp_path.as_uri())
+    (tmp_path / "one.warc").write_bytes(record(b"mounted"))
+    assert rows(read_archives(session, "viewfs://crawl/archives/one.warc").select("payload")) == [(b"mounted",)]
+
+
+def test_a_path_goes_to_its_own_mount_point_or_the_fallback():
+    mounts = {"fs.viewfs.mounttable.t.link./a": "file:///x/", "fs.viewfs.mounttable.t.linkFallback": "file:///y"}
+    assert [FileAccess(mounts).locate(f"viewfs://t/{path}")[1] for path in ("a/b c", "ab/c")] == ["/x/b c", "/y/ab/c"]
+    with pytest.raises(FileNotFoundError):
+        FileAccess(mounts).locate("viewfs://other/a/b")
+
+
+def test_a_bucket_is_opened_with_its_own_settings_before_the_general_ones(monkeypatch):
+    # These keys and hosts are made up for the test.
+    general = {"access.key": "anyone", "secret.key": "hush", "endpoint": "a.test", "connection.ssl.enabled": "false"}
+    own = {"bucket.crawl.endpoint": "b.test", "bucket.other.access.key": "someone"}
+    access = FileAccess({f"fs.s3a.{name}": value for name, value in (general | own).items()})
+    monkeypatch.setattr("pyarrow.fs.S3FileSystem", dict)
+    options = {"access_key": "anyone", "secret_key": "hush", "endpoint_override": "b.test", "scheme": "http"}
+    assert access.locate("s3a://crawl/2026/a.warc") == (options, "crawl/2026/a.warc")
+    assert "hush" not in repr(access)
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(table(spark, [], PAGES), str(tmp_path / "out"))
     assert rows(read_archives(spark, str(tmp_path / "out"))) == []

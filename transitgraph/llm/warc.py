@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from transitgraph.llm.batches import utf8
+from transitgraph.llm.file_access import FileAccess
 from transitgraph.llm.skew import group_size, salted_join
 from transitgraph.llm.warc_records import RECORD_END, ArchiveRange
 from transitgraph.sources.scratch import materialize, materialize_and_measure, stage
@@ -111,10 +112,11 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 4 << 20, st
     """One row per record of the archives at ``path``, which may be plain or gzipped record by record.
 
     The columns are ``file``, ``offset``, ``record_type``, the maps ``headers`` and ``http_headers`` with lower-case
-    names, and ``payload``. Tasks hold ``range_bytes`` of a file at a time, which they read through PyArrow. Empty files
-    and folders give no rows. Where a chain breaks, the job fails; unless ``strict``, that file instead ends with a row
-    of type ``damaged`` at the offset of the break.
+    names, and ``payload``. Tasks hold ``range_bytes`` of a file at a time, and find it by the session's Hadoop settings.
+    Empty files and folders give no rows. Where a chain breaks, the job fails; unless ``strict``, that file instead ends
+    with a row of type ``damaged`` at the offset of the break.
     """
+    access = FileAccess.of(spark)
     files = spark.read.format("binaryFile").load(path).selectExpr("path AS file", "length").where("length > 0")
     ranges = files.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))))
     ranges, count, longest = materialize_and_measure(ranges, "count(*)", "max(length)")
@@ -124,7 +126,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 4 << 20, st
         for batch in batches:
             for row in batch.to_pylist():
                 stop = min((row["offset"] // range_bytes + 1) * range_bytes, row["length"])
-                with closing(ArchiveRange(row["file"], row["offset"], stop)) as archive:
+                with closing(ArchiveRange(access.open(row["file"]), row["offset"], stop)) as archive:
                     yield row, stop, archive
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyarrow import fs
+import pyarrow as pa
 
 RECORD_END = "\r\n\r\n"
 _BLANK_LINE = RECORD_END.encode()
@@ -18,8 +18,6 @@ _OPEN_HEADER = re.compile(_HEADER_LINES + rb"[^\n]*")
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})[ \t]*\r$")
 _HEADER_BYTES = (1 << 10, 1 << 16, 1 << 24)
 _INFLATE_BYTES = 1 << 13
-# Hadoop's names for file systems that PyArrow knows by another name.
-_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class Record(NamedTuple):
@@ -33,11 +31,8 @@ class Record(NamedTuple):
 class ArchiveRange:
     """The bytes from ``start`` to ``stop`` of an archive. Records that begin there may end beyond."""
 
-    def __init__(self, uri: str, start: int, stop: int) -> None:
-        scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", uri).groups("")
-        system, root = fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{authority}/")
-        self._file = system.open_input_file(root.rstrip("/") + path)
-        self._size, self._start, self._stop = self._file.size(), start, stop
+    def __init__(self, file: pa.NativeFile, start: int, stop: int) -> None:
+        self._file, self._size, self._start, self._stop = file, file.size(), start, stop
         self._compressed = self._fetch(0, len(_GZIP_MAGIC)) == _GZIP_MAGIC
         self._held = self._fetch(start, stop - start + _INFLATE_BYTES)
 
