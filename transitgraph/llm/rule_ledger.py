@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,39 @@ STANDARD = Policy(
 STRICT = Policy("strict-1", STANDARD.rules)
 
 
+class PolicyStore:
+    """A folder of published policies. A version is written once, so a stored verdict can always be reproduced.
+
+    Each is kept with the SQL of its rules, and applies only to ledgers in which those rules mean the same.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Location(spark, path)
+
+    def publish(self, policy: Policy, ledger: Ledger) -> None:
+        """Record a policy with this ledger's rules. Repeating that changes nothing; redefining a version is refused."""
+        ledger.mask(policy.rules)
+        record = json.dumps(asdict(policy) | {"sql": {name: ledger.rules[name] for name in policy.rules}}, indent=1)
+        published = self._file(policy.version).read_text()
+        if published is None:
+            self._file(policy.version).publish_text(record)
+        elif published != record:
+            raise ValueError(f"the policy {policy.version} is published with other content")
+
+    def load(self, version: str, ledger: Ledger) -> Policy:
+        """A published policy, to apply to this ledger, whose rules may lie on other bits."""
+        published = self._file(version).read_text()
+        if published is None:
+            raise FileNotFoundError(f"no policy {version} is published in {self._folder.path}")
+        record = json.loads(published)
+        if differing := sorted(name for name, fails in record["sql"].items() if ledger.rules.get(name) != fails):
+            raise ValueError(f"the ledger lacks or redefines the rules {', '.join(differing)} of {version}")
+        return Policy(version, tuple(record["required"]), tuple(record["advisory"]), record["tolerance"])
+
+    def _file(self, version: str) -> Location:
+        return self._folder / f"{quote(version, safe='')}.json"
+
+
 @dataclass(frozen=True)
 class Ledger:
     """Each document's ``MEASURES`` and ``failures``, in which bit ``i`` stands for the ``i``-th of the ``rules``."""
