@@ -105,12 +105,14 @@ class Routes:
     def _labels(self) -> DataFrame:
         arcs = self.graph.arcs_short_of_hubs
         side_by_side(arcs.sparkSession, lambda: self._hub_labels, lambda: self._last_stretches)
-        at_most = self._connected.selectExpr("origin AS search", "target", f"coalesce(direct, {UNBOUNDED}) AS length")
-
-        def farthest_target(labels: DataFrame) -> DataFrame:
-            ways = at_most.union(self._finish(labels).select("origin", "target", "length"))
-            targets = ways.groupBy("search", "target").agg(F.min("length").alias("best"))
-            return targets.groupBy("search").agg(F.max("best").alias("enough"))
+        best = self._connected.selectExpr("origin AS search", "target", f"coalesce(direct, {UNBOUNDED}) AS length")
+
+        def farthest_target(news: DataFrame, _: DataFrame) -> DataFrame:
+            """Only new labels can shorten a pair's best way. A search without any has ended, and its pairs go."""
+            nonlocal best
+            ways = best.join(news, "search", "left_semi").union(self._finish(news).select("origin", "target", "length"))
+            best = materialize(ways.groupBy("search", "target").agg(F.min("length").alias("length")))
+            return best.groupBy("search").agg(F.max("length").alias("enough"))
 
         starts = self.graph.exits.withColumnRenamed("node", "origin").join(self._connected, "origin", "left_semi")
         seeds = starts.selectExpr("origin AS search", "junction AS node", "length", "hops", f"{UNBOUNDED} AS bound")
