@@ -112,7 +112,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 4 << 20, st
     """One row per record of the archives at ``path``, which may be plain or gzipped record by record.
 
     The columns are ``file``, ``offset``, ``record_type``, the maps ``headers`` and ``http_headers`` with lower-case
-    names, and ``payload``. Tasks hold ``range_bytes`` of a file at a time, and find it by the session's Hadoop settings.
+    names, and ``payload``. Tasks hold ``range_bytes`` of a file at a time, opened by the session's Hadoop settings.
     Empty files and folders give no rows. Where a chain breaks, the job fails; unless ``strict``, that file instead ends
     with a row of type ``damaged`` at the offset of the break.
     """
