@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from itertools import groupby, permutations
 from os.path import commonprefix
 from random import Random
@@ -89,6 +90,27 @@ def test_collapsing_keeps_one_period_and_the_layout_around_it(spark):
     assert dict(rows(collapse_periodic_runs(table(spark, enumerate(texts))).select("text", "collapsed"))) == texts
 
 
+@pytest.mark.parametrize(("unit", "pattern"), [("characters", r"(?s)()(.)"), ("lines", r"(\n*)([^\n]+)")])
+def test_runs_of_other_units_equal_those_by_trial(spark, unit, pattern):
+    random, letters = Random(7), [*"哈好é😀a \n\n"]
+    texts = ["", "\n" * 9, "他说" + "很好，" * 5 + "再见", "Title\n" + "a b\nc\n\n" * 4 + "end\n"]
+    for _ in range(150):
+        pieces = ["".join(random.choices(letters, k=random.randint(1, 5))) for _ in range(4)]
+        texts.append("".join(piece * random.randint(1, 8) for piece in pieces))
+
+    def by_trial(text):
+        units = list(re.finditer(pattern, text))
+        runs = runs_by_trial([found[2] for found in units])
+        dropped = {units[at].start() for start, length, period in runs for at in range(start + period, start + length)}
+        return runs, re.sub(pattern, lambda found: "" if found.start() in dropped else found[0], text)
+
+    result = rows(collapse_periodic_runs(table(spark, enumerate([*texts, None])), unit=unit))
+    found = [([tuple(run.values()) for run in runs], collapsed) for *_, runs, collapsed in result]
+    assert found == [*map(by_trial, texts), ([], None)]
+    assert found[2][1] == ("他说很好，再见" if unit == "characters" else texts[2])
+    assert sum(bool(runs) for runs, _ in found) > 50
+
+
 def test_summaries_equal_those_by_trial(spark):
     random = Random(5)
     texts = [None, " \n", "a a a a a a b b b b b b"]

@@ -9,6 +9,7 @@ its reversal, in constant time. Runs of any period are found, and a text that is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,14 +18,18 @@ from pyspark.sql import functions as F
 
 from transitgraph.llm.batches import decode, map_texts
 from transitgraph.llm.suffix_trees import END, RangeMinima, SuffixForest
-from transitgraph.llm.word_ids import covered, number_words
+from transitgraph.llm.word_ids import NOT_LINE_FEED, covered, number_characters, number_words
+
+UNITS = {"words": number_words, "characters": number_characters, "lines": partial(number_words, alphabet=NOT_LINE_FEED)}
 
 _RESULT = "runs array<struct<start: long, length: long, period: long>>, collapsed string"
 # Short texts share the fixed cost of each NumPy call, in groups whose arrays stay in the processor's cache.
 _BYTES_AT_ONCE = 1 << 16
 
 
-def collapse_periodic_runs(documents: DataFrame, min_words: int = 6, min_repeats: int = 4) -> DataFrame:
+def collapse_periodic_runs(
+    documents: DataFrame, min_words: int = 6, min_repeats: int = 4, unit: str = "words"
+) -> DataFrame:
     """Add to every row the ``runs`` of its whole ``text``, and that text ``collapsed``. Nothing is shuffled.
 
     Words lie between ASCII white space, compare exactly and are numbered from 0. A run is a stretch of words whose
@@ -32,14 +37,20 @@ def collapse_periodic_runs(documents: DataFrame, min_words: int = 6, min_repeats
     ``min_repeats`` periods. Runs may overlap or lie within each other, and are listed by ``start``, then by period.
     Collapsing deletes each word that some run holds after its first period, with the white space before it.
 
+    Another ``unit`` takes the place of words in all of this. ``characters`` are code points, white space included, and
+    show the loops of scripts that are written without spaces. ``lines`` lie between line feeds and are not empty; they
+    show repeated blocks and leave every line that stays whole.
+
     A null text has no runs and stays null, repeated rows stay and get the same result, and no rows give no rows. A
     text of n words takes memory of the order of n log n, about half a gigabyte for a million.
     """
     if min_repeats < 2:
         raise ValueError("min_repeats must be 2 or more")
+    if unit not in UNITS:
+        raise ValueError(f"choose the unit among {', '.join(UNITS)}")
 
     def collapse(texts: Sequence[bytes]) -> list[tuple[list, str | None]]:
-        words = number_words(texts)
+        words = UNITS[unit](texts)
         runs = find_runs(words.ids, words.bounds, min_words, min_repeats)
         results = [([], None)] * len(texts)
         for row, (first, last) in enumerate(pairwise(runs[:, 0].searchsorted(words.bounds))):

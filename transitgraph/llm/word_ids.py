@@ -10,6 +10,7 @@ import pyarrow as pa
 
 # An alphabet says for each byte whether it belongs to a word. Line feeds must not.
 NOT_BLANK = np.array([not bytes([byte]).isspace() for byte in range(256)])
+NOT_LINE_FEED = np.arange(256) != ord("\n")
 NOT_ASCII_PUNCTUATION = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 
 
@@ -41,9 +42,23 @@ class NumberedWords(NamedTuple):
 
 def number_words(texts: Sequence[bytes], alphabet: np.ndarray = NOT_BLANK) -> NumberedWords:
     """The longest runs of ``alphabet`` bytes in each text."""
-    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-    offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    edges = np.flatnonzero(np.diff(alphabet.take(data), prepend=False))
+    data, offsets = _joined(texts)
+    return _numbered(data, offsets, np.flatnonzero(np.diff(alphabet.take(data), prepend=False)))
+
+
+def number_characters(texts: Sequence[bytes]) -> NumberedWords:
+    """Each code point of each text as a word of its own, white space included."""
+    data, offsets = _joined(texts)
+    leads = np.flatnonzero((data & 0xC0) != 0x80)
+    spans = np.column_stack([leads[:-1], leads[1:]])
+    return _numbered(data, offsets, spans[~np.isin(leads[:-1], offsets - 1)].ravel())
+
+
+def _joined(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"\n".join([*texts, b""]), np.uint8), np.cumsum([0, *(len(text) + 1 for text in texts)])
+
+
+def _numbered(data: np.ndarray, offsets: np.ndarray, edges: np.ndarray) -> NumberedWords:
     starts, ends = edges[::2], edges[1::2]
     # Seen as an Arrow array, the edges cut the data into gaps and words in turn without copying it.
     buffers = [None, pa.py_buffer(np.r_[0, edges]), pa.py_buffer(data)]
