@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations
 from random import Random
 
 import pytest
 
 from tests.llm.support import junk, plan_of, prose, stated, table, with_clashing
 from tests.support import assert_same_rows, rows
-from transitgraph.llm.queries import quality_rule_ablations, quality_rule_verdicts, read_table
+from transitgraph.llm.queries import quality_rule_ablations, quality_rule_overlaps, quality_rule_verdicts, read_table
 from transitgraph.llm.rule_ledger import BASE, RULES, STANDARD, STRICT, Ledger, Policy
 from transitgraph.llm.text_measures import MEASURES
 
@@ -88,6 +89,32 @@ def test_ablations_equal_applying_the_policy_without_each_rule(ledger, capsys):
     assert rows(ablations) == sorted(expected) and sum(row[3] > 0 for row in expected) >= 8
 
 
+def test_pair_ablations_equal_applying_the_policy_without_each_pair(ledger):
+    totals = {}
+    for source, words, failed in rows(ledger.verdicts().select("source", "n_words", "failed_rules")):
+        for pair in combinations([rule for rule in STANDARD.rules if rule in failed], 2):
+            without_one = any(is_kept(STANDARD, set(failed) - {rule}) for rule in pair)
+            rescued = is_kept(STANDARD, set(failed) - set(pair)) and not without_one
+            totals.setdefault((source, *pair), []).append((1, rescued, words * rescued))
+    expected = sorted((*key, *map(sum, zip(*counts))) for key, counts in totals.items())
+    assert rows(ledger.pair_ablations(STANDARD, by=["source"])) == expected and any(row[4] for row in expected)
+    assert rows(ledger.pair_ablations(Policy("single-1", ("too_short",)))) == []
+
+
+def test_ledgers_with_other_rules_on_other_bits_unite_as_if_measured_together(spark):
+    random = Random(2)
+    records = [(n, (prose if n % 3 else junk)(random, random.randrange(40))) for n in range(80)]
+    listed = list(RULES.items())
+    earlier = Ledger.of(table(spark, records[:50]), dict(listed[:5]))
+    later = Ledger.of(with_clashing(table(spark, records[40:]), "note"), dict(listed[:1:-1]), keep=["note"])
+    united = earlier.union(later)
+    assert united.rules == RULES and list(united.rules)[:5] == list(earlier.rules)
+    together = Ledger.of(table(spark, records + records[40:50]), united.rules)
+    assert rows(united.entries.drop("note")) == rows(together.entries)
+    with pytest.raises(ValueError, match="differently"):
+        earlier.union(Ledger.of(table(spark, []), {"too_short": "n_words < 5"}))
+
+
 def test_changes_between_two_versions(ledger):
     new = replace(STANDARD, version="standard-2", required=STANDARD.required[1:], tolerance=0)
     failed = [names for (names,) in rows(ledger.verdicts().select("failed_rules"))]
@@ -120,7 +147,7 @@ def test_odd_rows(spark, tmp_path, capsys):
         (doc_id, words, words >= 10, "extra") for (doc_id, _), words in zip(records, (0, 0, 10, 10, 200_000, 9))
     ]
     empty = Ledger.of(table(spark, [])).write(str(tmp_path))
-    assert rows(empty.verdicts()) == rows(empty.ablations()) == []
+    assert rows(empty.verdicts()) == rows(empty.ablations()) == rows(empty.pair_ablations()) == []
 
 
 def test_the_sample_tables_match_the_sql_and_the_labels(spark, data_dir):
@@ -131,3 +158,9 @@ def test_the_sample_tables_match_the_sql_and_the_labels(spark, data_dir):
     assert not verdicts.where("base_failed AND kept").count()
     too_short = quality_rule_ablations(spark, str(data_dir / "sf0.01")).where("rule = 'too_short'")
     assert sum(failing for (failing,) in rows(too_short.select("failing"))) == verdicts.where("n_words < 10").count()
+
+
+def test_the_overlaps_of_the_sample_tables_follow_from_their_verdicts(spark, data_dir):
+    failed = rows(quality_rule_verdicts(spark, str(data_dir / "sf0.01")).select("failed_rules"))
+    expected = Counter(pair for (names,) in failed for pair in combinations(names.split(","), 2))
+    assert {row[:2]: row[2] for row in rows(quality_rule_overlaps(spark, str(data_dir / "sf0.01")))} == expected != {}

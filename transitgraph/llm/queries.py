@@ -185,6 +185,11 @@ def quality_rule_ablations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stored_ledger(read_table(spark, sf_dir, "documents"), "source").ablations(STANDARD, by=["source"])
 
 
+def quality_rule_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each two rules of the standard policy, the documents that fail both and those that only the pair removes."""
+    return _stored_ledger(read_table(spark, sf_dir, "documents")).pair_ablations(STANDARD)
+
+
 def best_documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best by BM25."""
     return search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import combinations
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,6 +132,22 @@ class Ledger:
         entries = self.entries.withColumn("failures", F.expr(" | ".join(["failures", *bits])))
         return Ledger(entries, {**self.rules, **rules})
 
+    def union(self, other: Ledger) -> Ledger:
+        """The entries of both ledgers, such as those of two crawls, under the rules of both and without any text.
+
+        This ledger's rules keep their bits, and the other's are moved to match. A rule that only one of them has is
+        evaluated on the measurements of the other. Kept columns that one lacks are null, and repeated ids stay.
+        """
+        if differing := sorted(name for name, fails in other.rules.items() if self.rules.get(name, fails) != fails):
+            raise ValueError(f"the ledgers define the rules {', '.join(differing)} differently")
+        ours, theirs = (
+            one.with_rules({name: fails for name, fails in two.rules.items() if name not in one.rules})
+            for one, two in ((self, other), (other, self))
+        )
+        bits = [f"bit_get(failures, {bit}) * {ours.mask([name])}L" for bit, name in enumerate(theirs.rules)]
+        moved = theirs.entries.withColumn("failures", F.expr(" | ".join(["0L", *bits])))
+        return Ledger(ours.entries.unionByName(moved, allowMissingColumns=True), ours.rules)
+
     def write(self, path: str) -> Ledger:
         """Store the ledger in a new folder and return it as stored. The rules go last, and mark it as complete."""
         folder = Location(self.entries.sparkSession, path)
@@ -184,6 +201,28 @@ class Ledger:
             F.bit_and(F.when(fails, others)).alias("implies"),
         )
 
+    def pair_ablations(self, policy: Policy = STANDARD, by: Sequence[str] = ()) -> DataFrame:
+        """What two rules of a policy do together. If they cover for each other, each looks idle in ``ablations``.
+
+        There is a row for each ``rule1`` and later ``rule2`` with some document ``failing_both``. ``rescued`` documents
+        with ``rescued_words`` would be kept without both, but not without either alone.
+        """
+        failures, first, second = F.col("failures"), F.col("bit1"), F.col("bit2")
+        pairs = [
+            F.struct(F.lit(one), F.lit(other), self._bits([one]), self._bits([other]))
+            for one, other in combinations(policy.rules, 2)
+        ]
+        pairs = F.array(*pairs).cast("array<struct<rule1: string, rule2: string, bit1: long, bit2: long>>")
+        both = first.bitwiseOR(second)
+        patterns = self.patterns(*by).select("*", F.inline(pairs)).where(failures.bitwiseAND(both) == both)
+        kept = [self._keeps(policy, failures.bitwiseXOR(cleared)) for cleared in (both, first, second)]
+        rescued = kept[0] & ~kept[1] & ~kept[2]
+        return patterns.groupBy(*by, "rule1", "rule2").agg(
+            F.sum("documents").alias("failing_both"),
+            _total("documents", rescued).alias("rescued"),
+            _total("words", rescued).alias("rescued_words"),
+        )
+
     def changes(self, old: Policy, new: Policy, by: Sequence[str] = ()) -> DataFrame:
         """The ``documents`` and ``words`` for each pair of verdicts, with every bit that is set ``in_any`` of them."""
         failures = F.col("failures")
