@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.support import prose, stated, table, with_clashing
 from tests.support import assert_same_rows, rows
-from transitgraph.llm.lexical_search import SearchSettings, search
+from transitgraph.llm.lexical_search import SearchSettings, _impact_vectors, search
 from transitgraph.llm.norm_buckets import BestProducts, Bucket, SparseVectors
 from transitgraph.llm.queries import best_documents_for_items
 
@@ -69,6 +69,15 @@ def test_ranks_equal_brute_force(spark, settings):
     assert rows(result) == list(by_brute_force(documents, items, settings.top, settings.k1_tenths, settings.b_percent))
 
 
+def test_impacts_stay_exact_for_a_long_text_among_tens_of_billions(spark):
+    documents, total, length, counts = 40_000_000_001, 17_000_000_000_003, 30_000_000, [1, 2_000_000]
+    assert 25 * length * documents > 2**63
+    schema = "doc_id long, length long, terms array<int>, counts array<int>"
+    vectors = _impact_vectors(table(spark, [(1, length, [0, 1], counts)], schema), documents, total, SearchSettings())
+    m = 75 + 25 * length * documents // total
+    assert rows(vectors.select("impacts")) == [([10**9 * tf // (1000 * tf + 12 * m) for tf in counts],)]
+
+
 def test_odd_rows(spark):
     long = f"{prose(Random(1), 200_000)} needle"
     documents = [(1, None), (2, ""), (3, "?!"), (4, "a needle"), (4, "a needle"), (5, long), (6, "hay")]

@@ -141,9 +141,12 @@ def _weights(counts: DataFrame, documents: int, dimensions: int) -> np.ndarray:
 
 def _impact_vectors(counts: DataFrame, documents: int, total_length: int, settings: SearchSettings) -> DataFrame:
     b, k1 = settings.b_percent, settings.k1_tenths
-    damping = f"{k1} * (100 - {b} + ({b} * length * {documents}L) DIV {total_length}L)"
-    impacts = f"transform(counts, tf -> int((1000000000L * tf) DIV (1000L * tf + {damping}))) AS impacts"
-    vectors = counts.where("size(terms) > 0").selectExpr("doc_id", "terms", impacts)
+    # A very long text among tens of billions takes the product beyond 64 bits, although the quotient stays small.
+    damping = f"{k1} * (100 - {b} + (cast({b} * length AS decimal(19)) * {documents}BD) DIV {total_length}L)"
+    impacts = "transform(counts, tf -> int((1000000000L * tf) DIV (1000L * tf + damping))) AS impacts"
+    # The generator computes the damping once for the document, instead of once for every term.
+    damped = counts.where("size(terms) > 0").selectExpr("*", f"explode(array({damping})) AS damping")
+    vectors = damped.selectExpr("doc_id", "terms", impacts)
     return vectors.selectExpr("*", "sqrt(aggregate(impacts, 0D, (sum, value) -> sum + double(value) * value)) AS norm")
 
 
