@@ -211,6 +211,8 @@ def _line_points(random: Random) -> list[dict]:
             line = random.choices([str(number), None], [30, 1])[0]
             points.append({"linie": line, "km": mark, "bpuic": station_id(station)})
     random.shuffle(points)
+    mismarked = (11, 1.0), (12, 12.5), (13, 2.3)
+    points += [{"linie": "mismarked", "km": km, "bpuic": station_id(station)} for station, km in mismarked]
     return [{**point, "ord": place} for place, point in enumerate(points)]
 
 

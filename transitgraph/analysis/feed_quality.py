@@ -132,7 +132,12 @@ def stale_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
         .union(railway.table("elevation_overrides").selectExpr("'elevation'", "station_name"))
         .union(railway.table("stop_events").selectExpr("'feed'", "haltestellen_name"))
     )
-    known = materialize(railway.registry.select("bpuic", "station_name", folded("station_name").alias("text2")))
+    return suggest_stations(used, railway.registry)
+
+
+def suggest_stations(used: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each distinct row whose ``name`` the registry lacks, with every station that it may mean and its ``distance``."""
+    known = materialize(registry.select("bpuic", "station_name", folded("station_name").alias("text2")))
     unknown = used.dropna().distinct().join(known.selectExpr("station_name AS name"), "name", "left_anti")
     unknown = materialize(unknown.withColumn("text1", folded("name")))
 
@@ -141,4 +146,4 @@ def stale_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     pairs = within_edits(sent, meant, SUGGESTED_EDITS).union(with_words_added(sent, meant)).distinct()
     suggestions = pairs.join(unknown, "text1").join(known, "text2")
     distance = F.levenshtein("text1", "text2").cast("long").alias("distance")
-    return suggestions.select("source", "name", "bpuic", "station_name", distance)
+    return suggestions.select(*used.columns, "bpuic", "station_name", distance)

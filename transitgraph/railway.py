@@ -116,8 +116,9 @@ class Railway:
         return railway
 
     def with_corrections(self, **tables: DataFrame) -> Railway:
-        """Like ``with_tables`` for edge patches and overrides, which leave the trips as they are."""
+        """Like ``with_tables`` for edge patches, overrides and line points, which leave the trips as they are."""
         railway = self.with_tables(**tables)
+        railway._built = {name: built for name, built in self._built.copy().items() if name in ("runs", "daily_runs")}
         railway._built["trips"], railway._alterations = self.trips, self._alterations
         return railway
 
