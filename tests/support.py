@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -125,6 +126,26 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def watch(monkeypatch: pytest.MonkeyPatch, owner: object, name: str) -> list[tuple]:
+    """A list that gets the positional arguments, and last the result, of every call of a function from now on."""
+    function, calls = getattr(owner, name), []
+
+    def watched(*arguments, **options):
+        result = function(*arguments, **options)
+        calls.append((*arguments, result))
+        return result
+
+    monkeypatch.setattr(owner, name, watched)
+    return calls
+
+
 def rows(frame: DataFrame) -> list[tuple]:
     """A small result as sorted tuples."""
     return sorted(_tuples(frame.toArrow()), key=_sort_key)

@@ -67,7 +67,7 @@ def _removals(readings: DataFrame, railway: Railway) -> DataFrame:
     either_order = "stack(2, name1, name2, name2, name1) AS (name1, name2)"
     edges = (
         railway.leg_totals.selectExpr(f"'{EXCLUDE.kind}' AS patch_kind", "name1", "name2")
-        .union(railway.ride_totals.where(LOOP.scope).selectExpr(f"'{LOOP.kind}'", "name1", "name2"))
+        .union(railway.ride_loops.selectExpr(f"'{LOOP.kind}'", "name1", "name2"))
         .union(railway.observed_links.selectExpr(f"'{REMOVE.kind}'", either_order))
     )
     matching = tiled_join(_side(readings, 1, "edits"), edges, ["patch_kind", "name1"])
