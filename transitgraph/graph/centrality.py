@@ -34,10 +34,11 @@ def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) ->
     still_to_come = damping**_RANK_STEPS / (1 - damping**_RANK_STEPS)
 
     def advance(state: DataFrame) -> DataFrame:
+        # Left to itself, Spark would broadcast the scores, and so pass them all through the driver at every step.
         scores = state
         for _ in range(_RANK_STEPS):
-            scores = scores.join(shares, "src").groupBy(receiver).agg(received)
-        return scores.join(state.selectExpr("src", "score AS before"), "src")
+            scores = scores.hint("shuffle_hash").join(shares, "src").groupBy(receiver).agg(received)
+        return scores.join(state.selectExpr("src", "score AS before").hint("shuffle_hash"), "src")
 
     unsettled = f"abs(score - before) * {still_to_come}D > {tolerance}D * score"
     scores = iterate(sent.selectExpr("src", f"{1 / (1 - damping)}D AS score"), advance, unsettled)
