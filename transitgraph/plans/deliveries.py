@@ -39,7 +39,10 @@ _FILE = ["file_date", "source_file"]
 def add_calls(step: Step, calls: DataFrame, table: StoredTable = CALLS) -> DataFrame:
     """Store new calls. Returns every call of their trips, with ``is_new`` telling them from the earlier ones."""
     new, days = step.append(table, calls.where("trip_id IS NOT NULL"))
-    earlier = step.store.read(table, days).join(new.select(*TRIP).distinct(), list(TRIP), "left_semi")
+    # Only calls of days that are stored already can have earlier ones. Those are few, so the stored days need not move.
+    revisited = sorted(set(days) & set(step.store.days(table)))
+    late = materialize(new.where(F.col("service_day").isin(revisited)).select(*TRIP).distinct())
+    earlier = step.store.read(table, revisited).join(late, list(TRIP), "left_semi")
     return new.withColumn("is_new", F.lit(True)).unionByName(materialize(earlier).withColumn("is_new", F.lit(False)))
 
 

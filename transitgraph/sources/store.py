@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from transitgraph.sources.folders import Location
+from transitgraph.sources.scratch import ready_to_split
 
 # For each table, the folders that hold each of its days; a table that is not split has the one day "".
 _Folders = dict[str, dict[str, list[str]]]
@@ -71,6 +72,10 @@ class TableStore:
     def _manifest(self, name: str) -> dict:
         return json.loads((self._manifests / name).read_text())
 
+    def days(self, table: StoredTable) -> list[str]:
+        """The days that the table has as of the last finished step."""
+        return list(self._live.get(table.name, {}))
+
     def read(self, table: StoredTable, days: Iterable[str] | None = None) -> DataFrame:
         """The table as of the last finished step, or only some of its days."""
         by_day = self._live.get(table.name, {})
@@ -106,9 +111,9 @@ class Step:
         self.live = live
         self.written: set[str] = set()
 
-    def append(self, table: StoredTable, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Add rows. Returns them as written, and the days they fall on."""
-        folders = self._write(table, rows)
+    def append(self, table: StoredTable, rows: DataFrame, most_days: int | None = None) -> tuple[DataFrame, list[str]]:
+        """Add rows. Returns them as written, and the days they fall on. A bound on those can save a shuffle."""
+        folders = self._write(table, rows, most_days)
         for day, path in folders.items():
             self.live.setdefault(table.name, {}).setdefault(day, []).append(path)
         return _read_folders(self.store.folder, table, list(folders.values())), list(folders)
@@ -133,10 +138,10 @@ class Step:
         sizes = [(self.store.folder / path).size() for path in paths] if len(paths) > _EARLIEST_COMPACTION else []
         return paths if sizes and (sum(sizes[1:]) >= sizes[0] or len(sizes) > _LATEST_COMPACTION) else []
 
-    def _write(self, table: StoredTable, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: StoredTable, rows: DataFrame, most_days: int | None = None) -> dict[str, str]:
         path = f"{table.name}/step={uuid.uuid4()}"
         target = self.store.folder / path
-        rows = rows.hint("rebalance", table.day_column) if table.day_column else rows
+        rows = ready_to_split(rows, [table.day_column], most_days) if table.day_column else rows
         rows.select(*table.columns).write.parquet(target.path, partitionBy=table.day_column)
         self.written.add(path)
         if table.day_column is None:

@@ -43,8 +43,9 @@ def stream_temporal_network(events: DataFrame, lookups: Railway, output: str) ->
     """Append each possible ride once, as soon as both of its calls have arrived."""
 
     def append(step: Step, calls: DataFrame) -> None:
-        touched = rides(Trips.of(add_calls(step, calls)), boarding=["is_new"], alighting=["is_new"])
-        step.append(RIDES, touched.where("is_new1 OR is_new2"))
+        calls = add_calls(step, calls)
+        touched = rides(Trips.of(calls), boarding=["is_new"], alighting=["is_new"])
+        step.append(RIDES, touched.where("is_new1 OR is_new2"), most_days=len(CALLS.days_of(calls)))
 
     return apply_batches(_calls(events, lookups), output, append).read(RIDES)
 
