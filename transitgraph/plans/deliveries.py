@@ -16,7 +16,7 @@ from transitgraph.operators.lookups import join_lookup
 from transitgraph.operators.patches import LOOP, Removal
 from transitgraph.operators.rides import ride_subtotals
 from transitgraph.operators.stations import attach_names
-from transitgraph.operators.trips import TRIP, Trips
+from transitgraph.operators.trips import TRIP, Trips, condense
 from transitgraph.railway import Railway, Source
 from transitgraph.sources.scratch import materialize, output_folder
 from transitgraph.sources.store import Step, StoredTable, TableStore
@@ -119,7 +119,7 @@ def _merge_delivery(store: TableStore, railway: Railway, delivery: Row, is_late:
     with store.step(str(delivery.file_date)) as step:
         calls = add_calls(step, calls, DELIVERED_CALLS)
         calls = _renumbered(calls, railway) if names_files else calls
-        changes = ride_subtotals(Trips.of(before_and_after(calls)))
+        changes = ride_subtotals(condense(Trips.of(before_and_after(calls)), by=["service_day"]))
         changes = changes.selectExpr(*PAIR, *TOTALS, "service_day AS first_day", "service_day AS last_day")
         step.accumulate(RIDE_EDGES, changes, _net_rides)
         record = railway.spark.range(1, numPartitions=1).select(*map(F.lit, (*delivery[:4], store.steps)))
