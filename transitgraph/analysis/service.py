@@ -10,7 +10,7 @@ from transitgraph.operators.distances import with_straight_km
 from transitgraph.operators.edges import PAIR
 from transitgraph.operators.histograms import median, percentile, with_cumulative_counts
 from transitgraph.operators.ordered import Ordering, with_following
-from transitgraph.operators.rides import counted_rides, undominated, usable_rides
+from transitgraph.operators.rides import counted_rides, gathered_by_pair, undominated, usable_rides
 from transitgraph.operators.stations import attach_ends, attach_traffic
 from transitgraph.operators.trips import legs
 from transitgraph.plans.backfill import daily_totals
@@ -80,8 +80,8 @@ def edge_headways(spark: SparkSession, source: Source) -> DataFrame:
 
 def direct_ride_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give the first, last, fastest and median direct ride between two stations on each day."""
-    pair = ["service_day", *PAIR]
-    by_duration = usable_rides(Railway.open(spark, source).trips).groupBy(*pair, "duration")
+    pair, trips = ["service_day", *PAIR], Railway.open(spark, source).trips
+    by_duration = gathered_by_pair(usable_rides(trips), trips).groupBy(*pair, "duration")
     histogram = by_duration.agg(
         F.sum("rides").alias("rides"), F.min("start").alias("low"), F.max("start").alias("high")
     )
