@@ -11,6 +11,7 @@ from transitgraph.functions.times import seconds_between
 from transitgraph.operators.cleaning import CALL_COLUMNS, malformed_events, parse_events
 from transitgraph.railway import Railway
 from transitgraph.sources.folders import Location
+from transitgraph.sources.scratch import unsorted_writes
 from transitgraph.sources.store import Step, StoredTable
 from transitgraph.streaming.batches import apply_batches
 
@@ -40,11 +41,12 @@ def stream_clean_stop_events(events: DataFrame, lookups: Railway, output: str) -
     sinks = {"calls": calls.writeStream.partitionBy("service_day"), "quarantine": malformed_events(events).writeStream}
     running = []
     try:
-        for name, sink in sinks.items():
-            sink = sink.option("checkpointLocation", (folder / "_checkpoint" / name).path).trigger(availableNow=True)
-            running.append(sink.start((folder / name).path, format="parquet"))
-        for query in running:
-            query.awaitTermination()
+        with unsorted_writes(spark):
+            for name, sink in sinks.items():
+                sink = sink.option("checkpointLocation", (folder / "_checkpoint" / name).path)
+                running.append(sink.trigger(availableNow=True).start((folder / name).path, format="parquet"))
+            for query in running:
+                query.awaitTermination()
     finally:
         for query in running:
             query.stop()
