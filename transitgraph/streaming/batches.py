@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitgraph.sources.folders import Location
 from transitgraph.sources.schemas import TABLES, ddl
+from transitgraph.sources.scratch import unsorted_writes
 from transitgraph.sources.store import Step, TableStore
 
 
@@ -34,5 +35,6 @@ def apply_batches(stream: DataFrame, output: str, apply: Callable[[Step, DataFra
                 apply(step, batch)
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", (folder / "_checkpoint").path)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with unsorted_writes(stream.sparkSession):
+        writer.trigger(availableNow=True).start().awaitTermination()
     return store
