@@ -130,6 +130,10 @@ class Step:
         average a step costs what its own changes do.
         """
         _, days = self.append(table, total(changes))
+        self.compact(table, days, total)
+
+    def compact(self, table: StoredTable, days: Iterable[str], total: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite as their ``total`` those of the days that their changes have outgrown."""
         paths = [path for day in days for path in self._if_outgrown(self.live[table.name][day])]
         if paths:
             self.replace(table, total(_read_folders(self.store.folder, table, paths)))

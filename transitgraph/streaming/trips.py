@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from transitgraph.operators.edges import PAIR, as_totals
 from transitgraph.operators.patches import EXCLUDE
 from transitgraph.operators.rides import rides
-from transitgraph.operators.trips import TRIP, Trips, legs
+from transitgraph.operators.trips import TRIP, Trips, in_bounded_tasks, legs
 from transitgraph.plans.deliveries import CALLS, EDGE_COLUMNS, add_calls, as_patched_edges, before_and_after, net_totals
 from transitgraph.railway import Railway
 from transitgraph.sources.store import Step, StoredTable
@@ -54,10 +54,17 @@ def stream_trip_summaries(events: DataFrame, lookups: Railway, output: str) -> D
     """Assemble each train's run from its calls: origin, destination, times and number of stops."""
 
     def newest(summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy(*TRIP).agg(F.max_by(F.struct("*"), "calls").alias("newest")).select("newest.*")
+        by_trip = in_bounded_tasks(summaries, TRIP).groupBy(*TRIP)
+        return by_trip.agg(F.max_by(F.struct("*"), "calls").alias("newest")).select("newest.*")
 
     def append(step: Step, calls: DataFrame) -> None:
-        step.accumulate(TRIP_SUMMARIES, summarise_trips(add_calls(step, calls)), newest)
+        calls = add_calls(step, calls)
+        trips = Trips.of(calls)
+        summaries = summarise_trips(trips.short_by_train())
+        if trips.long is not None:
+            summaries = summaries.unionByName(summarise_trips(trips.long))
+        _, days = step.append(TRIP_SUMMARIES, summaries)
+        step.compact(TRIP_SUMMARIES, days, newest)
 
     return newest(apply_batches(_calls(events, lookups), output, append).read(TRIP_SUMMARIES))
 
