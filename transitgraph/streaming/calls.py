@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitgraph.functions.times import seconds_between
 from transitgraph.operators.cleaning import CALL_COLUMNS, malformed_events, parse_events
+from transitgraph.operators.trips import in_bounded_tasks
 from transitgraph.railway import Railway
 from transitgraph.sources.folders import Location
-from transitgraph.sources.scratch import unsorted_writes
+from transitgraph.sources.scratch import briefly_staged, unsorted_writes
 from transitgraph.sources.store import Step, StoredTable
 from transitgraph.streaming.batches import apply_batches
 
@@ -63,7 +64,7 @@ def stream_latest_call_reports(events: DataFrame, output: str) -> DataFrame:
         calls = rows.groupBy(*call).agg(F.max("ord").alias("ord"), *newest, F.sum("reports").alias("reports"))
         return calls.select(*CALL_REPORTS.columns)
 
-    return _keep_combined(reports.withColumn("reports", F.lit(1)), output, CALL_REPORTS, combine)
+    return _keep_combined(reports.withColumn("reports", F.lit(1)), output, CALL_REPORTS, combine, call)
 
 
 def stream_station_departures(events: DataFrame, lookups: Railway, output: str) -> DataFrame:
@@ -91,11 +92,22 @@ def stream_station_departures(events: DataFrame, lookups: Railway, output: str)
 
 
 def _keep_combined(
-    stream: DataFrame, output: str, table: StoredTable, combine: Callable[[DataFrame], DataFrame]
+    stream: DataFrame,
+    output: str,
+    table: StoredTable,
+    combine: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Append each batch, combined, to a table that is compacted now and then. Returns all of it, combined."""
+    """Append each batch, combined, to a table that is compacted now and then. Returns all of it, combined.
+
+    Few rows share their ``keys``, so they are gathered first: a task that combined all it read would hold most of it.
+    """
+
+    def total(rows: DataFrame) -> DataFrame:
+        return combine(in_bounded_tasks(rows, keys) if keys else rows)
 
     def append(step: Step, batch: DataFrame) -> None:
-        step.accumulate(table, batch, combine)
+        with briefly_staged(batch) as rows:
+            step.accumulate(table, rows, total)
 
-    return combine(apply_batches(stream.select(*table.columns), output, append).read(table))
+    return total(apply_batches(stream.select(*table.columns), output, append).read(table))
