@@ -80,23 +80,20 @@ def stream_station_departures(events: DataFrame, lookups: Railway, output: str)
         f"if(delay >= {DELAYED_SECONDS}, 1, 0) AS delayed",
         "delay AS max_delay",
     )
+    window = ("bpuic", "window_start", "window_day")
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bpuic", "window_start", "window_day").agg(
+        return rows.groupBy(*window).agg(
             F.sum("departures").alias("departures"),
             F.sum("delayed").alias("delayed"),
             F.max("max_delay").alias("max_delay"),
         )
 
-    return _keep_combined(departures, output, DEPARTURE_WINDOWS, combine).drop("window_day")
+    return _keep_combined(departures, output, DEPARTURE_WINDOWS, combine, window).drop("window_day")
 
 
 def _keep_combined(
-    stream: DataFrame,
-    output: str,
-    table: StoredTable,
-    combine: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str] = (),
+    stream: DataFrame, output: str, table: StoredTable, combine: Callable[[DataFrame], DataFrame], keys: Sequence[str]
 ) -> DataFrame:
     """Append each batch, combined, to a table that is compacted now and then. Returns all of it, combined.
 
@@ -104,7 +101,7 @@ def _keep_combined(
     """
 
     def total(rows: DataFrame) -> DataFrame:
-        return combine(in_bounded_tasks(rows, keys) if keys else rows)
+        return combine(in_bounded_tasks(rows, keys))
 
     def append(step: Step, batch: DataFrame) -> None:
         with briefly_staged(batch) as rows:
