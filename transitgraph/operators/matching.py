@@ -1,18 +1,22 @@
 """Pair as many arrivals as possible with departures that follow them soon enough at the same place.
 
 Every arrival may wait equally long, so giving each departure in turn the arrival that has waited longest is a maximum
-matching (Glover, 1967). That rule needs only the counts per minute. Arrivals and departures are numbered in their
-order and meet by number, so the possible pairs are never listed, however many trains turn at one place.
+matching (Glover, 1967). An ordinary place is one row, whose two lists are walked side by side. For a crowded one, the
+rule needs only the counts per minute. Its arrivals and departures are numbered in their order and meet by number, so
+the possible pairs are never listed, however many trains turn there.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitgraph.operators import ordered
 from transitgraph.operators.lookups import join_lookup
 from transitgraph.operators.ordered import Ordering, with_position
-from transitgraph.sources.scratch import materialize
+from transitgraph.sources.scratch import materialize, materialize_and_measure
 
 _MOMENT = ["place", "minute"]
 
@@ -24,6 +28,44 @@ def match_first_in_first_out(arrivals: DataFrame, departures: DataFrame, longest
     Within a minute, smaller ids go first.
     """
     events = arrivals.withColumn("arrives", F.lit(True)).unionByName(departures.withColumn("arrives", F.lit(False)))
+    sizes = events.groupBy(F.xxhash64("place").alias("place_hash")).count()
+    crowded, count = materialize_and_measure(sizes.where(F.col("count") > ordered.GROUP_ROWS), "count(*)")
+    if not count:
+        return _match_in_lists(events, longest_wait)
+    listed = F.xxhash64("place") == F.col("place_hash")
+    few, many = (events.join(crowded, listed, how) for how in ("left_anti", "left_semi"))
+    return _match_in_lists(few, longest_wait).unionByName(_match_by_number(many, longest_wait))
+
+
+def _match_in_lists(events: DataFrame, longest_wait: int) -> DataFrame:
+    @F.udf("struct<candidates: array<bigint>, turns: array<int>>", useArrow=False)
+    def walk(arrivals, departures):
+        candidates, turns, free = [], [], 0
+        for minute in arrivals:
+            first, end = bisect_left(departures, minute), bisect_right(departures, minute + longest_wait)
+            free = max(free, first)
+            candidates.append(end - first)
+            turns.append(free if free < end else None)
+            free = min(free + 1, end)
+        return candidates, turns
+
+    places = events.groupBy("place").agg(
+        F.expr("sort_array(collect_list(if(arrives, (minute, id), NULL))) AS coming"),
+        F.expr("sort_array(collect_list(if(arrives, NULL, (minute, id)))) AS leaving"),
+    )
+    walked = places.withColumn("walk", walk("coming.minute", "leaving.minute")).select("*", "walk.*")
+    matched = walked.selectExpr("place", "leaving", "inline(arrays_zip(coming, candidates, turns))")
+    return matched.selectExpr(
+        "place",
+        "coming.minute",
+        "coming.id",
+        "candidates",
+        "leaving[turns].id AS next_id",
+        "leaving[turns].minute - coming.minute AS wait",
+    )
+
+
+def _match_by_number(events: DataFrame, longest_wait: int) -> DataFrame:
     events = materialize(with_position(events, Ordering(("place", "arrives"), ("minute", "id")), "number"))
     minutes = materialize(_counts_by_minute(events, longest_wait))
 
@@ -31,7 +73,7 @@ def match_first_in_first_out(arrivals: DataFrame, departures: DataFrame, longest
     chosen = leaving.selectExpr("place", "number + shift AS number", "id AS next_id", "minute AS leaves", "arrived")
     counted = join_lookup(events.where("arrives"), minutes.select(*_MOMENT, "candidates"), _MOMENT, spread_by="number")
     matched = counted.join(chosen.where("number <= arrived"), ["place", "number"], "left")
-    return matched.selectExpr(*arrivals.columns, "candidates", "next_id", "leaves - minute AS wait")
+    return matched.selectExpr(*_MOMENT, "id", "candidates", "next_id", "leaves - minute AS wait")
 
 
 def _counts_by_minute(events: DataFrame, longest_wait: int) -> DataFrame:
