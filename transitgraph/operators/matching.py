@@ -60,8 +60,8 @@ def _match_in_lists(events: DataFrame, longest_wait: int) -> DataFrame:
         "coming.minute",
         "coming.id",
         "candidates",
-        "leaving[turns].id AS next_id",
-        "leaving[turns].minute - coming.minute AS wait",
+        "get(leaving, turns).id AS next_id",
+        "get(leaving, turns).minute - coming.minute AS wait",
     )
 
 
